@@ -19,10 +19,13 @@ def database_of(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_statement(result: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_statement(
+    result: DataFrame, statement: str, data_dir: str | Path, may_be_empty: bool = False
+) -> None:
     with database_of(data_dir) as database:
         expected = database.sql(statement).to_arrow_table()
     actual = result.toArrow()
+    assert may_be_empty or expected.num_rows, "the statement returns no rows, so it would prove nothing"
     assert actual.column_names == expected.column_names
     assert [_plain_type(kind) for kind in actual.schema.types] == [
         _plain_type(kind) for kind in expected.schema.types

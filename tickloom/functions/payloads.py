@@ -7,7 +7,7 @@ from tickloom.functions.columns import ColumnOrName, as_column
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WIRE_JSON = {"ignoreNullFields": "false", "timeZone": "UTC"}
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
 def with_record(df: DataFrame, record_type: str, text: ColumnOrName = "payload") -> DataFrame:

@@ -48,7 +48,7 @@ class TickArchive:
         merged = ticks.groupBy("event_date", *TICK_IDENTITY).agg(
             F.min("seq").alias("seq"), F.sum("copies").alias("copies")
         )
-        self.table.write(merged.select(*ticks.columns), Change(name))
+        self.table.write(merged.select(*ticks.columns), Change(name), days)
 
 
 def _describe_load(rows: DataFrame) -> tuple[str, set[str]]:

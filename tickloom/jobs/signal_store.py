@@ -35,14 +35,16 @@ class SignalStore:
     def merge(self, ticks: DataFrame) -> None:
         """Revise the windows that these ticks fall in, which inserts, corrects and withdraws signals."""
         windows = summarize_windows(ticks, self.seconds, first_tick(), last_tick())
+        days = days_of(usable(ticks), floor_time("event_ts", self.seconds))
         if self.table.version():
-            stored = self.table.read(days_of(usable(ticks), floor_time("event_ts", self.seconds)))
+            stored = self.table.read(days)
             arrived = windows.withColumnsRenamed({"first": "new_first", "last": "new_last"})
             windows = stored.join(arrived, _WINDOW, "full").select(
                 *_WINDOW, F.least("first", "new_first").alias("first"), F.greatest("last", "new_last").alias("last")
             )
         is_signal = exceeds(window_change(), self.threshold).eqNullSafe(True)
-        self.table.write(windows.withColumns({"window_date": utc_date("window_start"), "is_signal": is_signal}))
+        revised = windows.withColumns({"window_date": utc_date("window_start"), "is_signal": is_signal})
+        self.table.write(revised, days=days)
 
 
 def signal_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tickloom.functions.numbers import exceeds, ratio_or_zero
 from tickloom.functions.payloads import explode_field_types
 from tickloom.functions.times import seconds_between
 from tickloom.operators.decoding import decode, valid_ticks, with_fields, with_stamp
-from tickloom.operators.series import Series, running_count, running_sum
+from tickloom.operators.series import Series, running_count, running_max, running_sum
 from tickloom.sources.storage import checkpointed
 
 DEFAULT_IDENTITY = ("timestamp",)
@@ -83,20 +83,29 @@ def feed_summary(
 def flag_duplicates(messages: DataFrame) -> DataFrame:
     """Mark each message whose stamp has arrived before, with the feed's running totals.
 
-    Each stamp's first message is found by aggregation and joined back on its unique `seq`, so that a stamp
-    shared by much of the feed never gathers in one task.
+    An aggregation finds each stamp's first `seq`, and these are sorted into the feed as markers. So there is no
+    join on the stamp, and one that much of the feed shares never gathers in a task.
     """
-    stamps = checkpointed(with_stamp(messages).select("seq", "stamp"))
-    firsts = stamps.groupBy("stamp").agg(F.min("seq").alias("first_seq")).drop("stamp")
-    flagged = stamps.join(firsts, F.col("seq") == F.col("first_seq"), "left").select(
-        "seq", "stamp", F.col("first_seq").isNull().alias("is_duplicate")
+    stamps = checkpointed(with_stamp(messages).select("seq", F.lit(True).alias("is_message"), "stamp"))
+    markers = stamps.groupBy("stamp").agg(F.min("seq").alias("seq")).select("seq", F.lit(False).alias("is_message"))
+    timeline = stamps.unionByName(markers, allowMissingColumns=True)
+    is_message = F.col("is_message")
+    counted = Series.of(timeline, [], ["seq", "is_message"], like=stamps).running(
+        messages_so_far=running_sum(is_message.cast("int")),
+        unique_so_far=running_sum((~is_message).cast("int")),
+        last_marked=running_max(F.when(~is_message, F.col("seq"))),
     )
-    counted = Series.of(flagged, [], ["seq"], like=stamps).running(
-        messages_so_far=running_count(), duplicates_so_far=running_sum(F.col("is_duplicate").cast("int"))
-    )
-    unique = F.col("messages_so_far") - F.col("duplicates_so_far")
-    return counted.result().select(
-        "seq", "stamp", "is_duplicate", "messages_so_far", unique.alias("unique_so_far"), "duplicates_so_far"
+    return (
+        counted.result()
+        .where(is_message)
+        .select(
+            "seq",
+            "stamp",
+            (F.col("last_marked") < F.col("seq")).alias("is_duplicate"),
+            "messages_so_far",
+            "unique_so_far",
+            (F.col("messages_so_far") - F.col("unique_so_far")).alias("duplicates_so_far"),
+        )
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.session import core_count
@@ -80,7 +80,7 @@ def partner_groups(partners: DataFrame) -> DataFrame:
     return links.join(groups, "ahead").select("symbol", "partner", "group_symbol", "group_size")
 
 
-def _look_ahead(links: DataFrame, which: F.Column | bool = True) -> DataFrame:
+def _look_ahead(links: DataFrame, which: Column | bool = True) -> DataFrame:
     """Add `next`, the state of the symbol that each chosen link points at."""
     targets = links.select(F.col("symbol").alias("ahead"), F.struct("ahead", "arrived").alias("next"))
     return links.where(F.lit(which)).join(targets, "ahead")

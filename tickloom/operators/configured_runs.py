@@ -12,6 +12,7 @@ from tickloom.functions.numbers import exceeds
 from tickloom.functions.times import floor_time, plus_seconds
 from tickloom.operators.detectors import KINDS, Momentum, MovingAverage
 from tickloom.operators.series import Series, running_count, running_sum
+from tickloom.operators.skew import join_lookup
 from tickloom.operators.windows import first_tick, last_tick, window_change
 
 PROCESSOR = ("processor_id", "run_id", "processor_name")
@@ -49,7 +50,7 @@ def _per_tick_records(ticks: DataFrame, processors: DataFrame) -> DataFrame:
     earlier = totals.select(*series, F.col("position").alias("left_behind"), F.struct(*parts).alias("earlier"))
     sums = {part: F.col(part) - F.zeroifnull(f"earlier.{part}") for part in parts}
     return (
-        totals.join(processors, "run_id")
+        join_lookup(totals, processors, "run_id")
         .withColumn("left_behind", F.col("position") - F.col("size"))
         .join(earlier, [*series, "left_behind"], "left")
         .select(
@@ -69,7 +70,7 @@ def _window_records(ticks: DataFrame, processors: DataFrame) -> DataFrame:
         "price_change_pct": window_change(),
     }
     return (
-        ticks.join(processors, "run_id")
+        join_lookup(ticks, processors, "run_id")
         .groupBy(floor_time("event_ts", F.col("size")).alias("window_start"), "symbol", *processors.columns)
         .agg(first_tick(), last_tick("ts_text"), F.avg("price").alias("sma"))
         .where(~is_momentum | exceeds(window_change(), F.col("threshold")))

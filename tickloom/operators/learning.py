@@ -15,6 +15,7 @@ from tickloom.functions.numbers import relative_change
 from tickloom.functions.times import period_number, plus_seconds
 from tickloom.operators.paths import usable_steps
 from tickloom.operators.quantiles import exact_percentiles
+from tickloom.operators.skew import join_lookup
 from tickloom.operators.windows import (
     Neighbours,
     first_tick,
@@ -87,7 +88,7 @@ def calibrated_thresholds(
     learned = exact_percentiles(moves.where(is_past), ["symbol"], "move", {"learned": percent})
     has_history = F.col("train_windows") >= min_windows
     return (
-        moves.join(learned, "symbol", "left")
+        join_lookup(moves, checkpointed(learned), "symbol", "left")
         .groupBy("symbol")
         .agg(
             F.count_if(is_past).alias("train_windows"),

@@ -7,6 +7,7 @@ from tickloom.defaults import TEST_BATCHES
 from tickloom.functions.numbers import finite_or_null, ratio_or_zero
 from tickloom.functions.times import seconds_between
 from tickloom.operators.quantiles import exact_percentiles
+from tickloom.operators.skew import join_lookup
 from tickloom.sources.storage import checkpointed
 
 
@@ -100,9 +101,8 @@ def kinds_compared(processors: DataFrame, runs: DataFrame, batch_log: DataFrame)
     """Throughput and exact median and tail time of the non-empty polls, per detector kind and feed rate."""
     group = ["kind", "ticks_per_second"]
     settings = processors.join(runs, "run_id").select("processor_id", *group)
-    polls = checkpointed(
-        distinct_polls(batch_log).where(F.col("messages_processed") > 0).join(settings, "processor_id")
-    )
+    busy = distinct_polls(batch_log).where(F.col("messages_processed") > 0)
+    polls = checkpointed(join_lookup(busy, settings, "processor_id"))
     totals = polls.groupBy(*group).agg(
         F.count_distinct("processor_id").alias("processors"),
         F.count("*").alias("polls"),

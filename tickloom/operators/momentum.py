@@ -143,7 +143,9 @@ def signal_counts(windows: DataFrame, lengths: Sequence[int], thresholds_bp: Seq
     `windows` holds the `first` and `last` tick of windows of all these lengths, told apart by `seconds`.
     """
     changes = windows.select("seconds", "symbol", window_change().alias("change"))
-    every_length = windows.sparkSession.range(1).select(F.explode(F.lit(list(lengths))).alias("seconds"))
+    # A row without a symbol for each length, so that a length is reported even if there are no ticks.
+    one_row = windows.sparkSession.range(1, numPartitions=1)
+    every_length = one_row.select(F.explode(F.lit(list(lengths))).alias("seconds"))
     counts, per_threshold = [F.count("symbol").alias("windows")], []
     for points in thresholds_bp:
         rises, falls = f"rises_{points}", f"falls_{points}"

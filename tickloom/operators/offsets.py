@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.series import Series, previous, running_max
+from tickloom.operators.skew import join_lookup
+from tickloom.sources.storage import checkpointed
 
 PARTITION = ("run_id", "partition_no")
 _WORD_BITS = 6
@@ -65,10 +67,10 @@ def unread_messages(processors: DataFrame, commits: DataFrame, messages: DataFra
         .groupBy("processor_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("partition_no", "latest.next_offset"))).alias("positions"))
     )
-    readers = processors.select("processor_id", "run_id").join(positions, "processor_id", "left")
+    readers = checkpointed(processors.select("processor_id", "run_id").join(positions, "processor_id", "left"))
     position = F.try_element_at("positions", "partition_no")
     return (
-        messages.join(readers, "run_id")
+        join_lookup(messages.select("seq", *PARTITION, "offset_no"), readers, "run_id")
         .where(position.isNull() | (F.col("offset_no") >= position))
         .select("processor_id", "seq", "partition_no", "offset_no")
     )
@@ -82,18 +84,14 @@ def lag_at_commits(processors: DataFrame, commits: DataFrame, messages: DataFram
     arrivals = messages.select(
         *PARTITION, F.col("arrived_at").alias("time"), F.lit(False).alias("is_commit"), "offset_no"
     )
-    saved = (
-        commits.distinct()
-        .join(processors.select("processor_id", "run_id"), "processor_id")
-        .select(
-            *PARTITION,
-            F.col("committed_at").alias("time"),
-            F.lit(True).alias("is_commit"),
-            F.col("next_offset").alias("offset_no"),
-            "processor_id",
-        )
+    saved = join_lookup(commits.distinct(), processors.select("processor_id", "run_id"), "processor_id").select(
+        *PARTITION,
+        F.col("committed_at").alias("time"),
+        F.lit(True).alias("is_commit"),
+        F.col("next_offset").alias("offset_no"),
+        "processor_id",
     )
-    timeline = saved.unionByName(arrivals, allowMissingColumns=True)
+    timeline = checkpointed(saved).unionByName(arrivals, allowMissingColumns=True)
     ends = Series.of(timeline, PARTITION, ["time", "is_commit", "offset_no"]).running(
         newest=running_max(F.when(~F.col("is_commit"), F.col("offset_no")))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import is_finite
 from tickloom.operators.rules import Record, StepRule, carry_forward
 from tickloom.operators.series import Series, running_count, running_max, running_product
+from tickloom.operators.skew import join_lookup
 from tickloom.operators.ticks import EVENT_ORDER, is_usable
 
 
@@ -22,9 +23,8 @@ def compounded_prices(returns: DataFrame, start_prices: DataFrame) -> DataFrame:
     # Zero is tested for, because growth that has overflowed would turn it into NaN.
     worthless = F.col("wiped_out") | (F.col("start_price") == 0)
     price = F.when(worthless, 0.0).otherwise(F.col("start_price") * F.col("growth"))
-    return _with_start_price(grown.result(), start_prices).select(
-        "seq", "symbol", "event_ts", "step_no", price.alias("price")
-    )
+    priced = join_lookup(grown.result(), _finite(start_prices), "symbol")
+    return priced.select("seq", "symbol", "event_ts", "step_no", price.alias("price"))
 
 
 def compound_to_cents(price: float, step: Record) -> float:
@@ -34,10 +34,10 @@ def compound_to_cents(price: float, step: Record) -> float:
 
 def stepped_prices(returns: DataFrame, start_prices: DataFrame, step: StepRule = compound_to_cents) -> DataFrame:
     """Each step's `price` under any rule `step(last price, row)`, beginning with the symbol's start price."""
-    steps = _with_start_price(usable_steps(returns), start_prices)
+    steps = usable_steps(returns).join(_finite(start_prices), "symbol")
     priced = carry_forward(steps, ["symbol"], EVENT_ORDER, step, F.col("start_price"), "price", returns.columns)
     return priced.select("seq", "symbol", "event_ts", "price")
 
 
-def _with_start_price(steps: DataFrame, start_prices: DataFrame) -> DataFrame:
-    return steps.join(start_prices.where(is_finite("start_price")).select("symbol", "start_price"), "symbol")
+def _finite(start_prices: DataFrame) -> DataFrame:
+    return start_prices.where(is_finite("start_price")).select("symbol", "start_price")

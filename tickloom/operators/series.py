@@ -8,6 +8,7 @@ is small: one total per block, or a few rows. The sample decides only where the
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -17,16 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickloom.functions.columns import ColumnOrName, as_column
-from tickloom.session import shuffle_width
+from tickloom.operators.skew import HeavyKeys
 
-MIN_SPLIT_ROWS_SETTING = "spark.tickloom.series.minSplitRows"
 BLOCK = "_block"
 
-_MIN_SPLIT_ROWS = 5_000
-_BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 16
-# Bounds all that is collected or broadcast here, whatever the input: heavy keys, cuts and block totals.
-_MAX_PARTITIONS = 8_192
 _LEAD_IN = "_lead_in"
 _MICROSECOND_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -91,14 +87,14 @@ class Series:
         `like` is measured in place of `rows`, if it has these columns spread alike and is cheaper to read.
         """
         measured = rows if like is None else like
-        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        heavy_hashes, block_rows = _heavy_keys(measured, key_hash)
-        if not heavy_hashes:
+        heavy = HeavyKeys.of(measured, keys)
+        if not heavy:
             return cls(rows, tuple(keys), tuple(order))
-        is_heavy = key_hash.isin(heavy_hashes)
-        position = F.struct(key_hash.alias("_key"), *order)
-        block = _block_number(measured.where(is_heavy), position, block_rows)
-        return cls(rows.withColumn(BLOCK, F.when(is_heavy, block)), tuple(keys), tuple(order), is_heavy)
+        is_heavy, position = heavy.holds_row(), F.struct(heavy.key_hash.alias("_key"), *order)
+        # Cuts come back nullable. Giving positions the same type spares a cast at every step of the search.
+        position = position.cast(rows.select(position).schema[0].dataType.toNullable())
+        cuts, cut_count = _cuts(measured.where(is_heavy), position, heavy)
+        return cls(_with_block(rows, is_heavy, position, cuts, cut_count), tuple(keys), tuple(order), is_heavy)
 
     @property
     def is_split(self) -> bool:
@@ -190,34 +186,28 @@ def _up_to(window: WindowSpec, frame_end: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, frame_end)
 
 
-def _heavy_keys(rows: DataFrame, key_hash: Column) -> tuple[list[int], float]:
-    """The hashes of the keys that exceed a partition's fair share, and the rows that a block should hold."""
-    spark = rows.sparkSession
-    partitions = min(shuffle_width(spark), _MAX_PARTITIONS)
-    counts = rows.select(key_hash.alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(partitions + 1).collect())
-    total = largest.pop(None, 0)
-    share = max(total / partitions, int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(_MIN_SPLIT_ROWS))))
-    return [key for key, count in largest.items() if count > share], share / _BLOCKS_PER_PARTITION
-
-
-def _block_number(heavy_rows: DataFrame, position: Column, block_rows: float) -> Column:
-    """An expression that counts the cuts at or before `position`, by binary search."""
+def _cuts(heavy_rows: DataFrame, position: Column, heavy: HeavyKeys) -> tuple[Column, int]:
+    """A constant array of ascending positions that lie about one block apart, and its length."""
+    stride = min(_SAMPLES_PER_BLOCK, int(heavy.piece_rows))
+    fraction = stride / heavy.piece_rows
     positions = heavy_rows.select(position.alias("position"))
     sample = (
-        positions.sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=0)
+        positions.sample(fraction, seed=0)
         .orderBy("position")
-        .limit(2 * _MAX_PARTITIONS * _BLOCKS_PER_PARTITION * _SAMPLES_PER_BLOCK)
+        .limit(math.ceil(2 * fraction * sum(heavy.row_counts.values())))
         .select(F.to_json("position", _MICROSECOND_JSON))
         .collect()
     )
-    stride = max(1, min(_SAMPLES_PER_BLOCK, int(block_rows)))
     texts = [text for (text,) in sample[stride::stride]]
     cuts_type = ArrayType(positions.schema["position"].dataType)
-    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), cuts_type, _MICROSECOND_JSON)
-    steps = F.lit([2**power for power in reversed(range(max(1, len(texts).bit_length())))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(cuts, found + step - 1) <= position, found + step).otherwise(found),
-    )
+    return F.from_json(F.lit(f"[{','.join(texts)}]"), cuts_type, _MICROSECOND_JSON), len(texts)
+
+
+def _with_block(rows: DataFrame, is_heavy: Column, position: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add the number of cuts at or before each heavy row, found by binary search. Other rows get null."""
+    block = F.col(BLOCK)
+    rows = rows.withColumns({BLOCK: F.when(is_heavy, 0), "_position": F.when(is_heavy, position)})
+    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
+        is_past_cut = F.get(cuts, block + (step - 1)) <= F.col("_position")
+        rows = rows.withColumn(BLOCK, block + F.when(is_past_cut, step).otherwise(0))
+    return rows.drop("_position")

@@ -10,7 +10,6 @@ from tickloom.functions.cents import nearest_cent
 from tickloom.functions.numbers import finite_or_null, is_finite
 
 EVENT_ORDER = ("event_ts", "seq")
-ARRIVAL_ORDER = ("seq",)
 # Rows that agree in all of these are copies of one tick.
 TICK_IDENTITY = ("symbol", "event_ts", "price", "volume")
 

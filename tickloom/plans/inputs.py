@@ -1,13 +1,17 @@
 """The inputs that several plans share."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.audit import tagged_union
+from tickloom.sources.replay import cluster_batch_size
+from tickloom.sources.storage import workspace
 from tickloom.sources.tables import INPUT_TOPIC, OUTPUT_TOPIC, read_table
 from tickloom.sources.topics import stored_topic
+from tickloom.streaming.queries import drain_to_table
 
 # Plans that stop and resume, or learn from the past, divide the history here unless they are told otherwise.
 CUTOVER = datetime(2026, 3, 5, tzinfo=UTC)
@@ -19,9 +23,15 @@ def tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticks")
 
 
-def tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tick history as the backlog of a stream. It comes as one batch, so no tick is late."""
-    return stored_topic(data_dir, "ticks").stream(spark)
+def tick_stream(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
+    """The tick history as the backlog of a stream. Without a cap it comes as one batch, so no tick is late."""
+    return stored_topic(data_dir, "ticks").stream(spark, batch_size)
+
+
+def drain_ticks(spark: SparkSession, data_dir: str, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stream the tick history through `operator` into a new table, and read that table."""
+    rows = operator(tick_stream(spark, data_dir))
+    return drain_to_table(rows, workspace(spark, "stream"), tick_history(spark, data_dir).count())
 
 
 def input_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +48,9 @@ def both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def both_topic_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tagged_union({name: stored_topic(data_dir, name).stream(spark) for name in TOPICS}, "topic")
+    """Both topics as one stream, some files at a time and in no particular order."""
+    streams = {name: stored_topic(data_dir, name).stream(spark, cluster_batch_size(spark)) for name in TOPICS}
+    return tagged_union(streams, "topic")
 
 
 def split_by_arrival(rows: DataFrame, cutover: datetime) -> tuple[DataFrame, DataFrame]:

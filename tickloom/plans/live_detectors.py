@@ -1,6 +1,5 @@
 """Streaming detectors, run over the stored feeds until they have caught up. Each returns what was published."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import LONG_AVERAGE_TICKS
 from tickloom.operators import momentum
-from tickloom.operators.detectors import Detector, Momentum, MovingAverage, WindowAverage, from_messages
+from tickloom.operators.detectors import Momentum, MovingAverage, from_messages
 from tickloom.plans import sql
-from tickloom.plans.inputs import CUTOVER, split_by_arrival, tick_history, tick_stream
+from tickloom.plans.inputs import CUTOVER, drain_ticks, split_by_arrival, tick_history
 from tickloom.sources.replay import Replay
 from tickloom.sources.storage import workspace
 from tickloom.sources.tables import INPUT_TOPIC, read_table, read_tables
-from tickloom.sources.topics import FolderTopic, Topic, stored_topic
+from tickloom.sources.topics import FolderTopic, stored_topic
 from tickloom.streaming import trials
-from tickloom.streaming.detectors import start_detectors
-from tickloom.streaming.moving_average import start_moving_average
+from tickloom.streaming.detectors import start_detectors, start_momentum, start_moving_average, start_window_average
+from tickloom.streaming.moving_average import start_tick_averages
 from tickloom.streaming.queries import drain_to_table, finish, watermarked
 from tickloom.streaming.stateful_rules import ANCHOR_ALERT, ANCHOR_STATE, anchor_rule, apply_stateful_rule
 from tickloom.streaming.windows import distinct_tick_averages
@@ -30,23 +29,16 @@ _CLOSED_SIGNALS = f"""closed_signals AS (
     WHERE abs(price_change_pct) > 0.02 AND end_us <= (SELECT max(us) - 10000000 FROM valid))"""
 
 
-def _catch_up(
-    spark: SparkSession, source: Topic, folder: str, detectors: Mapping[str, Detector], batch_size: int | None = None
-) -> DataFrame:
-    """Start or resume detectors in `folder`, stop when the source is exhausted, and read all their records."""
-    output = FolderTopic(f"{folder}/output")
-    with start_detectors(
-        spark, source, output, f"{folder}/checkpoint", detectors, batch_size, trigger_seconds=None
-    ) as live:
-        live.wait()
-    return from_messages(output.read(spark))
+def _output_and_checkpoint(spark: SparkSession, purpose: str) -> tuple[FolderTopic, str]:
+    folder = workspace(spark, purpose)
+    return FolderTopic(f"{folder}/output"), f"{folder}/checkpoint"
 
 
 def momentum_signal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON signals that the momentum stream publishes for the input topic, as windows close."""
-    source = stored_topic(data_dir, INPUT_TOPIC)
-    signals = _catch_up(spark, source, workspace(spark, "momentum"), {Momentum.kind: Momentum()})
-    return signals.select(*momentum.SIGNAL_COLUMNS)
+    output, checkpoint = _output_and_checkpoint(spark, "momentum")
+    start_momentum(spark, stored_topic(data_dir, INPUT_TOPIC), output, checkpoint, trigger_seconds=None).finish()
+    return from_messages(output.read(spark)).select(*momentum.SIGNAL_COLUMNS)
 
 
 MOMENTUM_SIGNAL_JOB_SQL = f"WITH {sql.DECODED}, {_CLOSED_SIGNALS} SELECT {sql.SIGNAL_COLUMNS} FROM closed_signals"
@@ -54,9 +46,9 @@ MOMENTUM_SIGNAL_JOB_SQL = f"WITH {sql.DECODED}, {_CLOSED_SIGNALS} SELECT {sql.SI
 
 def window_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and last price that the averaging stream publishes for each closed 10-second window."""
-    source = stored_topic(data_dir, INPUT_TOPIC)
-    averages = _catch_up(spark, source, workspace(spark, "averages"), {WindowAverage.kind: WindowAverage()})
-    return averages.select("symbol", "ts_text", "price", "sma")
+    output, checkpoint = _output_and_checkpoint(spark, "window-average")
+    start_window_average(spark, stored_topic(data_dir, INPUT_TOPIC), output, checkpoint, trigger_seconds=None).finish()
+    return from_messages(output.read(spark)).select("symbol", "ts_text", "price", "sma")
 
 
 WINDOW_AVERAGE_JOB_SQL = f"""
@@ -68,13 +60,14 @@ WINDOW_AVERAGE_JOB_SQL = f"""
 
 def moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-tick moving average that a stream publishes for every valid message, read in capped batches."""
-    folder = workspace(spark, "moving-average")
     messages = read_table(spark, data_dir, INPUT_TOPIC).select("seq", "payload")
-    replay = Replay(messages, f"{folder}/input", min_batches=2)
+    replay = Replay(messages, workspace(spark, "replay"), min_batches=2)
     replay.deliver(messages)
-    detectors = {MovingAverage.kind: MovingAverage(LONG_AVERAGE_TICKS)}
-    averages = _catch_up(spark, replay.topic, folder, detectors, replay.batch_size)
-    return averages.select("seq", "symbol", "ts_text", "price", "sma")
+    output, checkpoint = _output_and_checkpoint(spark, "moving-average")
+    start_moving_average(
+        spark, replay.topic, output, checkpoint, LONG_AVERAGE_TICKS, replay.batch_size, trigger_seconds=None
+    ).finish()
+    return from_messages(output.read(spark)).select("seq", "symbol", "ts_text", "price", "sma")
 
 
 MOVING_AVERAGE_JOB_SQL = f"""
@@ -84,8 +77,9 @@ MOVING_AVERAGE_JOB_SQL = f"""
 def live_detectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the moving-average and momentum streams publish to a shared output, summed up per symbol."""
     detectors = {MovingAverage.kind: MovingAverage(LONG_AVERAGE_TICKS), Momentum.kind: Momentum()}
-    records = _catch_up(spark, stored_topic(data_dir, INPUT_TOPIC), workspace(spark, "detectors"), detectors)
-    figure = F.coalesce("sma", "price_change_pct")
+    source, (output, checkpoint) = stored_topic(data_dir, INPUT_TOPIC), _output_and_checkpoint(spark, "detectors")
+    start_detectors(spark, source, output, checkpoint, detectors, trigger_seconds=None).finish()
+    records, figure = from_messages(output.read(spark)), F.coalesce("sma", "price_change_pct")
     return records.groupBy("processor", "symbol").agg(
         F.count("*").alias("records"), F.min(figure).alias("low_figure"), F.max(figure).alias("high_figure")
     )
@@ -102,11 +96,12 @@ LIVE_DETECTORS_JOB_SQL = f"""
 
 def momentum_restart(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
     """The signals of a momentum stream that is stopped at `cutover` and restarted, with the start that sent each."""
-    folder, messages = workspace(spark, "momentum"), read_table(spark, data_dir, INPUT_TOPIC)
-    source, published = FolderTopic(f"{folder}/input"), []
-    for delivery in split_by_arrival(messages, cutover):
+    source, (output, checkpoint) = FolderTopic(workspace(spark, "replay")), _output_and_checkpoint(spark, "momentum")
+    published = []
+    for delivery in split_by_arrival(read_table(spark, data_dir, INPUT_TOPIC), cutover):
         source.publish(delivery)
-        published.append(_catch_up(spark, source, folder, {Momentum.kind: Momentum()}))
+        start_momentum(spark, source, output, checkpoint, trigger_seconds=None).finish()
+        published.append(from_messages(output.read(spark)))
     by_first_start, by_both = published
     return by_both.join(by_first_start.select("seq", F.lit(1).alias("delivery")), "seq", "left").select(
         *momentum.SIGNAL_COLUMNS, F.coalesce("delivery", F.lit(2)).alias("delivery")
@@ -137,7 +132,7 @@ def moving_average_restart(spark: SparkSession, data_dir: str, cutover: datetime
 
         source.publish(delivery)
         stream, checkpoint = source.stream(spark), f"{folder}/checkpoint"
-        finish(start_moving_average(stream, output, checkpoint, trigger_seconds=None, shape=numbered))
+        finish(start_tick_averages(stream, output, checkpoint, trigger_seconds=None, shape=numbered))
     return output.read(spark)
 
 
@@ -149,8 +144,7 @@ MOVING_AVERAGE_RESTART_SQL = f"""
 
 def stream_sliding_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live momentum in 30-second windows that begin every 10 seconds, so that fewer moves fall between two."""
-    signals = momentum.signals(watermarked(tick_stream(spark, data_dir)), slide_seconds=10)
-    return drain_to_table(signals, workspace(spark, "sliding"))
+    return drain_ticks(spark, data_dir, lambda ticks: momentum.signals(watermarked(ticks), slide_seconds=10))
 
 
 STREAM_SLIDING_MOMENTUM_SQL = f"""
@@ -165,7 +159,7 @@ STREAM_SLIDING_MOMENTUM_SQL = f"""
 
 def stream_clean_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live 10-second means in which a tick that was delivered several times has the weight of one."""
-    return drain_to_table(distinct_tick_averages(tick_stream(spark, data_dir)), workspace(spark, "clean-averages"))
+    return drain_ticks(spark, data_dir, distinct_tick_averages)
 
 
 STREAM_CLEAN_AVERAGE_SQL = f"""

@@ -4,18 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.decoding import with_stamp
 from tickloom.operators.offsets import partition_totals
 from tickloom.plans import sql
-from tickloom.plans.inputs import CUTOVER, TOPICS, both_topic_streams, split_by_arrival, tick_stream
-from tickloom.sources.replay import Replay
+from tickloom.plans.inputs import CUTOVER, TOPICS, both_topic_streams, drain_ticks, split_by_arrival, tick_stream
+from tickloom.sources.replay import Replay, cluster_batch_size
 from tickloom.sources.snapshots import SnapshotTable
 from tickloom.sources.storage import workspace
-from tickloom.sources.tables import INPUT_TOPIC, OUTPUT_TOPIC, read_table
+from tickloom.sources.tables import INPUT_TOPIC, OUTPUT_TOPIC, read_table, read_tables
 from tickloom.sources.topics import FolderTopic, stored_topic
+from tickloom.streaming.capture import start_ingest, start_tail
 from tickloom.streaming.duplicates import feed_totals, start_deduplication, start_feed_monitor
 from tickloom.streaming.live_tables import start_price_board, start_traffic_meter, traffic_table
-from tickloom.streaming.queries import drain_to_table, finish
+from tickloom.streaming.queries import drain_to_table, finish, running
 from tickloom.streaming.windows import answer_latencies, finished_stretches
 
 
@@ -23,10 +23,11 @@ def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the input topic to a table in capped batches, with a stop halfway, and total what each partition holds."""
     folder, messages = workspace(spark, "ingest"), read_table(spark, data_dir, INPUT_TOPIC)
     replay = Replay(messages, f"{folder}/input", min_batches=4)
+    table, checkpoint = f"{folder}/messages", f"{folder}/checkpoint"
     for half in replay.prepare(messages, deliveries=2):
         replay.topic.release(half)
-        stored = drain_to_table(replay.topic.stream(spark, replay.batch_size), folder)
-    return partition_totals(stored)
+        finish(start_ingest(spark, replay.topic, table, checkpoint, replay.batch_size, trigger_seconds=None))
+    return partition_totals(spark.read.schema(messages.schema).parquet(table))
 
 
 RESUMABLE_INGEST_SQL = """
@@ -41,9 +42,10 @@ def feed_tail(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -
     earlier, later = split_by_arrival(read_table(spark, data_dir, OUTPUT_TOPIC), cutover)
     topic = FolderTopic(f"{folder}/input")
     topic.publish(earlier)
-    subscription = topic.tail(spark, f"{folder}/checkpoint")
-    topic.publish(later)
-    return drain_to_table(with_stamp(subscription).select("seq", "run_id", "stamp", "payload"), folder)
+    with running(start_tail(spark, topic, f"{folder}/seen", f"{folder}/checkpoint", trigger_seconds=0.1)) as tail:
+        topic.publish(later)
+        tail.processAllAvailable()
+    return spark.read.parquet(f"{folder}/seen").select("seq", "run_id", "stamp", "payload")
 
 
 FEED_TAIL_SQL = f"""
@@ -109,7 +111,8 @@ STREAM_MESSAGE_RATE_SQL = f"""
 def stream_output_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end latency: each published average joined live to the tick messages of the minute before it."""
     inputs, outputs = (stored_topic(data_dir, name).stream(spark) for name in TOPICS)
-    return drain_to_table(answer_latencies(inputs, outputs), workspace(spark, "latency"))
+    backlog = sum(table.count() for table in read_tables(spark, data_dir, *TOPICS))
+    return drain_to_table(answer_latencies(inputs, outputs), workspace(spark, "latency"), backlog)
 
 
 STREAM_OUTPUT_LATENCY_SQL = f"""
@@ -122,7 +125,7 @@ STREAM_OUTPUT_LATENCY_SQL = f"""
 
 def stream_symbol_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live report each time a symbol has been quiet for 30 seconds, describing the activity before."""
-    return drain_to_table(finished_stretches(tick_stream(spark, data_dir)), workspace(spark, "silence"))
+    return drain_ticks(spark, data_dir, finished_stretches)
 
 
 STREAM_SYMBOL_SILENCE_SQL = f"""
@@ -140,7 +143,7 @@ STREAM_SYMBOL_SILENCE_SQL = f"""
 def latest_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current prices that the tick stream leaves, having begun with the start prices."""
     folder, start_prices = workspace(spark, "prices"), read_table(spark, data_dir, "start_prices")
-    ticks, board = tick_stream(spark, data_dir), f"{folder}/board"
+    ticks, board = tick_stream(spark, data_dir, cluster_batch_size(spark)), f"{folder}/board"
     finish(start_price_board(ticks, start_prices, board, f"{folder}/checkpoint", trigger_seconds=None))
     return SnapshotTable(spark, board).read()
 

@@ -4,7 +4,7 @@ import math
 import time
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import core_count
 from tickloom.sources.storage import Location
@@ -14,6 +14,11 @@ _BATCH_ROWS_PER_CORE = 500_000
 _SMALLEST_USEFUL_SEGMENT = 2_000
 
 
+def cluster_batch_size(spark: SparkSession) -> int:
+    """A cap on a batch's rows that gives every core some seconds of work."""
+    return core_count(spark) * _BATCH_ROWS_PER_CORE
+
+
 class Replay:
     """A new topic whose files are sized so that a stream reads a history in capped batches on all cores.
 
@@ -22,8 +27,9 @@ class Replay:
     """
 
     def __init__(self, history: DataFrame, path: str, min_batches: int = 1, max_batch_size: int | None = None):
-        cores = core_count(history.sparkSession)
-        largest = max_batch_size or cores * _BATCH_ROWS_PER_CORE
+        spark = history.sparkSession
+        _require_settable_times(Location(spark, path))
+        cores, largest = core_count(spark), max_batch_size or cluster_batch_size(spark)
         wanted = max(1, math.ceil(history.count() / min_batches))
         segments = max(1, min(cores, min(wanted, largest) // _SMALLEST_USEFUL_SEGMENT))
         segment_rows = min(math.ceil(wanted / segments), largest // segments)
@@ -38,9 +44,11 @@ class Replay:
         """Cut rows into consecutive stretches of `seq`, to be published one by one with `topic.release`."""
         whole = self.topic.prepare(self.topic.in_order(rows))
         names = segment_names(whole)
-        drafts = [whole.draft() for _ in range(min(deliveries, len(names)))]
+        drafts = [whole.draft() for _ in range(deliveries)]
+        for draft in drafts:
+            draft.make_folder()
         for index, name in enumerate(names):
-            (whole / name).move_to(drafts[index * len(drafts) // len(names)] / name)
+            (whole / name).move_to(drafts[index * deliveries // len(names)] / name)
         return drafts
 
     def paced(self, drafts: list[Location], interval_seconds: float) -> Iterator[Location]:
@@ -51,3 +59,10 @@ class Replay:
             due = time.monotonic() + interval_seconds
             self.topic.release(draft)
             yield draft
+
+
+def _require_settable_times(folder: Location) -> None:
+    """A stream orders files by their times. Where those cannot be set, a replay would come out shuffled."""
+    folder.make_folder()
+    if folder.touch() != folder.modified_at():
+        raise RuntimeError(f"cannot replay in order through {folder.path}: its modification times cannot be set")

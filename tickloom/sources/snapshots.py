@@ -18,6 +18,7 @@ from tickloom.functions.times import utc_date
 from tickloom.sources.storage import Location, OwnFolder
 
 _WHOLE_TABLE = ""
+_FEW_DAYS = 16
 
 
 class Change(NamedTuple):
@@ -80,13 +81,18 @@ class SnapshotTable:
         reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self._data.path)
         return reader.load(folders).select(*schema.names)
 
-    def write(self, rows: DataFrame, change: Change | None = None) -> None:
-        """Replace the table, or the days that `rows` has, unless `change` has been applied before."""
+    def write(self, rows: DataFrame, change: Change | None = None, days: Collection[str] | None = None) -> None:
+        """Replace the table, or the days that `rows` has, unless `change` has been applied before.
+
+        Rows are first regrouped by day, with large days split, so that not every task writes a file to every
+        day. That shuffle is spared if the caller knows the `days` and they are few.
+        """
         if change is not None and self.has(change):
             return
         manifest, version = self._manifest(), self._version + 1
         folder = OwnFolder(self._data, "update=")
-        arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        scattered = self.partition_by and (days is None or len(days) > _FEW_DAYS)
+        arranged = rows.hint("rebalance", *self.partition_by) if scattered else rows
         arranged.write.format(self.file_format).partitionBy(*self.partition_by).save(folder.path)
 
         name = folder.path.rpartition("/")[2]

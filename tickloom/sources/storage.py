@@ -78,10 +78,16 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def touch(self) -> None:
-        """Set the modification time to now, and later than that of every file touched before."""
+    def touch(self) -> int:
+        """Set the modification time to now, later than that of every file touched before, and return it."""
         time.sleep(0.001)
-        self._files.setTimes(self._path, time.time_ns() // 1_000_000, -1)
+        now = time.time_ns() // 1_000_000
+        self._files.setTimes(self._path, now, -1)
+        return now
+
+    def modified_at(self) -> int:
+        """The modification time in milliseconds since the epoch."""
+        return self._files.getFileStatus(self._path).getModificationTime()
 
 
 class OwnFolder(Location):

@@ -55,6 +55,9 @@ class FolderTopic:
     schema: str = MESSAGES
     segment_rows: int = 250_000
 
+    def __str__(self) -> str:
+        return self.path
+
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return self._ready_to_parse(reader.parquet(self.path))
@@ -127,7 +130,10 @@ class KafkaTopic:
 
     name: str
     servers: str = "localhost:9092"
-    options: dict[str, str] = field(default_factory=dict)
+    options: dict[str, str] = field(default_factory=dict, repr=False)
+
+    def __str__(self) -> str:
+        return f"kafka://{self.servers}/{self.name}"
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())

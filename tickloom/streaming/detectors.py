@@ -9,11 +9,18 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.defaults import DELAY_SECONDS, TRIGGER_SECONDS
+from tickloom.defaults import (
+    AVERAGE_SECONDS,
+    AVERAGE_TICKS,
+    DELAY_SECONDS,
+    MOMENTUM_SECONDS,
+    MOMENTUM_THRESHOLD,
+    TRIGGER_SECONDS,
+)
 from tickloom.operators.decoding import valid_ticks
-from tickloom.operators.detectors import Detector, MovingAverage, to_messages
+from tickloom.operators.detectors import Detector, Momentum, MovingAverage, WindowAverage, to_messages
 from tickloom.sources.topics import Topic
-from tickloom.streaming.moving_average import start_moving_average
+from tickloom.streaming.moving_average import start_tick_averages
 from tickloom.streaming.progress_log import ProgressLog, observe_batches
 from tickloom.streaming.queries import start_publishing, watermarked
 
@@ -40,6 +47,11 @@ class LiveDetectors:
         while running and (deadline is None or time.monotonic() < deadline):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
+    def finish(self) -> None:
+        """Wait until all queries end. If one fails or the wait is interrupted, the others are stopped."""
+        with self:
+            self.wait()
+
     def catch_up(self) -> None:
         """Block until every detector has processed all that has arrived."""
         for query in self.queries.values():
@@ -84,6 +96,47 @@ def start_detectors(
     return live
 
 
+def start_momentum(
+    spark: SparkSession,
+    source: Topic,
+    output: Topic,
+    checkpoint: str,
+    window_seconds: int = MOMENTUM_SECONDS,
+    threshold: float = MOMENTUM_THRESHOLD,
+    trigger_seconds: float | None = TRIGGER_SECONDS,
+) -> LiveDetectors:
+    """Publish a signal for each closed window in which a symbol's price moved beyond `threshold`."""
+    detectors = {Momentum.kind: Momentum(window_seconds, threshold)}
+    return start_detectors(spark, source, output, checkpoint, detectors, trigger_seconds=trigger_seconds)
+
+
+def start_window_average(
+    spark: SparkSession,
+    source: Topic,
+    output: Topic,
+    checkpoint: str,
+    window_seconds: int = AVERAGE_SECONDS,
+    trigger_seconds: float | None = TRIGGER_SECONDS,
+) -> LiveDetectors:
+    """Publish the mean and the last price of each symbol's closed windows."""
+    detectors = {WindowAverage.kind: WindowAverage(window_seconds)}
+    return start_detectors(spark, source, output, checkpoint, detectors, trigger_seconds=trigger_seconds)
+
+
+def start_moving_average(
+    spark: SparkSession,
+    source: Topic,
+    output: Topic,
+    checkpoint: str,
+    window_size: int = AVERAGE_TICKS,
+    batch_size: int | None = None,
+    trigger_seconds: float | None = TRIGGER_SECONDS,
+) -> LiveDetectors:
+    """Publish, for every tick, the mean of the last `window_size` prices that arrived for its symbol."""
+    detectors = {MovingAverage.kind: MovingAverage(window_size)}
+    return start_detectors(spark, source, output, checkpoint, detectors, batch_size, trigger_seconds)
+
+
 def _start_detector(
     ticks: DataFrame,
     detector: Detector,
@@ -97,6 +150,6 @@ def _start_detector(
         return to_messages(records, detector, tag)
 
     if isinstance(detector, MovingAverage):
-        return start_moving_average(ticks, output, checkpoint, detector.window_size, trigger_seconds, as_json)
+        return start_tick_averages(ticks, output, checkpoint, detector.window_size, trigger_seconds, as_json)
     records = detector(watermarked(ticks, delay_seconds))
     return start_publishing(as_json(records), output, checkpoint, trigger_seconds)

@@ -21,7 +21,7 @@ from tickloom.streaming.queries import cached, delivery_name, start_batches
 _ORDER = ("batch_no", "seq")
 
 
-def start_moving_average(
+def start_tick_averages(
     ticks: DataFrame,
     output: Topic,
     checkpoint: str,

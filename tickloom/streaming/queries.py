@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.defaults import DELAY_SECONDS, TRIGGER_SECONDS
 from tickloom.operators.ticks import usable
-from tickloom.session import core_count
+from tickloom.session import core_count, heap_bytes
 from tickloom.sources.snapshots import Change
 from tickloom.sources.storage import Location
 from tickloom.sources.topics import Topic
@@ -19,14 +19,15 @@ from tickloom.sources.topics import Topic
 KEPT_VERSIONS = 100
 
 # Used unless the session says otherwise. State is kept on disk, as it can outgrow the heap, and only its
-# changes are uploaded. Sessions are merged before the shuffle, so a busy symbol sends few rows to its task.
-_STREAM_SETTINGS = {
+# changes are uploaded.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A generous allowance for the state that one input row can cause.
+_STATE_BYTES_PER_ROW = 2_048
 _starting = threading.Lock()
 
 
@@ -36,17 +37,27 @@ def watermarked(ticks: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFra
 
 
 def start_table(
-    rows: DataFrame, path: str, checkpoint: str, trigger_seconds: float | None = TRIGGER_SECONDS
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger_seconds: float | None = TRIGGER_SECONDS,
+    state_on_disk: bool = True,
 ) -> StreamingQuery:
     """Append a stream to a Parquet table. Spark's readers see each row once, even if a batch was redone."""
     writer = rows.writeStream.format("parquet").option("path", path)
-    return _start(rows.sparkSession, writer, checkpoint, trigger_seconds)
+    return _start(rows.sparkSession, writer, checkpoint, trigger_seconds, state_on_disk)
 
 
-def drain_to_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Append what a stream has so far to `<folder>/table`, resuming from `<folder>/checkpoint`, and read it."""
-    finish(start_table(rows, f"{folder}/table", f"{folder}/checkpoint", trigger_seconds=None))
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
+def drain_to_table(rows: DataFrame, folder: str, input_rows: int | None = None) -> DataFrame:
+    """Append what a stream has so far to `<folder>/table`, resuming from `<folder>/checkpoint`, and read it.
+
+    If the stream will only ever read `input_rows` and their state is sure to fit, it is kept on the heap, which
+    is several times faster.
+    """
+    spark, table = rows.sparkSession, f"{folder}/table"
+    state_on_disk = input_rows is None or input_rows * _STATE_BYTES_PER_ROW > heap_bytes(spark)
+    finish(start_table(rows, table, f"{folder}/checkpoint", None, state_on_disk))
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def start_batches(
@@ -98,13 +109,19 @@ def delivery_name(change: Change) -> str:
     return f"{change.writer}-{change.number:012d}"
 
 
-def finish(query: StreamingQuery) -> StreamingQuery:
-    """Wait until a query ends, and stop it if the wait is interrupted."""
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a query on leaving the block, also after an error."""
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
-    return query
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until a query ends, and stop it if the wait is interrupted."""
+    with running(query):
+        query.awaitTermination()
 
 
 @contextmanager
@@ -117,14 +134,23 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger_seconds: float | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger_seconds: float | None,
+    state_on_disk: bool = True,
 ) -> StreamingQuery:
     if trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
-    # A stream keeps its number of state partitions for life, and Spark's default ignores the cluster's size.
-    settings = _STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(core_count(spark))}
+    settings = {
+        # A stream keeps its number of state partitions for life, and Spark's default ignores the cluster's size.
+        "spark.sql.shuffle.partitions": str(core_count(spark)),
+        # Session windows are merged before the shuffle too, so that a busy symbol sends few rows to its task.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        **(_STATE_ON_DISK if state_on_disk else {}),
+    }
     with _starting, _unless_configured(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
 

@@ -114,10 +114,8 @@ def performance_test(
     replay.deliver(messages)
     output, checkpoint = FolderTopic(f"{path}/output"), f"{path}/checkpoint"
     for name, detector in detectors.items():
-        with start_detectors(
-            spark, replay.topic, output, checkpoint, {name: detector}, replay.batch_size, trigger_seconds=None
-        ) as live:
-            live.wait()
+        live = start_detectors(spark, replay.topic, output, checkpoint, {name: detector}, replay.batch_size, None)
+        live.finish()
     return totals_until_idle(live.progress.batch_log(), batches).withColumnRenamed("processor_id", "processor")
 
 
