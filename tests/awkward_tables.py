@@ -103,7 +103,8 @@ class _Maker(random.Random):
         def odd_time():
             return self.mostly(self.time(), [None], 0.02)
 
-        received = [(self.symbol(), odd_price(), self.choice([None, 0, -5, 999, 2**31 - 1]), odd_time()) for _ in range(700)]
+        volumes, sizes = [None, 0, -5, 999, 2**31 - 1], [None, -1, 1, 7, 10**6]
+        received = [(self.symbol(), odd_price(), self.choice(volumes), odd_time()) for _ in range(700)]
         steps = [(self.symbol(), odd_time(), self.mostly(self.gauss(0, 0.002), ODD_NUMBERS[:6])) for _ in range(400)]
         polls = [
             (processor, 3 * number, self.time(), self.mostly(self.randrange(1, 9), [0, -1], 0.1), odd_price())
@@ -120,7 +121,7 @@ class _Maker(random.Random):
                 for run, symbols in enumerate([[], ["HOT", "HOT", None, "idle"], ["B", ""], [None], ["HOT"]])
             ],
             "run_processors": [
-                (n, self.run_id(), f"p{n}", kinds[n % 5], self.choice([None, -1, 1, 7, 10**6]), self.choice([None, 0.01]))
+                (n, self.run_id(), f"p{n}", kinds[n % 5], self.choice(sizes), self.choice([None, 0.01]))
                 for n in range(2, 30)
             ],
             "batch_log": self.repeated(polls),

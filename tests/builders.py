@@ -39,6 +39,12 @@ def price_series(spark: SparkSession, prices: Iterable[float], first_seq: int =
     return ticks(spark, [("A", second, price) for second, price in enumerate(prices, first_seq)], first_seq)
 
 
+def windows_moving(spark: SparkSession, closes: Iterable[float | None]) -> DataFrame:
+    """One symbol's consecutive 30-second windows, each opening at 100. None leaves a window empty."""
+    paths = {30 * window: [100, close] for window, close in enumerate(closes) if close is not None}
+    return ticks(spark, [("A", *tick) for start, path in paths.items() for tick in enumerate(path, start)])
+
+
 def messages(spark: SparkSession, payloads: Iterable[str | None], first_seq: int = 0) -> DataFrame:
     """One partition of one run, with a message each second."""
     rows = [(seq, 1, 0, seq, instant(seq), payload) for seq, payload in enumerate(payloads, first_seq)]

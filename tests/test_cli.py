@@ -39,7 +39,8 @@ def test_ticks_flow_from_a_table_through_detectors_to_an_audit(spark, tmp_path,
 
 def test_a_backtest_prints_its_report_and_speed(spark, tmp_path, run):
     tick_messages(spark, [("A", 0, 100), ("A", 1, 110)]).write.parquet(str(tmp_path / "feed"))
-    table(spark, [(1, 1, "mean", "window_average", None, None)], "run_processors").write.parquet(str(tmp_path / "settings"))
+    settings = table(spark, [(1, 1, "mean", "window_average", None, None)], "run_processors")
+    settings.write.parquet(str(tmp_path / "settings"))
     printed = run("backtest ~/feed ~/settings ~/records")
     assert "|mean|2|1|105.0|" in printed and "2messagesin" in printed
 

@@ -79,7 +79,8 @@ def test_iso_text_is_read_strictly_and_as_utc(spark, configure):
 
 def test_times_are_written_and_cut_in_utc(spark, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    times = [datetime(2026, 3, 8, 2, 30), datetime(2026, 11, 1, 5, 30, 45, 250100), datetime(1969, 12, 31, 23, 59, 59, 1)]
+    in_the_skipped_hour, in_the_repeated_hour = datetime(2026, 3, 8, 2, 30), datetime(2026, 11, 1, 5, 30, 45, 250100)
+    times = [in_the_skipped_hour, in_the_repeated_hour, datetime(1969, 12, 31, 23, 59, 59, 1)]
     instants = [time.replace(tzinfo=UTC) for time in times]
     assert applied(spark, format_iso, instants, "timestamp") == [time.isoformat() for time in times]
     assert applied(spark, utc_date, instants, "timestamp") == [time.date() for time in times]
@@ -91,14 +92,16 @@ def test_only_one_whole_json_object_is_a_record(spark):
     # Made up for the test: texts that lenient parsers accept.
     broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '[{"a": 1}]', "{'a': 1}"]
     broken += ['{"a": NaN}', '{"a": 1,}', '{"a": 1', "null", "", None]
-    texts = table(spark, enumerate([' {"a": 1}\n', '{"a": 0, "a": 2}', '{"A": 1}', '{"a": "1"}', *broken]), "i int, payload string")
+    objects = [' {"a": 1}\n', '{"a": 0, "a": 2}', '{"A": 1}', '{"a": "1"}']
+    texts = table(spark, enumerate([*objects, *broken]), "i int, payload string")
     parsed = with_record(texts, "struct<a: int>").select("i", F.col("record").isNotNull(), "record.a")
     whole = [(True, 1), (True, 2), (True, None), (True, None)]
     assert [row[1:] for row in rows_of(parsed)] == whole + [(False, None)] * len(broken)
 
 
 def test_field_types_are_told_apart_whatever_the_strings_hold(spark):
-    text = r'{"n": 1e999, "q": "12", "": "", "a\"b": "{\\", "o": {"x": 1, "x": 2}, "l": ["]"], "t": true, "d": 1, "d": null}'
+    text = r"""{"n": 1e999, "q": "12", "": "", "a\"b": "{\\", "o": {"x": 1, "x": 2}, "l": ["]"],
+                "t": true, "d": 1, "d": null}"""
     fields = explode_field_types(table(spark, [(text,), ("[1]",), ('{"cut": "of',)], "payload string"))
     assert dict(rows_of(fields, "field_name", "json_type")) == {
         "n": "number",

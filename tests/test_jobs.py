@@ -39,9 +39,10 @@ def test_the_archive_merges_copies_and_late_ticks_and_ignores_a_repeated_load(sp
 def test_late_ticks_insert_correct_and_withdraw_signals(spark, tmp_path):
     store = SignalStore(spark, tmp_path)
     opening = [(name, 5, 100) for name in ("inserted", "deleted", "updated", "unchanged")]
-    store.merge(ticks(spark, [*opening, ("deleted", 9, 110), ("updated", 9, 110), ("unchanged", 9, 110), ("old", -1, 1)]))
+    risen = [(name, 9, 110) for name in ("deleted", "updated", "unchanged")]
+    store.merge(ticks(spark, [*opening, *risen, ("old", -1, 1)]))
     before, untouched = store.signals(), store.table.folders()["2026-03-01"]
-    late = ticks(spark, [("inserted", 6, 90), ("deleted", 20, 100), ("updated", 0, 50), ("unchanged", 7, 1)], first_seq=50)
+    late = ticks(spark, [("inserted", 6, 90), ("deleted", 20, 100), ("updated", 0, 50), ("unchanged", 7, 1)], 50)
     store.merge(late)
     after = store.signals()
     store.merge(late)
@@ -99,4 +100,5 @@ def test_publishing_counts_what_detectors_will_read(spark, tmp_path):
     assert intake.publish(ticks(spark, []), topic) == 0
     assert intake.publish(ticks(spark, [("A", 0.5, 1.25), (None, 0, 1), ("B", 1, 2)]), topic) == 2
     read = valid_ticks(topic.read(spark))
-    assert rows_of(read, "message_key", "symbol", "event_ts", "price") == [("A", "A", at(0.5), 1.25), ("B", "B", at(1), 2)]
+    assert rows_of(read, "symbol", "event_ts", "price") == [("A", at(0.5), 1.25), ("B", at(1), 2)]
+    assert rows_of(read, "message_key") == rows_of(read, "symbol")

@@ -9,7 +9,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, instant, table, ticks
+from tests.builders import at, instant, table, windows_moving
 from tests.comparison import assert_matches_statement, assert_same_rows, database_of, rows_of
 from tickloom.operators import comovement, learning
 from tickloom.plans import sql
@@ -23,10 +23,6 @@ EXAMPLES = f"""
 LATER_EXAMPLES = f"{EXAMPLES} AND a.start_us >= {sql.CUTOVER_US}"
 
 
-def windows_moving(spark, closes):
-    return ticks(spark, [("A", 30 * i + s, price) for i, close in enumerate(closes) for s, price in enumerate([100, close])])
-
-
 def test_a_planted_trend_is_recovered(spark):
     steps = [(i, "wave", instant(i), 0.002 * math.sin(2 * math.pi * i / 100)) for i in range(300)]
     steps += [(1_000 + i, "only at the nodes", instant(50 * i), 0.01) for i in range(30)]
@@ -53,7 +49,8 @@ def test_forecasts_are_probabilities_on_awkward_rows(spark, awkward_dir):
 def test_a_forecast_does_not_see_the_future(spark):
     chance = random.Random(0)
     history = windows_moving(spark, [chance.choice([99, 100.1, 103]) for _ in range(60)])
-    altered = history.withColumn("price", F.when(F.col("event_ts") < instant(1_500), F.col("price")).otherwise(F.col("seq")))
+    is_past = F.col("event_ts") < instant(1_500)
+    altered = history.withColumn("price", F.when(is_past, F.col("price")).otherwise(F.col("seq")))
 
     def forecasts(rows):
         result = learning.direction_forecasts(rows, instant(1_200))
@@ -83,7 +80,8 @@ def test_every_symbol_lies_nearest_to_the_mean_of_its_own_cluster(spark, sample_
     means = {cluster: [fmean(axis) for axis in zip(*points)] for cluster, points in members.items()}
     assert set(members) == {0, 1, 2}
     for cluster, points in members.items():
-        assert all(math.dist(p, means[cluster]) <= math.dist(p, mean) + 1e-12 for p in points for mean in means.values())
+        for point in points:
+            assert math.dist(point, means[cluster]) <= min(math.dist(point, mean) for mean in means.values()) + 1e-12
 
 
 @pytest.mark.parametrize("moves", [[], [0.0, 0.0], [0.0, 0.5, 0.5], [0.0, 0.01, 0.5, 0.5]])

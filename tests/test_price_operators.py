@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tests.builders import at, instant, price_series, table, ticks
+from tests.builders import at, instant, price_series, table, ticks, windows_moving
 from tests.comparison import rows_of
 from tickloom.operators import averages, evaluation, lateness, momentum, paths
 from tickloom.operators.bars import bars, edges_at_lengths, edges_from_bars
@@ -59,14 +59,13 @@ def test_the_peak_of_a_spike_is_its_first_furthest_tick(spark):
 
 
 def test_a_rolling_base_lies_at_most_exactly_the_span_back(spark):
-    found = momentum.rolling_signals(ticks(spark, [("A", 0, 100), ("A", 0, 101), ("A", 30, 110), ("A", 30.000001, 110)]))
+    rows = [("A", 0, 100), ("A", 0, 101), ("A", 30, 110), ("A", 30.000001, 110)]
+    found = momentum.rolling_signals(ticks(spark, rows))
     assert rows_of(found, "seq", "base_price") == [(2, 100.0)]
 
 
 def test_a_gap_or_a_turn_ends_a_streak(spark):
-    closes = {0: 110, 1: 110, 2: 110, 3: 90, 4: 90, 6: 90, 7: 100, 8: 90}
-    rows = [("A", 30 * window + second, price) for window, close in closes.items() for second, price in enumerate([100, close])]
-    found = momentum.streaks(momentum.signals(ticks(spark, rows)))
+    found = momentum.streaks(momentum.signals(windows_moving(spark, [110, 110, 110, 90, 90, None, 90, 100, 90])))
     assert rows_of(found, "streak_start", "streak_end", "direction", "signals") == [
         (at(0), at(90), "up", 3),
         (at(90), at(150), "down", 2),
@@ -83,8 +82,8 @@ def test_sweeps_report_every_setting_even_without_ticks(spark):
 def test_neighbouring_windows_are_found_across_pages(spark):
     # Every window of two days opens at 100 and closes at its own price, so some lie on either side of a page's edge.
     count = 5_760
-    rows = [("A", 30 * window + second, price) for window in range(count) for second, price in enumerate([100, 200 + window])]
-    later = column(evaluation.forward_returns(ticks(spark, rows), [300]), "later_price", "window_start")
+    history = windows_moving(spark, range(200, 200 + count))
+    later = column(evaluation.forward_returns(history, [300]), "later_price", "window_start")
     assert later == [200 + min(window + 10, count - 1) for window in range(count - 1)] + [None]
 
 

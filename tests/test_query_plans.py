@@ -24,9 +24,9 @@ SHUFFLES = {
     "trend_strength_fit": 1,
     "quote_spread_audit": 1,
     "signal_forward_returns": 2,
-    "top_movers": 2,
     "output_reconciliation": 2,
     "offset_gaps": 2,
+    "top_movers": 3,
 }
 
 

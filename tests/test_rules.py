@@ -16,7 +16,8 @@ def test_a_rule_sees_plain_values_with_nulls_kept_apart_from_nan(spark, configur
     rows = ticks(spark, [("A", 1.5, 7), (None, None, None), ("B", 0, math.nan)]).coalesce(1)
 
     def describe(tick):
-        return {"seq": tick["seq"], "seen": repr((tick["symbol"], tick["price"], tick["volume"])), "at": tick["event_ts"]}
+        seen = repr((tick["symbol"], tick["price"], tick["volume"]))
+        return {"seq": tick["seq"], "seen": seen, "at": tick["event_ts"]}
 
     assert rows_of(map_records(rows, describe, "seq bigint, seen string, at timestamp")) == [
         (0, "('A', 7.0, 100)", at(1.5)),
@@ -33,7 +34,7 @@ def test_empty_results_are_dropped_but_their_inputs_counted(spark, tmp_path):
 
 def test_a_carried_value_crosses_arrow_batches_but_not_keys(spark, at_scale):
     lengths = {None: 7, "a": 14, "b": 1, "c": 20}
-    rows = table(spark, [(key, i) for key, length in lengths.items() for i in reversed(range(length))], "key string, i int")
+    rows = table(spark, [(key, i) for key, n in lengths.items() for i in reversed(range(n))], "key string, i int")
     joined = carry_forward(rows, ["key"], ["i"], lambda text, row: f"{text}{row['i']}", F.lit(">"), "text")
     expected = {(key, i): ">" + "".join(map(str, range(i + 1))) for key, n in lengths.items() for i in range(n)}
     assert {(key, i): text for key, i, text in rows_of(joined)} == expected

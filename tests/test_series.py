@@ -52,7 +52,7 @@ def largest_task_share(rows) -> float:
     return max(tasks.values()) / tasks.total()
 
 
-@pytest.mark.parametrize(("count", "keys"), [(3, ["key"]), (300, ["key"]), (300, [])])
+@pytest.mark.parametrize(("count", "keys"), [(5, ["key"]), (300, ["key"]), (300, [])])
 def test_running_aggregates_equal_a_plain_loop(spark, at_scale, count, keys):
     rows = skewed_rows(count)
     result = Series.of(table(spark, rows, SCHEMA), keys, ["position"]).running(

@@ -90,7 +90,8 @@ def test_kafka_topics_give_the_connector_its_options():
     assert topic == KafkaTopic("market_data", "one:9092,two:9092")
     assert topic.write_options() == {**servers, "topic": "market_data"}
     assert topic.read_options("latest") == {**servers, "subscribe": "market_data", "startingOffsets": "latest"}
-    assert topic.read_options(batch_size=1000).items() >= {("maxOffsetsPerTrigger", "1000"), ("startingOffsets", "earliest")}
+    assert topic.read_options()["startingOffsets"] == "earliest"
+    assert topic.read_options(batch_size=1000)["maxOffsetsPerTrigger"] == "1000"
     assert open_topic("hdfs:///feeds/market_data") == FolderTopic("hdfs:///feeds/market_data")
 
 
@@ -98,5 +99,6 @@ def test_kafka_records_become_messages_and_back(spark):
     rows = [("é".encode(), b"{}", 2, 5, instant(0)), (None, None, 0, 6, instant(1)), (b"A", b"x", 2, 6, instant(2))]
     records = table(spark, rows, "key binary, value binary, partition int, offset bigint, timestamp timestamp")
     converted = from_kafka_records(records)
-    assert [row[1:] for row in rows_of(converted, "seq", "message_key", "payload")] == [("é", "{}"), (None, None), ("A", "x")]
+    in_order = [row[1:] for row in rows_of(converted, "seq", "message_key", "payload")]
+    assert in_order == [("é", "{}"), (None, None), ("A", "x")]
     assert rows_of(to_kafka_records(converted)) == rows_of(records, "key", "value")

@@ -62,7 +62,14 @@ def state_rows(query) -> list[int]:
 
 
 def test_momentum_waits_for_late_ticks_until_the_window_closes(spark, source, output, checkpoint):
-    deliveries = [[(0, 100), (20, 103)], [(35, 200)], [(22, 104), (55, 210)], [(56, 211)], [(25, 999)], [(120, 1), (125, 2)]]
+    deliveries = [
+        [(0, 100), (20, 103)],
+        [(35, 200)],
+        [(22, 104), (55, 210)],  # 22 is behind the watermark, but its window is still open
+        [(56, 211)],
+        [(25, 999)],  # its window has closed
+        [(120, 1), (125, 2)],  # their window never closes
+    ]
     with start_momentum(spark, source, output, checkpoint, trigger_seconds=0.05) as live:
         for number, delivery in enumerate(deliveries):
             source.publish(tick_messages(spark, [("A", *tick) for tick in delivery], 10 * number))
@@ -97,10 +104,13 @@ def test_open_windows_survive_and_nothing_is_published_twice(spark, source, outp
 
 
 @pytest.mark.parametrize("prices_were_saved", [True, False])
-def test_a_moving_average_reaches_across_capped_batches_and_a_crash(spark, tmp_path, output, checkpoint, prices_were_saved):
+def test_a_moving_average_reaches_across_capped_batches_and_a_crash(
+    spark, tmp_path, output, checkpoint, prices_were_saved
+):
     source = FolderTopic(str(tmp_path / "input"), segment_rows=2)
     # The broken payload is made up for the test.
-    first = [tick_payload("A", 9, 10), "{broken", tick_payload("B", 0, 7), tick_payload("A", 0, 11), tick_payload("A", 5, 13)]
+    first = [tick_payload(*tick) for tick in [("A", 9, 10), ("B", 0, 7), ("A", 0, 11), ("A", 5, 13)]]
+    first.insert(1, "{broken")
     source.publish(source.in_order(messages(spark, first)))
     live = start_moving_average(spark, source, output, checkpoint, window_size=3, batch_size=2, **ONCE)
     live.finish()
@@ -206,13 +216,15 @@ def test_the_busiest_second_adds_up_over_batches(spark, tmp_path, source, checkp
         source.publish(table(spark, [(0, 1, 0, 0, instant(second), "é") for second in seconds], CAPTURED_MESSAGES))
         finish(start_traffic_meter(source.stream(spark).withColumn("topic", F.lit("t")), path, checkpoint, **ONCE))
         lose_last_commit(checkpoint)
-    minutes = rows_of(traffic_table(spark, path).read(), "minute_start", "messages", "peak_second_messages", "payload_bytes")
+    figures = ("minute_start", "messages", "peak_second_messages", "payload_bytes")
+    minutes = rows_of(traffic_table(spark, path).read(), *figures)
     assert minutes == [(at(0), 5, 3, 10), (at(60), 1, 1, 2), (at(86_400), 1, 1, 2)]
 
 
 def test_a_late_tick_is_counted_but_never_replaces_a_newer_price(spark, tmp_path, tick_source, checkpoint):
     path, start_prices = str(tmp_path / "board"), table(spark, [("A", 1.0), ("idle", None)], "start_prices")
-    for first_seq, rows in ((0, [("A", 50, 5), ("new", 0, 7)]), (10, [("A", 10, 9), ("new", 0, 6), ("A", 99, math.nan)])):
+    deliveries = {0: [("A", 50, 5), ("new", 0, 7)], 10: [("A", 10, 9), ("new", 0, 6), ("A", 99, math.nan)]}
+    for first_seq, rows in deliveries.items():
         tick_source.publish(ticks(spark, rows, first_seq))
         finish(start_price_board(tick_source.stream(spark), start_prices, path, checkpoint, **ONCE))
         lose_last_commit(checkpoint)
@@ -230,7 +242,8 @@ def test_a_rule_keeps_and_forgets_its_state_across_restarts(spark, tmp_path, tic
         prices = [*(state[0] if state else []), tick["price"]]
         if len(prices) < 3:
             return (prices,), None
-        return None, {"seq": tick["seq"] + 2**60, "total": sum(prices), "at": tick["event_ts"] if tick["seq"] > 2 else None}
+        time = tick["event_ts"] if tick["seq"] > 2 else None
+        return None, {"seq": tick["seq"] + 2**60, "total": sum(prices), "at": time}
 
     for first_seq, prices in ((0, [1, 2, 3, 4, 5, 6, 7]), (7, [8, 9])):
         tick_source.publish(price_series(spark, prices, first_seq).orderBy(F.desc("seq")))
@@ -241,7 +254,9 @@ def test_a_rule_keeps_and_forgets_its_state_across_restarts(spark, tmp_path, tic
     assert rows_of(alerts) == [(2**60 + 2, 6, None), (2**60 + 5, 15, at(5)), (2**60 + 8, 24, at(8))]
 
 
-def test_copies_in_later_batches_do_not_bias_a_mean_and_closed_windows_are_forgotten(spark, tmp_path, tick_source, checkpoint):
+def test_copies_in_later_batches_do_not_bias_a_mean_and_closed_windows_are_forgotten(
+    spark, tmp_path, tick_source, checkpoint
+):
     path = str(tmp_path / "means")
     for rows in ([("A", 1, 10), ("A", 1, 10), ("B", 19, 1)], [("A", 1, 10), ("A", 2, 20), ("C", 100, 1)]):
         tick_source.publish(ticks(spark, rows))
@@ -258,13 +273,16 @@ def test_a_stretch_goes_on_across_batches_and_gaps_of_exactly_the_limit(spark, t
     assert rows_of(stretches) == [("A", at(0), at(30), 2, 2)]
 
 
-def test_an_answer_finds_its_tick_in_an_earlier_batch_and_old_messages_are_forgotten(spark, tmp_path, source, output, checkpoint):
+def test_an_answer_finds_its_tick_in_an_earlier_batch_and_old_messages_are_forgotten(
+    spark, tmp_path, source, output, checkpoint
+):
     def message(seq, seconds, **more):
         payload = json.dumps({"symbol": "A", "timestamp": "t", **more})
         return table(spark, [(seq, 1, 0, seq, instant(seconds), payload)], CAPTURED_MESSAGES)
 
     path = str(tmp_path / "pairs")
-    with running(start_table(answer_latencies(source.stream(spark), output.stream(spark)), path, checkpoint, 0.05)) as query:
+    pairs = answer_latencies(source.stream(spark), output.stream(spark))
+    with running(start_table(pairs, path, checkpoint, 0.05)) as query:
         source.publish(message(1, 230))
         query.processAllAvailable()
         output.publish(message(2, 290, sma=1).union(message(3, 290.000001, sma=1)).union(message(4, 9_100, sma=1)))

@@ -21,11 +21,12 @@ PROCESSOR = ("processor_id", "run_id", "processor_name")
 def runnable(processors: DataFrame) -> DataFrame:
     """The processors of a known kind with a window of at least 1, with defaults in place of null settings."""
     default_size = F.coalesce(*(F.when(F.col("kind") == kind, of_kind.window_size) for kind, of_kind in KINDS.items()))
+    threshold = F.coalesce("momentum_threshold", F.lit(MOMENTUM_THRESHOLD))
     return processors.select(
         *PROCESSOR,
         "kind",
         F.coalesce("window_size", default_size).alias("size"),
-        F.coalesce("momentum_threshold", F.lit(MOMENTUM_THRESHOLD)).alias("threshold"),
+        F.when(F.col("kind") == Momentum.kind, threshold).alias("threshold"),
     ).where(F.col("kind").isin(list(KINDS)) & (F.col("size") >= 1))
 
 

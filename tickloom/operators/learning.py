@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,17 +132,23 @@ def direction_examples(ticks: DataFrame, seconds: int = MOMENTUM_SECONDS) -> Dat
 
 def direction_forecasts(ticks: DataFrame, train_until: datetime, seconds: int = MOMENTUM_SECONDS) -> DataFrame:
     """Fit a logistic regression on the ticks before `train_until`, and give later windows the chance `p_up`."""
-    examples = checkpointed(direction_examples(ticks, seconds)).withColumns(
-        {"features": array_to_vector("features"), "label": F.col("went_up").cast("double")}
-    )
-    past = examples.where(plus_seconds("window_start", 2 * seconds) <= train_until)
+    examples = checkpointed(direction_examples(ticks, seconds))
+    p_up = _fitted_chance(examples.where(plus_seconds("window_start", 2 * seconds) <= train_until))
     later = examples.where(F.col("window_start") >= train_until)
-    if past.isEmpty():
-        scored = later.withColumn("p_up", F.lit(0.5))
-    else:
-        model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(past)
-        scored = model.transform(later).withColumn("p_up", vector_to_array("probability")[1])
-    return scored.select("symbol", "window_start", "went_up", "p_up")
+    return later.select("symbol", "window_start", "went_up", p_up.alias("p_up"))
+
+
+def _fitted_chance(examples: DataFrame) -> Column:
+    """The fitted model as a plain expression on `features`, or an even chance if there is nothing to learn from.
+
+    The model's own `transform` would ship its training summary, and with it the session, to every task.
+    """
+    if examples.isEmpty():
+        return F.lit(0.5)
+    labelled = examples.select(array_to_vector("features").alias("features"), F.col("went_up").cast("double"))
+    model = LogisticRegression(labelCol="went_up", family="binomial", regParam=0.01, tol=1e-4).fit(labelled)
+    terms = (F.col("features")[i] * weight for i, weight in enumerate(model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def behaviour_clusters(
