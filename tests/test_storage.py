@@ -12,6 +12,7 @@ from tests.comparison import rows_of
 from tickloom.sources.snapshots import Change, SnapshotTable
 from tickloom.sources.storage import SHARED_FOLDER_SETTING, shared_folder, workspace
 from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
+from tickloom.streaming.queries import drain_to_table
 
 
 def days(spark, values: dict[int, int]):
@@ -67,6 +68,13 @@ def test_a_delivery_appears_once_and_whole(spark, tmp_path):
     assert rows_of(topic.read(spark), *feed.columns) == rows_of(feed)
 
 
+def test_a_partitioned_table_can_be_read_as_a_topic(spark, tmp_path):
+    feed, topic = messages(spark, ["a", "b"]), FolderTopic(str(tmp_path / "table"))
+    feed.write.partitionBy("run_id").parquet(topic.path)
+    assert rows_of(topic.read(spark), *feed.columns) == rows_of(feed)
+    assert rows_of(drain_to_table(topic.stream(spark), str(tmp_path / "copy")), *feed.columns) == rows_of(feed)
+
+
 def test_a_batch_cannot_be_capped_below_a_segment(spark, tmp_path):
     with pytest.raises(ValueError):
         FolderTopic(str(tmp_path), segment_rows=10).stream(spark, batch_size=9)

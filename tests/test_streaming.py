@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, instant, messages, price_series, table, tick_messages, tick_payload, ticks
 from tests.comparison import rows_of
-from tickloom.operators.detectors import Momentum, MovingAverage, from_messages
+from tickloom.operators.detectors import Detector, Momentum, MovingAverage, from_messages
 from tickloom.sources.replay import Replay
 from tickloom.sources.snapshots import SnapshotTable
 from tickloom.sources.tables import CAPTURED_MESSAGES, SCHEMAS
@@ -22,7 +22,7 @@ from tickloom.streaming.detectors import start_detectors, start_momentum, start_
 from tickloom.streaming.duplicates import feed_totals, start_deduplication, start_feed_monitor
 from tickloom.streaming.live_tables import start_price_board, start_traffic_meter, traffic_table
 from tickloom.streaming.queries import drain_to_table, finish, running, start_table
-from tickloom.streaming.stateful_rules import apply_stateful_rule
+from tickloom.streaming.stateful_rules import StatefulRuleDetector, apply_stateful_rule
 from tickloom.streaming.windows import answer_latencies, distinct_tick_averages, finished_stretches
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
@@ -134,7 +134,7 @@ def test_a_new_checkpoint_publishes_anew(spark, tmp_path, source, output):
 
 
 @dataclass(frozen=True)
-class Faulty:
+class Faulty(Detector):
     at_start: bool
     message_fields: ClassVar = {"symbol": "symbol"}
 
@@ -254,6 +254,21 @@ def test_a_rule_keeps_and_forgets_its_state_across_restarts(spark, tmp_path, tic
     assert rows_of(alerts) == [(2**60 + 2, 6, None), (2**60 + 5, 15, at(5)), (2**60 + 8, 24, at(8))]
 
 
+def test_a_rule_with_memory_runs_from_topic_to_topic_and_sees_optional_fields(spark, source, output, checkpoint):
+    def volumes_so_far(state, tick):
+        seen = f"{state[0] if state else ''}{tick['volume']!r} "
+        return (seen,), {**tick, "seen": seen}
+
+    without_volume = json.dumps({"symbol": "A", "price": 1, "timestamp": at(1).isoformat()})
+    source.publish(messages(spark, [tick_payload("A", 0, 1), without_volume]))
+    detector = StatefulRuleDetector(volumes_so_far, "seq bigint, symbol string, seen string", "seen string")
+    start_detectors(spark, source, output, checkpoint, {"volumes": detector}, **ONCE).finish()
+    assert rows_of(output.read(spark), "seq", "payload") == [
+        (0, '{"symbol":"A","seen":"100 "}'),
+        (1, '{"symbol":"A","seen":"100 None "}'),
+    ]
+
+
 def test_copies_in_later_batches_do_not_bias_a_mean_and_closed_windows_are_forgotten(
     spark, tmp_path, tick_source, checkpoint
 ):

@@ -1,6 +1,9 @@
 """Small conveniences shared by the expression builders."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -15,10 +18,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is evaluated once per row, even if it is filtered on afterwards.
-
-    A filter on an ordinary column is pushed below its projection together with a copy of the expression.
-    It cannot be pushed below a generator.
-    """
-    return df.withColumn(name, F.explode_outer(F.array(value)))
+def all_present(*names: str) -> Column:
+    """Whether none of these columns is null."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))

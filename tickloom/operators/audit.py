@@ -1,12 +1,13 @@
 """Audits of raw topics: what arrived, how often, and whether it matches what was configured and promised."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.defaults import QUOTE_SPREAD
+from tickloom.functions.columns import all_present
+from tickloom.functions.frames import tagged_union
 from tickloom.functions.numbers import exceeds, ratio_or_zero
 from tickloom.functions.payloads import explode_field_types
 from tickloom.functions.times import seconds_between
@@ -21,12 +22,6 @@ QUOTE_TOLERANCE = 0.011
 _SMALL_LIMIT = 10_000
 
 
-def tagged_union(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
-    """The rows of all frames, with their frame's name in column `tag` and null in the columns that it lacks."""
-    tagged = (frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-
-
 def first_messages(messages: DataFrame, limit: int | None = None) -> DataFrame:
     """The first `limit` messages by arrival, numbered from 1 in `message_no`. None or 0 means all."""
     if limit and limit <= _SMALL_LIMIT:
@@ -174,8 +169,7 @@ def with_tick_identity(messages: DataFrame, answers: bool = False) -> DataFrame:
     With `answers`, a message also needs an `sma` to be identified.
     """
     needed = {"symbol": "symbol", "stamp": "timestamp"} | ({"sma": "sma"} if answers else {})
-    identified = reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in needed))
-    return with_fields(messages, needed).withColumn("identified", identified).drop("sma")
+    return with_fields(messages, needed).withColumn("identified", all_present(*needed)).drop("sma")
 
 
 def reconcile(inputs: DataFrame, outputs: DataFrame) -> DataFrame:

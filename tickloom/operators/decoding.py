@@ -1,14 +1,13 @@
 """From JSON messages to typed rows and back. All of these work on tables and on streams."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import with_computed
+from tickloom.functions.columns import all_present
+from tickloom.functions.frames import with_computed
 from tickloom.functions.numbers import finite_or_null
 from tickloom.functions.payloads import if_json_string, to_payload, with_record
 from tickloom.functions.times import format_iso, parse_iso
@@ -74,7 +73,7 @@ def decode(messages: DataFrame) -> DataFrame:
 def valid_ticks(messages: DataFrame, optional_fields: Sequence[str] = ()) -> DataFrame:
     """The messages that are ticks, with `symbol`, `price`, `ts_text`, `event_ts` and the fields asked for."""
     fields = _with_tick_fields(messages, optional_fields)
-    return fields.where(_all_present("symbol", "price", "event_ts")).drop("record", "payload")
+    return fields.where(all_present("symbol", "price", "event_ts")).drop("record", "payload")
 
 
 def encode(ticks: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def classify_output(messages: DataFrame) -> DataFrame:
         | {column: parse_iso(f"record.{name}") for column, name in times.items()}
         | {name: finite_or_null(f"record.{name}") for name in figures}
     )
-    shape = F.coalesce(*(F.when(_all_present(*needs), name) for name, needs in SHAPES.items()), F.lit(OTHER_SHAPE))
+    shape = F.coalesce(*(F.when(all_present(*needs), name) for name, needs in SHAPES.items()), F.lit(OTHER_SHAPE))
 
     def if_part_of_shape(column: str) -> Column:
         return F.when(F.col("shape").isin([name for name, has in SHAPES.items() if column in has]), F.col(column))
@@ -124,10 +123,6 @@ def _with_tick_fields(messages: DataFrame, optional_fields: Sequence[str]) -> Da
     return with_computed(fields, "event_ts", parse_iso("ts_text"))
 
 
-def _all_present(*names: str) -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
-
-
 def _struct_type(types: Mapping[str, str]) -> str:
     fields = (f"`{name.replace('`', '``')}`: {kind}" for name, kind in types.items())
     return f"struct<{', '.join(fields)}>"

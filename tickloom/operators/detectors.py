@@ -1,23 +1,23 @@
-"""The built-in detectors, as values that can be configured, named and run together.
+"""Detectors, as values that can be configured, named and run together on history or on a live topic.
 
-A detector is called with ticks and returns records. A record has the columns of the tick that it ends on and
-the detector's own figures. `message_fields` says which of them are published, and under what names.
+A built-in detector's record has the columns of the tick that it ends on, and the detector's own figures.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import defaults
-from tickloom.operators.audit import tagged_union
+from tickloom.functions.frames import tagged_union
 from tickloom.operators.averages import moving_averages
-from tickloom.operators.decoding import as_messages
+from tickloom.operators.decoding import OPTIONAL_FIELDS, as_messages
 from tickloom.operators.momentum import SIGNAL_COLUMNS, signals_among
-from tickloom.operators.rules import Record, RecordRule
+from tickloom.operators.rules import Record, RecordRule, as_struct_type, map_records
 from tickloom.operators.windows import first_tick, last_tick, summarize_windows, window_averages
 
 # The published records: JSON field names in order, each with the column that it holds.
@@ -37,14 +37,23 @@ _PUBLISHED_RECORD = (
 )
 
 
-class Detector(Protocol):
-    message_fields: ClassVar[Mapping[str, str]]
+class Detector(ABC):
+    """Turns ticks into records, which need a `seq` and a `symbol` to be published."""
 
+    # The optional fields of a tick message that must be decoded for this detector.
+    optional_fields: ClassVar[Sequence[str]] = ()
+
+    @property
+    @abstractmethod
+    def message_fields(self) -> Mapping[str, str]:
+        """The fields of a published message in order, each with the column of the records that it holds."""
+
+    @abstractmethod
     def __call__(self, ticks: DataFrame) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
-class MovingAverage:
+class MovingAverage(Detector):
     """One record per tick, with the mean of its symbol's last `window_size` prices."""
 
     window_size: int = defaults.AVERAGE_TICKS
@@ -56,7 +65,7 @@ class MovingAverage:
 
 
 @dataclass(frozen=True)
-class WindowAverage:
+class WindowAverage(Detector):
     """One record per symbol and window of `window_size` seconds, with its mean price."""
 
     window_size: int = defaults.AVERAGE_SECONDS
@@ -68,7 +77,7 @@ class WindowAverage:
 
 
 @dataclass(frozen=True)
-class Momentum:
+class Momentum(Detector):
     """One record per symbol and window of `window_size` seconds in which the price moved beyond `threshold`."""
 
     window_size: int = defaults.MOMENTUM_SECONDS
@@ -81,6 +90,22 @@ class Momentum:
         return signals_among(windows, self.threshold).select(*SIGNAL_COLUMNS, "last.*")
 
 
+@dataclass(frozen=True)
+class RuleDetector(Detector):
+    """A per-record rule whose records have the given `schema`. All their fields but `seq` are published."""
+
+    rule: RecordRule
+    schema: str
+    optional_fields: ClassVar = tuple(OPTIONAL_FIELDS)
+
+    @property
+    def message_fields(self) -> Mapping[str, str]:
+        return {name: name for name in as_struct_type(self.schema).names if name != "seq"}
+
+    def __call__(self, ticks: DataFrame) -> DataFrame:
+        return map_records(ticks, self.rule, self.schema)
+
+
 KINDS = {detector.kind: detector for detector in (MovingAverage, WindowAverage, Momentum)}
 
 

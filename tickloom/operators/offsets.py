@@ -81,18 +81,16 @@ def lag_at_commits(processors: DataFrame, commits: DataFrame, messages: DataFram
 
     Commits and messages are sorted into one timeline per partition, which avoids a join on a time range.
     """
-    arrivals = messages.select(
-        *PARTITION, F.col("arrived_at").alias("time"), F.lit(False).alias("is_commit"), "offset_no"
-    )
-    saved = join_lookup(commits.distinct(), processors.select("processor_id", "run_id"), "processor_id").select(
-        *PARTITION,
-        F.col("committed_at").alias("time"),
-        F.lit(True).alias("is_commit"),
-        F.col("next_offset").alias("offset_no"),
-        "processor_id",
+
+    def as_timeline(rows: DataFrame, time: str, is_commit: bool, offset: str, owner: str) -> DataFrame:
+        return rows.select(*PARTITION, time, F.lit(is_commit), offset, owner).toDF(*PARTITION, *order)
+
+    order = ["time", "is_commit", "offset_no", "owner"]
+    saved = join_lookup(commits.distinct(), processors.select("processor_id", "run_id"), "processor_id")
+    timeline = as_timeline(checkpointed(saved), "committed_at", True, "next_offset", "processor_id").union(
+        as_timeline(messages, "arrived_at", False, "offset_no", "seq")
     )
-    timeline = checkpointed(saved).unionByName(arrivals, allowMissingColumns=True)
-    ends = Series.of(timeline, PARTITION, ["time", "is_commit", "offset_no"]).running(
+    ends = Series.of(timeline, PARTITION, order).running(
         newest=running_max(F.when(~F.col("is_commit"), F.col("offset_no")))
     )
     end_offset = F.coalesce(F.col("newest") + 1, F.lit(0))
@@ -100,7 +98,7 @@ def lag_at_commits(processors: DataFrame, commits: DataFrame, messages: DataFram
         ends.result()
         .where("is_commit")
         .select(
-            "processor_id",
+            F.col("owner").alias("processor_id"),
             "partition_no",
             F.col("time").alias("committed_at"),
             F.col("offset_no").alias("next_offset"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom import defaults
 from tickloom.functions.cents import nearest_cent
+from tickloom.functions.columns import all_present
 from tickloom.functions.numbers import finite_or_null, is_finite
 
 EVENT_ORDER = ("event_ts", "seq")
@@ -16,8 +17,7 @@ TICK_IDENTITY = ("symbol", "event_ts", "price", "volume")
 
 def is_usable(value: str = "price") -> Column:
     """Whether a row has a symbol, an event time and a finite `value`. Never null."""
-    present = F.col("symbol").isNotNull() & F.col("event_ts").isNotNull() & F.col(value).isNotNull()
-    return present & is_finite(value)
+    return all_present("symbol", "event_ts", value) & is_finite(value)
 
 
 def usable(ticks: DataFrame) -> DataFrame:

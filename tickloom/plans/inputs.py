@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.audit import tagged_union
+from tickloom.functions.frames import tagged_union
 from tickloom.sources.replay import cluster_batch_size
 from tickloom.sources.storage import workspace
 from tickloom.sources.tables import INPUT_TOPIC, OUTPUT_TOPIC, read_table

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import LONG_AVERAGE_TICKS
 from tickloom.operators import momentum
-from tickloom.operators.detectors import Momentum, MovingAverage, from_messages
+from tickloom.operators.decoding import Field, with_fields
+from tickloom.operators.detectors import Momentum, MovingAverage, RuleDetector, from_messages, high_value_rule
 from tickloom.plans import sql
 from tickloom.plans.inputs import CUTOVER, drain_ticks, split_by_arrival, tick_history
 from tickloom.sources.replay import Replay
@@ -94,6 +95,21 @@ LIVE_DETECTORS_JOB_SQL = f"""
     FROM figures GROUP BY ALL"""
 
 
+def live_rule_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks worth over 100,000, as published by a Python rule that runs from topic to topic."""
+    detector = RuleDetector(high_value_rule(100_000), "seq bigint, symbol string, ts_text string, notional double")
+    source, (output, checkpoint) = stored_topic(data_dir, INPUT_TOPIC), _output_and_checkpoint(spark, "rule")
+    start_detectors(spark, source, output, checkpoint, {"high_value": detector}, trigger_seconds=None).finish()
+    fields = {"symbol": "symbol", "ts_text": "ts_text", "notional": Field("notional", "double")}
+    return with_fields(output.read(spark), fields).select("seq", *fields)
+
+
+LIVE_RULE_DETECTOR_SQL = f"""
+    WITH {sql.DECODED}
+    SELECT seq, symbol, ts_text, price * {sql.integer_field("volume", "INT")} AS notional
+    FROM valid WHERE notional > 100000"""
+
+
 def momentum_restart(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
     """The signals of a momentum stream that is stopped at `cutover` and restarted, with the start that sent each."""
     source, (output, checkpoint) = FolderTopic(workspace(spark, "replay")), _output_and_checkpoint(spark, "momentum")

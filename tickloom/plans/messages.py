@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.frames import tagged_union
 from tickloom.jobs import intake
-from tickloom.operators.audit import first_messages, tagged_union
+from tickloom.operators.audit import first_messages
 from tickloom.operators.decoding import OK, OTHER_SHAPE, Field, with_fields
 from tickloom.operators.ticks import with_quotes
 from tickloom.plans import sql

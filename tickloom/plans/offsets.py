@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.frames import tagged_union
 from tickloom.operators import offsets
-from tickloom.operators.audit import tagged_union
 from tickloom.operators.detectors import MovingAverage
 from tickloom.plans import sql
 from tickloom.plans.inputs import TOPICS

@@ -23,6 +23,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def core_count(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -56,13 +56,17 @@ class SnapshotTable:
         self.keep_versions = keep_versions
         self._data = Location(spark, f"{path}/data")
         self._manifests = Location(spark, f"{path}/versions")
-        self._version = max((int(name.partition(".")[0]) for name in self._manifests.names()), default=0)
+        self._version = 0
         self._last_used: dict[OwnFolder, int] = {}
 
     def version(self) -> int:
         """The number of updates so far."""
+        # Versions have no gaps, so the latest is found in growing strides without listing them all.
         while self._manifest_file(self._version + 1).exists():
-            self._version += 1
+            stride = 1
+            while self._manifest_file(self._version + 2 * stride).exists():
+                stride *= 2
+            self._version += stride
         return self._version
 
     def has(self, change: Change) -> bool:

@@ -9,6 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,6 +42,10 @@ class Location:
         names = (status.getPath().getName() for status in listed)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has_partition_folders(self) -> bool:
+        """Whether this is a table with subfolders named `column=value`."""
+        return bool(self._files.globStatus((self / "*=*")._path))
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -110,7 +116,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
     return context.getCheckpointDir()

@@ -59,7 +59,7 @@ class FolderTopic:
         return self.path
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        reader = spark.read.schema(self.schema).options(**self._listing(spark))
         return self._ready_to_parse(reader.parquet(self.path))
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ class FolderTopic:
         written_at = F.unix_millis("_metadata.file_modification_time")
         subscription = Location(spark, checkpoint) / "subscribed-after"
         if not subscription.exists():
-            files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+            files = spark.read.format("binaryFile").options(**self._listing(spark)).load(self.path)
             subscription.write_text(str(files.agg(F.coalesce(F.max(written_at), F.lit(-1))).first()[0]))
         # A filter on file metadata applies while files are listed, so the earlier ones are never opened.
         return messages.where(written_at > int(subscription.read_text()))
@@ -113,7 +113,11 @@ class FolderTopic:
             return reader.parquet(f"{folder}{slash}{{{name}}}")
         if not location.exists():
             location.make_folder()
-        return reader.option("recursiveFileLookup", True).parquet(location.path)
+        return reader.options(**self._listing(spark)).parquet(location.path)
+
+    def _listing(self, spark: SparkSession) -> dict[str, bool]:
+        """Subfolders are deliveries, unless their names hold the values of a partitioned table."""
+        return {"recursiveFileLookup": not Location(spark, self.path).has_partition_folders()}
 
     def _ready_to_parse(self, rows: DataFrame) -> DataFrame:
         if "payload" not in rows.columns:

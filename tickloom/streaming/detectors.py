@@ -85,7 +85,7 @@ def start_detectors(
     with ExitStack() as on_failure:
         on_failure.callback(live.stop)
         for name, detector in detectors.items():
-            ticks = valid_ticks(observe_batches(source.stream(spark, batch_size)))
+            ticks = valid_ticks(observe_batches(source.stream(spark, batch_size)), detector.optional_fields)
             tag = name if len(detectors) > 1 else None
             with live.progress.following(name) as follow:
                 query = _start_detector(

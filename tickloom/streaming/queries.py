@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.defaults import DELAY_SECONDS, TRIGGER_SECONDS
 from tickloom.operators.ticks import usable
-from tickloom.session import core_count, heap_bytes
+from tickloom.session import core_count, heap_bytes, is_local
 from tickloom.sources.snapshots import Change
 from tickloom.sources.storage import Location
 from tickloom.sources.topics import Topic
@@ -26,6 +26,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Session windows are merged before the shuffle too, so that a busy symbol sends few rows to its task.
+_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 # A generous allowance for the state that one input row can cause.
 _STATE_BYTES_PER_ROW = 2_048
 _starting = threading.Lock()
@@ -144,13 +146,10 @@ def _start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
-    settings = {
-        # A stream keeps its number of state partitions for life, and Spark's default ignores the cluster's size.
-        "spark.sql.shuffle.partitions": str(core_count(spark)),
-        # Session windows are merged before the shuffle too, so that a busy symbol sends few rows to its task.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        **(_STATE_ON_DISK if state_on_disk else {}),
-    }
+    settings = _MERGE_SESSIONS_EARLY | (_STATE_ON_DISK if state_on_disk else {})
+    if is_local(spark):
+        # Every shuffle partition is a state store to open and commit in each batch. One machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(core_count(spark))
     with _starting, _unless_configured(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
 

@@ -1,6 +1,8 @@
 """A user's own rule with memory per symbol, on a stream."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from operator import itemgetter
 
@@ -11,6 +13,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from tickloom.defaults import MOMENTUM_THRESHOLD
+from tickloom.operators.decoding import OPTIONAL_FIELDS
+from tickloom.operators.detectors import RuleDetector
 from tickloom.operators.rules import Record, as_struct_type
 from tickloom.operators.ticks import core_columns, usable
 
@@ -31,37 +35,33 @@ def apply_stateful_rule(
     """Call `state, record = rule(state, tick)` on each symbol's usable ticks in order of arrival.
 
     The state is a tuple that fits `state_schema`, or None at first and to forget it. It is kept in the
-    stream's checkpoint and never expires. A tick is a dict of `seq`, `symbol`, `price` and `event_ts`, and
-    times are naive UTC datetimes. Records other than None make up the result.
+    stream's checkpoint and never expires. A tick is a dict, with None for null and times as naive UTC
+    datetimes. Records other than None make up the result.
 
     A symbol's ticks of one batch are sorted in one task, so read the stream in batches of capped size.
     """
     fields = as_struct_type(output_schema).fields
     names = [field.name for field in fields]
     # Times cross to Python as numbers, because pandas would move them to the session's zone and limit the years.
-    times = [field.name for field in fields if isinstance(field.dataType, TimestampType)]
+    times = {field.name for field in fields if isinstance(field.dataType, TimestampType)}
     wire_schema = StructType([StructField(f.name, LongType() if f.name in times else f.dataType) for f in fields])
-    columns = core_columns(ticks)
 
     def apply(key: tuple, chunks: Iterable[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = [dict(zip(columns, row)) for chunk in chunks for row in zip(*(chunk[c].tolist() for c in columns))]
-        state, records = memory.getOption, []
-        for tick in sorted(arrived, key=itemgetter("seq")):
-            tick["event_ts"] = _EPOCH + tick["event_ts"] * _MICROSECOND
+        state, rows = memory.getOption, []
+        for tick in sorted((tick for chunk in chunks for tick in _ticks_in(chunk)), key=itemgetter("seq")):
             state, record = rule(state, tick)
             if record:
-                instants = {name: (record[name] - _EPOCH) // _MICROSECOND for name in times if record.get(name)}
-                records.append([instants.get(name, record.get(name)) for name in names])
+                rows.append([_micros(record.get(name)) if name in times else record.get(name) for name in names])
         if state is not None:
             memory.update(state)
         elif memory.exists:
             memory.remove()
-        if records:
-            yield pd.DataFrame(records, columns=names, dtype=object)
+        if rows:
+            yield pd.DataFrame(rows, columns=names, dtype=object)
 
     return (
         usable(ticks)
-        .select(*columns)
+        .select(*core_columns(ticks), *(name for name in OPTIONAL_FIELDS if name in ticks.columns))
         .withColumn("event_ts", F.unix_micros("event_ts"))
         .groupBy("symbol")
         .applyInPandasWithState(apply, wire_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
@@ -69,6 +69,17 @@ def apply_stateful_rule(
     )
 
 
+@dataclass(frozen=True)
+class StatefulRuleDetector(RuleDetector):
+    """A rule with memory per symbol as a detector for live topics."""
+
+    rule: StatefulRule
+    state_schema: str
+
+    def __call__(self, ticks: DataFrame) -> DataFrame:
+        return apply_stateful_rule(ticks, self.rule, self.state_schema, self.schema)
+
+
 def anchor_rule(threshold: float = MOMENTUM_THRESHOLD) -> StatefulRule:
     """A rule that alerts whenever the price has moved beyond `threshold` since the last alert."""
 
@@ -83,3 +94,17 @@ def anchor_rule(threshold: float = MOMENTUM_THRESHOLD) -> StatefulRule:
         return state, None
 
     return rule
+
+
+def _ticks_in(chunk: pd.DataFrame) -> Iterator[Record]:
+    columns = {name: values.tolist() for name, values in chunk.items()}
+    columns["event_ts"] = [_EPOCH + micros * _MICROSECOND for micros in columns["event_ts"]]
+    # pandas has turned null numbers into NaN, and the integers beside them into floats.
+    for name in columns.keys() & OPTIONAL_FIELDS.keys():
+        number = int if OPTIONAL_FIELDS[name] == "int" else float
+        columns[name] = [None if math.isnan(value) else number(value) for value in columns[name]]
+    return (dict(zip(columns, row)) for row in zip(*columns.values()))
+
+
+def _micros(time: datetime | None) -> int | None:
+    return None if time is None else (time - _EPOCH) // _MICROSECOND
