@@ -163,7 +163,7 @@ def test_detectors_each_see_the_whole_feed_and_log_their_own_batches(spark, sour
 
 def test_a_replay_comes_in_order_and_an_ingest_stores_it_once(spark, tmp_path, checkpoint):
     feed = messages(spark, [None, "same", "same"] * 8).orderBy(F.rand(0))
-    replay, stored = Replay(feed, str(tmp_path / "input"), min_batches=12), str(tmp_path / "table")
+    replay, stored = Replay(feed, str(tmp_path / "input"), batches=12), str(tmp_path / "table")
     sizes = []
     for half in replay.prepare(feed, 2):
         replay.topic.release(half)

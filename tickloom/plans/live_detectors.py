@@ -62,7 +62,7 @@ WINDOW_AVERAGE_JOB_SQL = f"""
 def moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-tick moving average that a stream publishes for every valid message, read in capped batches."""
     messages = read_table(spark, data_dir, INPUT_TOPIC).select("seq", "payload")
-    replay = Replay(messages, workspace(spark, "replay"), min_batches=2)
+    replay = Replay(messages, workspace(spark, "replay"), batches=2)
     replay.deliver(messages)
     output, checkpoint = _output_and_checkpoint(spark, "moving-average")
     start_moving_average(
@@ -188,7 +188,7 @@ STREAM_CLEAN_AVERAGE_SQL = f"""
 def stream_stateful_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert each time a price is 2% from where it was at the last alert, by a Python rule with memory."""
     folder, ticks = workspace(spark, "alerts"), tick_history(spark, data_dir).drop("volume", "arrived_at")
-    replay = Replay(ticks, f"{folder}/input", min_batches=2, max_batch_size=_RULE_BATCH_SIZE)
+    replay = Replay(ticks, f"{folder}/input", batches=2, max_batch_size=_RULE_BATCH_SIZE)
     replay.deliver(ticks)
     stream = replay.topic.stream(spark, replay.batch_size)
     return drain_to_table(apply_stateful_rule(stream, anchor_rule(), ANCHOR_STATE, ANCHOR_ALERT), folder)

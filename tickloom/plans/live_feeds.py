@@ -22,7 +22,7 @@ from tickloom.streaming.windows import answer_latencies, finished_stretches
 def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the input topic to a table in capped batches, with a stop halfway, and total what each partition holds."""
     folder, messages = workspace(spark, "ingest"), read_table(spark, data_dir, INPUT_TOPIC)
-    replay = Replay(messages, f"{folder}/input", min_batches=4)
+    replay = Replay(messages, f"{folder}/input", batches=4)
     table, checkpoint = f"{folder}/messages", f"{folder}/checkpoint"
     for half in replay.prepare(messages, deliveries=2):
         replay.topic.release(half)
@@ -58,7 +58,7 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input topic with only the first message for each symbol and timestamp, however late its copies come."""
     folder = workspace(spark, "deduplication")
     messages = read_table(spark, data_dir, INPUT_TOPIC).select("seq", "payload")
-    replay = Replay(messages, f"{folder}/input", min_batches=2)
+    replay = Replay(messages, f"{folder}/input", batches=2)
     replay.deliver(messages)
     output = FolderTopic(f"{folder}/output", "seq bigint, symbol string, stamp string, payload string")
     stream = replay.topic.stream(spark, replay.batch_size)

@@ -22,18 +22,19 @@ def cluster_batch_size(spark: SparkSession) -> int:
 class Replay:
     """A new topic whose files are sized so that a stream reads a history in capped batches on all cores.
 
-    `batch_size` is the cap to stream it with. It splits the history into at least `min_batches`, and never
-    exceeds `max_batch_size`, which by default grows with the cluster.
+    `batch_size` is the cap to stream it with. It splits the history into about `batches`, or into more if they
+    would exceed `max_batch_size`, which by default grows with the cluster.
     """
 
-    def __init__(self, history: DataFrame, path: str, min_batches: int = 1, max_batch_size: int | None = None):
+    def __init__(self, history: DataFrame, path: str, batches: int = 1, max_batch_size: int | None = None):
         spark = history.sparkSession
         _require_settable_times(Location(spark, path))
-        cores, largest = core_count(spark), max_batch_size or cluster_batch_size(spark)
-        wanted = max(1, math.ceil(history.count() / min_batches))
-        segments = max(1, min(cores, min(wanted, largest) // _SMALLEST_USEFUL_SEGMENT))
-        segment_rows = min(math.ceil(wanted / segments), largest // segments)
-        self.batch_size = segment_rows * segments
+        largest = max_batch_size or cluster_batch_size(spark)
+        wanted = min(largest, max(1, math.ceil(history.count() / batches)))
+        segments = max(1, min(core_count(spark), wanted // _SMALLEST_USEFUL_SEGMENT))
+        segment_rows = math.ceil(wanted / segments)
+        # The last segment that each task writes is partly empty, so a batch gets room for a few more.
+        self.batch_size = min(largest, segment_rows * (segments + segments // 4))
         self.topic = FolderTopic(path, history.schema.toDDL(), segment_rows)
 
     def deliver(self, rows: DataFrame) -> None:
