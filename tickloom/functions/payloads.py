@@ -39,11 +39,9 @@ def explode_field_types(df: DataFrame, text: ColumnOrName = "payload") -> DataFr
     """
     # Every string gets a leading "s", so that the first character of a value's text tells its type.
     marked = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
-    entries, names = F.map_entries("record"), F.map_keys("record")
-    last_of_each_name = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
-        F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry.key))
-    )
-    initial = F.substring("_field.value", 1, 1)
+    names = F.map_keys("record")
+    later_names = F.slice(names, F.col("_index") + 2, F.size(names))
+    initial = F.substring("_value", 1, 1)
     json_type = (
         F.when(initial.isNull(), "null")
         .when(initial == "s", "string")
@@ -54,9 +52,10 @@ def explode_field_types(df: DataFrame, text: ColumnOrName = "payload") -> DataFr
     )
     return (
         with_record(df, "map<string,string>", marked)
-        .withColumn("_field", F.explode(last_of_each_name))
-        .withColumns({"field_name": F.substr("_field.key", F.lit(2)), "json_type": json_type})
-        .drop("record", "_field")
+        .withColumn("_no_repeats", F.size(F.array_distinct(names)) == F.size(names))
+        .select("*", F.posexplode("record").alias("_index", "_name", "_value"))
+        .where(F.col("_no_repeats") | ~F.array_contains(later_names, F.col("_name")))
+        .select(*df.columns, F.substr("_name", F.lit(2)).alias("field_name"), json_type.alias("json_type"))
     )
 
 

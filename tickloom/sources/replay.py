@@ -32,9 +32,9 @@ class Replay:
         largest = max_batch_size or cluster_batch_size(spark)
         wanted = min(largest, max(1, math.ceil(history.count() / batches)))
         segments = max(1, min(core_count(spark), wanted // _SMALLEST_USEFUL_SEGMENT))
-        segment_rows = math.ceil(wanted / segments)
-        # The last segment that each task writes is partly empty, so a batch gets room for a few more.
-        self.batch_size = min(largest, segment_rows * (segments + segments // 4))
+        # The last segment that each task writes is partly empty, so a quarter of a batch's segments are spare.
+        segment_rows = min(math.ceil(wanted / (segments - segments // 4)), largest // segments)
+        self.batch_size = segment_rows * segments
         self.topic = FolderTopic(path, history.schema.toDDL(), segment_rows)
 
     def deliver(self, rows: DataFrame) -> None:

@@ -4,8 +4,8 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def apply_stateful_rule(
 
     def apply(key: tuple, chunks: Iterable[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
         state, rows = memory.getOption, []
-        for tick in sorted((tick for chunk in chunks for tick in _ticks_in(chunk)), key=itemgetter("seq")):
+        for tick in _in_arrival_order(list(chunks)):
             state, record = rule(state, tick)
             if record:
                 rows.append([_micros(record.get(name)) if name in times else record.get(name) for name in names])
@@ -96,9 +96,11 @@ def anchor_rule(threshold: float = MOMENTUM_THRESHOLD) -> StatefulRule:
     return rule
 
 
-def _ticks_in(chunk: pd.DataFrame) -> Iterator[Record]:
-    columns = {name: values.tolist() for name, values in chunk.items()}
-    columns["event_ts"] = [_EPOCH + micros * _MICROSECOND for micros in columns["event_ts"]]
+def _in_arrival_order(chunks: list[pd.DataFrame]) -> Iterator[Record]:
+    arrays = {name: np.concatenate([chunk[name].to_numpy() for chunk in chunks]) for name in chunks[0].columns}
+    arrays["event_ts"] = arrays["event_ts"].astype("datetime64[us]")
+    order = arrays["seq"].argsort(kind="stable")
+    columns = {name: values[order].tolist() for name, values in arrays.items()}
     # pandas has turned null numbers into NaN, and the integers beside them into floats.
     for name in columns.keys() & OPTIONAL_FIELDS.keys():
         number = int if OPTIONAL_FIELDS[name] == "int" else float
