@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from dataclasses import dataclass
 from pathlib import Path
 from typing import ClassVar
@@ -15,6 +16,7 @@ from tests.comparison import rows_of
 from tickloom.operators.detectors import Detector, Momentum, MovingAverage, from_messages
 from tickloom.sources.replay import Replay
 from tickloom.sources.snapshots import SnapshotTable
+from tickloom.sources.storage import Location
 from tickloom.sources.tables import CAPTURED_MESSAGES, SCHEMAS
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.capture import start_ingest, start_tail
@@ -165,8 +167,7 @@ def test_a_replay_comes_in_order_and_an_ingest_stores_it_once(spark, tmp_path, c
     feed = messages(spark, [None, "same", "same"] * 8).orderBy(F.rand(0))
     replay, stored = Replay(feed, str(tmp_path / "input"), batches=12), str(tmp_path / "table")
     sizes = []
-    for half in replay.prepare(feed, 2):
-        replay.topic.release(half)
+    for _ in replay.in_deliveries(2):
         query = start_ingest(spark, replay.topic, stored, checkpoint, replay.batch_size, **ONCE)
         finish(query)
         sizes += [progress.numInputRows for progress in query.recentProgress]
@@ -177,8 +178,27 @@ def test_a_replay_comes_in_order_and_an_ingest_stores_it_once(spark, tmp_path, c
     assert [seq for _, seq in in_order_of_writing] == list(range(24))
 
 
-def test_a_tail_skips_the_past_but_not_what_came_while_it_was_down(spark, tmp_path, source, checkpoint):
-    seen = str(tmp_path / "seen")
+@pytest.fixture
+def frozen_file_times(monkeypatch):
+    """Storage at its worst: whatever time is asked for, every file gets the same."""
+
+    def touch(location):
+        os.utime(location.path.removeprefix("file:"), (1, 1))
+        return 0
+
+    monkeypatch.setattr(Location, "touch", touch)
+
+
+def test_a_replay_keeps_its_order_where_file_times_cannot_be_set(spark, tmp_path, frozen_file_times):
+    replay = Replay(messages(spark, [None] * 6).orderBy(F.rand(0)), str(tmp_path / "input"), batches=3)
+    visible = [rows_of(replay.topic.read(spark), "seq") for _ in replay.as_backlog()]
+    assert visible == [[(seq,) for seq in range(count)] for count in (2, 4, 6)]
+
+
+@pytest.mark.parametrize("storage", ["tmp_path", "frozen_file_times"])
+def test_a_tail_skips_the_past_but_not_what_came_while_it_was_down(spark, request, source, checkpoint, storage):
+    request.getfixturevalue(storage)
+    seen = f"{checkpoint}-seen"
     source.publish(messages(spark, ["before"], 9))
     with running(start_tail(spark, source, seen, checkpoint, 0.05)) as query:
         source.publish(messages(spark, ["while running"], 1))

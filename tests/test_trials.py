@@ -40,7 +40,7 @@ def test_every_entrant_captures_the_whole_feed_if_given_the_time(feed, tmp_path)
 
 
 def test_a_performance_test_totals_its_batches(feed, tmp_path):
-    (row,) = trials.performance_test(feed, str(tmp_path), {"mean": WindowAverage()}, batches=3).collect()
+    (row,) = trials.performance_test(feed, str(tmp_path), "mean", WindowAverage(), batches=3).collect()
     assert (row.processor, row.batch_sizes, row.messages_processed) == ("mean", [4, 4, 4], 12)
     assert row.throughput == pytest.approx(12 / sum(row.batch_processing_times))
 

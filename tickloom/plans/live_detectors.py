@@ -18,7 +18,7 @@ from tickloom.sources.topics import FolderTopic, stored_topic
 from tickloom.streaming import trials
 from tickloom.streaming.detectors import start_detectors, start_momentum, start_moving_average, start_window_average
 from tickloom.streaming.moving_average import start_tick_averages
-from tickloom.streaming.queries import drain_to_table, finish, watermarked
+from tickloom.streaming.queries import finish, start_table, watermarked
 from tickloom.streaming.stateful_rules import ANCHOR_ALERT, ANCHOR_STATE, anchor_rule, apply_stateful_rule
 from tickloom.streaming.windows import distinct_tick_averages
 
@@ -63,11 +63,11 @@ def moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-tick moving average that a stream publishes for every valid message, read in capped batches."""
     messages = read_table(spark, data_dir, INPUT_TOPIC).select("seq", "payload")
     replay = Replay(messages, workspace(spark, "replay"), batches=2)
-    replay.deliver(messages)
     output, checkpoint = _output_and_checkpoint(spark, "moving-average")
-    start_moving_average(
-        spark, replay.topic, output, checkpoint, LONG_AVERAGE_TICKS, replay.batch_size, trigger_seconds=None
-    ).finish()
+    for _ in replay.as_backlog():
+        start_moving_average(
+            spark, replay.topic, output, checkpoint, LONG_AVERAGE_TICKS, replay.batch_size, trigger_seconds=None
+        ).finish()
     return from_messages(output.read(spark)).select("seq", "symbol", "ts_text", "price", "sma")
 
 
@@ -189,9 +189,11 @@ def stream_stateful_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert each time a price is 2% from where it was at the last alert, by a Python rule with memory."""
     folder, ticks = workspace(spark, "alerts"), tick_history(spark, data_dir).drop("volume", "arrived_at")
     replay = Replay(ticks, f"{folder}/input", batches=2, max_batch_size=_RULE_BATCH_SIZE)
-    replay.deliver(ticks)
     stream = replay.topic.stream(spark, replay.batch_size)
-    return drain_to_table(apply_stateful_rule(stream, anchor_rule(), ANCHOR_STATE, ANCHOR_ALERT), folder)
+    alerts = apply_stateful_rule(stream, anchor_rule(), ANCHOR_STATE, ANCHOR_ALERT)
+    for _ in replay.as_backlog():
+        finish(start_table(alerts, f"{folder}/alerts", f"{folder}/checkpoint", trigger_seconds=None))
+    return spark.read.schema(ANCHOR_ALERT).parquet(f"{folder}/alerts")
 
 
 STREAM_STATEFUL_DETECTOR_SQL = f"""
@@ -223,7 +225,7 @@ def live_processor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_performance_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the moving-average stream alone on the input topic in three batches, and total sizes and times."""
+    """Time the moving-average stream alone on the input topic in capped batches, and total sizes and times."""
     messages = read_table(spark, data_dir, INPUT_TOPIC).select("seq", "payload")
-    detectors = {MovingAverage.kind: MovingAverage()}
-    return trials.performance_test(messages, workspace(spark, "performance"), detectors, batches=3)
+    folder = workspace(spark, "performance")
+    return trials.performance_test(messages, folder, MovingAverage.kind, MovingAverage(), batches=3)

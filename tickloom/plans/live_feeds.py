@@ -24,8 +24,7 @@ def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, messages = workspace(spark, "ingest"), read_table(spark, data_dir, INPUT_TOPIC)
     replay = Replay(messages, f"{folder}/input", batches=4)
     table, checkpoint = f"{folder}/messages", f"{folder}/checkpoint"
-    for half in replay.prepare(messages, deliveries=2):
-        replay.topic.release(half)
+    for _ in replay.in_deliveries(2):
         finish(start_ingest(spark, replay.topic, table, checkpoint, replay.batch_size, trigger_seconds=None))
     return partition_totals(spark.read.schema(messages.schema).parquet(table))
 
@@ -59,10 +58,10 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = workspace(spark, "deduplication")
     messages = read_table(spark, data_dir, INPUT_TOPIC).select("seq", "payload")
     replay = Replay(messages, f"{folder}/input", batches=2)
-    replay.deliver(messages)
     output = FolderTopic(f"{folder}/output", "seq bigint, symbol string, stamp string, payload string")
     stream = replay.topic.stream(spark, replay.batch_size)
-    finish(start_deduplication(stream, output, f"{folder}/checkpoint", trigger_seconds=None))
+    for _ in replay.as_backlog():
+        finish(start_deduplication(stream, output, f"{folder}/checkpoint", trigger_seconds=None))
     return output.read(spark)
 
 

@@ -2,12 +2,11 @@
 
 import math
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import core_count
-from tickloom.sources.storage import Location
 from tickloom.sources.topics import FolderTopic, segment_names
 
 _BATCH_ROWS_PER_CORE = 500_000
@@ -20,15 +19,14 @@ def cluster_batch_size(spark: SparkSession) -> int:
 
 
 class Replay:
-    """A new topic whose files are sized so that a stream reads a history in capped batches on all cores.
+    """A history, sorted by `seq` into hidden segments of a new `topic`, to be released once.
 
-    `batch_size` is the cap to stream it with. It splits the history into about `batches`, or into more if they
-    would exceed `max_batch_size`, which by default grows with the cluster.
+    `batch_size` is the cap to stream the topic with, and gives every core a segment. It splits the history into
+    about `batches`, or into more if they would exceed `max_batch_size`, which by default grows with the cluster.
     """
 
     def __init__(self, history: DataFrame, path: str, batches: int = 1, max_batch_size: int | None = None):
         spark = history.sparkSession
-        _require_settable_times(Location(spark, path))
         largest = max_batch_size or cluster_batch_size(spark)
         wanted = min(largest, max(1, math.ceil(history.count() / batches)))
         segments = max(1, min(core_count(spark), wanted // _SMALLEST_USEFUL_SEGMENT))
@@ -36,34 +34,36 @@ class Replay:
         segment_rows = min(math.ceil(wanted / (segments - segments // 4)), largest // segments)
         self.batch_size = segment_rows * segments
         self.topic = FolderTopic(path, history.schema.toDDL(), segment_rows)
+        self._segments_per_batch = segments
+        self._unreleased = self.topic.prepare(self.topic.in_order(history))
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Publish rows of the history in `seq` order."""
-        self.topic.publish(self.topic.in_order(rows))
+    def as_backlog(self) -> Iterator[int]:
+        """Release the history as fast as its order allows. Let the reader catch up at each step.
 
-    def prepare(self, rows: DataFrame, deliveries: int) -> list[Location]:
-        """Cut rows into consecutive stretches of `seq`, to be published one by one with `topic.release`."""
-        whole = self.topic.prepare(self.topic.in_order(rows))
-        names = segment_names(whole)
-        drafts = [whole.draft() for _ in range(deliveries)]
-        for draft in drafts:
-            draft.make_folder()
-        for index, name in enumerate(names):
-            (whole / name).move_to(drafts[index * deliveries // len(names)] / name)
-        return drafts
+        A stream takes files in the order of their times. Where those can be set, there is a single step.
+        On an object store they cannot, and each batch is released on its own.
+        """
+        if self._unreleased.touch() == self._unreleased.modified_at():
+            self.topic.release(self._unreleased)
+            yield 1
+        else:
+            names, step = segment_names(self._unreleased), self._segments_per_batch
+            yield from self._release([names[start : start + step] for start in range(0, len(names), step)], 0)
+
+    def in_deliveries(self, count: int, interval_seconds: float = 0) -> Iterator[int]:
+        """Release `count` consecutive stretches at least `interval_seconds` apart, yielding the number of each."""
+        names = segment_names(self._unreleased)
+        edges = [math.ceil(len(names) * number / count) for number in range(count + 1)]
+        return self._release([names[start:end] for start, end in zip(edges, edges[1:])], interval_seconds)
 
-    def paced(self, drafts: list[Location], interval_seconds: float) -> Iterator[Location]:
-        """Release prepared deliveries at least `interval_seconds` apart, yielding after each."""
+    def _release(self, deliveries: Sequence[Sequence[str]], interval_seconds: float) -> Iterator[int]:
         due = time.monotonic()
-        for draft in drafts:
+        for number, names in enumerate(deliveries, start=1):
+            draft = self._unreleased.draft()
+            draft.make_folder()
+            for name in names:
+                (self._unreleased / name).move_to(draft / name)
             time.sleep(max(0.0, due - time.monotonic()))
             due = time.monotonic() + interval_seconds
             self.topic.release(draft)
-            yield draft
-
-
-def _require_settable_times(folder: Location) -> None:
-    """A stream orders files by their times. Where those cannot be set, a replay would come out shuffled."""
-    folder.make_folder()
-    if folder.touch() != folder.modified_at():
-        raise RuntimeError(f"cannot replay in order through {folder.path}: its modification times cannot be set")
+            yield number

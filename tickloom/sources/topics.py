@@ -6,6 +6,7 @@ A topic lives either in Kafka or in a folder of Parquet files.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import urlsplit
@@ -46,7 +47,7 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic in a folder, with one subfolder per delivery. Any Parquet table can be read as one.
 
-    A delivery is written under a hidden name and then renamed, so readers see all of it or nothing and a
+    A delivery is written under a hidden name and then renamed, so that readers see all of it or nothing and a
     repeated delivery is ignored. Streams take files in the order of their modification times, which
     publishing sets. No file holds more than `segment_rows`, which is what lets a stream cap its batches.
     """
@@ -67,13 +68,17 @@ class FolderTopic:
 
     def tail(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         messages = self._file_stream(spark, None)
-        written_at = F.unix_millis("_metadata.file_modification_time")
-        subscription = Location(spark, checkpoint) / "subscribed-after"
+        written_at, file = F.unix_millis("_metadata.file_modification_time"), F.col("_metadata.file_path")
+        subscription = Location(spark, checkpoint) / "subscription.json"
         if not subscription.exists():
             files = spark.read.format("binaryFile").options(**self._listing(spark)).load(self.path)
-            subscription.write_text(str(files.agg(F.coalesce(F.max(written_at), F.lit(-1))).first()[0]))
+            (latest,) = files.agg(F.coalesce(F.max(written_at), F.lit(-1))).first()
+            # Times can be as coarse as a second, so the files that share the latest one are noted by name.
+            paths = [path for (path,) in files.where(written_at == latest).select(file).collect()]
+            subscription.write_text(json.dumps([latest, paths]))
+        latest, paths = json.loads(subscription.read_text())
         # A filter on file metadata applies while files are listed, so the earlier ones are never opened.
-        return messages.where(written_at > int(subscription.read_text()))
+        return messages.where((written_at >= latest) & ~file.isin(paths))
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange("seq").sortWithinPartitions("seq")

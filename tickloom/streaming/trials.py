@@ -44,7 +44,6 @@ def late_trial(
     """
     spark = messages.sparkSession
     replay, output = Replay(messages, f"{path}/input", deliveries), FolderTopic(f"{path}/output")
-    prepared = replay.prepare(messages, deliveries)
     with start_detectors(
         spark,
         replay.topic,
@@ -54,7 +53,7 @@ def late_trial(
         trigger_seconds=trigger_seconds,
         delay_seconds=delay_seconds,
     ) as live:
-        for _ in replay.paced(prepared, trigger_seconds):
+        for _ in replay.in_deliveries(deliveries, trigger_seconds):
             live.catch_up()
 
     starts = live.progress.batch_starts(detector.kind)
@@ -88,11 +87,10 @@ def race(
     """
     spark = messages.sparkSession
     replay = Replay(messages, f"{path}/input", deliveries)
-    prepared = replay.prepare(messages, deliveries)
     output, checkpoint = FolderTopic(f"{path}/output"), f"{path}/checkpoint"
     with start_detectors(spark, replay.topic, output, checkpoint, detectors, None, trigger_seconds) as live:
-        for delivery in replay.paced(prepared, trigger_seconds):
-            log.debug("released %s", delivery.path)
+        for number in replay.in_deliveries(deliveries, trigger_seconds):
+            log.info("released delivery %d of %d", number, deliveries)
         if grace_seconds is None:
             live.catch_up()
         else:
@@ -101,22 +99,22 @@ def race(
     entrants = messages.agg(F.count("*").alias("produced")).select(
         F.explode(F.lit(list(detectors))).alias("processor_id"), "produced"
     )
-    working = live.progress.batch_log().where(F.col("messages_processed") > 0)
+    working = _with_messages(live.progress.batch_log())
     return with_performance(entrants, working).withColumnsRenamed({"processor_id": "processor", "polls": "batches"})
 
 
 def performance_test(
-    messages: DataFrame, path: str, detectors: Mapping[str, Detector], batches: int = TEST_BATCHES
+    messages: DataFrame, path: str, name: str, detector: Detector, batches: int = TEST_BATCHES
 ) -> DataFrame:
-    """Time each detector on its own, over a feed cut into at most `batches`, and total its batches."""
+    """Time one detector with the cluster to itself, over a feed cut into about `batches`, and total them all."""
     spark = messages.sparkSession
     replay = Replay(messages, f"{path}/input", batches)
-    replay.deliver(messages)
     output, checkpoint = FolderTopic(f"{path}/output"), f"{path}/checkpoint"
-    for name, detector in detectors.items():
+    for _ in replay.as_backlog():
         live = start_detectors(spark, replay.topic, output, checkpoint, {name: detector}, replay.batch_size, None)
         live.finish()
-    return totals_until_idle(live.progress.batch_log(), batches).withColumnRenamed("processor_id", "processor")
+    working = _with_messages(live.progress.batch_log())
+    return totals_until_idle(working, working.count()).withColumnRenamed("processor_id", "processor")
 
 
 def usual_detectors(processors: DataFrame) -> dict[str, Detector]:
@@ -130,3 +128,8 @@ def usual_detectors(processors: DataFrame) -> dict[str, Detector]:
         .select("kind", "usual.size", "usual.threshold")
     )
     return {kind: configured(kind) for kind in KINDS} | {row.kind: configured(*row) for row in most_used.collect()}
+
+
+def _with_messages(batch_log: DataFrame) -> DataFrame:
+    """Leave out the batches that only closed windows."""
+    return batch_log.where(F.col("messages_processed") > 0)
