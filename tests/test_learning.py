@@ -108,3 +108,8 @@ def test_groups_follow_chains_of_any_length(spark):
     partners = table(spark, [*chain, ("X", "Y"), ("Y", "X"), ("alone", None)], "symbol string, partner string")
     groups = Counter(rows_of(comovement.partner_groups(partners), "group_symbol", "group_size"))
     assert groups == {("C00", 41): 41, ("X", 2): 2, ("alone", 1): 1}
+
+
+def test_a_ring_of_partners_is_refused(spark):
+    with pytest.raises(ValueError):
+        comovement.partner_groups(table(spark, [("A", "B"), ("B", "C"), ("C", "A")], "symbol string, partner string"))

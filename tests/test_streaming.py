@@ -167,7 +167,7 @@ def test_a_replay_comes_in_order_and_an_ingest_stores_it_once(spark, tmp_path, c
     feed = messages(spark, [None, "same", "same"] * 8).orderBy(F.rand(0))
     replay, stored = Replay(feed, str(tmp_path / "input"), batches=12), str(tmp_path / "table")
     sizes = []
-    for _ in replay.in_deliveries(2):
+    for _ in replay.in_halves():
         query = start_ingest(spark, replay.topic, stored, checkpoint, replay.batch_size, **ONCE)
         finish(query)
         sizes += [progress.numInputRows for progress in query.recentProgress]

@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "plans":
         for name, plan in PLANS.items():
-            print(f"{name:27}{inspect.getdoc(plan)}")
+            print(f"{name:27}{inspect.getdoc(plan).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
@@ -79,7 +79,8 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a topic and show its message and duplicate totals as they change."""
     messages = args.topic.stream(spark) if args.from_start else args.topic.tail(spark, args.checkpoint)
-    path, shown = f"{args.checkpoint}/totals", 0
+    path = f"{args.checkpoint}/totals"
+    shown = 0
     totals = SnapshotTable(spark, path)
     named = messages.withColumn("topic", F.lit(str(args.topic)))
     with running(start_feed_monitor(named, path, args.checkpoint, args.trigger)) as query:

@@ -25,8 +25,10 @@ _SMALL_LIMIT = 10_000
 def first_messages(messages: DataFrame, limit: int | None = None) -> DataFrame:
     """The first `limit` messages by arrival, numbered from 1 in `message_no`. None or 0 means all."""
     if limit and limit <= _SMALL_LIMIT:
-        number = F.row_number().over(Window.orderBy("seq")).cast("long")
-        return messages.orderBy("seq").limit(limit).withColumn("message_no", number)
+        # The last wanted seq is found from that column alone, so that the scan can skip nearly all payloads.
+        (last,) = messages.select("seq").orderBy("seq").limit(limit).agg(F.max("seq")).first()
+        head = messages.where(F.col("seq") <= last).orderBy("seq").limit(limit)
+        return head.withColumn("message_no", F.row_number().over(Window.orderBy("seq")).cast("long"))
     numbered = Series.of(messages, [], ["seq"]).running(message_no=running_count()).result()
     return numbered.where(F.col("message_no") <= limit) if limit else numbered
 
@@ -45,22 +47,14 @@ def feed_summary(
     """
     if limit:
         messages = first_messages(messages, limit)
-    parts = {"stamp" if name == "timestamp" else f"_field_{i}": name for i, name in enumerate(identity)}
-    fields = with_fields(messages, {"stamp": "timestamp", **parts})
-    stamped_seq = F.when(F.col("stamp") != "", F.col("seq"))
-    own_stamp = [] if "stamp" in parts else [F.min_by("stamp", stamped_seq).alias("stamp")]
-    identities = (
-        fields.groupBy(*by, *parts)
-        .agg(F.min(stamped_seq).alias("stamped_seq"), *own_stamp)
-        .groupBy(*by)
-        .agg(F.count("*").alias("unique_messages"), F.min_by("stamp", "stamped_seq").alias("first_stamp"))
-    )
+    identities = _identity_counts(messages, by, identity)
     # Taken apart from the identities, so that only one payload per task and group is shuffled.
     traffic = messages.groupBy(*by).agg(
         F.count("*").alias("messages"),
         seconds_between(F.min("arrived_at"), F.max("arrived_at")).alias("elapsed"),
         F.max_by("payload", "seq").alias("payload"),
     )
+    # An aggregation lines the two up, because there may be no column in `by` to join on.
     both = traffic.unionByName(identities, allowMissingColumns=True)
     side_by_side = both.groupBy(*by).agg(*(F.max(name).alias(name) for name in both.columns if name not in by))
     return with_stamp(side_by_side).select(
@@ -75,6 +69,22 @@ def feed_summary(
     )
 
 
+def _identity_counts(messages: DataFrame, by: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """The number of distinct identities and the first stamp that is not empty, from one parse of the payloads."""
+    parts = {"stamp" if name == "timestamp" else f"_field_{i}": name for i, name in enumerate(identity)}
+    stamped_seq = F.when(F.col("stamp") != "", F.col("seq"))
+    per_identity = [F.min(stamped_seq).alias("stamped_seq")]
+    if "stamp" not in parts:
+        per_identity.append(F.min_by("stamp", stamped_seq).alias("stamp"))
+    return (
+        with_fields(messages, {"stamp": "timestamp", **parts})
+        .groupBy(*by, *parts)
+        .agg(*per_identity)
+        .groupBy(*by)
+        .agg(F.count("*").alias("unique_messages"), F.min_by("stamp", "stamped_seq").alias("first_stamp"))
+    )
+
+
 def flag_duplicates(messages: DataFrame) -> DataFrame:
     """Mark each message whose stamp has arrived before, with the feed's running totals.
 
@@ -145,7 +155,9 @@ def coverage(runs: DataFrame, messages: DataFrame) -> DataFrame:
         },
         "origin",
     )
-    received, configured, invalid = F.col("received"), F.col("configured"), F.col("symbol").isNull()
+    received = F.col("received")
+    configured = F.col("configured")
+    invalid = F.col("symbol").isNull()
     counts = (
         mentions.groupBy("run_id", "symbol")
         .agg(

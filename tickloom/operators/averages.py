@@ -93,9 +93,12 @@ def exponential_averages(ticks: DataFrame, span: int = AVERAGE_TICKS) -> DataFra
     """Every usable tick with `ema`, which starts at the first price and gives each next one 2 / (span + 1)."""
     if span < 1:
         raise ValueError("the span must be at least one tick")
-    weight, decay = 2 / (span + 1), (span - 1) / (span + 1)
+    weight = 2 / (span + 1)
+    decay = (span - 1) / (span + 1)
     series = _price_series(ticks)
-    rows, term, first = series.rows, F.col("price") * weight, F.col("price")
+    rows = series.rows
+    term = F.col("price") * weight
+    first = F.col("price")
     if series.is_split:
         rows = series.join_blocks(rows, _ema_before_blocks(series, weight, decay))
         first = F.coalesce(F.col("_before") * decay + term, first)

@@ -1,8 +1,9 @@
 """Groups of symbols whose signals fire together.
 
 A market-wide move makes every symbol signal in the same window, so listing the pairs in a window would be
-quadratic. The table of coincidences is cut into square tiles instead. A task counts one tile by matrix
-multiplication and passes on only each symbol's best partner in it. The result is exact.
+quadratic. Instead, symbols are hashed into bands of a few hundred, which cut the table of coincidences into
+tiles. A task counts one tile by matrix multiplication, a batch of windows at a time, and passes on only each
+symbol's best partner in it. The result is exact.
 """
 
 import math
@@ -29,13 +30,14 @@ def best_partners(signals: DataFrame, min_coincidences: int = MIN_COINCIDENCES)
     moves = checkpointed(signals.select("symbol", "window_start", (F.col("price_change_pct") > 0).alias("up")))
     symbols = moves.select("symbol").distinct()
     bands = max(math.ceil(symbols.count() / _SYMBOLS_PER_BAND), math.isqrt(2 * core_count(moves.sparkSession)))
-    rosters = moves.groupBy("window_start", "up", F.pmod(F.xxhash64("symbol"), F.lit(bands)).alias("band")).agg(
-        F.collect_list("symbol").alias("members")
+    rosters = (
+        moves.withColumn("band", F.pmod(F.xxhash64("symbol"), F.lit(bands)))
+        .groupBy("window_start", "up", "band")
+        .agg(F.collect_list("symbol").alias("members"))
     )
     others = rosters.withColumnsRenamed({"band": "other_band", "members": "other_members"})
-    has_pair = (F.col("band") < F.col("other_band")) | (
-        (F.col("band") == F.col("other_band")) & (F.size("members") > 1)
-    )
+    band, other_band = F.col("band"), F.col("other_band")
+    has_pair = (band < other_band) | ((band == other_band) & (F.size("members") > 1))
 
     def best_in_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols, other_symbols, counts = _count_tile(batches)
@@ -66,24 +68,28 @@ def partner_groups(partners: DataFrame) -> DataFrame:
     is_end = F.col("partner").isNull() | (F.col("symbol") == F.col("next.ahead"))
     start = checkpointed(partners.withColumns({"ahead": F.coalesce("partner", "symbol"), "arrived": F.lit(False)}))
     links = checkpointed(
-        _look_ahead(start).select(
+        _look_ahead(start, start).select(
             "symbol",
             "partner",
             F.when(is_end, F.least("symbol", "partner")).otherwise(F.col("next.ahead")).alias("ahead"),
             is_end.alias("arrived"),
         )
     )
-    while not links.where(~F.col("arrived")).isEmpty():
-        moved = _look_ahead(links, ~F.col("arrived")).select("symbol", "partner", "next.*")
+    underway = None
+    while (remaining := links.where(~F.col("arrived")).count()) > 0:
+        if remaining == underway:
+            raise ValueError("some partners form a ring, which best partners cannot")
+        underway = remaining
+        moved = _look_ahead(links.where(~F.col("arrived")), links).select("symbol", "partner", "next.*")
         links = checkpointed(links.where("arrived").unionByName(moved))
     groups = links.groupBy("ahead").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
-    return links.join(groups, "ahead").select("symbol", "partner", "group_symbol", "group_size")
+    return join_lookup(links, groups, "ahead").select("symbol", "partner", "group_symbol", "group_size")
 
 
-def _look_ahead(links: DataFrame, which: Column | bool = True) -> DataFrame:
+def _look_ahead(chosen: DataFrame, links: DataFrame) -> DataFrame:
     """Add `next`, the state of the symbol that each chosen link points at."""
     targets = links.select(F.col("symbol").alias("ahead"), F.struct("ahead", "arrived").alias("next"))
-    return links.where(F.lit(which)).join(targets, "ahead")
+    return chosen.join(targets, "ahead")
 
 
 def _count_tile(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, pa.Array, np.ndarray]:
@@ -93,10 +99,10 @@ def _count_tile(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, pa.Array,
     for batch in batches:
         symbols, present = _indicators(batch["members"], symbols)
         other_symbols, other_present = _indicators(batch["other_members"], other_symbols)
-        earlier, counts = counts, (present.T @ other_present).astype(np.int64)
+        earlier = counts
+        counts = (present.T @ other_present).astype(np.int64)
         counts[: earlier.shape[0], : earlier.shape[1]] += earlier
-    if symbols.equals(other_symbols):
-        np.fill_diagonal(counts, 0)
+    counts[np.equal.outer(np.asarray(symbols), np.asarray(other_symbols))] = 0
     return symbols, other_symbols, counts
 
 

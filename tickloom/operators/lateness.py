@@ -27,8 +27,10 @@ def losses_by_delay(ticks: DataFrame, delays: Sequence[int], seconds: int = MOME
         raise ValueError("a delay cannot be negative")
     arrivals = usable(ticks).select("seq", "symbol", "event_ts")
     fronted = Series.of(arrivals, [], ["seq"]).running(front=running_max("event_ts")).result()
-    behind, overdue = micros_between("event_ts", "front"), micros_between("window_end", "front")
-    counts, per_delay = [F.count("*").alias("ticks")], []
+    behind = micros_between("event_ts", "front")
+    overdue = micros_between("window_end", "front")
+    counts = [F.count("*").alias("ticks")]
+    per_delay = []
 
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0))

@@ -43,7 +43,8 @@ def trend_strengths(
     A symbol needs `min_steps` steps at which the wave is not zero.
     """
     second = F.pmod(period_number("event_ts", 1), F.lit(period_seconds))
-    wave, step = F.sin(2 * math.pi * second / period_seconds), F.col("step_return")
+    wave = F.sin(2 * math.pi * second / period_seconds)
+    step = F.col("step_return")
     strength = F.col("cross") / F.col("wave_squares")
     unexplained = F.greatest(F.col("step_squares") - strength * F.col("cross"), F.lit(0.0))
     return (

@@ -34,7 +34,8 @@ def totals_until_idle(batch_log: DataFrame, max_batches: int = TEST_BATCHES) ->
     number = F.row_number().over(Window.partitionBy("processor_id").orderBy("batch_no"))
     polls = F.sort_array(F.collect_list(F.struct("batch_no", "messages_processed", "total_time")))
     first_empty = F.array_position(F.array_append("polls.messages_processed", 0), 0)
-    sizes, times = F.col("kept.messages_processed"), F.col("kept.total_time")
+    sizes = F.col("kept.messages_processed")
+    times = F.col("kept.total_time")
     return (
         distinct_polls(batch_log)
         .withColumn("number", number)

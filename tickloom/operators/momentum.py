@@ -146,7 +146,8 @@ def signal_counts(windows: DataFrame, lengths: Sequence[int], thresholds_bp: Seq
     # A row without a symbol for each length, so that a length is reported even if there are no ticks.
     one_row = windows.sparkSession.range(1, numPartitions=1)
     every_length = one_row.select(F.explode(F.lit(list(lengths))).alias("seconds"))
-    counts, per_threshold = [F.count("symbol").alias("windows")], []
+    counts = [F.count("symbol").alias("windows")]
+    per_threshold = []
     for points in thresholds_bp:
         rises, falls = f"rises_{points}", f"falls_{points}"
         counts.append(F.count_if(F.col("change") > points / 10_000).alias(rises))

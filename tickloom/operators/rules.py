@@ -107,7 +107,8 @@ def _fill_in_order(
                 codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
                 starts[1:] |= codes[1:] != codes[:-1]
             values = fill(batch, starts, last_value)
-            last_key, last_value = [batch[key][-1].as_py() for key in keys], values[-1]
+            last_key = [batch[key][-1].as_py() for key in keys]
+            last_value = values[-1]
             yield batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, batch[name].type))
 
     ordered = rows.repartition(*map(F.col, keys)).sortWithinPartitions(*keys, *order)

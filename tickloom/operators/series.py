@@ -90,7 +90,8 @@ class Series:
         heavy = HeavyKeys.of(measured, keys)
         if not heavy:
             return cls(rows, tuple(keys), tuple(order))
-        is_heavy, position = heavy.holds_row(), F.struct(heavy.key_hash.alias("_key"), *order)
+        is_heavy = heavy.holds_row()
+        position = F.struct(heavy.key_hash.alias("_key"), *order)
         # Cuts come back nullable. Giving positions the same type spares a cast at every step of the search.
         position = position.cast(rows.select(position).schema[0].dataType.toNullable())
         cuts, cut_count = _cuts(measured.where(is_heavy), position, heavy)

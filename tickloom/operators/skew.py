@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tickloom.session import shuffle_width
 
-# Session settings, and their defaults: keys with fewer rows are never split, and larger lookups never broadcast.
-MIN_SPLIT_ROWS_SETTING, _MIN_SPLIT_ROWS = "spark.tickloom.minSplitRows", 5_000
-MAX_BROADCAST_BYTES_SETTING, _MAX_BROADCAST_BYTES = "spark.tickloom.maxBroadcastBytes", 32 * 2**20
+# A key with no more rows than this is never split.
+MIN_SPLIT_ROWS_SETTING = "spark.tickloom.minSplitRows"
+_MIN_SPLIT_ROWS = 5_000
+# A lookup that is larger than this, measured as JSON text, is never broadcast.
+MAX_BROADCAST_BYTES_SETTING = "spark.tickloom.maxBroadcastBytes"
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Bounds the heavy keys and the pieces that they are split into, and so all that is collected about them.
 _MAX_PARTITIONS = 8_192

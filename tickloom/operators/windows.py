@@ -43,7 +43,8 @@ def summarize_windows(
     if seconds < 1:
         raise ValueError("a window must last at least one second")
     window = F.window("event_ts", f"{seconds} seconds", f"{slide_seconds or seconds} seconds")
-    start, end = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    start = F.col("window.start").alias("window_start")
+    end = F.col("window.end").alias("window_end")
     # A stream must group on the window itself for the watermark to close it.
     closing = ["window"] if ticks.isStreaming else []
     return (

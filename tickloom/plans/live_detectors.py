@@ -78,9 +78,11 @@ MOVING_AVERAGE_JOB_SQL = f"""
 def live_detectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the moving-average and momentum streams publish to a shared output, summed up per symbol."""
     detectors = {MovingAverage.kind: MovingAverage(LONG_AVERAGE_TICKS), Momentum.kind: Momentum()}
-    source, (output, checkpoint) = stored_topic(data_dir, INPUT_TOPIC), _output_and_checkpoint(spark, "detectors")
+    source = stored_topic(data_dir, INPUT_TOPIC)
+    output, checkpoint = _output_and_checkpoint(spark, "detectors")
     start_detectors(spark, source, output, checkpoint, detectors, trigger_seconds=None).finish()
-    records, figure = from_messages(output.read(spark)), F.coalesce("sma", "price_change_pct")
+    records = from_messages(output.read(spark))
+    figure = F.coalesce("sma", "price_change_pct")
     return records.groupBy("processor", "symbol").agg(
         F.count("*").alias("records"), F.min(figure).alias("low_figure"), F.max(figure).alias("high_figure")
     )
@@ -98,7 +100,8 @@ LIVE_DETECTORS_JOB_SQL = f"""
 def live_rule_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks worth over 100,000, as published by a Python rule that runs from topic to topic."""
     detector = RuleDetector(high_value_rule(100_000), "seq bigint, symbol string, ts_text string, notional double")
-    source, (output, checkpoint) = stored_topic(data_dir, INPUT_TOPIC), _output_and_checkpoint(spark, "rule")
+    source = stored_topic(data_dir, INPUT_TOPIC)
+    output, checkpoint = _output_and_checkpoint(spark, "rule")
     start_detectors(spark, source, output, checkpoint, {"high_value": detector}, trigger_seconds=None).finish()
     fields = {"symbol": "symbol", "ts_text": "ts_text", "notional": Field("notional", "double")}
     return with_fields(output.read(spark), fields).select("seq", *fields)
@@ -111,8 +114,13 @@ LIVE_RULE_DETECTOR_SQL = f"""
 
 
 def momentum_restart(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
-    """The signals of a momentum stream that is stopped at `cutover` and restarted, with the start that sent each."""
-    source, (output, checkpoint) = FolderTopic(workspace(spark, "replay")), _output_and_checkpoint(spark, "momentum")
+    """The signals of a momentum stream that is stopped at `cutover` and restarted, with the start that sent each.
+
+    Windows that were open at the stop carry on. Ticks for windows that had closed are dropped, which the stream
+    logs as a warning and records in its batch log.
+    """
+    source = FolderTopic(workspace(spark, "replay"))
+    output, checkpoint = _output_and_checkpoint(spark, "momentum")
     published = []
     for delivery in split_by_arrival(read_table(spark, data_dir, INPUT_TOPIC), cutover):
         source.publish(delivery)
@@ -138,7 +146,8 @@ MOMENTUM_RESTART_SQL = f"""
 
 def moving_average_restart(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
     """The 10-tick averages of a stream that is stopped at `cutover` and restarted. They reach across the stop."""
-    folder, ticks = workspace(spark, "moving-average"), tick_history(spark, data_dir)
+    folder = workspace(spark, "moving-average")
+    ticks = tick_history(spark, data_dir)
     source = FolderTopic(f"{folder}/input", ticks.schema.toDDL())
     output = FolderTopic(f"{folder}/output", "seq bigint, symbol string, price double, sma double, delivery int")
     for number, delivery in enumerate(split_by_arrival(ticks, cutover), start=1):
@@ -187,7 +196,8 @@ STREAM_CLEAN_AVERAGE_SQL = f"""
 
 def stream_stateful_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert each time a price is 2% from where it was at the last alert, by a Python rule with memory."""
-    folder, ticks = workspace(spark, "alerts"), tick_history(spark, data_dir).drop("volume", "arrived_at")
+    folder = workspace(spark, "alerts")
+    ticks = tick_history(spark, data_dir).drop("volume", "arrived_at")
     replay = Replay(ticks, f"{folder}/input", batches=2, max_batch_size=_RULE_BATCH_SIZE)
     stream = replay.topic.stream(spark, replay.batch_size)
     alerts = apply_stateful_rule(stream, anchor_rule(), ANCHOR_STATE, ANCHOR_ALERT)

@@ -21,10 +21,11 @@ from tickloom.streaming.windows import answer_latencies, finished_stretches
 
 def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the input topic to a table in capped batches, with a stop halfway, and total what each partition holds."""
-    folder, messages = workspace(spark, "ingest"), read_table(spark, data_dir, INPUT_TOPIC)
+    folder = workspace(spark, "ingest")
+    messages = read_table(spark, data_dir, INPUT_TOPIC)
     replay = Replay(messages, f"{folder}/input", batches=4)
     table, checkpoint = f"{folder}/messages", f"{folder}/checkpoint"
-    for _ in replay.in_deliveries(2):
+    for _ in replay.in_halves():
         finish(start_ingest(spark, replay.topic, table, checkpoint, replay.batch_size, trigger_seconds=None))
     return partition_totals(spark.read.schema(messages.schema).parquet(table))
 
@@ -74,7 +75,8 @@ STREAM_DEDUPLICATE_SQL = f"""
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact message and duplicate totals that a live monitor of both topics ends on."""
     folder = workspace(spark, "monitor")
-    messages, totals = both_topic_streams(spark, data_dir), f"{folder}/totals"
+    messages = both_topic_streams(spark, data_dir)
+    totals = f"{folder}/totals"
     finish(start_feed_monitor(messages, totals, f"{folder}/checkpoint", trigger_seconds=None))
     return feed_totals(SnapshotTable(spark, totals))
 
@@ -90,7 +92,8 @@ STREAM_FEED_MONITOR_SQL = f"""
 def stream_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of both topics' messages and bytes per minute, with each minute's busiest second."""
     folder = workspace(spark, "traffic")
-    messages, minutes = both_topic_streams(spark, data_dir), f"{folder}/minutes"
+    messages = both_topic_streams(spark, data_dir)
+    minutes = f"{folder}/minutes"
     finish(start_traffic_meter(messages, minutes, f"{folder}/checkpoint", trigger_seconds=None))
     return traffic_table(spark, minutes).read().drop("seconds", "arrival_date")
 
@@ -141,8 +144,10 @@ STREAM_SYMBOL_SILENCE_SQL = f"""
 
 def latest_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current prices that the tick stream leaves, having begun with the start prices."""
-    folder, start_prices = workspace(spark, "prices"), read_table(spark, data_dir, "start_prices")
-    ticks, board = tick_stream(spark, data_dir, cluster_batch_size(spark)), f"{folder}/board"
+    folder = workspace(spark, "prices")
+    start_prices = read_table(spark, data_dir, "start_prices")
+    ticks = tick_stream(spark, data_dir, cluster_batch_size(spark))
+    board = f"{folder}/board"
     finish(start_price_board(ticks, start_prices, board, f"{folder}/checkpoint", trigger_seconds=None))
     return SnapshotTable(spark, board).read()
 

@@ -22,7 +22,8 @@ def cents(price: str) -> str:
 def cent_mean(size: int | str, order: str = "us, seq", by: str = "symbol") -> str:
     """The mean of the last `size` prices, to the cent with halves away from zero."""
     frame = f"OVER (PARTITION BY {by} ORDER BY {order} ROWS {size} - 1 PRECEDING)"
-    total, count = f"sum({cents('price')}) {frame}", f"count(*) {frame}"
+    total = f"sum({cents('price')}) {frame}"
+    count = f"count(*) {frame}"
     return f"(sign({total}) * ((2 * abs({total}) + {count}) // (2 * {count})))::DOUBLE / 100"
 
 
@@ -65,7 +66,8 @@ def integer_field(name: str, kind: str = "BIGINT") -> str:
 
 
 def time_field_us(name: str) -> str:
-    text, local = text_field(name), r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+    text = text_field(name)
+    local = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
     return rf"""CASE
         WHEN regexp_full_match({text}, '{local}') THEN epoch_us(try_cast({text} AS TIMESTAMP))
         WHEN regexp_full_match({text}, '{local}(Z|[+-]\d\d:\d\d)') THEN epoch_us(try_cast({text} AS TIMESTAMPTZ))

@@ -3,6 +3,7 @@
 import math
 import time
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,14 +48,17 @@ class Replay:
             self.topic.release(self._unreleased)
             yield 1
         else:
-            names, step = segment_names(self._unreleased), self._segments_per_batch
-            yield from self._release([names[start : start + step] for start in range(0, len(names), step)], 0)
+            yield from self.in_deliveries(1)
 
-    def in_deliveries(self, count: int, interval_seconds: float = 0) -> Iterator[int]:
-        """Release `count` consecutive stretches at least `interval_seconds` apart, yielding the number of each."""
+    def in_deliveries(self, at_least: int, interval_seconds: float = 0) -> Iterator[int]:
+        """Release even stretches of at most one batch, `interval_seconds` or more apart, yielding their numbers."""
         names = segment_names(self._unreleased)
-        edges = [math.ceil(len(names) * number / count) for number in range(count + 1)]
-        return self._release([names[start:end] for start, end in zip(edges, edges[1:])], interval_seconds)
+        count = max(at_least, math.ceil(len(names) / self._segments_per_batch))
+        return self._release(_in_even_parts(names, count), interval_seconds)
+
+    def in_halves(self) -> Iterator[int]:
+        """Release the first half of the history and then the second, yielding after each."""
+        return self._release(_in_even_parts(segment_names(self._unreleased), 2), 0)
 
     def _release(self, deliveries: Sequence[Sequence[str]], interval_seconds: float) -> Iterator[int]:
         due = time.monotonic()
@@ -67,3 +71,8 @@ class Replay:
             due = time.monotonic() + interval_seconds
             self.topic.release(draft)
             yield number
+
+
+def _in_even_parts(names: Sequence[str], count: int) -> list[Sequence[str]]:
+    edges = [math.ceil(len(names) * number / count) for number in range(count + 1)]
+    return [names[start:end] for start, end in pairwise(edges)]

@@ -68,7 +68,8 @@ class FolderTopic:
 
     def tail(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         messages = self._file_stream(spark, None)
-        written_at, file = F.unix_millis("_metadata.file_modification_time"), F.col("_metadata.file_path")
+        written_at = F.unix_millis("_metadata.file_modification_time")
+        file = F.col("_metadata.file_path")
         subscription = Location(spark, checkpoint) / "subscription.json"
         if not subscription.exists():
             files = spark.read.format("binaryFile").options(**self._listing(spark)).load(self.path)

@@ -43,7 +43,8 @@ def late_trial(
     windows that earlier deliveries closed, so more deliveries come closer to a continuous feed.
     """
     spark = messages.sparkSession
-    replay, output = Replay(messages, f"{path}/input", deliveries), FolderTopic(f"{path}/output")
+    replay = Replay(messages, f"{path}/input", deliveries)
+    output = FolderTopic(f"{path}/output")
     with start_detectors(
         spark,
         replay.topic,
@@ -87,7 +88,8 @@ def race(
     """
     spark = messages.sparkSession
     replay = Replay(messages, f"{path}/input", deliveries)
-    output, checkpoint = FolderTopic(f"{path}/output"), f"{path}/checkpoint"
+    output = FolderTopic(f"{path}/output")
+    checkpoint = f"{path}/checkpoint"
     with start_detectors(spark, replay.topic, output, checkpoint, detectors, None, trigger_seconds) as live:
         for number in replay.in_deliveries(deliveries, trigger_seconds):
             log.info("released delivery %d of %d", number, deliveries)
@@ -109,7 +111,8 @@ def performance_test(
     """Time one detector with the cluster to itself, over a feed cut into about `batches`, and total them all."""
     spark = messages.sparkSession
     replay = Replay(messages, f"{path}/input", batches)
-    output, checkpoint = FolderTopic(f"{path}/output"), f"{path}/checkpoint"
+    output = FolderTopic(f"{path}/output")
+    checkpoint = f"{path}/checkpoint"
     for _ in replay.as_backlog():
         live = start_detectors(spark, replay.topic, output, checkpoint, {name: detector}, replay.batch_size, None)
         live.finish()
