@@ -5,10 +5,13 @@ import math
 from pyspark.sql import functions as F
 
 from tests.builders import at, table, ticks
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_statement, rows_of
 from tickloom.jobs.history import run_detectors, run_rule
 from tickloom.operators.detectors import Momentum
 from tickloom.operators.rules import carry_forward, map_records
+from tickloom.plans.inputs import tick_history
+from tickloom.plans.live_detectors import STREAM_STATEFUL_DETECTOR_SQL
+from tickloom.streaming.stateful_rules import ANCHOR_ALERT, ANCHOR_STATE, StatefulRuleDetector, anchor_rule
 
 
 def test_a_rule_sees_plain_values_with_nulls_kept_apart_from_nan(spark, configure):
@@ -40,6 +43,11 @@ def test_a_carried_value_crosses_arrow_batches_but_not_keys(spark, at_scale):
     assert {(key, i): text for key, i, text in rows_of(joined)} == expected
 
 
+def test_a_rule_with_memory_gives_the_same_alerts_on_history_as_live(spark, awkward_dir, at_scale):
+    detector = StatefulRuleDetector(anchor_rule(), ANCHOR_ALERT, ANCHOR_STATE)
+    assert_matches_statement(detector(tick_history(spark, awkward_dir)), STREAM_STATEFUL_DETECTOR_SQL, awkward_dir)
+
+
 def test_any_detectors_can_share_an_output(spark, tmp_path):
     detectors = {"swing": Momentum(10, 0.5), "cheap": lambda rows: rows.where("price < 150").select("seq", "volume")}
     records = run_detectors(ticks(spark, [("A", 0, 100), ("A", 1, 200)]), detectors, str(tmp_path))

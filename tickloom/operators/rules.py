@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 Record = dict[str, Any]
 RecordRule = Callable[[Record], Record | None]
+StatefulRule = Callable[[tuple | None, Record], tuple[tuple | None, Record | None]]
 StepRule = Callable[[Any, Record], Any]
 
 
@@ -32,6 +33,26 @@ def map_records(rows: DataFrame, rule: RecordRule, schema: StructType | str) ->
     return rows.mapInArrow(apply, schema)
 
 
+def map_records_with_state(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: StatefulRule, schema: StructType | str
+) -> DataFrame:
+    """Call `state, record = rule(state, row)` along each key's ordered rows, from a state of None."""
+    schema = as_struct_type(schema)
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = None
+        for batch, starts in _with_key_starts(batches, keys):
+            results = []
+            for begins, record in zip(starts.tolist(), _records(batch, batch.schema.names)):
+                state, result = rule(None if begins else state, record)
+                if result:
+                    results.append(result)
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return _sorted_by_key(rows, keys, order).mapInArrow(apply, schema)
+
+
 def carry_forward(
     rows: DataFrame,
     keys: Sequence[str],
@@ -96,23 +117,34 @@ def _fill_in_order(
     fill: Callable[[pa.RecordBatch, np.ndarray, Any], Sequence],
 ) -> DataFrame:
     """Replace column `name` by `fill(batch, which rows begin a key, last value of the batch before)`."""
-    keys = list(keys)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key = last_value = None
-        for batch in filter(len, batches):
-            starts = np.zeros(len(batch), dtype=bool)
-            starts[0] = [batch[key][0].as_py() for key in keys] != last_key
-            for key in keys:
-                codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
-                starts[1:] |= codes[1:] != codes[:-1]
+        last_value = None
+        for batch, starts in _with_key_starts(batches, keys):
             values = fill(batch, starts, last_value)
-            last_key = [batch[key][-1].as_py() for key in keys]
             last_value = values[-1]
             yield batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, batch[name].type))
 
-    ordered = rows.repartition(*map(F.col, keys)).sortWithinPartitions(*keys, *order)
-    return ordered.mapInArrow(apply, rows.schema.toNullable())
+    return _sorted_by_key(rows, keys, order).mapInArrow(apply, rows.schema.toNullable())
+
+
+def _sorted_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.repartition(*map(F.col, keys)).sortWithinPartitions(*keys, *order)
+
+
+def _with_key_starts(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch of rows that are sorted by key, with a mask of the rows at which a new key begins."""
+    last_key = None
+    for batch in filter(len, batches):
+        starts = np.zeros(len(batch), dtype=bool)
+        starts[0] = [batch[key][0].as_py() for key in keys] != last_key
+        for key in keys:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            starts[1:] |= codes[1:] != codes[:-1]
+        last_key = [batch[key][-1].as_py() for key in keys]
+        yield batch, starts
 
 
 def _records(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[Record]:

@@ -1,7 +1,7 @@
 """A user's own rule with memory per symbol, on a stream."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -15,11 +15,9 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from tickloom.defaults import MOMENTUM_THRESHOLD
 from tickloom.operators.decoding import OPTIONAL_FIELDS
 from tickloom.operators.detectors import RuleDetector
-from tickloom.operators.rules import Record, as_struct_type
+from tickloom.operators.rules import Record, StatefulRule, as_struct_type, map_records_with_state
 from tickloom.operators.ticks import core_columns, usable
 
-StatefulRule = Callable[[tuple | None, Record], tuple[tuple | None, Record | None]]
-
 ANCHOR_STATE = "anchor_price double"
 ANCHOR_ALERT = (
     "seq bigint, symbol string, event_ts timestamp, anchor_price double, price double, price_change_pct double"
@@ -71,13 +69,15 @@ def apply_stateful_rule(
 
 @dataclass(frozen=True)
 class StatefulRuleDetector(RuleDetector):
-    """A rule with memory per symbol as a detector for live topics."""
+    """A rule with memory per symbol as a detector. On history it gives the records that it would give live."""
 
     rule: StatefulRule
     state_schema: str
 
     def __call__(self, ticks: DataFrame) -> DataFrame:
-        return apply_stateful_rule(ticks, self.rule, self.state_schema, self.schema)
+        if ticks.isStreaming:
+            return apply_stateful_rule(ticks, self.rule, self.state_schema, self.schema)
+        return map_records_with_state(usable(ticks), ["symbol"], ["seq"], self.rule, self.schema)
 
 
 def anchor_rule(threshold: float = MOMENTUM_THRESHOLD) -> StatefulRule:
