@@ -103,6 +103,12 @@ def test_kafka_topics_give_the_connector_its_options():
     assert open_topic("hdfs:///feeds/market_data") == FolderTopic("hdfs:///feeds/market_data")
 
 
+def test_an_address_can_carry_options():
+    assert open_topic("feed?segment_rows=1000") == FolderTopic("feed", segment_rows=1000)
+    secured = open_topic("kafka://host:9093/feed?kafka.security.protocol=SSL")
+    assert secured.read_options()["kafka.security.protocol"] == "SSL"
+
+
 def test_kafka_records_become_messages_and_back(spark):
     rows = [("é".encode(), b"{}", 2, 5, instant(0)), (None, None, 0, 6, instant(1)), (b"A", b"x", 2, 6, instant(2))]
     records = table(spark, rows, "key binary, value binary, partition int, offset bigint, timestamp timestamp")

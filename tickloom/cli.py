@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import logging
+import math
+import signal
+import time
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from tickloom.streaming.queries import running
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_POLL_SECONDS = 0.5
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -36,8 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    with suppress(KeyboardInterrupt):
-        args.run(get_session(args.master), args)
+    args.run(get_session(args.master), args)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,7 +63,7 @@ def detect(spark: SparkSession, args: argparse.Namespace) -> None:
     with start_detectors(
         spark, args.source, args.output, args.checkpoint, detectors, args.batch_size, args.trigger, args.delay
     ) as live:
-        live.wait(args.duration)
+        _wait_for(live.wait, args.duration)
     _show(per_batch(live.progress.batch_log()).orderBy(F.desc("batch_no"), "processor_id"), args)
 
 
@@ -79,23 +82,27 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a topic and show its message and duplicate totals as they change."""
     messages = args.topic.stream(spark) if args.from_start else args.topic.tail(spark, args.checkpoint)
+    named = messages.withColumn("topic", F.lit(str(args.topic)))
     path = f"{args.checkpoint}/totals"
-    shown = 0
     totals = SnapshotTable(spark, path)
-    named = messages.withColumn("topic", F.lit(str(args.topic)))
+    shown = 0
+
+    def wait_and_show(seconds: float) -> bool:
+        nonlocal shown
+        ended = query.awaitTermination(seconds)
+        if totals.version() > shown:
+            shown = totals.version()
+            _show(feed_totals(totals), args)
+        return ended
+
     with running(start_feed_monitor(named, path, args.checkpoint, args.trigger)) as query:
-        ended = False
-        while not ended:
-            ended = query.awaitTermination(args.trigger or TRIGGER_SECONDS)
-            if totals.version() > shown:
-                shown = totals.version()
-                _show(feed_totals(totals), args)
+        _wait_for(wait_and_show, args.duration)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a topic into a Parquet table, resuming where the last run stopped."""
     with running(start_ingest(spark, args.topic, args.table, args.checkpoint, args.batch_size, args.trigger)) as query:
-        query.awaitTermination()
+        _wait_for(query.awaitTermination, args.duration)
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,6 +110,22 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     TickArchive(spark, args.archive).load(spark.read.parquet(args.ticks))
 
 
+def _wait_for(has_ended_within: Callable[[float], bool], seconds: float | None) -> None:
+    """Wait for a stream to end, for `seconds` to pass or for Ctrl-C.
+
+    PySpark's own handler for Ctrl-C calls the JVM in the middle of another call, so it is replaced meanwhile.
+    """
+    interrupts = []
+    deadline = time.monotonic() + (math.inf if seconds is None else seconds)
+    usual_handler = signal.signal(signal.SIGINT, lambda number, frame: interrupts.append(number))
+    try:
+        while not interrupts and time.monotonic() < deadline:
+            if has_ended_within(_POLL_SECONDS):
+                return
+    finally:
+        signal.signal(signal.SIGINT, usual_handler)
+
+
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=False)
 
@@ -129,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--checkpoint", required=True, help="folder that keeps the stream's progress")
             sub.add_argument("--trigger", type=float, default=TRIGGER_SECONDS, help="seconds between batches")
             sub.add_argument("--once", dest="trigger", action="store_const", const=None, help="end when caught up")
+            sub.add_argument("--duration", type=float, help="stop after this many seconds")
         return sub
 
     sub = add(run)
@@ -142,7 +166,6 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--detector", action="append", type=_named_detector, metavar="KIND[:SIZE[:THRESHOLD]]")
     sub.add_argument("--batch-size", type=int, help="most messages in a batch")
     sub.add_argument("--delay", type=int, default=DELAY_SECONDS, help="seconds that a window waits for late ticks")
-    sub.add_argument("--duration", type=float, help="stop after this many seconds")
 
     add(backtest, feed=open_topic, settings=str, output=str)
 

@@ -18,7 +18,7 @@ class SignalStore:
     """Keeps the first and last tick of every window, with the signalling windows in folders of their own.
 
     Those two ticks are all that a later tick can displace, so a merge never rereads old ticks, and merging
-    any tick a second time changes nothing.
+    any tick a second time changes nothing. A store must always be opened with the same window and threshold.
     """
 
     def __init__(

@@ -94,7 +94,7 @@ class SnapshotTable:
         if change is not None and self.has(change):
             return
         manifest, version = self._manifest(), self._version + 1
-        folder = OwnFolder(self._data, "update=")
+        folder = OwnFolder(self._data, f"update=v{version}-")
         scattered = self.partition_by and (days is None or len(days) > _FEW_DAYS)
         arranged = rows.hint("rebalance", *self.partition_by) if scattered else rows
         arranged.write.format(self.file_format).partitionBy(*self.partition_by).save(folder.path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,6 +207,10 @@ def stored_topic(data_dir: str, name: str) -> FolderTopic:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or else in the folder of that name."""
-    parts = urlsplit(address)
-    return KafkaTopic(parts.path.lstrip("/"), parts.netloc) if parts.scheme == "kafka" else FolderTopic(address)
+    """The topic at `kafka://host:port[,host:port]/name[?option=value]`, or else at `folder[?segment_rows=n]`."""
+    place, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    parts = urlsplit(place)
+    if parts.scheme == "kafka":
+        return KafkaTopic(parts.path.lstrip("/"), parts.netloc, options)
+    return FolderTopic(place, **{name: int(value) for name, value in options.items()})

@@ -40,12 +40,13 @@ class LiveDetectors:
     def __exit__(self, *error) -> None:
         self.stop()
 
-    def wait(self, seconds: float | None = None) -> None:
-        """Block until all queries have ended or `seconds` have passed. The first failure is raised at once."""
+    def wait(self, seconds: float | None = None) -> bool:
+        """Block for at most `seconds`, and tell whether all queries have ended. A failure is raised at once."""
         deadline = None if seconds is None else time.monotonic() + seconds
         running = list(self.queries.values())
         while running and (deadline is None or time.monotonic() < deadline):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        return not running
 
     def finish(self) -> None:
         """Wait until all queries end. If one fails or the wait is interrupted, the others are stopped."""
