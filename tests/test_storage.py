@@ -30,6 +30,7 @@ def test_an_update_replaces_only_its_own_days_and_leaves_readers_alone(spark, tm
     stored.write(days(spark, {1: 2, 2: 2}))
     assert rows_of(SnapshotTable(spark, tmp_path).read()) == rows_of(days(spark, {0: 1, 1: 2, 2: 2}))
     assert stored.folders()["2026-03-02"] == folders["2026-03-02"]
+    assert stored.unused_folders() == [folders["2026-03-03"]]
     assert rows_of(before, "value") == [(1,), (1,)]
     assert rows_of(stored.read({"2026-03-04", "2030-01-01"}), "value") == [(2,)]
     assert stored.read(set()).isEmpty()

@@ -1,10 +1,14 @@
 """Live trials. Their timings vary, so the tests check what must hold whatever they are."""
 
+import time
+
 import pytest
 
 from tests.builders import at, messages, table, tick_messages, tick_payload
 from tests.comparison import rows_of
-from tickloom.operators.detectors import Momentum, MovingAverage, WindowAverage
+from tickloom.operators.detectors import Momentum, MovingAverage, RuleDetector, WindowAverage
+from tickloom.plans.live_detectors import live_late_drops, live_performance_test, live_processor_benchmark
+from tickloom.sources.tables import INPUT_TOPIC, read_table
 from tickloom.streaming import trials
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
@@ -45,6 +49,26 @@ def test_a_performance_test_totals_its_batches(feed, tmp_path):
     assert row.throughput == pytest.approx(12 / sum(row.batch_processing_times))
 
 
+def test_a_detector_that_cannot_keep_up_has_captured_nothing_when_time_is_up(feed, tmp_path):
+    slow = RuleDetector(lambda tick: time.sleep(1), "seq bigint, symbol string")
+    result = trials.race(feed, str(tmp_path), {"slow": slow}, deliveries=1, trigger_seconds=0.1, grace_seconds=2)
+    assert rows_of(result, "produced", "batches", "processed", "capture_rate") == [(12, 0, 0, 0)]
+
+
+@pytest.mark.parametrize(
+    ("plan", "column", "readers"),
+    [
+        (live_late_drops, "messages", 1),
+        (live_processor_benchmark, "processed", 3),
+        (live_performance_test, "messages_processed", 1),
+    ],
+)
+def test_trial_plans_read_every_message(spark, data_root, plan, column, readers):
+    data_dir = str(data_root / "sf0.001")
+    read = sum(count for (count,) in rows_of(plan(spark, data_dir), column))
+    assert read == readers * read_table(spark, data_dir, INPUT_TOPIC).count()
+
+
 def test_the_usual_settings_are_the_most_frequent_runnable_ones(spark):
     settings = [("momentum", 15, 0.01)] * 2 + [("momentum", 0, None)] * 3 + [("momentum", 60, None), ("other", 1, None)]
     settings += [("moving_average", 5, 0.01), ("moving_average", 5, 0.02), ("moving_average", 100, None)]

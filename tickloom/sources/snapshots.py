@@ -76,6 +76,13 @@ class SnapshotTable:
         """The current folder of each day."""
         return {day: f"{self._data.path}/{folder}" for day, folder in self._manifest()["folders"].items()}
 
+    def unused_folders(self) -> list[str]:
+        """What earlier and failed updates have left. It can be expired once nothing is reading or writing."""
+        folders = [self._data / name for name in self._data.names()]
+        if self.partition_by:
+            folders = [folder / day for folder in folders for day in folder.names()]
+        return sorted({folder.path for folder in folders} - set(self.folders().values()))
+
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all days or of those given as ISO dates."""
         if not self.version():

@@ -102,7 +102,8 @@ def race(
         F.explode(F.lit(list(detectors))).alias("processor_id"), "produced"
     )
     working = _with_messages(live.progress.batch_log())
-    return with_performance(entrants, working).withColumnsRenamed({"processor_id": "processor", "polls": "batches"})
+    measured = with_performance(entrants, working).fillna(0, ["processed", "capture_rate"])
+    return measured.withColumnsRenamed({"processor_id": "processor", "polls": "batches"})
 
 
 def performance_test(
