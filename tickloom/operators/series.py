@@ -161,6 +161,7 @@ class Series:
 
     def _carries(self, totals: dict[str, Running]) -> DataFrame:
         """For each block, the aggregates over the other blocks that its rows can see."""
+        # This window covers a whole key, but at one row per block.
         across = Window.partitionBy(*self.keys).orderBy(BLOCK)
         of_block, of_others = [], {}
         for name, total in totals.items():

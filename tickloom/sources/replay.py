@@ -44,7 +44,8 @@ class Replay:
         A stream takes files in the order of their times. Where those can be set, there is a single step.
         On an object store they cannot, and each batch is released on its own.
         """
-        if self._unreleased.touch() == self._unreleased.modified_at():
+        # Tried twice, since storage that keeps whole seconds would pass once in a thousand times.
+        if all(self._unreleased.touch() == self._unreleased.modified_at() for _ in range(2)):
             self.topic.release(self._unreleased)
             yield 1
         else:
