@@ -15,20 +15,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tickloom.functions.columns import ColumnOrName, as_column
 from tickloom.operators.skew import HeavyKeys
+from tickloom.sources.storage import checkpointed
 
 BLOCK = "_block"
 
 _SAMPLES_PER_BLOCK = 16
 _LEAD_IN = "_lead_in"
-_MICROSECOND_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
 
 
 @dataclass(frozen=True)
@@ -92,10 +87,8 @@ class Series:
             return cls(rows, tuple(keys), tuple(order))
         is_heavy = heavy.holds_row()
         position = F.struct(heavy.key_hash.alias("_key"), *order)
-        # Cuts come back nullable. Giving positions the same type spares a cast at every step of the search.
-        position = position.cast(rows.select(position).schema[0].dataType.toNullable())
-        cuts, cut_count = _cuts(measured.where(is_heavy), position, heavy)
-        return cls(_with_block(rows, is_heavy, position, cuts, cut_count), tuple(keys), tuple(order), is_heavy)
+        cuts, most_cuts = _cuts(measured.where(is_heavy), position, heavy)
+        return cls(_with_block(rows, is_heavy, position, cuts, most_cuts), tuple(keys), tuple(order), is_heavy)
 
     @property
     def is_split(self) -> bool:
@@ -189,27 +182,23 @@ def _up_to(window: WindowSpec, frame_end: int) -> WindowSpec:
 
 
 def _cuts(heavy_rows: DataFrame, position: Column, heavy: HeavyKeys) -> tuple[Column, int]:
-    """A constant array of ascending positions that lie about one block apart, and its length."""
+    """An array of ascending positions that lie about one block apart, and a bound on its length.
+
+    It is checkpointed so that every use sees the same cuts. As a subquery it reaches the tasks as plain bytes,
+    where a literal of this size would slow down planning and the start of every task.
+    """
     stride = min(_SAMPLES_PER_BLOCK, int(heavy.piece_rows))
-    fraction = stride / heavy.piece_rows
-    positions = heavy_rows.select(position.alias("position"))
-    sample = (
-        positions.sample(fraction, seed=0)
-        .orderBy("position")
-        .limit(math.ceil(2 * fraction * sum(heavy.row_counts.values())))
-        .select(F.to_json("position", _MICROSECOND_JSON))
-        .collect()
-    )
-    texts = [text for (text,) in sample[stride::stride]]
-    cuts_type = ArrayType(positions.schema["position"].dataType)
-    return F.from_json(F.lit(f"[{','.join(texts)}]"), cuts_type, _MICROSECOND_JSON), len(texts)
-
-
-def _with_block(rows: DataFrame, is_heavy: Column, position: Column, cuts: Column, cut_count: int) -> DataFrame:
+    most_cuts = math.ceil(1.5 * sum(heavy.row_counts.values()) / heavy.piece_rows)
+    sample = heavy_rows.select(position.alias("position")).sample(stride / heavy.piece_rows, seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % stride == stride - 1)
+    return checkpointed(sample.agg(F.slice(spaced, 1, most_cuts))).scalar(), most_cuts
+
+
+def _with_block(rows: DataFrame, is_heavy: Column, position: Column, cuts: Column, most_cuts: int) -> DataFrame:
     """Add the number of cuts at or before each heavy row, found by binary search. Other rows get null."""
     block = F.col(BLOCK)
     rows = rows.withColumns({BLOCK: F.when(is_heavy, 0), "_position": F.when(is_heavy, position)})
-    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
         is_past_cut = F.get(cuts, block + (step - 1)) <= F.col("_position")
         rows = rows.withColumn(BLOCK, block + F.when(is_past_cut, step).otherwise(0))
     return rows.drop("_position")

@@ -18,9 +18,11 @@ _MIN_SPLIT_ROWS = 5_000
 MAX_BROADCAST_BYTES_SETTING = "spark.tickloom.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 32 * 2**20
 
-# Bounds the heavy keys and the pieces that they are split into, and so all that is collected about them.
-_MAX_PARTITIONS = 8_192
-_PIECES_PER_PARTITION = 4
+# Pieces of heavy keys are hashed to partitions, so it takes several for each to even out the load.
+_PIECES_PER_PARTITION = 8
+# These bound the heavy keys and their pieces, and so all that is ever gathered about them.
+_MAX_HEAVY_KEYS = 8_192
+_MAX_PIECES = 32_768
 
 
 @dataclass(frozen=True)
@@ -35,14 +37,14 @@ class HeavyKeys:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
         """Count the rows of each key, at once. Without keys, all rows count as one."""
         spark = rows.sparkSession
-        partitions = min(shuffle_width(spark), _MAX_PARTITIONS)
+        partitions = min(shuffle_width(spark), _MAX_HEAVY_KEYS)
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         counts = rows.select(key_hash.alias("key")).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count")).limit(partitions + 1).collect())
         total = largest.pop(None, 0)
         share = max(total / partitions, int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(_MIN_SPLIT_ROWS))))
         heavy = {key: count for key, count in largest.items() if count > share}
-        return cls(key_hash, heavy, max(1.0, share / _PIECES_PER_PARTITION))
+        return cls(key_hash, heavy, max(1.0, share / _PIECES_PER_PARTITION, total / _MAX_PIECES))
 
     def __bool__(self) -> bool:
         return bool(self.row_counts)
