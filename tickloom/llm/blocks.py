@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import join_lookup
-from tickloom.session import core_count
 from tickloom.sources.storage import workspace
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,12 +31,6 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows by `key` if they come in fewer partitions than half the cores. A wider input is not moved."""
-    cores = core_count(rows.sparkSession)
-    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() < cores else rows
-
-
 def valid_text(name: str = "text") -> Column:
     """A text column that Python can decode: null is empty, and broken UTF-8 becomes the replacement character."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)

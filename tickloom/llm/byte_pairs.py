@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from tickloom.llm.arrays import binary_array, bytes_of, list_array, offsets_of, owners_of, slices_by_bytes, whole
-from tickloom.llm.blocks import spread, valid_text
+from tickloom.llm.blocks import valid_text
 from tickloom.llm.word_cache import WordCache
 
 # The pattern by which GPT-2 style vocabularies cut a text into the words that are encoded separately.
@@ -108,7 +108,7 @@ def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, wit
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": ids})
             yield from engine.with_decoded(encoded) if with_decoded else [encoded]
 
-    texts = spread(documents.select(F.col("doc_id").cast("long"), valid_text()), "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text())
     return texts.mapInArrow(encode_partition, "doc_id long, n_tokens long, ids binary" + ", decoded binary" * with_decoded)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import list_array, offsets_of, owners_of, slices_by_bytes, words_of
-from tickloom.llm.blocks import hashed_into, spread, stored, valid_text
+from tickloom.llm.blocks import hashed_into, stored, valid_text
 
 _SLICE_BYTES = 2**21
 # A word also counts as its first letters, so that its rare inflections share a weight.
@@ -102,7 +102,7 @@ def grade(documents: DataFrame, model: OrdinalModel, min_grade: int, min_probabi
             expected, tail = -np.diff(reaches) @ grades, reaches[:, np.searchsorted(grades, min_grade)]
             yield pa.record_batch({"doc_id": batch["doc_id"], "expected_grade": expected, "tail_probability": tail})
 
-    texts = spread(documents.select(F.col("doc_id").cast("long"), valid_text()), "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text())
     if model.grades:
         scored = texts.mapInArrow(score, "doc_id long, expected_grade double, tail_probability double")
     else:

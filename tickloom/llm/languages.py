@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, mix, owners_of, slices_by_bytes
-from tickloom.llm.blocks import hashed_into, spread, stored, valid_text
+from tickloom.llm.blocks import hashed_into, stored, valid_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -81,7 +81,7 @@ def fit_filters(
         language = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
         share = F.get(F.lit([sample_bytes / max(row.bytes, 1) for row in sizes]), language)
         sample = texts.where(hashed_into(2**30, "text") < share * 2**30).select(language.alias("language"), "text")
-        counts = stored(_gram_counts(spread(sample, "text"), orders))
+        counts = stored(_gram_counts(sample, orders))
         totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
         frequency = F.col("count") / F.col("total")
         rated = counts.join(F.broadcast(totals), "language").withColumn(
@@ -114,7 +114,7 @@ def identify(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
             winners = np.where(totals > 0, shares.argmax(axis=1), len(names) - 1)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names.take(winners), "score": shares.max(axis=1)})
 
-    texts = spread(documents.select(F.col("doc_id").cast("long"), valid_text()), "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text())
     return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
@@ -165,7 +165,7 @@ def _gram_counts(sample: DataFrame, orders: tuple[int, ...]) -> DataFrame:
 
 
 def _occupied_slots(members: DataFrame, slot_bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each language's slots. They come to the driver as 64-bit words, so no more arrives than the filters hold."""
+    """Each language's slots. They are gathered as 64-bit words, so no more arrives than the filters hold."""
     cuts = [F.shiftright("gram", number * slot_bits).bitwiseAND(2**slot_bits - 1) for number in range(_HASHES)]
     slots = members.select("language", F.explode(F.array(*cuts)).alias("slot"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))

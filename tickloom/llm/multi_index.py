@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import list_array, run_bounds, whole
-from tickloom.llm.blocks import hashed_into, map_groups, spread, stored, tiled
+from tickloom.llm.blocks import hashed_into, map_groups, stored, tiled
 from tickloom.llm.components import smallest_reachable, with_component
 from tickloom.operators.skew import join_lookup
 
@@ -155,7 +155,7 @@ class _Search:
 
     def run(self, vectors: DataFrame) -> DataFrame:
         schema = f"{vectors.schema.toDDL()}, shard long, cells array<long>, is_probe boolean"
-        sides = stored(spread(vectors, "first_id").mapInArrow(self._address, schema))
+        sides = stored(vectors.mapInArrow(self._address, schema))
         tiles = tiled(sides, "shard", "first_id", F.lit(1), self.tile_rows)
         return map_groups(tiles, ["shard", "tile"], self._verify, _FINDINGS)
 

@@ -15,7 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.blocks import spread, stored
+from tickloom.llm.blocks import stored
 from tickloom.llm.text_statistics import measure
 from tickloom.operators.skew import join_lookup
 
@@ -30,7 +30,7 @@ _STATISTICS = (
 )
 _AXES = range(len(_STATISTICS))
 _PAIRS = [(i, j) for i in _AXES for j in range(i + 1)]
-# Coordinates are whole numbers of these steps per granted spread, so their sums are exact in any order.
+# Coordinates are whole numbers of these steps per granted so their sums are exact in any order.
 _STEPS = 16
 # Points are ranked by bins of their squared distance, with this many bins to each factor of e.
 _BINS = 64
@@ -58,7 +58,7 @@ def quality_verdicts(
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
-    counts = measure(spread(documents.select("doc_id", "lang", "source", "text"), "doc_id"), "doc_id", "lang", "source")
+    counts = measure(documents.select("doc_id", "lang", "source", "text"), "doc_id", "lang", "source")
     failed = (F.col("n_words") < max(min_words, 1)) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     coordinates = {
         f"x{i}": F.when(~failed, F.round(F.expr(statistic) * (_STEPS / granted)).cast("long"))
