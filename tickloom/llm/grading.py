@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import list_array, offsets_of, owners_of, slices_by_bytes, words_of
+from tickloom.llm.arrays import list_array, mix, offsets_of, owners_of, ranges, slices_by_bytes, words_of
 from tickloom.llm.blocks import hashed_into, stored, valid_text
 
 _SLICE_BYTES = 2**21
@@ -27,6 +27,8 @@ _STEM_LENGTHS = (4, 6)
 _SHAPE_RULES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}]+", "a"), (r"\p{N}+", "0"))
 # The few shapes of a text weigh as much as this many words.
 _SHAPE_WEIGHT = 8.0
+# A feature counts if its spread over the grades lies this many standard deviations from chance.
+_MIN_SURPRISE = 4
 # What a text weighs in the sample besides its bytes. It bounds the number of tiny texts there.
 _ROW_BYTES = 256
 
@@ -125,7 +127,13 @@ def hashed_features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray,
     present = present[np.diff(present, prepend=-1) > 0]
     for pattern, letter in _SHAPE_RULES:
         vocabulary = pc.replace_substring_regex(vocabulary, pattern, letter)
-    shapes, uses = np.unique(rows + _slots(vocabulary, len(forms), bits)[indices], return_counts=True)
+    # A word that ends a run of three which the text has had before takes another shape.
+    runs, positions = mix(rows.astype(np.uint64)), ranges(np.zeros(len(lengths), np.int64), lengths)
+    for back in range(3):
+        runs = mix(runs + np.where(positions >= back, np.roll(indices, back) + 1, 0).astype(np.uint64))
+    is_repeat = np.ones(len(runs), bool)
+    is_repeat[np.unique(runs, return_index=True)[1]] = False
+    shapes, uses = np.unique(rows + (_slots(vocabulary, len(forms), bits)[indices] ^ is_repeat), return_counts=True)
     entries = np.concatenate([present, shapes])
     values = np.concatenate([np.ones(len(present)), _SHAPE_WEIGHT * uses / lengths[shapes >> bits]])
     order = np.argsort(entries, kind="stable")
@@ -174,7 +182,7 @@ def _feature_scales(features: np.ndarray, ranks: np.ndarray, rank_sizes: np.ndar
         prior = rank_sizes[:cut].sum() / rank_sizes.sum()
         low, high = below + 2 * prior, everywhere - below + 2 * (1 - prior)
         surprise = np.abs(below - prior * everywhere) / np.sqrt(prior * (1 - prior) * everywhere + 1)
-        scales = np.maximum(scales, np.abs(np.log(low / prior * (1 - prior) / high)) * (surprise > 3))
+        scales = np.maximum(scales, np.abs(np.log(low / prior * (1 - prior) / high)) * (surprise > _MIN_SURPRISE))
     return scales
 
 
