@@ -99,7 +99,11 @@ def test_bars_give_the_same_signals_as_their_ticks(cases):
         (1, [4.25, 7.10, 2.675], [4.25, 7.10, 2.68]),
         (30, [1, 2, 6], [1, 1.5, 3]),
         (2, [2.67, 2.68, -2.67, -2.68], [2.67, 2.68, 0.01, -2.68]),
-        (2, [1, 1e300, 3, 5], [1, None, None, 4]),
+        (2, [1, 1e300, 2.67, 2.68], [1, 5e299, 5e299, 2.68]),
+        (2, [100, 1e16, 2.67, 2.68], [100, 5e15 + 50, 5e15 + 1, 2.68]),
+        (30, [4e15] * 40, [4e15] * 40),
+        (3, [1.5e308, 1.5e308, -1.5e308, 0.05, 1.5e308], [1.5e308, 1.5e308, 5e307, 0.02, 0.02]),
+        (70, [70 * 2.0**90] + [0] * 71, [70 * 2.0**90 / n for n in range(1, 71)] + [0, 0]),
         (2, [9e15] * 20 + [1, 2], [9e15] * 20 + [4.5e15 + 0.5, 1.5]),
     ],
 )

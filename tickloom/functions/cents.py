@@ -17,17 +17,27 @@ _PRINTS_EXACTLY = 1e13
 _COARSER_THAN_CENTS = 2.0**46
 # Veltkamp's constant for splitting a double into two halves whose products with 100 are exact.
 _SPLITTER = 2.0**27 + 1
-# Cents are summed in two parts of this base, so that totals over billions of rows cannot overflow.
-_BASE = 2**30
+# Cents are summed as three digits of this base, so that totals over billions of rows cannot overflow.
+_BASE = 10**9
+_DIGITS = ("_low_cents", "_middle_cents", "_high_cents")
+# Prices from here on have more cents than those digits hold. They are summed as doubles, scaled to stay finite.
+_UNCOUNTABLE = 1e25
+_SCALE = 2.0**64
 
 
 def whole_cents(price: ColumnOrName) -> Column:
-    """A price, read as a decimal, in whole cents with halves away from zero. Null from 1e16 on."""
+    """A price, read as a decimal, in whole cents with halves away from zero. It is 0 for an `uncounted` one."""
     price = as_column(price)
-    scaled = F.rint(price * 100)
-    already_whole = (F.abs(price) < _PRINTS_EXACTLY) & (scaled / 100 == price)
-    through_decimal = price.try_cast("decimal(18,2)") * 100
-    return F.when(already_whole, scaled.cast("long")).otherwise(through_decimal.cast("long"))
+    return (F.when(F.abs(price) >= _UNCOUNTABLE, 0.0).otherwise(price).cast("decimal(28,2)") * 100).cast("decimal(28,0)")
+
+
+def uncounted(price: ColumnOrName) -> Column:
+    """A scaled price that is too large to be counted in cents, and 0 for any other.
+
+    Sum it over the very prices of a mean. A difference of running totals would keep the rounding error of earlier ones.
+    """
+    price = as_column(price)
+    return F.when(F.abs(price) >= _UNCOUNTABLE, price / _SCALE).otherwise(0.0)
 
 
 def nearest_cent(value: ColumnOrName) -> Column:
@@ -41,22 +51,30 @@ def nearest_cent(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < _COARSER_THAN_CENTS, F.rint(settled) / 100).otherwise(value)
 
 
-def cent_terms(cents: ColumnOrName) -> dict[str, Column]:
+def cent_terms(price: ColumnOrName) -> dict[str, Column]:
     """The integer columns that must be summed over some prices to get their `mean_of_cents`."""
-    cents = as_column(cents)
-    known = F.coalesce(cents, F.lit(0))
+    price = as_column(price)
+    scaled = F.rint(price * 100)
+    already_whole = (F.abs(price) < _PRINTS_EXACTLY) & (scaled / 100 == price)
+
+    def digit(cents: Column, place: int) -> Column:
+        return quotient(cents % _BASE ** (place + 1) if place < 2 else cents, _BASE**place)
+
     return {
-        "_high_cents": quotient(known, _BASE),
-        "_low_cents": known % _BASE,
-        "_oversized": cents.isNull().cast("long"),
+        name: F.when(already_whole, digit(scaled.cast("long"), place)).otherwise(digit(whole_cents(price), place))
+        for place, name in enumerate(_DIGITS)
     }
 
 
-def mean_of_cents(sums: Mapping[str, Column], count: Column) -> Column:
-    """The mean of `count` prices from the sums of their `cent_terms`, to the cent, halves away from zero.
-
-    Null if one of the prices, or their total, is too large to be counted in 64-bit cents.
-    """
-    total = F.try_add(F.try_multiply(sums["_high_cents"], F.lit(_BASE)), sums["_low_cents"])
-    cents = quotient(total, count) + quotient(total % count * 2, count)
-    return F.when(sums["_oversized"] == 0, cents / 100)
+def mean_of_cents(sums: Mapping[str, Column], uncounted_sum: Column, count: Column) -> Column:
+    """The mean of `count` prices from the sums of their `cent_terms` and `uncounted` parts, halves away from zero."""
+    low, middle, high = (sums[name] for name in _DIGITS)
+    narrow = middle * _BASE + low
+    wide = (high.cast("decimal(20,0)") * _BASE + middle) * _BASE + low
+    narrow_cents = quotient(narrow, count) + quotient(narrow % count * 2, count)
+    wide_cents = (wide - wide % count) / count + quotient(wide % count * 2, count)
+    return (
+        F.when(uncounted_sum != 0, uncounted_sum / count * _SCALE + wide.cast("double") / count / 100)
+        .when((high == 0) & (F.abs(middle) < 2**53 // _BASE), narrow_cents / 100)
+        .otherwise((wide_cents / 100).cast("double"))
+    )

@@ -1,17 +1,22 @@
 """Averages over each symbol's latest ticks, with one row per tick."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.defaults import AVERAGE_TICKS, LONG_AVERAGE_TICKS, MOMENTUM_THRESHOLD
-from tickloom.functions.cents import cent_terms, mean_of_cents, whole_cents
+from tickloom.functions.cents import cent_terms, mean_of_cents, uncounted
 from tickloom.functions.numbers import exceeds, relative_change
 from tickloom.operators.rules import linear_recurrence
 from tickloom.operators.series import BLOCK, Series, previous
 from tickloom.operators.ticks import EVENT_ORDER, core_columns, usable
 
+# Spark adds up a frame anew for each row, so long frames are summed from runs of rows that grow by this factor.
+_RUN_FACTOR = 32
+
 
 def _price_series(ticks: DataFrame, order: Sequence[str] = EVENT_ORDER) -> Series:
     columns = dict.fromkeys([*core_columns(ticks), *order])
@@ -21,8 +26,8 @@ def _price_series(ticks: DataFrame, order: Sequence[str] = EVENT_ORDER) -> Serie
 def with_moving_averages(series: Series, sizes: Mapping[str, int]) -> Series:
     """Add, under each name, the mean of the last `size` prices to the cent, or of all so far if fewer.
 
-    Also adds `ticks_seen`, which stops counting at the largest size. A mean is the difference of two running
-    totals, so its cost does not depend on its size.
+    Also adds `ticks_seen`, which stops counting at the largest size. Cents are summed as the difference of two
+    running totals, so a mean's cost hardly depends on its size. Any finite price counts.
     """
     if min(sizes.values()) < 1:
         raise ValueError("a moving average needs at least one price")
@@ -30,29 +35,41 @@ def with_moving_averages(series: Series, sizes: Mapping[str, int]) -> Series:
 
     def calculate(rows: DataFrame, window: WindowSpec) -> DataFrame:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = {part: F.sum(term).over(so_far) for part, term in cent_terms("_cents").items()}
-        recent = {
-            f"_{name}{part}": F.col(part) - F.lag(part, size, 0).over(window)
-            for name, size in sizes.items()
-            for part in totals
-        }
-        means = {
-            name: mean_of_cents(
-                {part: F.col(f"_{name}{part}") for part in totals}, F.least("ticks_seen", F.lit(size))
-            )
-            for name, size in sizes.items()
-        }
-        return (
-            rows.withColumn("_cents", whole_cents("price"))
-            .withColumns({**totals, "ticks_seen": F.least(F.count("*").over(so_far), F.lit(longest))})
-            .withColumns(recent)
-            .withColumns(means)
-            .drop("_cents", *totals, *recent)
-        )
+        totals = {part: F.sum(term).over(so_far) for part, term in cent_terms("price").items()}
+        seen = F.least(F.count("*").over(so_far), F.lit(longest))
+        totalled = rows.withColumns({**totals, "ticks_seen": seen, "_run_1": uncounted("price")})
+        run = _RUN_FACTOR
+        while run <= longest:
+            totalled = totalled.withColumn(f"_run_{run}", _sum_of_runs(window, run // _RUN_FACTOR, _RUN_FACTOR, 0))
+            run *= _RUN_FACTOR
+        recent, means = {}, {}
+        for name, size in sizes.items():
+            recent |= {f"_{name}{part}": F.col(part) - F.lag(part, size, 0).over(window) for part in totals}
+            recent[f"_{name}_uncounted"] = _sum_of_last(window, size)
+            sums = {part: F.col(f"_{name}{part}") for part in totals}
+            means[name] = mean_of_cents(sums, F.col(f"_{name}_uncounted"), F.least("ticks_seen", F.lit(size)))
+        return totalled.withColumns(recent).withColumns(means).select(*rows.columns, "ticks_seen", *means)
 
     return series.looking_back(longest - 1, calculate)
 
 
+def _sum_of_last(window: WindowSpec, size: int) -> Column:
+    """The sum of `_run_1` over the last `size` rows, put together from a few runs of each length."""
+    parts, run = [], 1
+    while run <= size:
+        if count := size // run % _RUN_FACTOR:
+            parts.append(_sum_of_runs(window, run, count, size % run))
+        run *= _RUN_FACTOR
+    return reduce(add, parts)
+
+
+def _sum_of_runs(window: WindowSpec, run: int, count: int, skipped: int) -> Column:
+    """The sum of `count` adjoining runs of `run` rows, the last of which ends `skipped` rows back."""
+    if run == 1:
+        return F.zeroifnull(F.sum("_run_1").over(window.rowsBetween(1 - count - skipped, -skipped)))
+    return reduce(add, (F.lag(f"_run_{run}", skipped + run * number, 0.0).over(window) for number in range(count)))
+
+
 def moving_averages(ticks: DataFrame, size: int = AVERAGE_TICKS, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Every usable tick with `sma`, the mean of its symbol's last `size` prices including its own.
 

@@ -3,26 +3,21 @@
 Kinds and settings are columns of a `processors` table, so one plan serves any number of configurations.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MOMENTUM_THRESHOLD
-from tickloom.functions.cents import cent_terms, mean_of_cents, whole_cents
 from tickloom.functions.numbers import exceeds
 from tickloom.functions.times import floor_time, plus_seconds
 from tickloom.operators.averages import with_moving_averages
 from tickloom.operators.detectors import KINDS, Momentum, MovingAverage
-from tickloom.operators.series import Series, running_count, running_sum
+from tickloom.operators.series import Series
 from tickloom.operators.skew import join_lookup
 from tickloom.operators.windows import first_tick, last_tick, window_change
 
 PROCESSOR = ("processor_id", "run_id", "processor_name")
 
 _SERIES = ("run_id", "symbol")
-_FEW_SIZES = 12
-_SHORT_WINDOW = 1_000
 
 
 def runnable(processors: DataFrame) -> DataFrame:
@@ -47,38 +42,12 @@ def detector_records(ticks: DataFrame, processors: DataFrame) -> DataFrame:
 
 
 def _per_tick_records(ticks: DataFrame, processors: DataFrame) -> DataFrame:
-    sizes = [size for (size,) in processors.select("size").distinct().take(_FEW_SIZES + 1)]
-    if 0 < len(sizes) <= _FEW_SIZES and max(sizes) <= _SHORT_WINDOW:
-        averages = _averages_of_few_sizes(ticks, processors, sizes)
-    else:
-        averages = _averages_of_any_sizes(ticks, processors)
-    return averages.select(*PROCESSOR, "symbol", "ts_text", "price", "sma")
-
-
-def _averages_of_few_sizes(ticks: DataFrame, processors: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Every size is computed for every tick in one sort, and each processor picks its own."""
-    names = {f"sma_{size}": size for size in sorted(sizes)}
+    """The configured sizes are computed for every tick in one sort, and each processor picks its own."""
+    sizes = sorted(size for (size,) in processors.select("size").distinct().collect()) or [1]
+    names = {f"sma_{size}": size for size in sizes}
     averaged = with_moving_averages(Series.of(ticks, _SERIES, ["seq"]), names).result()
     own = F.coalesce(*(F.when(F.col("size") == size, F.col(name)) for name, size in names.items()))
-    return join_lookup(averaged, processors, "run_id").withColumn("sma", own)
-
-
-def _averages_of_any_sizes(ticks: DataFrame, processors: DataFrame) -> DataFrame:
-    """A tick's running totals are joined to those `size` ticks back. This takes more shuffles, but has no limits."""
-    parts = cent_terms("cents")
-    totals = (
-        Series.of(ticks.withColumn("cents", whole_cents("price")), _SERIES, ["seq"])
-        .running(position=running_count(), **{part: running_sum(term) for part, term in parts.items()})
-        .result()
-    )
-    earlier = totals.select(*_SERIES, F.col("position").alias("left_behind"), F.struct(*parts).alias("earlier"))
-    sums = {part: F.col(part) - F.zeroifnull(f"earlier.{part}") for part in parts}
-    return (
-        join_lookup(totals, processors, "run_id")
-        .withColumn("left_behind", F.col("position") - F.col("size"))
-        .join(earlier, [*_SERIES, "left_behind"], "left")
-        .withColumn("sma", mean_of_cents(sums, F.least("position", "size")))
-    )
+    return join_lookup(averaged, processors, "run_id").select(*PROCESSOR, "symbol", "ts_text", "price", own.alias("sma"))
 
 
 def _window_records(ticks: DataFrame, processors: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LONG_AVERAGE_TICKS, MOMENTUM_SECONDS, MOMENTUM_THRESHOLD
-from tickloom.functions.cents import whole_cents
+from tickloom.functions.cents import uncounted, whole_cents
 from tickloom.functions.numbers import exceeds, relative_change
 from tickloom.operators.averages import deviation, moving_averages
 from tickloom.operators.momentum import signals_among
@@ -59,8 +59,13 @@ def forward_returns(
 def profit_curves(
     ticks: DataFrame, seconds: int = MOMENTUM_SECONDS, threshold: float = MOMENTUM_THRESHOLD
 ) -> DataFrame:
-    """Hold one unit in each signal's direction through the next window: profit, running total and drawdown."""
-    gain = whole_cents("last.price") - whole_cents("first.price")
+    """Hold one unit in each signal's direction through the next window: profit, running total and drawdown.
+
+    The figures are exact 64-bit cents. One that does not fit that type is null, and so are totals that it leaves unknown.
+    """
+    gain = F.when(
+        uncounted("last.price") == uncounted("first.price"), whole_cents("last.price") - whole_cents("first.price")
+    )
     windows = with_neighbours(
         window_edges(ticks, seconds).withColumn("gain", gain),
         seconds,
@@ -74,16 +79,17 @@ def profit_curves(
             "symbol",
             F.col("held_from").alias("window_start"),
             side.alias("side"),
-            (side * F.col("held_gain")).alias("profit_cents"),
+            (side * F.col("held_gain")).alias("profit"),
         )
     )
+    total = F.when(~F.col("unknown"), F.col("total"))
+    figures = {"profit_cents": F.col("profit"), "total_cents": total, "drawdown_cents": F.greatest("peak", F.lit(0)) - total}
     return (
         Series.of(checkpointed(positions), ["symbol"], ["window_start"])
-        .running(total_cents=running_sum("profit_cents"))
-        .running(peak=running_max("total_cents"))
+        .running(total=running_sum("profit"), unknown=running_max(F.col("profit").isNull()))
+        .running(peak=running_max("total"))
         .result()
-        .withColumn("drawdown_cents", F.greatest("peak", F.lit(0)) - F.col("total_cents"))
-        .drop("peak")
+        .select("symbol", "window_start", "side", *(cents.try_cast("long").alias(name) for name, cents in figures.items()))
     )
 
 
