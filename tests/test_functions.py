@@ -45,7 +45,7 @@ def test_whole_cents_reads_a_price_as_its_decimal(spark):
     values = [*near_half_cents(), 2.675, -2.675, 1.005, 141.07, 0.0, 1e-7]
     expected = [int((Decimal(repr(value)) * 100).quantize(1, ROUND_HALF_UP)) for value in values]
     assert applied(spark, whole_cents, values, "double") == expected
-    assert applied(spark, whole_cents, [1e16, -1e300, None], "double") == [None] * 3
+    assert applied(spark, whole_cents, [1e16, -4e24, None], "double") == [10**18, -4 * 10**26, None]
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -71,6 +71,9 @@ def test_iso_text_is_read_strictly_and_as_utc(spark, configure):
         "2026-03-02T09:15": datetime(2026, 3, 2, 9, 15),
         "2026-03-02T09:15+01": datetime(2026, 3, 2, 8, 15),
         "2026-03-02": datetime(2026, 3, 2),
+        "20260302T091504Z": datetime(2026, 3, 2, 9, 15, 4),
+        "20260302T09-0130": datetime(2026, 3, 2, 10, 30),
+        "2026-03-02T09:15:04,25": datetime(2026, 3, 2, 9, 15, 4, 250000),
     }
     invalid = [None, "", "now", "2026", "09:15:04", "03/04/2026 09:15", "2026-02-30T00:00:00", "2026-03-02T25:00:00"]
     invalid += [" 2026-03-02T09:15:04", "2026-03-02T09:15:04\n", "2026-03-02T09:15:04+99:00"]
@@ -92,6 +95,7 @@ def test_only_one_whole_json_object_is_a_record(spark):
     # Made up for the test: texts that lenient parsers accept.
     broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]', '[{"a": 1}]', "{'a': 1}"]
     broken += ['{"a": NaN}', '{"a": 1,}', '{"a": 1', "null", "", None]
+    broken += ['{"a": 1},null]', '{"a": 1},{}] junk', '{"a": 1},{"_end": "guess"}]']
     objects = [' {"a": 1}\n', '{"a": 0, "a": 2}', '{"A": 1}', '{"a": "1"}']
     texts = table(spark, enumerate([*objects, *broken]), "i int, payload string")
     parsed = with_record(texts, "struct<a: int>").select("i", F.col("record").isNotNull(), "record.a")

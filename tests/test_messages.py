@@ -103,3 +103,10 @@ def test_totals_divide_sums_while_summaries_average_ratios(spark):
     polled, unpolled = rows_of(metrics.with_performance(processors, log))
     assert polled == pytest.approx((1, 1000, 4, 500, (10 + 20 / 3 + 5) / 4, 112.5, 50))
     assert unpolled == (2, 0, 0, None, None, None, None)
+
+
+def test_a_numeric_symbol_keeps_its_own_digits(spark):
+    symbols = ["12345678.5", "1.50", "1e3", "-0", "70", "1.", "01.5"]
+    payloads = [f'{{"symbol" : {symbol} , "price": 1.50, "timestamp": "2026-03-02"}}' for symbol in symbols]
+    decoded = rows_of(decode(messages(spark, payloads)), "seq", "symbol", "status")
+    assert [row[1:] for row in decoded] == [(symbol, "ok") for symbol in symbols[:5]] + [(None, "malformed")] * 2

@@ -1,5 +1,9 @@
 """Strict reading and lossless writing of JSON payloads."""
 
+import re
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +11,9 @@ from tickloom.functions.columns import ColumnOrName, as_column
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WIRE_JSON = {"ignoreNullFields": "false", "timeZone": "UTC"}
+# What follows a text when it is parsed. A text cannot know it, and so cannot pass off a part of itself as the whole.
+_END_FIELD, _END_MARK = "_end", uuid.uuid4().hex[:16]
+_INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
@@ -16,10 +23,22 @@ def with_record(df: DataFrame, record_type: str, text: ColumnOrName = "payload")
     A field of the wrong JSON type is null and leaves the others alone. A `string` field takes any value: a
     string's content, or else its compact JSON. Each text is parsed once, whatever is done with the record.
     """
-    # from_json stops after the first value. Inside a list, anything that trails the object is an error.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{record_type}>", _STRICT_JSON)
-    only_value = F.when(F.size("_listed") == 2, F.slice("_listed", 1, 1))
-    return df.withColumn("_listed", listed).withColumn("record", F.explode_outer(only_value)).drop("_listed")
+    # from_json stops after the first value, so the text is put in a list that must be read up to the end mark.
+    is_struct = record_type.lstrip().startswith("struct<")
+    item_type = record_type.replace("<", f"<{_END_FIELD}: string, ", 1) if is_struct else record_type
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":"{_END_MARK}"}}]'))
+    first, second = F.get("_listed", 0), F.get("_listed", 1)
+    only_value = F.when(second[_END_FIELD] == _END_MARK, F.array(first.dropFields(_END_FIELD) if is_struct else first))
+    listed = df.withColumn("_listed", F.from_json(closed, f"array<{item_type}>", _STRICT_JSON))
+    return listed.withColumn("record", F.explode_outer(only_value)).drop("_listed")
+
+
+def with_numbers_quoted(text: ColumnOrName, names: Sequence[str]) -> Column:
+    """The JSON text with the fractions in these fields as strings. The parser would respell `1.50` as `1.5`."""
+    if not names:
+        return as_column(text)
+    field = "|".join(map(re.escape, names))
+    return F.regexp_replace(text, rf'("(?:{field})"\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])', '$1"$2"')
 
 
 def if_json_string(value: ColumnOrName) -> Column:

@@ -14,6 +14,8 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _MINUTES = r"T\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# A calendar date in the basic or the extended format, with a time of any precision and a zone if it has them.
+_ANY_FORM = rf"\A(\d{{4}})(-?)(\d\d)\2(\d\d)(?:T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?({_ZONE})?)?\z"
 
 
 def _floor_micros(time: ColumnOrName, seconds: Column | int) -> Column:
@@ -48,23 +50,15 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def parse_iso(text: ColumnOrName) -> Column:
-    """The instant named by extended ISO-8601 text, in UTC unless it has a zone. Null for any other text.
+    """The instant named by ISO-8601 text with a calendar date, in UTC unless it has a zone. Null for any other text.
 
     A plain cast would also accept a year alone, a time alone and padded text, and use the session's zone.
     """
     text = as_column(text)
-
-    def has_form(*parts: str) -> Column:
-        return text.rlike(rf"\A{''.join(parts)}\z")
-
-    zoned = (
-        F.when(has_form(_DATE, _MINUTES, _SECONDS), F.concat(text, F.lit("Z")))
-        .when(has_form(_DATE, _MINUTES, _SECONDS, _ZONE), text)
-        .when(has_form(_DATE, _MINUTES), F.concat(text, F.lit(":00Z")))
-        .when(has_form(_DATE, _MINUTES, _ZONE), F.regexp_replace(text, _MINUTES, "$0:00"))
-        .when(has_form(_DATE), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return zoned.try_cast("timestamp")
+    spelled_out = F.regexp_replace(text, _ANY_FORM, "$1-$3-$4T$5:$7:$8.$9\\0$10")
+    completed = F.regexp_replace(F.regexp_replace(spelled_out, "(?<=[T:])(?=[:.])", "00"), r"\.\d+\z", "$0Z")
+    is_usual = text.rlike(rf"\A{_DATE}{_MINUTES}{_SECONDS}\z")
+    return F.when(is_usual, F.concat(text, F.lit("Z"))).when(text.rlike(_ANY_FORM), completed).try_cast("timestamp")
 
 
 def format_iso(time: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import all_present
 from tickloom.functions.frames import with_computed
 from tickloom.functions.numbers import finite_or_null
-from tickloom.functions.payloads import if_json_string, to_payload, with_record
+from tickloom.functions.payloads import if_json_string, to_payload, with_numbers_quoted, with_record
 from tickloom.functions.times import format_iso, parse_iso
 
 OK = "ok"
@@ -44,7 +44,7 @@ def with_fields(messages: DataFrame, fields: Mapping[str, Field | str]) -> DataF
     # JSON names are case-sensitive and Spark's are not, so the fields are picked by position.
     numbered = F.col("record").cast(_struct_type({f"f{i}": field.type for i, field in enumerate(distinct)}))
     columns = {column: numbered[f"f{distinct.index(field)}"] for column, field in wanted.items()}
-    return with_record(messages, _struct_type(dict(distinct))).withColumns(columns).drop("record")
+    return _with_record(messages, dict(distinct)).withColumns(columns).drop("record")
 
 
 def with_stamp(messages: DataFrame) -> DataFrame:
@@ -72,8 +72,12 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def valid_ticks(messages: DataFrame, optional_fields: Sequence[str] = ()) -> DataFrame:
     """The messages that are ticks, with `symbol`, `price`, `ts_text`, `event_ts` and the fields asked for."""
-    fields = _with_tick_fields(messages, optional_fields)
-    return fields.where(all_present("symbol", "price", "event_ts")).drop("record", "payload")
+    return possible_ticks(messages, optional_fields).where(all_present("symbol", "price", "event_ts"))
+
+
+def possible_ticks(messages: DataFrame, optional_fields: Sequence[str] = ()) -> DataFrame:
+    """Like `valid_ticks`, but other messages stay as rows that are not usable, so that they can be counted."""
+    return _with_tick_fields(messages, optional_fields).drop("record", "payload")
 
 
 def encode(ticks: DataFrame) -> DataFrame:
@@ -119,10 +123,15 @@ def _with_tick_fields(messages: DataFrame, optional_fields: Sequence[str]) -> Da
         for name, kind in types.items()
     }
     columns["ts_text"] = columns.pop("timestamp")
-    fields = with_record(messages, _struct_type(types)).withColumns(columns)
+    fields = _with_record(messages, types).withColumns(columns)
     return with_computed(fields, "event_ts", parse_iso("ts_text"))
 
 
+def _with_record(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    texts = [name for name, kind in types.items() if kind == "string"]
+    return with_record(messages, _struct_type(types), with_numbers_quoted("payload", texts))
+
+
 def _struct_type(types: Mapping[str, str]) -> str:
     fields = (f"`{name.replace('`', '``')}`: {kind}" for name, kind in types.items())
     return f"struct<{', '.join(fields)}>"
