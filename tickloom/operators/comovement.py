@@ -1,9 +1,10 @@
 """Groups of symbols whose signals fire together.
 
 A market-wide move makes every symbol signal in the same window, so listing the pairs in a window would be
-quadratic. Instead, symbols are hashed into bands of a few hundred, which cut the table of coincidences into
-tiles. A task counts one tile by matrix multiplication, a batch of windows at a time, and passes on only each
-symbol's best partner in it. The result is exact.
+quadratic. Symbols with too few signals are therefore left out, and those with equal signals stand in for each other.
+The rest are hashed into bands of a few hundred, which cut the table of coincidences into tiles. A task counts one
+tile by matrix multiplication, a batch of windows at a time, and passes on only each symbol's best partner in it.
+The result is exact.
 """
 
 import math
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import join_lookup
@@ -29,7 +30,20 @@ def best_partners(signals: DataFrame, min_coincidences: int = MIN_COINCIDENCES)
     Ties go to the least symbol. The partner is null if none coincides at least `min_coincidences` times.
     """
     moves = checkpointed(signals.select("symbol", "window_start", (F.col("price_change_pct") > 0).alias("up")))
-    symbols = moves.select("symbol").distinct()
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "window_start", "up")).alias(f"digest_{seed}") for seed in range(2))
+    patterns = checkpointed(moves.groupBy("symbol").agg(F.struct(F.count("*").alias("signals"), *digests).alias("pattern")))
+    # Of symbols with the very same signals, nobody but the least two can be anyone's partner.
+    rank = F.row_number().over(Window.partitionBy("pattern").orderBy("symbol"))
+    busy = patterns.where(F.col("pattern.signals") >= min_coincidences)
+    entrants = checkpointed(busy.withColumn("rank", rank).where(F.col("rank") <= 2))
+    symbols = entrants.select("symbol")
+    paired = _best_among(moves.join(symbols, "symbol", "left_semi"), symbols, min_coincidences)
+    leaders = entrants.where(F.col("rank") == 1).join(paired, "symbol").select("pattern", F.col("symbol").alias("leader"), "partner")
+    partner = F.when(F.col("symbol") == F.col("leader"), F.col("partner")).otherwise(F.least("leader", "partner"))
+    return join_lookup(patterns, checkpointed(leaders), "pattern", "left").select("symbol", partner.alias("partner"))
+
+
+def _best_among(moves: DataFrame, symbols: DataFrame, min_coincidences: int) -> DataFrame:
     bands = max(math.ceil(symbols.count() / _SYMBOLS_PER_BAND), math.isqrt(2 * core_count(moves.sparkSession)))
     rosters = (
         moves.withColumn("band", F.pmod(F.xxhash64("symbol"), F.lit(bands)))

@@ -34,7 +34,7 @@ def compound_to_cents(price: float, step: Record) -> float:
 
 def stepped_prices(returns: DataFrame, start_prices: DataFrame, step: StepRule = compound_to_cents) -> DataFrame:
     """Each step's `price` under any rule `step(last price, row)`, beginning with the symbol's start price."""
-    steps = usable_steps(returns).join(_finite(start_prices), "symbol")
+    steps = join_lookup(usable_steps(returns), _finite(start_prices), "symbol")
     priced = carry_forward(steps, ["symbol"], EVENT_ORDER, step, F.col("start_price"), "price", returns.columns)
     return priced.select("seq", "symbol", "event_ts", "price")
 

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.session import shuffle_width
@@ -25,6 +25,10 @@ _MAX_HEAVY_KEYS = 8_192
 _MAX_PIECES = 32_768
 
 
+def min_split_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(_MIN_SPLIT_ROWS)))
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """The keys that hold more than a shuffle partition's fair share of the rows, known by their hashes."""
@@ -42,7 +46,7 @@ class HeavyKeys:
         counts = rows.select(key_hash.alias("key")).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count")).limit(partitions + 1).collect())
         total = largest.pop(None, 0)
-        share = max(total / partitions, int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(_MIN_SPLIT_ROWS))))
+        share = max(total / partitions, min_split_rows(spark))
         heavy = {key: count for key, count in largest.items() if count > share}
         return cls(key_hash, heavy, max(1.0, share / _PIECES_PER_PARTITION, total / _MAX_PIECES))
 
@@ -57,13 +61,17 @@ class HeavyKeys:
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join of many rows to a table with a few rows per key, however uneven the keys are.
 
-    The lookup is measured first and broadcast if it is small. If not, the rows of each heavy key are dealt to
-    several tasks, each of which gets a copy of that key's part of the lookup.
+    The lookup is measured first and broadcast if it is small. If not, this is a `salted_join`.
     """
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
     (size,) = lookup.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
     if size <= limit:
         return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Deal the rows of each heavy key to several tasks, each of which gets a copy of that key's part of the lookup."""
     heavy = HeavyKeys.of(rows, [key])
     if not heavy:
         return rows.join(lookup, key, how)
