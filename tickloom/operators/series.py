@@ -23,7 +23,7 @@ from tickloom.sources.storage import checkpointed
 BLOCK = "_block"
 
 _SAMPLES_PER_BLOCK = 16
-_LEAD_IN = "_lead_in"
+_BORROWED = "_borrowed"
 
 
 @dataclass(frozen=True)
@@ -120,13 +120,17 @@ class Series:
             rows = self.join_blocks(rows, carries).withColumns(whole).drop(*carried.values())
         return replace(self, rows=rows, clustered=True)
 
-    def looking_back(self, reach: int, calculate: Callable[[DataFrame, WindowSpec], DataFrame]) -> Series:
-        """Apply `calculate(rows, window)`, whose result for a row may depend on the `reach` rows before it."""
-        if not self.is_split or reach == 0:
+    def looking_back(
+        self, reach: int, calculate: Callable[[DataFrame, WindowSpec], DataFrame], ahead: int = 0
+    ) -> Series:
+        """Apply `calculate(rows, window)`, whose result for a row may depend on `reach` rows before and `ahead` after."""
+        if not self.is_split or reach == ahead == 0:
             return replace(self, rows=calculate(self._by_block(self.rows), self.window), clustered=True)
-        own = self.rows.withColumn(_LEAD_IN, F.lit(False))
-        padded = own.unionByName(self._lead_ins(reach).withColumn(_LEAD_IN, F.lit(True)))
-        rows = calculate(self._by_block(padded), self.window).where(~F.col(_LEAD_IN)).drop(_LEAD_IN)
+        padded = self.rows.withColumn(_BORROWED, F.lit(False))
+        for count, direction in ((reach, 1), (ahead, -1)):
+            if count:
+                padded = padded.unionByName(self._lent(count, direction).withColumn(_BORROWED, F.lit(True)))
+        rows = calculate(self._by_block(padded), self.window).where(~F.col(_BORROWED)).drop(_BORROWED)
         return replace(self, rows=rows, clustered=True)
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
@@ -164,16 +168,18 @@ class Series:
             of_others[name] = total.aggregate(F.col(name)).over(frame)
         return self.rows.where(self.is_heavy).groupBy(*self.group).agg(*of_block).withColumns(of_others)
 
-    def _lead_ins(self, reach: int) -> DataFrame:
-        """Copies of the `reach` rows before each block. They span several blocks where those are short."""
-        tails = self.heavy_rows_from_end("_from_end").where(F.col("_from_end") <= reach).drop("_from_end")
-        of_key = Window.partitionBy(*self.keys)
-        furthest = F.coalesce(F.lead(BLOCK, reach).over(of_key.orderBy(*self.order)), F.max(BLOCK).over(of_key))
+    def _lent(self, count: int, direction: int) -> DataFrame:
+        """Copies of the `count` rows before (1) or after (-1) each block. They span several blocks if those are short."""
+        onwards, inwards = (F.asc, F.desc)[::direction]
+        from_edge = F.row_number().over(Window.partitionBy(*self.group).orderBy(*map(inwards, self.order)))
+        edges = self.rows.where(self.is_heavy).withColumn("_from_edge", from_edge).where(F.col("_from_edge") <= count)
+        of_key, block = Window.partitionBy(*self.keys), F.col(BLOCK) * direction
+        reached = F.lead(block, count).over(of_key.orderBy(*map(onwards, self.order)))
         return (
-            tails.withColumn("_furthest", furthest)
-            .where(F.col("_furthest") > F.col(BLOCK))
-            .withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + 1, "_furthest")))
-            .drop("_furthest")
+            edges.withColumn("_furthest", F.coalesce(reached, F.max(block).over(of_key)))
+            .where(F.col("_furthest") > block)
+            .withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + direction, F.col("_furthest") * direction)))
+            .drop("_from_edge", "_furthest")
         )
 
 
