@@ -40,8 +40,8 @@ def test_late_ticks_insert_correct_and_withdraw_signals(spark, tmp_path):
     store = SignalStore(spark, tmp_path)
     opening = [(name, 5, 100) for name in ("inserted", "deleted", "updated", "unchanged")]
     risen = [(name, 9, 110) for name in ("deleted", "updated", "unchanged")]
-    store.merge(ticks(spark, [*opening, *risen, ("old", -1, 1)]))
-    before, untouched = store.signals(), store.table.folders()["2026-03-01"]
+    store.merge(ticks(spark, [*opening, *risen, ("same day", 3_600, 1)]))
+    before, untouched = store.signals(), store.table.folders()["2026-03-02T01"]
     late = ticks(spark, [("inserted", 6, 90), ("deleted", 20, 100), ("updated", 0, 50), ("unchanged", 7, 1)], 50)
     store.merge(late)
     after = store.signals()
@@ -50,7 +50,7 @@ def test_late_ticks_insert_correct_and_withdraw_signals(spark, tmp_path):
     outcomes = rows_of(signal_changes(before, after), "symbol", "outcome")
     assert outcomes == [(name, name) for name in ("deleted", "inserted", "unchanged", "updated")]
     assert rows_of(store.signals()) == rows_of(after)
-    assert store.table.folders()["2026-03-01"] == untouched
+    assert store.table.folders()["2026-03-02T01"] == untouched
 
 
 def test_bars_are_read_by_day_and_length(spark, tmp_path):
@@ -69,7 +69,8 @@ def test_a_backtest_writes_tagged_json_and_a_rerun_replaces_it(spark, tmp_path):
     assert first.messages == 2 and first.throughput == 2 / first.seconds
 
     second = run_backtest(feed, table(spark, settings[1:], "run_processors"), tmp_path)
-    (line,) = spark.read.text(second.outputs.inputFiles()).collect()
+    (line,) = spark.read.text(str(tmp_path), recursiveFileLookup=True).collect()
+    assert second.outputs.count() == 1
     assert json.loads(line.value) == {
         "processor_id": 2,
         "run_id": 1,

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.configured_runs import PROCESSOR, detector_records
 from tickloom.operators.decoding import valid_ticks
 from tickloom.operators.detectors import AVERAGE_FIELDS, SIGNAL_FIELDS, message_columns
-from tickloom.sources.snapshots import SnapshotTable
-from tickloom.sources.storage import checkpointed
+from tickloom.sources.storage import Location, checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -35,16 +34,22 @@ def run_backtest(messages: DataFrame, processors: DataFrame, output: str) -> Bac
     """Replay each run's messages through its processors, and store all their records as tagged JSON lines.
 
     `processors` has a `processor_id`, `run_id`, `processor_name`, `kind`, `window_size` and
-    `momentum_threshold`. The records replace those of any earlier backtest at `output`.
+    `momentum_threshold`. Any JSON reader finds the records of the latest backtest in `<output>/records`. Those of
+    earlier ones are kept under `<output>/_replaced`, which Spark's readers pass over.
     """
     started = time.perf_counter()
+    spark = messages.sparkSession
     ticks = checkpointed(valid_ticks(messages).select("run_id", "seq", "symbol", "price", "ts_text", "event_ts"))
-    records = detector_records(ticks, processors)
-    table = SnapshotTable(messages.sparkSession, output, file_format="json")
-    table.write(records.select(*PROCESSOR, *message_columns(AVERAGE_FIELDS | SIGNAL_FIELDS)))
+    records = detector_records(ticks, processors).select(*PROCESSOR, *message_columns(AVERAGE_FIELDS | SIGNAL_FIELDS))
+    folder = Location(spark, f"{output}/records")
+    draft = folder.draft()
+    records.write.json(draft.path)
+    if folder.exists():
+        folder.move_to(Location(spark, f"{output}/_replaced/{time.time_ns()}"))
+    draft.move_to(folder)
     seconds = time.perf_counter() - started
 
-    outputs = table.read()
+    outputs = spark.read.schema(records.schema).json(folder.path)
     backtest = Backtest(_report(messages, processors, outputs), outputs, messages.count(), seconds)
     log.info("replayed %d messages in %.2f s, %.0f per second", backtest.messages, seconds, backtest.throughput)
     return backtest

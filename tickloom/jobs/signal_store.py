@@ -1,15 +1,16 @@
 """A stored table of momentum signals that new and late ticks keep up to date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MOMENTUM_SECONDS, MOMENTUM_THRESHOLD
+from tickloom.functions.columns import ColumnOrName
 from tickloom.functions.numbers import exceeds
-from tickloom.functions.times import floor_time, utc_date
+from tickloom.functions.times import HOUR, floor_time, format_iso
 from tickloom.operators.momentum import SIGNAL_COLUMNS, signals_among
 from tickloom.operators.ticks import usable
 from tickloom.operators.windows import first_tick, last_tick, summarize_windows, window_change
-from tickloom.sources.snapshots import SnapshotTable, days_of
+from tickloom.sources.snapshots import SnapshotTable
 
 _WINDOW = ["window_start", "symbol", "window_end"]
 
@@ -18,13 +19,14 @@ class SignalStore:
     """Keeps the first and last tick of every window, with the signalling windows in folders of their own.
 
     Those two ticks are all that a later tick can displace, so a merge never rereads old ticks, and merging
-    any tick a second time changes nothing. A store must always be opened with the same window and threshold.
+    any tick a second time changes nothing. Only the hours that a merge touches are read and rewritten. A store
+    must always be opened with the same window and threshold.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, seconds: int = MOMENTUM_SECONDS, threshold: float = MOMENTUM_THRESHOLD
     ):
-        self.table = SnapshotTable(spark, path, partition_by=["window_date", "is_signal"])
+        self.table = SnapshotTable(spark, path, partition_by=["window_hour", "is_signal"])
         self.seconds = seconds
         self.threshold = threshold
 
@@ -35,16 +37,18 @@ class SignalStore:
     def merge(self, ticks: DataFrame) -> None:
         """Revise the windows that these ticks fall in, which inserts, corrects and withdraws signals."""
         windows = summarize_windows(ticks, self.seconds, first_tick(), last_tick())
-        days = days_of(usable(ticks), floor_time("event_ts", self.seconds))
+        touched = usable(ticks).select(_hour(floor_time("event_ts", self.seconds))).distinct()
+        hours = {hour for (hour,) in touched.collect()}
         if self.table.version():
-            stored = self.table.read(days)
-            arrived = windows.withColumnsRenamed({"first": "new_first", "last": "new_last"})
-            windows = stored.join(arrived, _WINDOW, "full").select(
-                *_WINDOW, F.least("first", "new_first").alias("first"), F.greatest("last", "new_last").alias("last")
-            )
+            both = self.table.read(hours).select(windows.columns).union(windows)
+            windows = both.groupBy(*_WINDOW).agg(F.min("first").alias("first"), F.max("last").alias("last"))
         is_signal = exceeds(window_change(), self.threshold).eqNullSafe(True)
-        revised = windows.withColumns({"window_date": utc_date("window_start"), "is_signal": is_signal})
-        self.table.write(revised, days=days)
+        self.table.write(windows.withColumns({"window_hour": _hour("window_start"), "is_signal": is_signal}), days=hours)
+
+
+def _hour(time: ColumnOrName) -> Column:
+    """The UTC hour as text, such as 2026-03-02T09."""
+    return F.substring_index(format_iso(floor_time(time, HOUR)), ":", 1)
 
 
 def signal_changes(old: DataFrame, new: DataFrame) -> DataFrame:
