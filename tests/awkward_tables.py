@@ -39,7 +39,7 @@ class _Maker(random.Random):
     def time(self) -> datetime:
         seconds = self.mostly(self.randrange(-300, 300), range(-300, 301, 30), 0.2)
         near = CUTOVER + timedelta(seconds=seconds, microseconds=self.choice([0, 0, 1, 250_000, 999_999]))
-        return self.mostly(near, [near - timedelta(days=1), near - timedelta(days=20_000)], 0.02)
+        return self.mostly(near, [near - timedelta(days=1), near - timedelta(days=21_000)], 0.02)
 
     def symbol(self) -> str | None:
         return self.mostly(self.choice(SYMBOLS), [None], 0.03)
@@ -96,7 +96,7 @@ class _Maker(random.Random):
             }
         )
 
-    def tables(self) -> dict[str, list]:
+    def tables(self, run_seconds: int) -> dict[str, list]:
         def odd_price():
             return self.mostly(self.price(), ODD_NUMBERS)
 
@@ -117,7 +117,7 @@ class _Maker(random.Random):
             "tick_returns": self.numbered(self.repeated([*steps, ("B", CUTOVER, -1.0)])),
             "start_prices": [("HOT", 141.075), ("hot", None), ("", 0.0), ("Ünï", math.nan), ("B", -5.0), ("idle", 1.0)],
             "backtest_runs": [
-                (run, self.time(), self.choice([None, self.time()]), 2**31 - 1, 5, run % 2, symbols)
+                (run, self.time(), self.choice([None, self.time()]), run_seconds, 5, run % 2, symbols)
                 for run, symbols in enumerate([[], ["HOT", "HOT", None, "idle"], ["B", ""], [None], ["HOT"]])
             ],
             "run_processors": [
@@ -133,8 +133,8 @@ class _Maker(random.Random):
         }
 
 
-def write_awkward_tables(folder: Path, seed: int = 1) -> str:
-    for name, rows in _Maker(seed).tables().items():
+def write_awkward_tables(folder: Path, seed: int = 1, run_seconds: int = 2**31 - 1) -> str:
+    for name, rows in _Maker(seed).tables(run_seconds).items():
         fields = (field.split() for field in SCHEMAS.get(name, EVENTS).split(", "))
         schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
         pq.write_table(pa.table(list(zip(*rows)), schema=schema), folder / f"{name}.parquet")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.awkward_tables import write_awkward_tables
 from tests.comparison import assert_matches_statement
 from tickloom.plans.catalog import PLANS, statement_of
 
@@ -14,6 +15,8 @@ def test_plan_matches_its_statement(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_plan_holds_on_awkward_rows_with_keys_split(spark, awkward_dir, at_scale, configure, name):
+def test_plan_holds_on_awkward_rows_with_keys_split(spark, awkward_dir, tmp_path, at_scale, configure, name):
     configure({"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.shuffle.partitions": 3})
-    assert_matches_statement(PLANS[name](spark, awkward_dir), statement_of(name), awkward_dir)
+    # The usual awkward runs last 68 years, and a grid has a row for every second.
+    data_dir = write_awkward_tables(tmp_path, run_seconds=400) if name == "run_price_grid" else awkward_dir
+    assert_matches_statement(PLANS[name](spark, data_dir), statement_of(name), data_dir)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tickloom.operators.cleaning import with_spike_status
 from tickloom.operators.decoding import OK, OTHER_SHAPE, SHAPES, classify_output, decode, encode
 from tickloom.operators.ticks import usable
 from tickloom.sources.routing import write_routed
@@ -34,6 +35,13 @@ def store_decoded(messages: DataFrame, path: str) -> DecodedFeed:
     return DecodedFeed(**write_routed(decode(messages), table, columns, path))
 
 
+def store_cleaned(ticks: DataFrame, path: str) -> DecodedFeed:
+    """Write a table of the ticks that detectors can trust, and a quarantine of the others with their `status`."""
+    judged = with_spike_status(ticks)
+    table = F.when(F.col("status") == OK, "ticks").otherwise("quarantine")
+    return DecodedFeed(**write_routed(judged, table, dict.fromkeys(DecodedFeed._fields, judged.columns), path))
+
+
 def store_by_shape(messages: DataFrame, path: str) -> SplitOutput:
     """Write the averages and the signals of an output topic to typed tables, and quarantine anything else."""
     shape = F.col("shape")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import learning
+from tickloom.operators import learning, tuning
 from tickloom.plans import sql
 from tickloom.plans.inputs import CUTOVER, tick_history
 from tickloom.sources.tables import read_table
@@ -55,3 +55,34 @@ def next_window_direction(spark: SparkSession, data_dir: str, cutover: datetime
 def symbol_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three clusters of symbols that signal and stay flat about equally often, and can share detector settings."""
     return learning.behaviour_clusters(learning.window_moves(tick_history(spark, data_dir)))
+
+
+def walk_forward_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's best momentum setting so far, day by day, with its wins and losses beside those of the defaults."""
+    return tuning.walk_forward(tick_history(spark, data_dir))
+
+
+WALK_FORWARD_TUNING_SQL = f"""
+    WITH {sql.USABLE},
+    sized AS (SELECT *, unnest([10, 30, 60]) AS length FROM usable),
+    windows AS {sql.windows_of("sized", "length", "symbol, length")},
+    outcomes AS (
+        SELECT n.symbol, n.window_start::DATE AS event_date, n.length AS window_seconds,
+               unnest([50, 100, 200, 500]) AS threshold_bp, abs(s.price_change_pct) AS move,
+               sign(s.price_change_pct) * sign(n.price_change_pct) AS result
+        FROM windows n LEFT JOIN windows s ON s.symbol = n.symbol AND s.length = n.length AND s.end_us = n.start_us),
+    days AS (
+        SELECT symbol, event_date, window_seconds, threshold_bp, (window_seconds, threshold_bp) = (30, 200) AS is_default,
+               count(*) FILTER (move > threshold_bp / 10000 AND result > 0) AS wins,
+               count(*) FILTER (move > threshold_bp / 10000 AND result < 0) AS losses
+        FROM outcomes GROUP BY ALL),
+    scored AS (
+        SELECT *, sum(wins - losses) OVER (PARTITION BY symbol, window_seconds, threshold_bp ORDER BY event_date)
+                  - (wins - losses) AS past
+        FROM days)
+    SELECT symbol, event_date, window_seconds, threshold_bp, wins, losses,
+           max(wins) FILTER (is_default) OVER day AS default_wins,
+           max(losses) FILTER (is_default) OVER day AS default_losses
+    FROM scored WHERE past > 0 OR is_default
+    WINDOW day AS (PARTITION BY symbol, event_date)
+    QUALIFY row_number() OVER (day ORDER BY past DESC, window_seconds, threshold_bp) = 1"""

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import paths
 from tickloom.operators.bars import daily_profiles
+from tickloom.operators.decoding import valid_ticks
+from tickloom.operators.grids import price_grid
 from tickloom.operators.ticks import with_quotes
 from tickloom.plans import sql
 from tickloom.plans.inputs import tick_history
-from tickloom.sources.tables import read_tables
+from tickloom.sources.tables import INPUT_TOPIC, read_tables
 
 
 def add_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,24 @@ SYMBOL_DAILY_PROFILE_SQL = f"""
     SELECT symbol, event_date, count(*) AS tick_count, min(price) AS low_price, max(price) AS high_price, signals,
            sqrt(coalesce(sum(step * step), 0)) AS volatility, max((peak - price) / peak) AS max_drawdown
     FROM walked JOIN signalled USING (symbol, event_date) GROUP BY ALL"""
+
+
+def run_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's configured symbols on a one-second grid, with the last known price carried through gaps."""
+    runs, messages, start_prices = read_tables(spark, data_dir, "backtest_runs", INPUT_TOPIC, "start_prices")
+    return price_grid(runs, valid_ticks(messages), start_prices)
+
+
+RUN_PRICE_GRID_SQL = f"""
+    WITH {sql.DECODED},
+    series AS (SELECT *, unnest(list_distinct(symbols)) AS symbol FROM backtest_runs),
+    points AS (
+        SELECT run_id, symbol, started_at, unnest(range(1, warmup_seconds::BIGINT + duration_seconds + 1)) AS second_no
+        FROM series),
+    grid AS (SELECT *, epoch_us(started_at) + second_no * 1000000 AS grid_us FROM points),
+    latest AS (SELECT run_id, symbol, us, max(seq) AS seq, arg_max(price, seq) AS price FROM valid GROUP BY ALL)
+    SELECT g.run_id, g.symbol, second_no, make_timestamp(grid_us) AS grid_ts,
+           coalesce(t.price, if(isfinite(start_price), start_price, NULL)) AS price, seq AS tick_seq,
+           grid_us - us AS age_us
+    FROM grid g ASOF LEFT JOIN latest t ON t.run_id = g.run_id AND t.symbol = g.symbol AND us <= grid_us
+    LEFT JOIN start_prices s ON s.symbol = g.symbol"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.archive import TickArchive
 from tickloom.jobs.history import run_detectors, run_rule, store_bars
+from tickloom.jobs.intake import store_cleaned
 from tickloom.jobs.signal_store import SignalStore, signal_changes
 from tickloom.operators.bars import edges_from_bars
 from tickloom.operators.detectors import HIGH_VALUE_RECORD, KINDS, high_value_rule
@@ -102,3 +103,22 @@ TICK_ARCHIVE_MERGE_SQL = f"""
     WITH {sql.USABLE}
     SELECT min(seq) AS seq, event_ts::DATE AS event_date, symbol, event_ts, price, volume, count(*) AS copies
     FROM usable GROUP BY ALL"""
+
+
+def bad_tick_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick's verdict when the history is split into clean ticks and a quarantine of spikes and unusable rows."""
+    cleaned = store_cleaned(tick_history(spark, data_dir), f"{workspace(spark, 'cleaning')}/ticks")
+    return cleaned.ticks.union(cleaned.quarantine).select("seq", "symbol", "event_ts", "price", "local_median", "status")
+
+
+BAD_TICK_CLEANING_SQL = f"""
+    WITH {sql.USABLE},
+    around AS (
+        SELECT seq, us, list({{'us': us, 'price': price}})
+               OVER (PARTITION BY symbol ORDER BY us, seq ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS others
+        FROM usable WHERE price > 0),
+    near AS (SELECT seq, list_sort([o.price FOR o IN others IF abs(o.us - us) <= 30000000]) AS prices FROM around)
+    SELECT seq, symbol, event_ts, price, if(len(prices) >= 3, prices[(len(prices) + 1) // 2], NULL) AS local_median,
+           CASE WHEN prices IS NULL THEN 'unusable' WHEN abs((price - local_median) / local_median) > 0.02 THEN 'spike'
+                ELSE 'ok' END AS status
+    FROM ticks LEFT JOIN near USING (seq)"""
