@@ -27,8 +27,9 @@ def test_ticks_flow_from_a_table_through_detectors_to_an_audit(spark, tmp_path,
     assert "|4|3|1|" in run("audit ~/in")
     assert "|2|1|1|" in run("audit ~/in --identity symbol --max 2")
     assert "|4|3|1|" in run("monitor ~/in --from-start --once --checkpoint ~/monitor")
+    assert "|2|2|0|" in run("monitor ~/in --from-start --once --max 2 --checkpoint ~/first-two")
 
-    run("detect ~/in ~/out --once --checkpoint ~/detect --detector momentum:10:0.005 --detector moving_average:2")
+    run("detect ~/in ~/out --once --checkpoint ~/detect --tag --detector momentum:10:0.005 --detector moving_average:2")
     run("ingest ~/out ~/copy --once --checkpoint ~/ingest")
     records = from_messages(spark.read.parquet(str(tmp_path / "copy")))
     assert rows_of(records.groupBy("processor").count()) == [("momentum-10-0.005", 1), ("moving_average-2", 4)]

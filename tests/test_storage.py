@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, instant, messages, table
 from tests.comparison import rows_of
+from tickloom.operators.audit import feed_summary
 from tickloom.sources.snapshots import Change, SnapshotTable
 from tickloom.sources.storage import SHARED_FOLDER_SETTING, shared_folder, workspace
-from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
+from tickloom.sources.topics import (
+    KAFKA_MESSAGES,
+    FolderTopic,
+    KafkaTopic,
+    from_kafka_records,
+    open_topic,
+    to_kafka_records,
+)
 from tickloom.streaming.queries import drain_to_table
 
 
@@ -76,11 +84,6 @@ def test_a_partitioned_table_can_be_read_as_a_topic(spark, tmp_path):
     assert rows_of(drain_to_table(topic.stream(spark), str(tmp_path / "copy")), *feed.columns) == rows_of(feed)
 
 
-def test_a_batch_cannot_be_capped_below_a_segment(spark, tmp_path):
-    with pytest.raises(ValueError):
-        FolderTopic(str(tmp_path), segment_rows=10).stream(spark, batch_size=9)
-
-
 def session_like(master: str, settings: dict):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
@@ -100,12 +103,12 @@ def test_kafka_topics_give_the_connector_its_options():
     assert topic.write_options() == {**servers, "topic": "market_data"}
     assert topic.read_options("latest") == {**servers, "subscribe": "market_data", "startingOffsets": "latest"}
     assert topic.read_options()["startingOffsets"] == "earliest"
-    assert topic.read_options(batch_size=1000)["maxOffsetsPerTrigger"] == "1000"
+    assert topic.read_options(fetch_size=1000)["maxOffsetsPerTrigger"] == "1000"
     assert open_topic("hdfs:///feeds/market_data") == FolderTopic("hdfs:///feeds/market_data")
 
 
 def test_an_address_can_carry_options():
-    assert open_topic("feed?segment_rows=1000") == FolderTopic("feed", segment_rows=1000)
+    assert open_topic("feed?origin=kafka") == FolderTopic("feed", KAFKA_MESSAGES)
     secured = open_topic("kafka://host:9093/feed?kafka.security.protocol=SSL")
     assert secured.read_options()["kafka.security.protocol"] == "SSL"
 
@@ -117,3 +120,10 @@ def test_kafka_records_become_messages_and_back(spark):
     in_order = [row[1:] for row in rows_of(converted, "seq", "message_key", "payload")]
     assert in_order == [("é", "{}"), (None, None), ("A", "x")]
     assert rows_of(to_kafka_records(converted)) == rows_of(records, "key", "value")
+
+
+def test_uneven_kafka_partitions_give_the_first_and_latest_message_by_broker_time(spark):
+    places = [(0, 2**62, 0), (0, 2**62 + 1, 1), (1, 5, 1)]
+    rows = [(None, b'{"timestamp": "t%d"}' % n, *place, instant(second)) for n, (*place, second) in enumerate(places)]
+    records = table(spark, rows, "key binary, value binary, partition int, offset bigint, timestamp timestamp")
+    assert rows_of(feed_summary(from_kafka_records(records)), "first_stamp", "latest_stamp") == [("t0", "t2")]

@@ -11,19 +11,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import at, instant, messages, price_series, table, tick_messages, tick_payload, ticks
+from tests.builders import START, at, instant, messages, price_series, table, tick_messages, tick_payload, ticks
 from tests.comparison import rows_of
+from tickloom.operators import momentum
 from tickloom.operators.detectors import Detector, Momentum, MovingAverage, from_messages
-from tickloom.sources.replay import Replay
+from tickloom.sources.replay import Replay, seq_range
 from tickloom.sources.snapshots import SnapshotTable
 from tickloom.sources.storage import Location
 from tickloom.sources.tables import CAPTURED_MESSAGES, SCHEMAS
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.topics import KAFKA_MESSAGES, FolderTopic, from_kafka_records
 from tickloom.streaming.capture import start_ingest, start_tail
 from tickloom.streaming.detectors import start_detectors, start_momentum, start_moving_average, start_window_average
-from tickloom.streaming.duplicates import feed_totals, start_deduplication, start_feed_monitor
+from tickloom.streaming.duplicates import start_deduplication, start_expiring_deduplication
+from tickloom.streaming.journal import Journal
 from tickloom.streaming.live_tables import start_price_board, start_traffic_meter, traffic_table
-from tickloom.streaming.queries import drain_to_table, finish, running, start_table
+from tickloom.streaming.monitor import Monitor, latest_reading
+from tickloom.streaming.polls import start_consumer
+from tickloom.streaming.queries import drain_to_table, finish, running, start_table, watermarked
 from tickloom.streaming.stateful_rules import StatefulRuleDetector, apply_stateful_rule
 from tickloom.streaming.windows import answer_latencies, distinct_tick_averages, finished_stretches
 
@@ -107,27 +111,95 @@ def test_open_windows_survive_and_nothing_is_published_twice(spark, source, outp
 
 @pytest.mark.parametrize("prices_were_saved", [True, False])
 def test_a_moving_average_reaches_across_capped_batches_and_a_crash(
-    spark, tmp_path, output, checkpoint, prices_were_saved
+    spark, source, output, checkpoint, monkeypatch, prices_were_saved
 ):
-    source = FolderTopic(str(tmp_path / "input"), segment_rows=2)
     # The broken payload is made up for the test.
     first = [tick_payload(*tick) for tick in [("A", 9, 10), ("B", 0, 7), ("A", 0, 11), ("A", 5, 13)]]
     first.insert(1, "{broken")
-    source.publish(source.in_order(messages(spark, first)))
+    source.publish(messages(spark, first))
+    if not prices_were_saved:
+        with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
+            write = Journal.write
+            crashing.setattr(Journal, "write", lambda self, number, rows: write(self, number, rows if number < 2 else None))
+            start_moving_average(spark, source, output, checkpoint, window_size=3, batch_size=2, **ONCE).finish()
     live = start_moving_average(spark, source, output, checkpoint, window_size=3, batch_size=2, **ONCE)
     live.finish()
     assert rows_of(live.progress.batch_log(), "batch_no", "messages_processed") == [(0, 2), (1, 2), (2, 1)]
 
     lose_last_commit(checkpoint)
-    if not prices_were_saved:
-        max(Path(checkpoint).glob("**/recent_prices/versions/[0-9]*.json")).unlink()
-    source.publish(source.in_order(tick_messages(spark, [("A", 6, 20), ("A", 7, 5)], 10)))
+    source.publish(tick_messages(spark, [("A", 6, 20), ("A", 7, 5)], 10))
     start_moving_average(spark, source, output, checkpoint, window_size=3, batch_size=2, **ONCE).finish()
     published = rows_of(from_messages(output.read(spark)), "seq", "symbol", "sma")
     assert published == [(0, "A", 10), (2, "B", 7), (3, "A", 10.5), (4, "A", 11.33), (10, "A", 14.67), (11, "A", 12.67)]
     assert set(rows_of(output.read(spark), "message_key")) == {("A",), ("B",)}
 
 
+@pytest.mark.parametrize("batch_size", [None, 1, 3])
+def test_a_cap_changes_no_mean_whatever_the_times_of_the_files(spark, source, output, checkpoint, batch_size):
+    source.publish(tick_messages(spark, [("A", 2, 30), ("A", 3, 40)], 2).coalesce(1))
+    source.publish(tick_messages(spark, [("A", 0, 10), ("A", 1, 20)]).coalesce(1))
+    live = start_moving_average(spark, source, output, checkpoint, batch_size=batch_size, **ONCE)
+    live.finish()
+    assert rows_of(from_messages(output.read(spark)), "seq", "sma") == [(0, 10), (1, 15), (2, 20), (3, 25)]
+    assert max(rows_of(live.progress.batch_log(), "messages_processed")) == (batch_size or 4,)
+
+
+def test_a_quiet_symbol_is_remembered_without_being_rewritten(spark, source, output, checkpoint, monkeypatch):
+    monkeypatch.setattr("tickloom.streaming.moving_average._FOLD_EVERY", 3)
+    source.publish(tick_messages(spark, [("quiet", 0, 10), *[("busy", 0, n) for n in range(6)], ("quiet", 0, 20)]))
+    start_moving_average(spark, source, output, checkpoint, window_size=3, batch_size=1, **ONCE).finish()
+    means = [sma for _, sma in rows_of(from_messages(output.read(spark)), "seq", "sma")]
+    assert means == [10, 0, 0.5, 1, 2, 3, 4, 15]
+    notes = spark.read.parquet(f"{checkpoint}/detectors/moving_average/recent_prices")
+    assert rows_of(notes, "batch_no", "symbol") == [(6, "busy"), (6, "busy"), (6, "quiet"), (7, "quiet")]
+
+
+def test_a_consumer_resumes_at_the_batch_that_its_processor_did_not_finish(spark, source, checkpoint):
+    offsets = [(5, 0, 7), (1, 0, 9), (4, 1, 0), (2, 1, 3), (3, 0, 2)]
+    rows = [(seq, 1, partition, offset, instant(0), None) for seq, partition, offset in offsets]
+    source.publish(table(spark, rows, CAPTURED_MESSAGES))
+    handed = []
+
+    def processor(batch, number):
+        handed.append((number, [seq for (seq,) in rows_of(batch, "seq")]))
+        if len(handed) == 2:
+            raise OSError("lost")
+
+    failing = start_consumer(spark, source, processor, checkpoint, 2, **ONCE)
+    with pytest.raises(StreamingQueryException):
+        finish(failing.query)
+    assert set(rows_of(failing.commits(), "batch_no")) == {(0,)}
+    resumed = start_consumer(spark, source, processor, checkpoint, 2, **ONCE)
+    finish(resumed.query)
+    assert handed == [(0, [1, 2]), (1, [3, 4]), (1, [3, 4]), (2, [5])]
+    positions = rows_of(resumed.commits(), "batch_no", "partition_no", "next_offset")
+    assert positions == [(0, 0, 10), (0, 1, 4), (1, 0, 10), (1, 1, 4), (2, 0, 10)]
+
+
+def test_messages_of_uneven_kafka_partitions_are_taken_by_broker_time(spark, tmp_path, checkpoint):
+    places = [(0, 900), (0, 901), (1, 5)]
+    rows = [(None, tick_payload("A", n, 10 * n).encode(), *place, instant(n)) for n, place in enumerate(places)]
+    records = table(spark, rows, "key binary, value binary, partition int, offset bigint, timestamp timestamp")
+    source, output = (FolderTopic(str(tmp_path / name), KAFKA_MESSAGES) for name in ("input", "output"))
+    source.publish(from_kafka_records(records))
+    step = StatefulRuleDetector(
+        lambda state, tick: ((tick["price"],), {**tick, "sma": state and state[0]}), "seq bigint, symbol string, sma double", "last double"
+    )
+    detectors = {"mean": MovingAverage(2), "last": step}
+    start_detectors(spark, source, output, checkpoint, detectors, tagged=True, **ONCE).finish()
+    published = from_messages(output.read(spark)).orderBy("processor", "seq").collect()
+    assert [row.sma for row in published] == [None, 0, 10, 0, 5, 15]
+
+
+@pytest.mark.parametrize("slide", [None, 10, 7])
+def test_a_move_before_1970_gives_the_same_signals_live_as_in_history(spark, tmp_path, tick_source, slide):
+    long_ago = -START.timestamp() - 86_400 * 200
+    history = ticks(spark, [("A", long_ago, 100), ("A", long_ago + 1, 110), ("B", 0, 1)])
+    tick_source.publish(history)
+    live = drain_to_table(momentum.signals(watermarked(tick_source.stream(spark)), slide_seconds=slide), str(tmp_path))
+    assert rows_of(live) == rows_of(momentum.signals(history, slide_seconds=slide)) != []
+
+
 def test_a_new_checkpoint_publishes_anew(spark, tmp_path, source, output):
     source.publish(tick_messages(spark, [("A", 0, 1)]))
     for name in ("one", "two"):
@@ -156,43 +228,36 @@ def test_one_failing_detector_stops_them_all(spark, source, output, checkpoint,
 
 def test_detectors_each_see_the_whole_feed_and_log_their_own_batches(spark, source, output, checkpoint):
     source.publish(tick_messages(spark, [("A", 0, 100), ("A", 1, 110), ("A", 60, 120)]))
-    live = start_detectors(spark, source, output, checkpoint, {"mean": MovingAverage(2), "swing": Momentum()}, **ONCE)
+    detectors = {"mean": MovingAverage(2), "swing": Momentum()}
+    live = start_detectors(spark, source, output, checkpoint, detectors, tagged=True, **ONCE)
     live.finish()
     read = live.progress.batches().groupBy("processor").agg(F.sum("messages_processed"), F.min("total_time") > 0)
     assert rows_of(read) == [("mean", 3, True), ("swing", 3, True)]
     assert rows_of(from_messages(output.read(spark)).groupBy("processor").count()) == [("mean", 3), ("swing", 1)]
 
 
-def test_a_replay_comes_in_order_and_an_ingest_stores_it_once(spark, tmp_path, checkpoint):
+def test_a_replay_comes_in_order_and_an_ingest_stores_it_once_in_capped_batches(spark, tmp_path, checkpoint):
     feed = messages(spark, [None, "same", "same"] * 8).orderBy(F.rand(0))
-    replay, stored = Replay(feed, str(tmp_path / "input"), batches=12), str(tmp_path / "table")
-    sizes = []
-    for _ in replay.in_halves():
-        query = start_ingest(spark, replay.topic, stored, checkpoint, replay.batch_size, **ONCE)
-        finish(query)
-        sizes += [progress.numInputRows for progress in query.recentProgress]
+    replay, stored = Replay(feed, str(tmp_path / "input"), seq_range(feed, 2)), str(tmp_path / "table")
+    for number in replay.deliveries():
+        finish(start_ingest(spark, replay.topic, stored, checkpoint, 5, **ONCE))
+        assert rows_of(spark.read.parquet(stored), "seq") == [(seq,) for seq in range(12 * (number + 1))]
         lose_last_commit(checkpoint)
-    assert max(sizes) == replay.batch_size == 2
-    assert rows_of(spark.read.parquet(stored)) == rows_of(feed)
-    in_order_of_writing = rows_of(spark.read.parquet(stored), "_metadata.file_modification_time", "seq")
-    assert [seq for _, seq in in_order_of_writing] == list(range(24))
+    assert rows_of(spark.read.parquet(stored), *feed.columns) == rows_of(feed)
+    assert [size for _, size in rows_of(spark.read.parquet(stored).groupBy("batch").count())] == [5, 5, 2] * 2
 
 
 @pytest.fixture
 def frozen_file_times(monkeypatch):
-    """Storage at its worst: whatever time is asked for, every file gets the same."""
-
-    def touch(location):
-        os.utime(location.path.removeprefix("file:"), (1, 1))
-        return 0
+    """Storage at its worst: every file has the same time."""
+    move = Location.move_to
 
-    monkeypatch.setattr(Location, "touch", touch)
+    def move_to(location, target):
+        for path in Path(location.path.removeprefix("file:")).glob("*"):
+            os.utime(path, (1, 1))
+        move(location, target)
 
-
-def test_a_replay_keeps_its_order_where_file_times_cannot_be_set(spark, tmp_path, frozen_file_times):
-    replay = Replay(messages(spark, [None] * 6).orderBy(F.rand(0)), str(tmp_path / "input"), batches=3)
-    visible = [rows_of(replay.topic.read(spark), "seq") for _ in replay.as_backlog()]
-    assert visible == [[(seq,) for seq in range(count)] for count in (2, 4, 6)]
+    monkeypatch.setattr(Location, "move_to", move_to)
 
 
 @pytest.mark.parametrize("storage", ["tmp_path", "frozen_file_times"])
@@ -216,18 +281,40 @@ def test_only_the_first_copy_passes_across_batches_and_crashes(spark, source, ou
     assert rows_of(output.read(spark), "seq") == [(0,), (2,), (3,), (12,), (21,)]
 
 
-def test_monitor_totals_are_exact_after_every_batch(spark, tmp_path, source, checkpoint):
-    path = str(tmp_path / "totals")
+def test_copies_are_dropped_until_their_identity_expires(spark, source, output, checkpoint):
+    deliveries = [[("a", 0), ("old", 1), ("a", 10), ("a", 12), ("b", 12)], [("a", 15), ("b", 22), ("a", 25.000001), ("old", 26)]]
+    for number, delivery in enumerate(deliveries):
+        rows = [(10 * number + n, 1, 0, 0, instant(time), json.dumps({"id": key})) for n, (key, time) in enumerate(delivery)]
+        source.publish(table(spark, rows, CAPTURED_MESSAGES))
+        finish(start_expiring_deduplication(source.stream(spark), output, checkpoint, {"id": "id"}, **ONCE))
+        lose_last_commit(checkpoint)
+    assert rows_of(output.read(spark), "seq") == [(0,), (1,), (4,), (12,), (13,)]
+    assert rows_of(spark.read.parquet(f"{checkpoint}/last_seen/batch_no=0")) == [("a", at(12)), ("b", at(12))]
+
+
+def test_monitor_readings_are_exact_after_every_batch(spark, source, checkpoint):
     steps = [
-        (10, [None, "", "b", "b"], (4, 3, 1, "b", "b")),
-        (20, ["c", "b", None], (7, 4, 3, "b", None)),
-        (0, ["c"], (8, 4, 4, "c", None)),
+        (10, [None, "", "b", "b"], (at(13), 4, 3, 1, 4 / 3, "b", "b", '{"timestamp": "b"}')),
+        (20, ["c", "b", None], (at(22), 7, 4, 3, 7 / 12, "b", None, '{"timestamp": null}')),
+        (0, ["c"], (at(22), 8, 4, 4, 8 / 22, "c", None, '{"timestamp": null}')),
     ]
-    for first_seq, stamps, totals in steps:
+    for first_seq, stamps, reading in steps:
         source.publish(messages(spark, [json.dumps({"timestamp": stamp}) for stamp in stamps], first_seq))
-        finish(start_feed_monitor(source.stream(spark).withColumn("topic", F.lit("t")), path, checkpoint, **ONCE))
-        assert rows_of(feed_totals(SnapshotTable(spark, path))) == [("t", *totals)]
+        with Monitor(spark, source, checkpoint, name="t", **ONCE) as monitor:
+            assert monitor.wait(120)
+        assert rows_of(latest_reading(monitor.readings)) == [("t", *reading)]
         lose_last_commit(checkpoint)
+    assert monitor.readings.read().count() == 3
+
+
+def test_a_monitor_stops_after_exactly_its_limit(spark, source, checkpoint):
+    with Monitor(spark, source, checkpoint, limit=3, trigger_seconds=0.05) as monitor:
+        for first_seq, payloads in ((0, "ab"), (2, "cde")):
+            assert not monitor.wait(0.1)
+            source.publish(messages(spark, payloads, first_seq))
+            monitor.catch_up()
+        assert monitor.wait(0.1) and not spark.streams.active
+    assert rows_of(monitor.readings.read(), "messages", "latest_payload") == [(2, "b"), (3, "c")]
 
 
 def test_the_busiest_second_adds_up_over_batches(spark, tmp_path, source, checkpoint):

@@ -4,69 +4,76 @@ import time
 
 import pytest
 
-from tests.builders import at, messages, table, tick_messages, tick_payload
+from tests.builders import at, instant, messages, table, tick_payload
 from tests.comparison import rows_of
-from tickloom.operators.detectors import Momentum, MovingAverage, RuleDetector, WindowAverage
-from tickloom.plans.live_detectors import live_late_drops, live_performance_test, live_processor_benchmark
-from tickloom.sources.tables import INPUT_TOPIC, read_table
+from tickloom.operators.detectors import Momentum, MovingAverage, RuleDetector, WindowAverage, from_messages
+from tickloom.plans.live_detectors import live_processor_benchmark
+from tickloom.sources.tables import CAPTURED_MESSAGES, INPUT_TOPIC, read_table
+from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import trials
+from tickloom.streaming.detectors import start_momentum
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
+# The ticks that arrive in each of three seconds, and the signals that those on time give.
+SECONDS = [
+    [("A", 0, 100), ("A", 20, 110), ("A", 31, 100), ("A", 45, 100)],
+    [("A", 25, 1), ("A", 26, 2), ("A", 30, 50), ("A", 70, 100)],
+    [("B", 59, 3), ("A", 61, 25), ("A", 1, 4), ("A", 200, 100)],
+]
+SIGNALS = [(at(0), 100, 110), (at(30), 50, 100), (at(60), 25, 100)]
+
 
 @pytest.fixture
 def feed(spark):
     return messages(spark, [None, *(tick_payload("A", 7 * i, 100 + i) for i in range(11))])
 
 
-def test_the_ticks_reported_as_dropped_are_those_missing_from_the_signals(spark, tmp_path):
-    first = [("A", 0, 100), ("A", 20, 110), ("A", 31, 100), ("A", 45, 100)]
-    second = [("A", 25, 1), ("A", 26, 2), ("A", 30, 50), ("A", 70, 100)]
-    third = [("B", 59, 3), ("A", 61, 25), ("A", 1, 4), ("A", 200, 100)]
-    feed = tick_messages(spark, first + second + third)
-    trial = trials.late_trial(feed, str(tmp_path), deliveries=3, trigger_seconds=0.1)
-    assert rows_of(trial.dropped_ticks, "seq", "price") == [(4, 1), (5, 2), (8, 3), (10, 4)]
-    assert [row[1:] for row in rows_of(trial.batches)] == [(4, None, 0, 0), (4, at(35), 2, 1), (4, at(60), 2, 2)]
-    assert rows_of(trial.signals, "window_start", "start_price", "end_price") == [
-        (at(0), 100, 110),
-        (at(30), 50, 100),
-        (at(60), 25, 100),
+@pytest.fixture
+def late_feed(spark):
+    rows = [
+        (4 * second + n, 1, 0, 0, instant(second + n / 4), tick_payload(*tick))
+        for second, arrivals in enumerate(SECONDS)
+        for n, tick in enumerate(arrivals)
     ]
+    return table(spark, rows, CAPTURED_MESSAGES)
+
+
+@pytest.mark.parametrize("period_seconds", [1, 3_600])
+def test_the_same_ticks_are_dropped_at_any_speed_of_replay(late_feed, tmp_path, period_seconds):
+    trial = trials.late_trial(late_feed, str(tmp_path), period_seconds=period_seconds, trigger_seconds=0.1)
+    dropped = rows_of(trial.dropped_ticks, "seq", "price", "closed_until")
+    assert dropped == [(4, 1, at(35)), (5, 2, at(35)), (8, 3, at(60)), (10, 4, at(60))]
+    assert rows_of(trial.signals, "window_start", "start_price", "end_price") == SIGNALS
+
+
+def test_a_detector_that_gets_each_second_on_its_own_loses_those_very_ticks(spark, late_feed, tmp_path):
+    source, output = FolderTopic(str(tmp_path / "input")), FolderTopic(str(tmp_path / "output"))
+    with start_momentum(spark, source, output, str(tmp_path / "checkpoint"), trigger_seconds=0.05) as live:
+        for second in range(len(SECONDS)):
+            source.publish(late_feed.where(f"seq div 4 = {second}"))
+            live.catch_up()
+    assert rows_of(from_messages(output.read(spark)), "window_start", "start_price", "end_price") == SIGNALS
 
 
 def test_every_entrant_captures_the_whole_feed_if_given_the_time(feed, tmp_path):
     detectors = {"per tick": MovingAverage(), "windowed": Momentum()}
-    results = trials.race(feed, str(tmp_path), detectors, deliveries=2, trigger_seconds=0.1).collect()
-    assert {row.processor for row in results} == set(detectors)
+    results = trials.race(feed, str(tmp_path), detectors, 6, trigger_seconds=0.1, deadline_seconds=600).collect()
+    assert {(row.processor, row.settings) for row in results} == {(name, repr(d)) for name, d in detectors.items()}
     for row in results:
         assert (row.produced, row.processed, row.capture_rate) == (12, 12, 100)
-        assert row.batches in (1, 2) and row.avg_latency_ms > 0 and row.avg_throughput > 0
-
-
-def test_a_performance_test_totals_its_batches(feed, tmp_path):
-    (row,) = trials.performance_test(feed, str(tmp_path), "mean", WindowAverage(), batches=3).collect()
-    assert (row.processor, row.batch_sizes, row.messages_processed) == ("mean", [4, 4, 4], 12)
-    assert row.throughput == pytest.approx(12 / sum(row.batch_processing_times))
+        assert row.batches in (1, 2) and row.max_latency_ms > 0 and row.throughput > 0
 
 
-def test_a_detector_that_cannot_keep_up_has_captured_nothing_when_time_is_up(feed, tmp_path):
-    slow = RuleDetector(lambda tick: time.sleep(1), "seq bigint, symbol string")
-    result = trials.race(feed, str(tmp_path), {"slow": slow}, deliveries=1, trigger_seconds=0.1, grace_seconds=2)
-    assert rows_of(result, "produced", "batches", "processed", "capture_rate") == [(12, 0, 0, 0)]
+def test_a_slow_detector_misses_the_deadline_but_still_processes_everything(feed, tmp_path):
+    slow = RuleDetector(lambda tick: time.sleep(2 * (tick["seq"] == 11)), "seq bigint, symbol string")
+    (row,) = trials.race(feed, str(tmp_path), {"slow": slow}, trigger_seconds=0.1, deadline_seconds=1).collect()
+    assert (row.produced, row.processed, row.capture_rate) == (12, 12, 0) and row.avg_latency_ms > 2_000
 
 
-@pytest.mark.parametrize(
-    ("plan", "column", "readers"),
-    [
-        (live_late_drops, "messages", 1),
-        (live_processor_benchmark, "processed", 3),
-        (live_performance_test, "messages_processed", 1),
-    ],
-)
-def test_trial_plans_read_every_message(spark, data_root, plan, column, readers):
-    data_dir = str(data_root / "sf0.001")
-    read = sum(count for (count,) in rows_of(plan(spark, data_dir), column))
-    assert read == readers * read_table(spark, data_dir, INPUT_TOPIC).count()
+def test_the_benchmark_reads_every_message_with_every_kind(spark, sample_dir):
+    count = read_table(spark, sample_dir, INPUT_TOPIC).count()
+    assert rows_of(live_processor_benchmark(spark, sample_dir), "produced", "processed") == [(count, count)] * 3
 
 
 def test_the_usual_settings_are_the_most_frequent_runnable_ones(spark):

@@ -20,11 +20,10 @@ from tickloom.operators.detectors import Detector, configured
 from tickloom.operators.metrics import per_batch
 from tickloom.plans.catalog import PLANS
 from tickloom.session import get_session
-from tickloom.sources.snapshots import SnapshotTable
-from tickloom.sources.topics import open_topic
+from tickloom.sources.topics import KAFKA_CONNECTOR, KafkaTopic, open_topic
 from tickloom.streaming.capture import start_ingest
 from tickloom.streaming.detectors import start_detectors
-from tickloom.streaming.duplicates import feed_totals, start_feed_monitor
+from tickloom.streaming.monitor import Monitor, latest_reading
 from tickloom.streaming.queries import running
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -40,7 +39,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    args.run(get_session(args.master), args)
+    uses_kafka = any(isinstance(value, KafkaTopic) for value in vars(args).values())
+    args.run(get_session(args.master, {"spark.jars.packages": KAFKA_CONNECTOR} if uses_kafka else None), args)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,7 +61,7 @@ def detect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run detectors on a live topic and publish their records."""
     detectors = dict(args.detector or [_named_detector("momentum")])
     with start_detectors(
-        spark, args.source, args.output, args.checkpoint, detectors, args.batch_size, args.trigger, args.delay
+        spark, args.source, args.output, args.checkpoint, detectors, args.batch_size, args.trigger, args.delay, args.tag
     ) as live:
         _wait_for(live.wait, args.duration)
     _show(per_batch(live.progress.batch_log()).orderBy(F.desc("batch_no"), "processor_id"), args)
@@ -80,22 +80,18 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow a topic and show its message and duplicate totals as they change."""
-    messages = args.topic.stream(spark) if args.from_start else args.topic.tail(spark, args.checkpoint)
-    named = messages.withColumn("topic", F.lit(str(args.topic)))
-    path = f"{args.checkpoint}/totals"
-    totals = SnapshotTable(spark, path)
-    shown = 0
+    """Follow a topic and show its totals, message rate and latest message as they change."""
+    shown = -1
 
     def wait_and_show(seconds: float) -> bool:
         nonlocal shown
-        ended = query.awaitTermination(seconds)
-        if totals.version() > shown:
-            shown = totals.version()
-            _show(feed_totals(totals), args)
+        ended = watching.wait(seconds)
+        if watching.readings.latest() > shown:
+            shown = watching.readings.latest()
+            _show(latest_reading(watching.readings), args)
         return ended
 
-    with running(start_feed_monitor(named, path, args.checkpoint, args.trigger)) as query:
+    with Monitor(spark, args.topic, args.checkpoint, args.max, args.from_start, args.trigger) as watching:
         _wait_for(wait_and_show, args.duration)
 
 
@@ -165,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(detect, streams=True, source=open_topic, output=open_topic)
     sub.add_argument("--detector", action="append", type=_named_detector, metavar="KIND[:SIZE[:THRESHOLD]]")
     sub.add_argument("--batch-size", type=int, help="most messages in a batch")
+    sub.add_argument("--tag", action="store_true", help="name the detector in each record")
     sub.add_argument("--delay", type=int, default=DELAY_SECONDS, help="seconds that a window waits for late ticks")
 
     add(backtest, feed=open_topic, settings=str, output=str)
@@ -176,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add(monitor, streams=True, topic=open_topic)
     sub.add_argument("--from-start", action="store_true", help="include the messages that are already there")
+    sub.add_argument("--max", type=int, help="stop after this many messages")
 
     sub = add(ingest, streams=True, topic=open_topic, table=str)
     sub.add_argument("--batch-size", type=int, help="most messages in a batch")

@@ -7,6 +7,7 @@ AVERAGE_TICKS = 10  # prices in a moving average
 LONG_AVERAGE_TICKS = 30  # prices in the slower moving average that live feeds are watched with
 DELAY_SECONDS = 10  # how long a live window waits for late ticks
 TRIGGER_SECONDS = 1.0  # time between the batches of a live stream
+BATCH_MESSAGES = 1_000  # messages that a processor is handed at once
 QUOTE_SPREAD = 0.001  # distance of bid and ask from the price
 TREND_PERIOD_SECONDS = 100  # length of the feed's trend cycle
 TEST_BATCHES = 10  # batches in a performance test

@@ -11,6 +11,7 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tickloom import defaults
 from tickloom.functions.frames import tagged_union
@@ -18,7 +19,7 @@ from tickloom.operators.averages import moving_averages
 from tickloom.operators.decoding import OPTIONAL_FIELDS, as_messages
 from tickloom.operators.momentum import SIGNAL_COLUMNS, signals_among
 from tickloom.operators.rules import Record, RecordRule, as_struct_type, map_records
-from tickloom.operators.windows import first_tick, last_tick, summarize_windows, window_averages
+from tickloom.operators.windows import CLOCK, first_tick, last_tick, summarize_windows, window_averages
 
 # The published records: JSON field names in order, each with the column that it holds.
 AVERAGE_FIELDS = {"symbol": "symbol", "timestamp": "ts_text", "price": "price", "sma": "sma"}
@@ -103,7 +104,12 @@ class RuleDetector(Detector):
         return {name: name for name in as_struct_type(self.schema).names if name != "seq"}
 
     def __call__(self, ticks: DataFrame) -> DataFrame:
-        return map_records(ticks, self.rule, self.schema)
+        return map_records(ticks.drop(CLOCK), self.rule, self.schema_for(ticks))
+
+    def schema_for(self, ticks: DataFrame) -> StructType:
+        """The schema of the records, with `seq` as wide as the feed has it."""
+        fields = as_struct_type(self.schema)
+        return StructType([StructField("seq", ticks.schema["seq"].dataType) if f.name == "seq" else f for f in fields])
 
 
 KINDS = {detector.kind: detector for detector in (MovingAverage, WindowAverage, Momentum)}

@@ -11,13 +11,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom import defaults
+from tickloom.functions.columns import ColumnOrName
 from tickloom.functions.numbers import relative_change
-from tickloom.functions.times import period_number
+from tickloom.functions.times import DAY, period_number, plus_seconds
 from tickloom.operators.ticks import core_columns, usable
 
 # Windows that look at their neighbours are handled in pages of 2**12 consecutive windows of one symbol.
 _PAGE_BITS = 12
 
+# Spark's watermark starts in 1970 and would drop all earlier windows. A stream therefore keeps time in this column,
+# which runs 2,000 years ahead of `event_ts`.
+CLOCK = "_clock"
+CLOCK_LEAD_SECONDS = 730_485 * DAY
+
 
 def first_tick() -> Column:
     return F.min(F.struct("event_ts", "seq", "price")).alias("first")
@@ -36,21 +42,31 @@ def window_change() -> Column:
     return relative_change("first.price", "last.price")
 
 
+def clock_window(seconds: int, slide_seconds: int | None = None) -> Column:
+    """The windows of a stream's clock that are epoch-aligned windows of event time."""
+    slide = slide_seconds or seconds
+    return F.window(CLOCK, f"{seconds} seconds", f"{slide} seconds", f"{CLOCK_LEAD_SECONDS % slide} seconds")
+
+
+def event_time(clock: ColumnOrName) -> Column:
+    return plus_seconds(clock, -CLOCK_LEAD_SECONDS)
+
+
 def summarize_windows(
     ticks: DataFrame, seconds: int, *aggregates: Column, slide_seconds: int | None = None
 ) -> DataFrame:
     """One row per symbol and window that holds a usable tick, with the window's bounds and the aggregates."""
     if seconds < 1:
         raise ValueError("a window must last at least one second")
-    window = F.window("event_ts", f"{seconds} seconds", f"{slide_seconds or seconds} seconds")
-    start = F.col("window.start").alias("window_start")
-    end = F.col("window.end").alias("window_end")
-    # A stream must group on the window itself for the watermark to close it.
-    closing = ["window"] if ticks.isStreaming else []
+    if CLOCK in ticks.columns:
+        # A stream must group on the window itself for the watermark to close it.
+        window, bound, closing = clock_window(seconds, slide_seconds), event_time, ["window"]
+    else:
+        window, bound, closing = F.window("event_ts", f"{seconds} seconds", f"{slide_seconds or seconds} seconds"), F.col, []
     return (
         usable(ticks)
         .withColumn("window", window)
-        .groupBy(start, "symbol", end, *closing)
+        .groupBy(bound("window.start").alias("window_start"), "symbol", bound("window.end").alias("window_end"), *closing)
         .agg(*aggregates)
         .drop("window")
     )

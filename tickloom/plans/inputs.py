@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.frames import tagged_union
-from tickloom.sources.replay import cluster_batch_size
+from tickloom.session import shuffle_width
 from tickloom.sources.storage import workspace
 from tickloom.sources.tables import INPUT_TOPIC, OUTPUT_TOPIC, read_table
 from tickloom.sources.topics import stored_topic
@@ -23,15 +23,14 @@ def tick_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticks")
 
 
-def tick_stream(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
-    """The tick history as the backlog of a stream. Without a cap it comes as one batch, so no tick is late."""
-    return stored_topic(data_dir, "ticks").stream(spark, batch_size)
+def tick_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The tick history as the backlog of a stream. By default it comes as one batch, so no tick is late."""
+    return stored_topic(data_dir, "ticks", files_per_batch).stream(spark)
 
 
 def drain_ticks(spark: SparkSession, data_dir: str, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Stream the tick history through `operator` into a new table, and read that table."""
-    rows = operator(tick_stream(spark, data_dir))
-    return drain_to_table(rows, workspace(spark, "stream"), tick_history(spark, data_dir).count())
+    return drain_to_table(operator(tick_stream(spark, data_dir)), workspace(spark, "stream"))
 
 
 def input_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def both_topic_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both topics as one stream, some files at a time and in no particular order."""
-    streams = {name: stored_topic(data_dir, name).stream(spark, cluster_batch_size(spark)) for name in TOPICS}
+    streams = {name: stored_topic(data_dir, name, shuffle_width(spark)).stream(spark) for name in TOPICS}
     return tagged_union(streams, "topic")
 
 

@@ -1,5 +1,6 @@
 """Streaming detectors, run over the stored feeds until they have caught up. Each returns what was published."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tickloom.operators.decoding import Field, with_fields
 from tickloom.operators.detectors import Momentum, MovingAverage, RuleDetector, from_messages, high_value_rule
 from tickloom.plans import sql
 from tickloom.plans.inputs import CUTOVER, drain_ticks, split_by_arrival, tick_history
-from tickloom.sources.replay import Replay
+from tickloom.sources.replay import Replay, cluster_batch_size, even_batch_size, seq_range
 from tickloom.sources.storage import workspace
 from tickloom.sources.tables import INPUT_TOPIC, read_table, read_tables
 from tickloom.sources.topics import FolderTopic, stored_topic
@@ -22,9 +23,6 @@ from tickloom.streaming.queries import finish, start_table, watermarked
 from tickloom.streaming.stateful_rules import ANCHOR_ALERT, ANCHOR_STATE, anchor_rule, apply_stateful_rule
 from tickloom.streaming.windows import distinct_tick_averages
 
-# A batch of this many ticks fits in one Python worker even if a single symbol fills it.
-_RULE_BATCH_SIZE = 2_000_000
-
 _CLOSED_SIGNALS = f"""closed_signals AS (
     SELECT * FROM {sql.windows_of("valid", 30)}
     WHERE abs(price_change_pct) > 0.02 AND end_us <= (SELECT max(us) - 10000000 FROM valid))"""
@@ -61,13 +59,10 @@ WINDOW_AVERAGE_JOB_SQL = f"""
 
 def moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-tick moving average that a stream publishes for every valid message, read in capped batches."""
-    messages = read_table(spark, data_dir, INPUT_TOPIC).select("seq", "payload")
-    replay = Replay(messages, workspace(spark, "replay"), batches=2)
+    source = stored_topic(data_dir, INPUT_TOPIC)
     output, checkpoint = _output_and_checkpoint(spark, "moving-average")
-    for _ in replay.as_backlog():
-        start_moving_average(
-            spark, replay.topic, output, checkpoint, LONG_AVERAGE_TICKS, replay.batch_size, trigger_seconds=None
-        ).finish()
+    batch_size = even_batch_size(source.read(spark), batches=2)
+    start_moving_average(spark, source, output, checkpoint, LONG_AVERAGE_TICKS, batch_size, None).finish()
     return from_messages(output.read(spark)).select("seq", "symbol", "ts_text", "price", "sma")
 
 
@@ -80,7 +75,7 @@ def live_detectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     detectors = {MovingAverage.kind: MovingAverage(LONG_AVERAGE_TICKS), Momentum.kind: Momentum()}
     source = stored_topic(data_dir, INPUT_TOPIC)
     output, checkpoint = _output_and_checkpoint(spark, "detectors")
-    start_detectors(spark, source, output, checkpoint, detectors, trigger_seconds=None).finish()
+    start_detectors(spark, source, output, checkpoint, detectors, trigger_seconds=None, tagged=True).finish()
     records = from_messages(output.read(spark))
     figure = F.coalesce("sma", "price_change_pct")
     return records.groupBy("processor", "symbol").agg(
@@ -198,10 +193,10 @@ def stream_stateful_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert each time a price is 2% from where it was at the last alert, by a Python rule with memory."""
     folder = workspace(spark, "alerts")
     ticks = tick_history(spark, data_dir).drop("volume", "arrived_at")
-    replay = Replay(ticks, f"{folder}/input", batches=2, max_batch_size=_RULE_BATCH_SIZE)
-    stream = replay.topic.stream(spark, replay.batch_size)
-    alerts = apply_stateful_rule(stream, anchor_rule(), ANCHOR_STATE, ANCHOR_ALERT)
-    for _ in replay.as_backlog():
+    deliveries = max(2, math.ceil(ticks.count() / cluster_batch_size(spark)))
+    replay = Replay(ticks, f"{folder}/input", seq_range(ticks, deliveries))
+    alerts = apply_stateful_rule(replay.topic.stream(spark), anchor_rule(), ANCHOR_STATE, ANCHOR_ALERT)
+    for _ in replay.deliveries():
         finish(start_table(alerts, f"{folder}/alerts", f"{folder}/checkpoint", trigger_seconds=None))
     return spark.read.schema(ANCHOR_ALERT).parquet(f"{folder}/alerts")
 
@@ -222,20 +217,24 @@ STREAM_STATEFUL_DETECTOR_SQL = f"""
 
 
 def live_late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play the input topic to a live momentum detector, and count the ticks that each batch dropped as late."""
-    messages = read_table(spark, data_dir, INPUT_TOPIC).select("seq", "payload")
-    return trials.late_trial(messages, workspace(spark, "late-trial")).batches
+    """The ticks that a live momentum detector drops as late, with a one-second trigger and ten seconds' delay."""
+    return trials.late_trial(read_table(spark, data_dir, INPUT_TOPIC), workspace(spark, "late-trial")).dropped_ticks
+
+
+LIVE_LATE_DROPS_SQL = f"""
+    WITH {sql.DECODED},
+    met AS (
+        SELECT *, {sql.floor_us("us", 30)} + 30000000 AS end_us,
+               max(us) OVER (ORDER BY {sql.floor_us("arrived_us", 1)}
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000000 AS closed_us
+        FROM valid)
+    SELECT seq, symbol, make_timestamp(us) AS event_ts, price, make_timestamp(arrived_us) AS arrived_at,
+           make_timestamp(end_us) AS window_end, make_timestamp(closed_us) AS closed_until,
+           (arrived_us - us) / 1000000 AS delay_seconds
+    FROM met WHERE end_us <= closed_us"""
 
 
 def live_processor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency, throughput and capture rate of the three detector kinds, at their usual settings, on one live feed."""
     messages, processors = read_tables(spark, data_dir, INPUT_TOPIC, "run_processors")
-    detectors = trials.usual_detectors(processors)
-    return trials.race(messages.select("seq", "payload"), workspace(spark, "race"), detectors)
-
-
-def live_performance_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the moving-average stream alone on the input topic in capped batches, and total sizes and times."""
-    messages = read_table(spark, data_dir, INPUT_TOPIC).select("seq", "payload")
-    folder = workspace(spark, "performance")
-    return trials.performance_test(messages, folder, MovingAverage.kind, MovingAverage(), batches=3)
+    return trials.race(messages, workspace(spark, "race"), trials.usual_detectors(processors))

@@ -1,32 +1,41 @@
 """Streams that copy, clean and watch feeds, run over the stored ones until they have caught up."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.defaults import BATCH_MESSAGES
+from tickloom.functions.times import DAY, period_number, utc_date
 from tickloom.operators.offsets import partition_totals
 from tickloom.plans import sql
 from tickloom.plans.inputs import CUTOVER, TOPICS, both_topic_streams, drain_ticks, split_by_arrival, tick_stream
-from tickloom.sources.replay import Replay, cluster_batch_size
+from tickloom.session import shuffle_width
+from tickloom.sources.replay import Replay, even_batch_size, seq_range
 from tickloom.sources.snapshots import SnapshotTable
 from tickloom.sources.storage import workspace
-from tickloom.sources.tables import INPUT_TOPIC, OUTPUT_TOPIC, read_table, read_tables
+from tickloom.sources.tables import INPUT_TOPIC, OUTPUT_TOPIC, read_table
 from tickloom.sources.topics import FolderTopic, stored_topic
 from tickloom.streaming.capture import start_ingest, start_tail
-from tickloom.streaming.duplicates import feed_totals, start_deduplication, start_feed_monitor
+from tickloom.streaming.duplicates import start_deduplication, start_expiring_deduplication
 from tickloom.streaming.live_tables import start_price_board, start_traffic_meter, traffic_table
+from tickloom.streaming.monitor import Monitor, latest_reading, readings_of, start_readings
+from tickloom.streaming.polls import start_consumer
 from tickloom.streaming.queries import drain_to_table, finish, running
 from tickloom.streaming.windows import answer_latencies, finished_stretches
 
+# A replay waits for its stream after each delivery, so the stream looks for the next one this often.
+_REPLAY_TRIGGER_SECONDS = 0.1
+
 
 def resumable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the input topic to a table in capped batches, with a stop halfway, and total what each partition holds."""
     folder = workspace(spark, "ingest")
     messages = read_table(spark, data_dir, INPUT_TOPIC)
-    replay = Replay(messages, f"{folder}/input", batches=4)
-    table, checkpoint = f"{folder}/messages", f"{folder}/checkpoint"
-    for _ in replay.in_halves():
-        finish(start_ingest(spark, replay.topic, table, checkpoint, replay.batch_size, trigger_seconds=None))
+    replay = Replay(messages, f"{folder}/input", seq_range(messages, 2))
+    table, checkpoint, batch_size = workspace(spark, "messages"), f"{folder}/checkpoint", even_batch_size(messages, 4)
+    for _ in replay.deliveries():
+        finish(start_ingest(spark, replay.topic, table, checkpoint, batch_size, trigger_seconds=None))
     return partition_totals(spark.read.schema(messages.schema).parquet(table))
 
 
@@ -36,13 +45,36 @@ RESUMABLE_INGEST_SQL = """
     FROM market_data GROUP BY ALL"""
 
 
+def capped_poll_commits(spark: SparkSession, data_dir: str, most_batches: int = 20) -> DataFrame:
+    """The positions that a consumer commits as it forwards the input topic in batches of whole thousands."""
+    folder = workspace(spark, "consumer")
+    source, copy = stored_topic(data_dir, INPUT_TOPIC), FolderTopic(f"{folder}/forwarded")
+    batch_size = BATCH_MESSAGES * max(1, math.ceil(source.read(spark).count() / (BATCH_MESSAGES * most_batches)))
+
+    def forward(messages: DataFrame, batch_no: int) -> None:
+        copy.publish(messages, f"batch-{batch_no}")
+
+    consumer = start_consumer(spark, source, forward, f"{folder}/checkpoint", batch_size, trigger_seconds=None)
+    finish(consumer.query)
+    return consumer.commits()
+
+
+CAPPED_POLL_COMMITS_SQL = """
+    WITH polled AS (
+        SELECT *, (row_number() OVER (ORDER BY seq) - 1) // (1000 * ((count(*) OVER () + 19999) // 20000)) AS batch_no
+        FROM market_data)
+    SELECT batch_no, run_id, partition_no, count(*) AS messages, min(seq) AS first_seq, max(seq) AS last_seq,
+           1 + max(max(offset_no)) OVER (PARTITION BY run_id, partition_no ORDER BY batch_no) AS next_offset
+    FROM polled GROUP BY batch_no, run_id, partition_no"""
+
+
 def feed_tail(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
     """What a reader sees that subscribes to the output topic at `cutover` and skips all that is already there."""
     folder = workspace(spark, "tail")
     earlier, later = split_by_arrival(read_table(spark, data_dir, OUTPUT_TOPIC), cutover)
     topic = FolderTopic(f"{folder}/input")
     topic.publish(earlier)
-    with running(start_tail(spark, topic, f"{folder}/seen", f"{folder}/checkpoint", trigger_seconds=0.1)) as tail:
+    with running(start_tail(spark, topic, f"{folder}/seen", f"{folder}/checkpoint", _REPLAY_TRIGGER_SECONDS)) as tail:
         topic.publish(later)
         tail.processAllAvailable()
     return spark.read.parquet(f"{folder}/seen").select("seq", "run_id", "stamp", "payload")
@@ -58,10 +90,10 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input topic with only the first message for each symbol and timestamp, however late its copies come."""
     folder = workspace(spark, "deduplication")
     messages = read_table(spark, data_dir, INPUT_TOPIC).select("seq", "payload")
-    replay = Replay(messages, f"{folder}/input", batches=2)
-    output = FolderTopic(f"{folder}/output", "seq bigint, symbol string, stamp string, payload string")
-    stream = replay.topic.stream(spark, replay.batch_size)
-    for _ in replay.as_backlog():
+    replay = Replay(messages, f"{folder}/input", seq_range(messages, 2))
+    output = FolderTopic(workspace(spark, "output"), "seq bigint, symbol string, stamp string, payload string")
+    stream = replay.topic.stream(spark)
+    for _ in replay.deliveries():
         finish(start_deduplication(stream, output, f"{folder}/checkpoint", trigger_seconds=None))
     return output.read(spark)
 
@@ -72,13 +104,60 @@ STREAM_DEDUPLICATE_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY symbol, stamp ORDER BY seq) = 1"""
 
 
+def stream_expiring_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input topic without copies that come within ten seconds of the last, by a stream that remembers no more."""
+    folder = workspace(spark, "deduplication")
+    messages = read_table(spark, data_dir, INPUT_TOPIC).select("seq", "arrived_at", "payload")
+    replay = Replay(messages, f"{folder}/input", period_number("arrived_at", DAY))
+    kept = "seq bigint, symbol string, stamp string, arrived_at timestamp, payload string"
+    output = FolderTopic(workspace(spark, "output"), kept)
+    for _ in replay.deliveries():
+        finish(start_expiring_deduplication(replay.topic.stream(spark), output, f"{folder}/checkpoint", trigger_seconds=None))
+    return output.read(spark)
+
+
+STREAM_EXPIRING_DEDUPLICATE_SQL = f"""
+    WITH {sql.MESSAGES}
+    SELECT seq, symbol, stamp, arrived_at, payload FROM messages WHERE topic = 'market_data'
+    QUALIFY coalesce(
+        arrived_us - lag(arrived_us) OVER (PARTITION BY symbol, stamp ORDER BY arrived_us, seq) > 10000000, true)"""
+
+
+def live_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that a monitor of each topic publishes when the messages come a day at a time."""
+
+    def watch(name: str) -> DataFrame:
+        folder = workspace(spark, "monitor")
+        replay = Replay(read_table(spark, data_dir, name), f"{folder}/input", period_number("arrived_at", DAY))
+        with Monitor(spark, replay.topic, f"{folder}/checkpoint", trigger_seconds=_REPLAY_TRIGGER_SECONDS, name=name) as monitor:
+            for _ in replay.deliveries():
+                monitor.catch_up()
+        return monitor.readings.read().drop("batch_no")
+
+    readings = DataFrame.union(*map(watch, TOPICS))
+    return readings.select("topic", utc_date("last_arrival").alias("arrival_date"), *readings.columns[2:])
+
+
+LIVE_MONITOR_JOB_SQL = f"""
+    WITH {sql.MESSAGES},
+    dated AS (
+        SELECT *, make_timestamp(arrived_us)::DATE AS day,
+               row_number() OVER (ORDER BY arrived_us, partition_no, offset_no, seq) AS place
+        FROM messages)
+    SELECT topic, arrival_date, count(*) AS messages, count(DISTINCT [stamp]) AS unique_messages,
+           count(*) - count(DISTINCT [stamp]) AS duplicates,
+           coalesce(count(*) / (nullif(max(arrived_us) - min(arrived_us), 0) / 1000000), 0) AS messages_per_second,
+           first(stamp ORDER BY place) FILTER (stamp <> '') AS first_stamp, last(stamp ORDER BY place) AS latest_stamp,
+           last(payload ORDER BY place) AS latest_payload
+    FROM dated JOIN (SELECT DISTINCT topic, day AS arrival_date FROM dated) USING (topic)
+    WHERE day <= arrival_date GROUP BY topic, arrival_date"""
+
+
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact message and duplicate totals that a live monitor of both topics ends on."""
-    folder = workspace(spark, "monitor")
-    messages = both_topic_streams(spark, data_dir)
-    totals = f"{folder}/totals"
-    finish(start_feed_monitor(messages, totals, f"{folder}/checkpoint", trigger_seconds=None))
-    return feed_totals(SnapshotTable(spark, totals))
+    checkpoint = workspace(spark, "monitor")
+    finish(start_readings(both_topic_streams(spark, data_dir), checkpoint, ["seq"], trigger_seconds=None))
+    return latest_reading(readings_of(spark, checkpoint)).drop("last_arrival", "messages_per_second", "latest_payload")
 
 
 STREAM_FEED_MONITOR_SQL = f"""
@@ -113,8 +192,7 @@ STREAM_MESSAGE_RATE_SQL = f"""
 def stream_output_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end latency: each published average joined live to the tick messages of the minute before it."""
     inputs, outputs = (stored_topic(data_dir, name).stream(spark) for name in TOPICS)
-    backlog = sum(table.count() for table in read_tables(spark, data_dir, *TOPICS))
-    return drain_to_table(answer_latencies(inputs, outputs), workspace(spark, "latency"), backlog)
+    return drain_to_table(answer_latencies(inputs, outputs), workspace(spark, "latency"))
 
 
 STREAM_OUTPUT_LATENCY_SQL = f"""
@@ -146,7 +224,7 @@ def latest_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current prices that the tick stream leaves, having begun with the start prices."""
     folder = workspace(spark, "prices")
     start_prices = read_table(spark, data_dir, "start_prices")
-    ticks = tick_stream(spark, data_dir, cluster_batch_size(spark))
+    ticks = tick_stream(spark, data_dir, shuffle_width(spark))
     board = f"{folder}/board"
     finish(start_price_board(ticks, start_prices, board, f"{folder}/checkpoint", trigger_seconds=None))
     return SnapshotTable(spark, board).read()

@@ -33,11 +33,6 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def heap_bytes(spark: SparkSession) -> int:
-    """The heap that the cluster's processes have set aside for data."""
-    return sum(process.totalOnHeapStorageMemory() for process in spark._jsc.sc().statusTracker().getExecutorInfos())
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is meant to keep busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))

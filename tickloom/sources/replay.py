@@ -2,16 +2,16 @@
 
 import math
 import time
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.session import core_count
-from tickloom.sources.topics import FolderTopic, segment_names
+from tickloom.sources.storage import Location
+from tickloom.sources.topics import FolderTopic
 
 _BATCH_ROWS_PER_CORE = 500_000
-_SMALLEST_USEFUL_SEGMENT = 2_000
 
 
 def cluster_batch_size(spark: SparkSession) -> int:
@@ -19,61 +19,32 @@ def cluster_batch_size(spark: SparkSession) -> int:
     return core_count(spark) * _BATCH_ROWS_PER_CORE
 
 
-class Replay:
-    """A history, sorted by `seq` into hidden segments of a new `topic`, to be released once.
-
-    `batch_size` is the cap to stream the topic with, and gives every core a segment. It splits the history into
-    about `batches`, or into more if they would exceed `max_batch_size`, which by default grows with the cluster.
-    """
+def even_batch_size(history: DataFrame, batches: int) -> int:
+    """The size that splits a history into that many batches, or into more if they would not suit the cluster."""
+    return min(max(1, math.ceil(history.count() / batches)), cluster_batch_size(history.sparkSession))
 
-    def __init__(self, history: DataFrame, path: str, batches: int = 1, max_batch_size: int | None = None):
-        spark = history.sparkSession
-        largest = max_batch_size or cluster_batch_size(spark)
-        wanted = min(largest, max(1, math.ceil(history.count() / batches)))
-        segments = max(1, min(core_count(spark), wanted // _SMALLEST_USEFUL_SEGMENT))
-        # The last segment that each task writes is partly empty, so a quarter of a batch's segments are spare.
-        segment_rows = min(math.ceil(wanted / (segments - segments // 4)), largest // segments)
-        self.batch_size = segment_rows * segments
-        self.topic = FolderTopic(path, history.schema.toDDL(), segment_rows)
-        self._segments_per_batch = segments
-        self._unreleased = self.topic.prepare(self.topic.in_order(history))
 
-    def as_backlog(self) -> Iterator[int]:
-        """Release the history as fast as its order allows. Let the reader catch up at each step.
+def seq_range(history: DataFrame, ranges: int) -> Column:
+    """The number of a row's range of `seq`, among that many of about equal size. This reads `seq` at once."""
+    shares = [number / ranges for number in range(1, ranges + 1)]
+    (ends,) = history.agg(F.percentile_approx("seq", shares, max(10_000, 100 * ranges))).first()
+    return F.size(F.filter(F.lit(ends or [0]), lambda end: end < F.col("seq")))
 
-        A stream takes files in the order of their times. Where those can be set, there is a single step.
-        On an object store they cannot, and each batch is released on its own.
-        """
-        # Tried twice, since storage that keeps whole seconds would pass once in a thousand times.
-        if all(self._unreleased.touch() == self._unreleased.modified_at() for _ in range(2)):
-            self.topic.release(self._unreleased)
-            yield 1
-        else:
-            yield from self.in_deliveries(1)
 
-    def in_deliveries(self, at_least: int, interval_seconds: float = 0) -> Iterator[int]:
-        """Release even stretches of at most one batch, `interval_seconds` or more apart, yielding their numbers."""
-        names = segment_names(self._unreleased)
-        count = max(at_least, math.ceil(len(names) / self._segments_per_batch))
-        return self._release(_in_even_parts(names, count), interval_seconds)
+class Replay:
+    """A history, written into one hidden folder per value of the integer `delivery`, to be released into `topic`."""
 
-    def in_halves(self) -> Iterator[int]:
-        """Release the first half of the history and then the second, yielding after each."""
-        return self._release(_in_even_parts(segment_names(self._unreleased), 2), 0)
+    def __init__(self, history: DataFrame, path: str, delivery: Column):
+        self.topic = FolderTopic(path, history.schema.toDDL())
+        self._folder = Location(history.sparkSession, path)
+        self._unreleased = (self._folder / "history").draft()
+        history.withColumn("delivery_no", delivery).write.partitionBy("delivery_no").parquet(self._unreleased.path)
 
-    def _release(self, deliveries: Sequence[Sequence[str]], interval_seconds: float) -> Iterator[int]:
+    def deliveries(self, interval_seconds: float = 0) -> Iterator[int]:
+        """Release the folders in ascending order, `interval_seconds` or more apart, and yield the number of each."""
         due = time.monotonic()
-        for number, names in enumerate(deliveries, start=1):
-            draft = self._unreleased.draft()
-            draft.make_folder()
-            for name in names:
-                (self._unreleased / name).move_to(draft / name)
+        for number in sorted(int(name.partition("=")[2]) for name in self._unreleased.names()):
             time.sleep(max(0.0, due - time.monotonic()))
             due = time.monotonic() + interval_seconds
-            self.topic.release(draft)
+            (self._unreleased / f"delivery_no={number}").move_to(self._folder / f"delivery{number:+}")
             yield number
-
-
-def _in_even_parts(names: Sequence[str], count: int) -> list[Sequence[str]]:
-    edges = [math.ceil(len(names) * number / count) for number in range(count + 1)]
-    return [names[start:end] for start, end in pairwise(edges)]

@@ -37,8 +37,8 @@ def days_of(rows: DataFrame, time: ColumnOrName) -> set[str]:
 class SnapshotTable:
     """A table with one writer at a time, updated atomically and at most once per `Change`.
 
-    If it is partitioned, the first partition column must be a date, and an update replaces only the days
-    that it has rows for. With `keep_versions`, files that this object wrote are removed once that many later
+    If it is partitioned, the first partition column names a day or a part of one, and an update replaces only
+    those that it has rows for. With `keep_versions`, files that this object wrote are removed once that many later
     versions no longer use them. Otherwise nothing is removed, and a DataFrame that was read stays valid.
     """
 
@@ -101,7 +101,7 @@ class SnapshotTable:
         if change is not None and self.has(change):
             return
         manifest, version = self._manifest(), self._version + 1
-        folder = OwnFolder(self._data, f"update=v{version}-")
+        folder = OwnFolder.within(self._data, f"update=v{version}-")
         scattered = self.partition_by and (days is None or len(days) > _FEW_DAYS)
         arranged = rows.hint("rebalance", *self.partition_by) if scattered else rows
         arranged.write.format(self.file_format).partitionBy(*self.partition_by).save(folder.path)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import time
 import uuid
 from collections.abc import Callable
 
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+DRAFT_PREFIX = "_draft-"
 
 
 class Location:
@@ -32,19 +32,15 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
-
     def names(self) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         listed = self._files.listStatus(self._path) if self.exists() else []
         names = (status.getPath().getName() for status in listed)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def has_partition_folders(self) -> bool:
-        """Whether this is a table with subfolders named `column=value`."""
-        return bool(self._files.globStatus((self / "*=*")._path))
+    def has_match(self, pattern: str) -> bool:
+        """Whether a name in this folder fits the glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._path))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -66,16 +62,18 @@ class Location:
             stream.close()
         draft.move_to(self)
 
-    def write_once(self, write: Callable[[str], None]) -> None:
-        """Create a folder with `write(path)` so that it appears whole, unless it is there already."""
-        if not self.exists():
-            draft = self.draft()
-            write(draft.path)
-            draft.move_to(self)
+    def write_once(self, write: Callable[[str], None]) -> OwnFolder | None:
+        """Create a folder with `write(path)` so that it appears whole, and return it. None if it is there already."""
+        if self.exists():
+            return None
+        draft = self.draft()
+        write(draft.path)
+        draft.move_to(self)
+        return OwnFolder(self.spark, self.path)
 
     def draft(self) -> Location:
         """An unused name beside this one that Spark's readers pass over."""
-        return Location(self.spark, f"{self._path.getParent()}/_draft-{uuid.uuid4().hex}")
+        return Location(self.spark, f"{self._path.getParent()}/{DRAFT_PREFIX}{uuid.uuid4().hex}")
 
     def move_to(self, target: Location) -> None:
         if target.exists():
@@ -84,23 +82,14 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def touch(self) -> int:
-        """Set the modification time to now, later than that of every file touched before, and return it."""
-        time.sleep(0.001)
-        now = time.time_ns() // 1_000_000
-        self._files.setTimes(self._path, now, -1)
-        return now
-
-    def modified_at(self) -> int:
-        """The modification time in milliseconds since the epoch."""
-        return self._files.getFileStatus(self._path).getModificationTime()
-
 
 class OwnFolder(Location):
-    """A new, uniquely named folder. These are the only paths that the library ever removes."""
+    """A folder that this process has made itself. These are the only paths that the library ever removes."""
 
-    def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}")
+    @classmethod
+    def within(cls, parent: Location, prefix: str) -> OwnFolder:
+        """A new, uniquely named folder."""
+        return cls(parent.spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
@@ -124,7 +113,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, purpose: str) -> str:
     """A new folder on shared storage that lasts until the application ends."""
-    folder = OwnFolder(Location(spark, shared_folder(spark)), f"tickloom-{purpose}-")
+    folder = OwnFolder.within(Location(spark, shared_folder(spark)), f"tickloom-{purpose}-")
     folder.remove_at_exit()
     return folder.path
 

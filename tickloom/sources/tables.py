@@ -2,9 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.session import core_count
-from tickloom.sources.storage import Location
-
 CAPTURED_MESSAGES = (
     "seq bigint, run_id bigint, partition_no int, offset_no bigint, arrived_at timestamp, payload string"
 )
@@ -34,9 +31,6 @@ SCHEMAS = {
 INPUT_TOPIC = "market_data"
 OUTPUT_TOPIC = "momentum_events"
 
-# A file in this range of sizes is read by one or two tasks, yet holds enough JSON to keep every core busy.
-_BYTES_WORTH_SPREADING = range(2**19, 2**23)
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -50,10 +44,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def spread_if_small(messages: DataFrame, source: Location) -> DataFrame:
-    """Deal the messages of a single small file to all cores, ahead of parsing. Others stay where they are."""
-    if source.is_file() and source.size() in _BYTES_WORTH_SPREADING:
-        return messages.repartition(core_count(source.spark), "seq")
-    return messages

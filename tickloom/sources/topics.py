@@ -7,28 +7,37 @@ A topic lives either in Kafka or in a folder of Parquet files.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
+from decimal import Decimal
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
+import pyspark
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.storage import Location
-from tickloom.sources.tables import CAPTURED_MESSAGES, SCHEMAS, spread_if_small, table_path
+from tickloom.sources.storage import DRAFT_PREFIX, Location
+from tickloom.sources.tables import CAPTURED_MESSAGES, SCHEMAS, table_path
 
 MESSAGES = f"{CAPTURED_MESSAGES}, message_key string"
 
-# A Kafka message's seq holds its partition in this many low bits and its offset in the others.
-_PARTITION_BITS = 16
+# A Kafka message's seq spells out its broker time in milliseconds, its partition and its offset, in 14, 5 and 19 digits.
+KAFKA_SEQ = "decimal(38,0)"
+KAFKA_MESSAGES = MESSAGES.replace("seq bigint", f"seq {KAFKA_SEQ}")
+KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
 
 class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message that the topic holds now."""
 
-    def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        """The messages from the earliest on, at most `batch_size` in a batch."""
+    def stream(self, spark: SparkSession, fetch_size: int | None = None) -> DataFrame:
+        """The messages from the earliest on.
+
+        Kafka fetches about `fetch_size` at a time. A folder gives all that has arrived, since its files have no order.
+        For batches of an exact size from either, see `tickloom.streaming.polls`.
+        """
 
     def tail(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The messages that come after the stream with this checkpoint first subscribes."""
@@ -47,88 +56,67 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic in a folder, with one subfolder per delivery. Any Parquet table can be read as one.
 
-    A delivery is written under a hidden name and then renamed, so that readers see all of it or nothing and a
-    repeated delivery is ignored. Streams take files in the order of their modification times, which
-    publishing sets. No file holds more than `segment_rows`, which is what lets a stream cap its batches.
+    A delivery is written under a hidden name and then renamed, so that readers see all of it or nothing, a repeated
+    delivery is ignored, and publishing takes the same few calls however many files it has. With `files_per_batch`, a
+    stream takes that many files at a time in no particular order, which suits only jobs that don't depend on it.
     """
 
     path: str
     schema: str = MESSAGES
-    segment_rows: int = 250_000
+    files_per_batch: int | None = None
 
     def __str__(self) -> str:
         return self.path
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(self.schema).options(**self._listing(spark))
-        return self._ready_to_parse(reader.parquet(self.path))
+        return spark.read.schema(self.schema).options(**self._listing(spark)).parquet(self.path)
 
-    def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        return self._ready_to_parse(self._file_stream(spark, batch_size))
+    def stream(self, spark: SparkSession, fetch_size: int | None = None) -> DataFrame:
+        reader = spark.readStream.schema(self.schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        location = Location(spark, self.path)
+        if location.is_file():
+            # A file stream wants a folder or a pattern, so a single file is given as a pattern.
+            folder, slash, name = location.path.rpartition("/")
+            return reader.parquet(f"{folder}{slash}{{{name}}}")
+        if not location.exists():
+            location.make_folder()
+        return reader.options(**self._listing(spark)).parquet(location.path)
 
     def tail(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        messages = self._file_stream(spark, None)
-        written_at = F.unix_millis("_metadata.file_modification_time")
-        file = F.col("_metadata.file_path")
+        messages = self.stream(spark)
+        written_at, file = F.unix_millis("_metadata.file_modification_time"), F.col("_metadata.file_path").alias("_file")
         subscription = Location(spark, checkpoint) / "subscription.json"
         if not subscription.exists():
             files = spark.read.format("binaryFile").options(**self._listing(spark)).load(self.path)
-            (latest,) = files.agg(F.coalesce(F.max(written_at), F.lit(-1))).first()
-            # Times can be as coarse as a second, so the files that share the latest one are noted by name.
-            paths = [path for (path,) in files.where(written_at == latest).select(file).collect()]
-            subscription.write_text(json.dumps([latest, paths]))
-        latest, paths = json.loads(subscription.read_text())
+            (latest,) = files.agg(F.max(written_at)).first()
+            # A delivery that is still hidden may hold older files, and times can be as coarse as a second. So the
+            # files that their time cannot rule out are noted by name.
+            since = 0 if Location(spark, self.path).has_match(f"{DRAFT_PREFIX}*") else latest or 0
+            noted = f"skipped-{uuid.uuid4().hex}"
+            files.where(written_at >= since).select(file).write.parquet(f"{checkpoint}/{noted}")
+            subscription.write_text(json.dumps([since, noted]))
+        since, noted = json.loads(subscription.read_text())
+        skipped = spark.read.schema("_file string").parquet(f"{checkpoint}/{noted}")
         # A filter on file metadata applies while files are listed, so the earlier ones are never opened.
-        return messages.where((written_at >= latest) & ~file.isin(paths))
+        return messages.where(written_at >= since).select("*", file).join(skipped, "_file", "left_anti").drop("_file")
 
     def in_order(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange("seq").sortWithinPartitions("seq")
+        """Readers of a folder go by `seq`, so any layout will do."""
+        return rows
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        if delivery is None or not self.holds(messages.sparkSession, delivery):
-            self.release(self.prepare(messages), delivery)
+        if "payload" in messages.columns and "arrived_at" not in messages.columns:
+            messages = messages.withColumn("arrived_at", F.current_timestamp())
+        Location(messages.sparkSession, f"{self.path}/{delivery or uuid.uuid4().hex}").write_once(messages.write.parquet)
 
     def holds(self, spark: SparkSession, delivery: str) -> bool:
         return Location(spark, f"{self.path}/{delivery}").exists()
 
-    def prepare(self, messages: DataFrame) -> Location:
-        """Write a delivery that stays hidden until it is released."""
-        if "payload" in messages.columns and "arrived_at" not in messages.columns:
-            messages = messages.withColumn("arrived_at", F.current_timestamp())
-        draft = Location(messages.sparkSession, f"{self.path}/delivery").draft()
-        messages.write.option("maxRecordsPerFile", self.segment_rows).parquet(draft.path)
-        return draft
-
-    def release(self, draft: Location, delivery: str | None = None) -> None:
-        """Make a prepared delivery visible, behind everything that the topic already holds."""
-        for name in segment_names(draft):
-            (draft / name).touch()
-        name = delivery or draft.path.rpartition("-")[2]
-        draft.move_to(Location(draft.spark, f"{self.path}/{name}"))
-
-    def _file_stream(self, spark: SparkSession, batch_size: int | None) -> DataFrame:
-        reader = spark.readStream.schema(self.schema)
-        if batch_size is not None:
-            if batch_size < self.segment_rows:
-                raise ValueError(f"a batch must hold at least one segment of {self.segment_rows} rows")
-            reader = reader.option("maxFilesPerTrigger", batch_size // self.segment_rows)
-        location = Location(spark, self.path)
-        if location.is_file():
-            # A file stream wants a folder or a pattern, so a single file is given as a pattern.
-            folder, slash, name = location.path.rpartition("/")
-            return reader.parquet(f"{folder}{slash}{{{name}}}")
-        if not location.exists():
-            location.make_folder()
-        return reader.options(**self._listing(spark)).parquet(location.path)
-
     def _listing(self, spark: SparkSession) -> dict[str, bool]:
         """Subfolders are deliveries, unless their names hold the values of a partitioned table."""
-        return {"recursiveFileLookup": not Location(spark, self.path).has_partition_folders()}
-
-    def _ready_to_parse(self, rows: DataFrame) -> DataFrame:
-        if "payload" not in rows.columns:
-            return rows
-        return spread_if_small(rows, Location(rows.sparkSession, self.path))
+        return {"recursiveFileLookup": not Location(spark, self.path).has_match("*=*")}
 
 
 @dataclass(frozen=True)
@@ -148,8 +136,8 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
 
-    def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
-        options = self.read_options(batch_size=batch_size)
+    def stream(self, spark: SparkSession, fetch_size: int | None = None) -> DataFrame:
+        options = self.read_options(fetch_size=fetch_size)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def tail(self, spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -165,8 +153,8 @@ class KafkaTopic:
     def holds(self, spark: SparkSession, delivery: str) -> bool:
         return False
 
-    def read_options(self, start: str = "earliest", batch_size: int | None = None) -> dict[str, str]:
-        cap = {} if batch_size is None else {"maxOffsetsPerTrigger": str(batch_size)}
+    def read_options(self, start: str = "earliest", fetch_size: int | None = None) -> dict[str, str]:
+        cap = {} if fetch_size is None else {"maxOffsetsPerTrigger": str(fetch_size)}
         return {**self._connection(), "subscribe": self.name, "startingOffsets": start, **cap}
 
     def write_options(self) -> dict[str, str]:
@@ -177,9 +165,10 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The connector's rows as messages."""
+    """The connector's rows as messages, which go by broker time, then by partition and offset."""
+    time_and_partition = F.unix_millis("timestamp").cast("decimal(19,0)") * 10**5 + F.col("partition")
     return records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
+        (time_and_partition * Decimal(10**19) + F.col("offset")).cast(KAFKA_SEQ).alias("seq"),
         F.lit(None).cast("long").alias("run_id"),
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("offset_no"),
@@ -196,21 +185,21 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def segment_names(delivery: Location) -> list[str]:
-    """A delivery's files in the order of its rows: by the task that wrote them, then by their number."""
-    return sorted(delivery.names(), key=lambda name: (int(name.split("-")[1]), len(name), name))
-
-
-def stored_topic(data_dir: str, name: str) -> FolderTopic:
+def stored_topic(data_dir: str, name: str, files_per_batch: int | None = None) -> FolderTopic:
     """A standard table as a topic whose messages have all arrived."""
-    return FolderTopic(table_path(data_dir, name), SCHEMAS[name])
+    return FolderTopic(table_path(data_dir, name), SCHEMAS[name], files_per_batch)
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name[?option=value]`, or else at `folder[?segment_rows=n]`."""
+    """The topic at `kafka://host:port[,host:port]/name[?option=value]`, or else in a folder.
+
+    A folder whose messages came from Kafka, and so have its wide `seq`, is `folder?origin=kafka`.
+    """
     place, _, query = address.partition("?")
     options = dict(parse_qsl(query))
     parts = urlsplit(place)
     if parts.scheme == "kafka":
         return KafkaTopic(parts.path.lstrip("/"), parts.netloc, options)
-    return FolderTopic(place, **{name: int(value) for name, value in options.items()})
+    if options not in ({}, {"origin": "kafka"}):
+        raise ValueError(f"a folder takes no option but origin=kafka: {address}")
+    return FolderTopic(place, KAFKA_MESSAGES if options else MESSAGES)

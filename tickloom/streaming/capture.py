@@ -5,8 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import TRIGGER_SECONDS
 from tickloom.operators.decoding import with_stamp
-from tickloom.sources.topics import Topic
-from tickloom.streaming.queries import start_table
+from tickloom.sources.replay import cluster_batch_size
+from tickloom.sources.topics import FolderTopic, Topic
+from tickloom.streaming.polls import start_polling
+from tickloom.streaming.queries import delivery_name, start_table
 
 
 def start_ingest(
@@ -19,9 +21,19 @@ def start_ingest(
 ) -> StreamingQuery:
     """Copy a topic from its earliest message on, in batches of at most `batch_size`.
 
-    Progress is saved after a batch is written, and the table's own log leaves out a batch that is done twice.
+    Each batch becomes a partition `batch` of the table, which appears whole and only once. Progress is saved after it.
+    The size of a batch by default suits the cluster.
     """
-    return start_table(topic.stream(spark, batch_size), path, checkpoint, trigger_seconds)
+    table, cap = FolderTopic(path), batch_size or cluster_batch_size(spark)
+    return start_polling(
+        topic.stream(spark, cap),
+        lambda poll: table.publish(poll.rows, f"batch={delivery_name(poll.change)}"),
+        lambda change: table.holds(spark, f"batch={delivery_name(change)}"),
+        checkpoint,
+        cap,
+        trigger_seconds,
+        in_order=False,
+    )
 
 
 def start_tail(

@@ -17,11 +17,12 @@ from tickloom.defaults import (
     MOMENTUM_THRESHOLD,
     TRIGGER_SECONDS,
 )
-from tickloom.operators.decoding import valid_ticks
+from tickloom.operators.decoding import possible_ticks, valid_ticks
 from tickloom.operators.detectors import Detector, Momentum, MovingAverage, WindowAverage, to_messages
 from tickloom.sources.topics import Topic
 from tickloom.streaming.moving_average import start_tick_averages
-from tickloom.streaming.progress_log import ProgressLog, observe_batches
+from tickloom.streaming.polls import Poll
+from tickloom.streaming.progress_log import ProgressLog
 from tickloom.streaming.queries import start_publishing, watermarked
 
 _POLL_SECONDS = 0.02
@@ -74,25 +75,39 @@ def start_detectors(
     batch_size: int | None = None,
     trigger_seconds: float | None = TRIGGER_SECONDS,
     delay_seconds: int = DELAY_SECONDS,
+    tagged: bool = False,
 ) -> LiveDetectors:
     """Run named detectors on the messages of `source`, from the earliest on, and publish their JSON records.
 
     Every detector sees the whole feed and has its own checkpoint below `checkpoint`, so it resumes where it
     stopped. Invalid payloads are counted and skipped. A window is published once, when the latest tick is
-    `delay_seconds` past its end. If there are several detectors, each record names its own in `processor`.
-    The size and duration of every batch go to the returned object's `progress`.
+    `delay_seconds` past its end. If `tagged`, each record names its detector in `processor`. The size and duration
+    of every batch go to the returned object's `progress`.
+
+    A moving average takes at most `batch_size` messages at a time from any topic. Other detectors do so from Kafka,
+    and take all that has arrived from a folder.
     """
     live = LiveDetectors(ProgressLog(spark, f"{checkpoint}/progress"))
+
+    def start(name: str, detector: Detector) -> StreamingQuery:
+        def as_json(records: DataFrame) -> DataFrame:
+            return to_messages(records, detector, name if tagged else None)
+
+        def report(poll: Poll, seconds: float) -> None:
+            live.progress.record(name, poll.change.number, poll.size, seconds, time.time())
+
+        messages, own = source.stream(spark, batch_size), f"{checkpoint}/detectors/{name}"
+        if isinstance(detector, MovingAverage):
+            ticks = possible_ticks(messages)
+            return start_tick_averages(ticks, output, own, detector.window_size, trigger_seconds, as_json, batch_size, report)
+        records = detector(watermarked(valid_ticks(messages, detector.optional_fields), delay_seconds))
+        with live.progress.following(name) as follow:
+            return follow(start_publishing(as_json(records), output, own, trigger_seconds))
+
     with ExitStack() as on_failure:
         on_failure.callback(live.stop)
         for name, detector in detectors.items():
-            ticks = valid_ticks(observe_batches(source.stream(spark, batch_size)), detector.optional_fields)
-            tag = name if len(detectors) > 1 else None
-            with live.progress.following(name) as follow:
-                query = _start_detector(
-                    ticks, detector, tag, output, f"{checkpoint}/detectors/{name}", trigger_seconds, delay_seconds
-                )
-                live.queries[name] = follow(query)
+            live.queries[name] = start(name, detector)
         on_failure.pop_all()
     return live
 
@@ -136,21 +151,3 @@ def start_moving_average(
     """Publish, for every tick, the mean of the last `window_size` prices that arrived for its symbol."""
     detectors = {MovingAverage.kind: MovingAverage(window_size)}
     return start_detectors(spark, source, output, checkpoint, detectors, batch_size, trigger_seconds)
-
-
-def _start_detector(
-    ticks: DataFrame,
-    detector: Detector,
-    tag: str | None,
-    output: Topic,
-    checkpoint: str,
-    trigger_seconds: float | None,
-    delay_seconds: int,
-) -> StreamingQuery:
-    def as_json(records: DataFrame) -> DataFrame:
-        return to_messages(records, detector, tag)
-
-    if isinstance(detector, MovingAverage):
-        return start_tick_averages(ticks, output, checkpoint, detector.window_size, trigger_seconds, as_json)
-    records = detector(watermarked(ticks, delay_seconds))
-    return start_publishing(as_json(records), output, checkpoint, trigger_seconds)

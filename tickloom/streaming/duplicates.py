@@ -1,4 +1,4 @@
-"""Exact duplicate detection on streams. Identities are remembered for good, so a copy is caught however late."""
+"""Exact duplicate detection on streams. Identities are remembered for good, or only for a stated time."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.defaults import TRIGGER_SECONDS
-from tickloom.operators.decoding import with_fields, with_stamp
-from tickloom.sources.snapshots import Change, SnapshotTable
+from tickloom.defaults import DELAY_SECONDS, TRIGGER_SECONDS
+from tickloom.functions.times import period_number, plus_seconds
+from tickloom.operators.decoding import with_fields
+from tickloom.sources.snapshots import Change
 from tickloom.sources.topics import Topic
-from tickloom.streaming.queries import KEPT_VERSIONS, start_batches, start_publishing
+from tickloom.streaming.journal import Journal
+from tickloom.streaming.queries import cached, delivery_name, start_batches, start_publishing
 
 # Columns of a message's identity, each with the payload field that it is read from.
 SYMBOL_AND_STAMP = {"symbol": "symbol", "stamp": "timestamp"}
@@ -43,53 +45,39 @@ def start_deduplication(
     return start_publishing(kept, output, checkpoint, trigger_seconds, output_mode="update")
 
 
-def start_feed_monitor(
-    messages: DataFrame, path: str, checkpoint: str, trigger_seconds: float | None = TRIGGER_SECONDS
+def start_expiring_deduplication(
+    messages: DataFrame,
+    output: Topic,
+    checkpoint: str,
+    identity: Mapping[str, str] = SYMBOL_AND_STAMP,
+    memory_seconds: int = DELAY_SECONDS,
+    trigger_seconds: float | None = TRIGGER_SECONDS,
 ) -> StreamingQuery:
-    """Keep each `topic`'s totals in a table that is updated after every batch. Read it with `feed_totals`."""
-    totals = SnapshotTable(messages.sparkSession, path, keep_versions=KEPT_VERSIONS)
-    whole_topic = F.col("whole_topic")
-    # Every message is counted under its stamp, and once more under a key that stands for its whole topic.
-    counted = (
-        with_stamp(messages)
-        .withColumn("whole_topic", F.explode(F.lit([False, True])))
-        .withColumn("stamp", F.when(~whole_topic, F.col("stamp")))
-    )
-    seen = sightings(
-        counted,
-        ["topic", "whole_topic", "stamp"],
-        F.count("*").alias("messages"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-    )
-    contributions = seen.select(
-        "topic",
-        F.when(whole_topic, F.col("messages")).alias("messages"),
-        (~whole_topic & F.col("is_new")).cast("long").alias("unique_messages"),
-        F.when(F.col("stamp") != "", F.struct(F.col("first_seq").alias("seq"), "stamp")).alias("first"),
-        F.when(~whole_topic, F.struct(F.col("last_seq").alias("seq"), "stamp")).alias("latest"),
-    )
+    """Publish each message unless another of its identity arrived at most `memory_seconds` before it.
+
+    Batches must come in order of `arrived_at`. Only the identities of the last `memory_seconds` are remembered.
+    """
+    keys = list(identity)
+    memory = Journal(messages.sparkSession, f"{checkpoint}/last_seen", "".join(f"{key} string, " for key in keys) + "seen_at timestamp")
 
     def apply(batch: DataFrame, change: Change) -> None:
-        known = batch.unionByName(totals.read()) if totals.version() else batch
-        merged = known.groupBy("topic").agg(
-            F.max("messages").alias("messages"),
-            F.sum("unique_messages").alias("unique_messages"),
-            F.min("first").alias("first"),
-            F.max("latest").alias("latest"),
+        # In a period as long as the memory only an identity's first message can pass, so each task sends just that one.
+        periods = batch.groupBy(*keys, period_number("arrived_at", memory_seconds).alias("period")).agg(
+            F.min(F.struct("arrived_at", "seq", "payload")).alias("first"), F.max("arrived_at").alias("seen_at")
         )
-        totals.write(merged, change)
+        with cached(periods):
+            remembered = memory.read([change.number - 1]).drop("batch_no")
+            seen = remembered.union(periods.select(remembered.columns))
+            period = period_number("seen_at", memory_seconds)
+            earlier = seen.withColumn("period", period + 1).union(remembered.withColumn("period", period))
+            met = periods.drop("seen_at").unionByName(earlier, allowMissingColumns=True).groupBy(*keys, "period")
+            firsts = met.agg(F.min("first").alias("first"), F.max("seen_at").alias("seen_at")).dropna(subset="first")
+            is_copy = F.col("first.arrived_at") <= plus_seconds("seen_at", memory_seconds)
+            kept = firsts.where(~is_copy.eqNullSafe(True)).select("first.*", *keys, F.col(keys[0]).alias("message_key"))
+            output.publish(kept, delivery_name(change))
+            horizon = seen.agg(plus_seconds(F.max("seen_at"), -memory_seconds)).scalar()
+            memory.write(change.number, seen.where(F.col("seen_at") >= horizon).groupBy(*keys).agg(F.max("seen_at").alias("seen_at")))
+        memory.forget_before(change.number - 1)
 
-    return start_batches(contributions, apply, totals.has, checkpoint, trigger_seconds, output_mode="update")
-
-
-def feed_totals(table: SnapshotTable) -> DataFrame:
-    """What a feed monitor has published so far."""
-    return table.read().select(
-        "topic",
-        "messages",
-        "unique_messages",
-        (F.col("messages") - F.col("unique_messages")).alias("duplicates"),
-        F.col("first.stamp").alias("first_stamp"),
-        F.col("latest.stamp").alias("latest_stamp"),
-    )
+    identified = with_fields(messages, identity).select("seq", "arrived_at", "payload", *keys)
+    return start_batches(identified, apply, lambda change: memory.has(change.number), checkpoint, trigger_seconds)

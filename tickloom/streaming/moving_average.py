@@ -1,10 +1,11 @@
 """The moving average of a stream, in order of arrival.
 
-Keyed state would pass each symbol's ticks through a single task. Here the few prices that must be remembered
-are a table beside the checkpoint. They are put in front of each batch, which then goes through the same
+Keyed state would pass each symbol's ticks through a single task. Here each batch notes the last prices of its own
+symbols in a journal. Those are put in front of a later batch with the same symbols, which then goes through the same
 operator as history does and is split in the same way if one symbol dominates it.
 """
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -12,13 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import AVERAGE_TICKS, TRIGGER_SECONDS
-from tickloom.operators.averages import moving_averages
+from tickloom.operators.averages import with_moving_averages
+from tickloom.operators.series import Series
+from tickloom.operators.skew import min_split_rows
 from tickloom.operators.ticks import core_columns, usable
-from tickloom.sources.snapshots import Change, SnapshotTable
+from tickloom.sources.replay import cluster_batch_size
 from tickloom.sources.topics import Topic
-from tickloom.streaming.queries import cached, delivery_name, start_batches
+from tickloom.streaming.journal import Journal
+from tickloom.streaming.polls import Poll, start_polling
+from tickloom.streaming.queries import delivery_name
 
-_ORDER = ("batch_no", "seq")
+_ORDER = ("came_in", "seq")
+# Every so many batches the notes are folded into one, so that no batch reads more than this many.
+_FOLD_EVERY = 16
 
 
 def start_tick_averages(
@@ -28,23 +35,43 @@ def start_tick_averages(
     size: int = AVERAGE_TICKS,
     trigger_seconds: float | None = TRIGGER_SECONDS,
     shape: Callable[[DataFrame], DataFrame] = lambda averages: averages,
+    batch_size: int | None = None,
+    report: Callable[[Poll, float], None] = lambda poll, seconds: None,
 ) -> StreamingQuery:
     """Publish every usable tick with `sma`, the mean of its symbol's last `size` prices, as given by `shape`.
 
-    No tick is late, and the remembered prices survive a restart.
+    Rows are taken in batches of at most `batch_size`, which by default suits the cluster, and `report` is told how long
+    each took. No tick is late, and the remembered prices survive a restart.
     """
-    recent = SnapshotTable(ticks.sparkSession, f"{checkpoint}/recent_prices", keep_versions=2)
-
-    def apply(batch: DataFrame, change: Change) -> None:
-        with cached(batch.withColumn("batch_no", F.lit(change.number).cast("long"))) as arrived:
-            known = arrived.unionByName(recent.read()) if recent.version() else arrived
-            averages = moving_averages(known, size, _ORDER).where(F.col("batch_no") == change.number)
-            # The output comes first: if the prices have been saved, the batch counts as done.
-            output.publish(shape(averages.drop("batch_no")), delivery_name(change))
-            recent.write(_latest_per_symbol(known, size - 1), change)
-
-    stream = usable(ticks).select(*core_columns(ticks))
-    return start_batches(stream, apply, recent.has, checkpoint, trigger_seconds)
+    spark = ticks.sparkSession
+    seq_type = ticks.schema["seq"].dataType.simpleString()
+    notes = Journal(spark, f"{checkpoint}/recent_prices", f"symbol string, came_in bigint, seq {seq_type}, price double")
+
+    def apply(poll: Poll) -> None:
+        started, number = time.perf_counter(), poll.change.number
+        last_fold = (number - 1) // _FOLD_EVERY * _FOLD_EVERY
+        noted = notes.read(range(last_fold, number)).drop("batch_no")
+        arrived = usable(poll.rows).withColumn("came_in", F.lit(number).cast("long"))
+        averages = _averages(arrived, noted, size, may_be_heavy=poll.size > min_split_rows(spark))
+        # The output comes first: if the prices have been noted, the batch counts as done.
+        output.publish(shape(averages), delivery_name(poll.change))
+        prices = arrived.select(noted.columns)
+        notes.write(number, _latest_per_symbol(prices if number % _FOLD_EVERY else prices.union(noted), size - 1))
+        notes.forget_before(last_fold)
+        report(poll, time.perf_counter() - started)
+
+    finished = notes.latest()
+    rows, cap = ticks.select(*core_columns(ticks)), batch_size or cluster_batch_size(spark)
+    return start_polling(rows, apply, lambda change: change.number <= finished, checkpoint, cap, trigger_seconds)
+
+
+def _averages(arrived: DataFrame, noted: DataFrame, size: int, may_be_heavy: bool) -> DataFrame:
+    symbols = arrived.select("symbol")
+    earlier = noted.join(symbols.distinct() if may_be_heavy else symbols, "symbol", "left_semi")
+    known = arrived.unionByName(earlier, allowMissingColumns=True)
+    series = Series.of(known, ["symbol"], _ORDER, like=arrived) if may_be_heavy else Series(known, ("symbol",), _ORDER)
+    averaged = with_moving_averages(series, {"sma": size}).result()
+    return averaged.where(F.col("event_ts").isNotNull()).drop("came_in", "ticks_seen")
 
 
 def _latest_per_symbol(ticks: DataFrame, count: int) -> DataFrame:

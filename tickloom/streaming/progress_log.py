@@ -6,10 +6,12 @@ Polling a query's last progress skips some batches and repeats others. A listene
 import json
 import logging
 import threading
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
@@ -18,19 +20,13 @@ from tickloom.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
-_OBSERVED = "arrivals"
 _ENTRY = (
-    "processor string, query_run string, batch_id bigint, messages_processed bigint, total_time double, "
-    "late_rows bigint, watermark timestamp, first_seq bigint"
+    "processor string, batch_id bigint, messages_processed bigint, total_time double, finished_at double, "
+    "late_rows bigint"
 )
 _CLOSING_TIMEOUT_SECONDS = 60
 
 
-def observe_batches(messages: DataFrame) -> DataFrame:
-    """Have a stream of messages report where in the feed each batch begins."""
-    return messages.observe(_OBSERVED, F.min("seq").alias("first_seq"))
-
-
 class ProgressLog(StreamingQueryListener):
     """Writes one small JSON file per batch of the queries that it follows."""
 
@@ -79,11 +75,22 @@ class ProgressLog(StreamingQueryListener):
             "total_time",
         )
 
-    def batch_starts(self, processor: str) -> DataFrame:
-        """A processor's batches that held messages, with `closed_until`: the watermark of the batch before."""
-        closed_until = F.lag("watermark").over(Window.partitionBy("processor").orderBy("batch_id"))
-        own = self.batches().where(F.col("processor") == processor)
-        return own.withColumn("closed_until", closed_until).where(F.col("first_seq").isNotNull())
+    def record(
+        self, processor: str, batch_id: int, messages: int, seconds: float, finished_at: float, late_rows: int = 0
+    ) -> None:
+        """Log a batch that ended `finished_at` seconds after the epoch."""
+        entry = {
+            "processor": processor,
+            "batch_id": batch_id,
+            "messages_processed": messages,
+            "total_time": seconds,
+            "finished_at": finished_at,
+            "late_rows": late_rows,
+        }
+        (self._folder / f"{batch_id}-{uuid.uuid4().hex}.json").write_text(json.dumps(entry))
+        log.info("%(processor)s batch %(batch_id)d: %(messages_processed)d messages in %(total_time).3f s", entry)
+        if late_rows:
+            log.warning("%(processor)s batch %(batch_id)d dropped late ticks for %(late_rows)d windows", entry)
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         pass
@@ -95,21 +102,10 @@ class ProgressLog(StreamingQueryListener):
         # An idle query also reports now and then, without having run a batch.
         if processor is None or "addBatch" not in progress.durationMs:
             return
-        observed = progress.observedMetrics.get(_OBSERVED)
-        entry = {
-            "processor": processor,
-            "query_run": str(progress.runId),
-            "batch_id": progress.batchId,
-            "messages_processed": progress.numInputRows,
-            "total_time": progress.durationMs["triggerExecution"] / 1000,
-            "late_rows": sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators),
-            "watermark": progress.eventTime.get("watermark"),
-            "first_seq": observed and observed.first_seq,
-        }
-        (self._folder / f"{progress.runId}-{progress.batchId}.json").write_text(json.dumps(entry))
-        log.info("%(processor)s batch %(batch_id)d: %(messages_processed)d messages in %(total_time).3f s", entry)
-        if entry["late_rows"]:
-            log.warning("%(processor)s batch %(batch_id)d dropped late ticks for %(late_rows)d windows", entry)
+        seconds = progress.durationMs["triggerExecution"] / 1000
+        finished_at = datetime.fromisoformat(progress.timestamp).timestamp() + seconds
+        late_rows = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        self.record(processor, progress.batchId, progress.numInputRows, seconds, finished_at, late_rows)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         with self._changed:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.defaults import DELAY_SECONDS, TRIGGER_SECONDS
+from tickloom.functions.times import plus_seconds
 from tickloom.operators.ticks import usable
-from tickloom.session import core_count, heap_bytes, is_local
+from tickloom.operators.windows import CLOCK, CLOCK_LEAD_SECONDS
+from tickloom.session import core_count, is_local
 from tickloom.sources.snapshots import Change
 from tickloom.sources.storage import Location
 from tickloom.sources.topics import Topic
@@ -28,38 +30,28 @@ _STATE_ON_DISK = {
 }
 # Session windows are merged before the shuffle too, so that a busy symbol sends few rows to its task.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-# A generous allowance for the state that one input row can cause.
-_STATE_BYTES_PER_ROW = 2_048
 _starting = threading.Lock()
 
 
 def watermarked(ticks: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """The usable ticks, with a watermark that trails the latest of them. Other rows cannot move it."""
-    return usable(ticks).withWatermark("event_ts", f"{delay_seconds} seconds")
+    timed = usable(ticks).withColumn(CLOCK, plus_seconds("event_ts", CLOCK_LEAD_SECONDS))
+    return timed.withWatermark(CLOCK, f"{delay_seconds} seconds")
 
 
 def start_table(
-    rows: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger_seconds: float | None = TRIGGER_SECONDS,
-    state_on_disk: bool = True,
+    rows: DataFrame, path: str, checkpoint: str, trigger_seconds: float | None = TRIGGER_SECONDS
 ) -> StreamingQuery:
     """Append a stream to a Parquet table. Spark's readers see each row once, even if a batch was redone."""
     writer = rows.writeStream.format("parquet").option("path", path)
-    return _start(rows.sparkSession, writer, checkpoint, trigger_seconds, state_on_disk)
-
+    return _start(rows.sparkSession, writer, checkpoint, trigger_seconds)
 
-def drain_to_table(rows: DataFrame, folder: str, input_rows: int | None = None) -> DataFrame:
-    """Append what a stream has so far to `<folder>/table`, resuming from `<folder>/checkpoint`, and read it.
 
-    If the stream will only ever read `input_rows` and their state is sure to fit, it is kept on the heap, which
-    is several times faster.
-    """
-    spark, table = rows.sparkSession, f"{folder}/table"
-    state_on_disk = input_rows is None or input_rows * _STATE_BYTES_PER_ROW > heap_bytes(spark)
-    finish(start_table(rows, table, f"{folder}/checkpoint", None, state_on_disk))
-    return spark.read.schema(rows.schema).parquet(table)
+def drain_to_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Append what a stream has so far to `<folder>/table`, resuming from `<folder>/checkpoint`, and read it."""
+    table = f"{folder}/table"
+    finish(start_table(rows, table, f"{folder}/checkpoint", None))
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
 def start_batches(
@@ -136,17 +128,13 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 def _start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    checkpoint: str,
-    trigger_seconds: float | None,
-    state_on_disk: bool = True,
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger_seconds: float | None
 ) -> StreamingQuery:
     if trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
-    settings = _MERGE_SESSIONS_EARLY | (_STATE_ON_DISK if state_on_disk else {})
+    settings = _MERGE_SESSIONS_EARLY | _STATE_ON_DISK
     if is_local(spark):
         # Every shuffle partition is a state store to open and commit in each batch. One machine has no use for 200.
         settings["spark.sql.shuffle.partitions"] = str(core_count(spark))

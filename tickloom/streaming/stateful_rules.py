@@ -1,6 +1,7 @@
 """A user's own rule with memory per symbol, on a stream."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -23,6 +24,7 @@ ANCHOR_ALERT = (
     "seq bigint, symbol string, event_ts timestamp, anchor_price double, price double, price_change_pct double"
 )
 
+_TICKS_AT_ONCE = 10_000
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -36,7 +38,7 @@ def apply_stateful_rule(
     stream's checkpoint and never expires. A tick is a dict, with None for null and times as naive UTC
     datetimes. Records other than None make up the result.
 
-    A symbol's ticks of one batch are sorted in one task, so read the stream in batches of capped size.
+    A symbol's ticks of one batch are sorted in one task, at about 40 bytes each, so keep deliveries moderate.
     """
     fields = as_struct_type(output_schema).fields
     names = [field.name for field in fields]
@@ -45,17 +47,19 @@ def apply_stateful_rule(
     wire_schema = StructType([StructField(f.name, LongType() if f.name in times else f.dataType) for f in fields])
 
     def apply(key: tuple, chunks: Iterable[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
-        state, rows = memory.getOption, []
-        for tick in _in_arrival_order(list(chunks)):
-            state, record = rule(state, tick)
-            if record:
-                rows.append([_micros(record.get(name)) if name in times else record.get(name) for name in names])
+        state = memory.getOption
+        for some in _in_arrival_order(chunks):
+            rows = []
+            for tick in some:
+                state, record = rule(state, tick)
+                if record:
+                    rows.append([_micros(record.get(name)) if name in times else record.get(name) for name in names])
+            if rows:
+                yield pd.DataFrame(rows, columns=names, dtype=object)
         if state is not None:
             memory.update(state)
         elif memory.exists:
             memory.remove()
-        if rows:
-            yield pd.DataFrame(rows, columns=names, dtype=object)
 
     return (
         usable(ticks)
@@ -76,8 +80,8 @@ class StatefulRuleDetector(RuleDetector):
 
     def __call__(self, ticks: DataFrame) -> DataFrame:
         if ticks.isStreaming:
-            return apply_stateful_rule(ticks, self.rule, self.state_schema, self.schema)
-        return map_records_with_state(usable(ticks), ["symbol"], ["seq"], self.rule, self.schema)
+            return apply_stateful_rule(ticks, self.rule, self.state_schema, self.schema_for(ticks))
+        return map_records_with_state(usable(ticks), ["symbol"], ["seq"], self.rule, self.schema_for(ticks))
 
 
 def anchor_rule(threshold: float = MOMENTUM_THRESHOLD) -> StatefulRule:
@@ -96,16 +100,24 @@ def anchor_rule(threshold: float = MOMENTUM_THRESHOLD) -> StatefulRule:
     return rule
 
 
-def _in_arrival_order(chunks: list[pd.DataFrame]) -> Iterator[Record]:
-    arrays = {name: np.concatenate([chunk[name].to_numpy() for chunk in chunks]) for name in chunks[0].columns}
+def _in_arrival_order(chunks: Iterable[pd.DataFrame]) -> Iterator[list[Record]]:
+    """One symbol's ticks, a few at a time. Until its turn a tick is only some numbers in arrays."""
+    parts = defaultdict(list)
+    for chunk in chunks:
+        symbol = chunk["symbol"].iat[0]
+        for name in chunk.columns:
+            if name != "symbol":
+                parts[name].append(chunk[name].to_numpy())
+    arrays = {name: np.concatenate(parts.pop(name)) for name in list(parts)}
     arrays["event_ts"] = arrays["event_ts"].astype("datetime64[us]")
     order = arrays["seq"].argsort(kind="stable")
-    columns = {name: values[order].tolist() for name, values in arrays.items()}
-    # pandas has turned null numbers into NaN, and the integers beside them into floats.
-    for name in columns.keys() & OPTIONAL_FIELDS.keys():
-        number = int if OPTIONAL_FIELDS[name] == "int" else float
-        columns[name] = [None if math.isnan(value) else number(value) for value in columns[name]]
-    return (dict(zip(columns, row)) for row in zip(*columns.values()))
+    for start in range(0, len(order), _TICKS_AT_ONCE):
+        columns = {name: values[order[start : start + _TICKS_AT_ONCE]].tolist() for name, values in arrays.items()}
+        # pandas has turned null numbers into NaN, and the integers beside them into floats.
+        for name in columns.keys() & OPTIONAL_FIELDS.keys():
+            number = int if OPTIONAL_FIELDS[name] == "int" else float
+            columns[name] = [None if math.isnan(value) else number(value) for value in columns[name]]
+        yield [dict(zip(columns, row), symbol=symbol) for row in zip(*columns.values())]
 
 
 def _micros(time: datetime | None) -> int | None:

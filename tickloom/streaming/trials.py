@@ -1,30 +1,29 @@
-"""Trials of detectors on a recorded feed that is played back live."""
+"""Trials of detectors on a recorded feed that is played back live, a period of `arrived_at` per trigger."""
 
-import logging
+import time
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.defaults import DELAY_SECONDS, TEST_BATCHES, TRIGGER_SECONDS
+from tickloom.defaults import DELAY_SECONDS, TRIGGER_SECONDS
+from tickloom.functions.times import DAY, period_number, seconds_between
 from tickloom.operators.configured_runs import runnable
 from tickloom.operators.decoding import valid_ticks
-from tickloom.operators.detectors import KINDS, Detector, Momentum, configured, from_messages
-from tickloom.operators.lateness import window_end, with_batch_fate
-from tickloom.operators.metrics import totals_until_idle, with_performance
+from tickloom.operators.detectors import KINDS, Detector, Momentum, configured, from_messages, to_messages
+from tickloom.operators.lateness import window_end
 from tickloom.sources.replay import Replay
-from tickloom.sources.storage import checkpointed
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.detectors import start_detectors
+from tickloom.streaming.lateness import VERDICT_COLUMNS, start_late_marking
+from tickloom.streaming.queries import running, start_publishing, watermarked
 
-log = logging.getLogger(__name__)
-
-DELIVERIES = 4
+# A message counts as captured if its batch has been published this soon after it was released.
+DEADLINE_SECONDS = 3.0
 
 
 class LateTrial(NamedTuple):
-    batches: DataFrame
     dropped_ticks: DataFrame
     signals: DataFrame
 
@@ -33,92 +32,89 @@ def late_trial(
     messages: DataFrame,
     path: str,
     detector: Momentum = Momentum(),
-    deliveries: int = DELIVERIES,
+    period_seconds: int = DAY,
     trigger_seconds: float = TRIGGER_SECONDS,
     delay_seconds: int = DELAY_SECONDS,
 ) -> LateTrial:
-    """Play a feed to a live momentum detector and find the very ticks that it dropped as late.
+    """Play a feed to a live momentum detector, and set aside the ticks that come after their window has closed.
 
-    The feed is paced so that the detector keeps up, as it would in real time. A tick can only be late for
-    windows that earlier deliveries closed, so more deliveries come closer to a continuous feed.
+    Windows close by the seconds of `arrived_at`, as they would have in real time. So neither the dropped ticks nor the
+    signals depend on `period_seconds`, which sets how much faster than that the feed is played.
     """
     spark = messages.sparkSession
-    replay = Replay(messages, f"{path}/input", deliveries)
-    output = FolderTopic(f"{path}/output")
-    with start_detectors(
-        spark,
-        replay.topic,
-        output,
-        f"{path}/checkpoint",
-        {detector.kind: detector},
-        trigger_seconds=trigger_seconds,
-        delay_seconds=delay_seconds,
-    ) as live:
-        for _ in replay.in_deliveries(deliveries, trigger_seconds):
-            live.catch_up()
-
-    starts = live.progress.batch_starts(detector.kind)
-    ticks = checkpointed(valid_ticks(messages).select("seq", "symbol", "event_ts", "price"))
-    dropped = with_batch_fate(ticks, starts, detector.window_size).where("dropped").drop("dropped")
-    losses = dropped.groupBy("batch_id").agg(
-        F.count("*").alias("dropped_ticks"),
-        F.count_distinct("symbol", window_end(detector.window_size)).alias("windows_hit"),
-    )
-    batches = starts.join(losses, "batch_id", "left").select(
-        "batch_id",
-        F.col("messages_processed").alias("messages"),
+    replay = Replay(messages.select("seq", "arrived_at", "payload"), f"{path}/input", period_number("arrived_at", period_seconds))
+    ticks = valid_ticks(replay.topic.stream(spark))
+    marked, output = FolderTopic(f"{path}/marked", f"{ticks.schema.toDDL()}, {VERDICT_COLUMNS}"), FolderTopic(f"{path}/output")
+    signals = to_messages(detector(watermarked(marked.stream(spark).where("NOT is_late"), delay_seconds)), detector)
+    with (
+        running(start_late_marking(ticks, marked, f"{path}/marking", detector.window_size, delay_seconds, trigger_seconds)) as marking,
+        running(start_publishing(signals, output, f"{path}/detecting", trigger_seconds)) as detecting,
+    ):
+        for _ in replay.deliveries(trigger_seconds):
+            pass
+        marking.processAllAvailable()
+        detecting.processAllAvailable()
+    dropped = marked.read(spark).where("is_late").select(
+        "seq",
+        "symbol",
+        "event_ts",
+        "price",
+        "arrived_at",
+        window_end(detector.window_size).alias("window_end"),
         "closed_until",
-        *(F.zeroifnull(name).alias(name) for name in ("dropped_ticks", "windows_hit")),
+        seconds_between("event_ts", "arrived_at").alias("delay_seconds"),
     )
-    return LateTrial(batches, dropped, from_messages(output.read(spark)))
+    return LateTrial(dropped, from_messages(output.read(spark)))
 
 
 def race(
     messages: DataFrame,
     path: str,
     detectors: Mapping[str, Detector],
-    deliveries: int = DELIVERIES,
+    period_seconds: int = DAY // 2,
     trigger_seconds: float = TRIGGER_SECONDS,
-    grace_seconds: float | None = None,
+    deadline_seconds: float = DEADLINE_SECONDS,
 ) -> DataFrame:
-    """Play a feed to several live detectors at one delivery per trigger, and measure how each of them copes.
+    """Play a feed to several live detectors at once, let them all finish, and report how each of them coped.
 
-    They are stopped `grace_seconds` after the last delivery, which leaves a slow one with a capture rate below
-    100. Without that limit, they all finish.
+    A message's latency runs from its release to the end of the batch that published its result. `capture_rate` is the
+    percentage with a latency within `deadline_seconds`, and `throughput` is messages per second of work.
     """
     spark = messages.sparkSession
-    replay = Replay(messages, f"{path}/input", deliveries)
+    period = period_number("arrived_at", period_seconds)
+    replay = Replay(messages.select("seq", "arrived_at", "payload"), f"{path}/input", period)
+    sizes = dict(messages.groupBy(period).count().collect())
+    releases, produced = [], 0
     output = FolderTopic(f"{path}/output")
-    checkpoint = f"{path}/checkpoint"
-    with start_detectors(spark, replay.topic, output, checkpoint, detectors, None, trigger_seconds) as live:
-        for number in replay.in_deliveries(deliveries, trigger_seconds):
-            log.info("released delivery %d of %d", number, deliveries)
-        if grace_seconds is None:
-            live.catch_up()
-        else:
-            live.wait(grace_seconds)
-
-    entrants = messages.agg(F.count("*").alias("produced")).select(
-        F.explode(F.lit(list(detectors))).alias("processor_id"), "produced"
+    with start_detectors(spark, replay.topic, output, f"{path}/checkpoint", detectors, None, trigger_seconds) as live:
+        for number in replay.deliveries(trigger_seconds):
+            releases.append(F.struct(F.lit(produced), F.lit(produced + sizes[number]), F.lit(time.time())))
+            produced += sizes[number]
+        live.catch_up()
+
+    # Releases and batches are both consecutive stretches of the feed, so their overlaps place every message.
+    reached = F.sum("messages_processed").over(Window.partitionBy("processor").orderBy("batch_id"))
+    batches = live.progress.batches().where("messages_processed > 0").withColumn("reached", reached)
+    overlap = F.least("reached", "high") - F.greatest(F.col("reached") - F.col("messages_processed"), "low")
+    latency = F.col("finished_at") - F.col("released_at")
+    measured = (
+        batches.select("*", F.inline(F.array(*releases).cast("array<struct<low: long, high: long, released_at: double>>")))
+        .where(overlap > 0)
+        .groupBy("processor")
+        .agg(
+            F.count_distinct("batch_id").alias("batches"),
+            F.sum(overlap).alias("processed"),
+            (1000 * F.sum(overlap * latency) / F.sum(overlap)).alias("avg_latency_ms"),
+            (1000 * F.max(latency)).alias("max_latency_ms"),
+            F.try_divide(F.sum(overlap), F.sum(overlap * F.col("total_time") / F.col("messages_processed"))).alias("throughput"),
+            (100 * F.sum(F.when(latency <= deadline_seconds, overlap).otherwise(0)) / F.sum(overlap)).alias("capture_rate"),
+        )
     )
-    working = _with_messages(live.progress.batch_log())
-    measured = with_performance(entrants, working).fillna(0, ["processed", "capture_rate"])
-    return measured.withColumnsRenamed({"processor_id": "processor", "polls": "batches"})
-
-
-def performance_test(
-    messages: DataFrame, path: str, name: str, detector: Detector, batches: int = TEST_BATCHES
-) -> DataFrame:
-    """Time one detector with the cluster to itself, over a feed cut into about `batches`, and total them all."""
-    spark = messages.sparkSession
-    replay = Replay(messages, f"{path}/input", batches)
-    output = FolderTopic(f"{path}/output")
-    checkpoint = f"{path}/checkpoint"
-    for _ in replay.as_backlog():
-        live = start_detectors(spark, replay.topic, output, checkpoint, {name: detector}, replay.batch_size, None)
-        live.finish()
-    working = _with_messages(live.progress.batch_log())
-    return totals_until_idle(working, working.count()).withColumnRenamed("processor_id", "processor")
+    entrants = spark.createDataFrame(
+        [(name, repr(detector), float(deadline_seconds), produced) for name, detector in detectors.items()],
+        "processor string, settings string, deadline_seconds double, produced long",
+    )
+    return entrants.join(measured, "processor", "left").fillna(0, ["batches", "processed"])
 
 
 def usual_detectors(processors: DataFrame) -> dict[str, Detector]:
@@ -132,8 +128,3 @@ def usual_detectors(processors: DataFrame) -> dict[str, Detector]:
         .select("kind", "usual.size", "usual.threshold")
     )
     return {kind: configured(kind) for kind in KINDS} | {row.kind: configured(*row) for row in most_used.collect()}
-
-
-def _with_messages(batch_log: DataFrame) -> DataFrame:
-    """Leave out the batches that only closed windows."""
-    return batch_log.where(F.col("messages_processed") > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import AVERAGE_SECONDS, DELAY_SECONDS
 from tickloom.functions.times import micros_between, period_number, plus_seconds
 from tickloom.operators.audit import with_tick_identity
-from tickloom.operators.windows import last_tick, tick_count
+from tickloom.operators.windows import CLOCK, clock_window, event_time, last_tick, tick_count
 from tickloom.streaming.queries import watermarked
 
 # Messages are paired within stretches of this many latency limits, so few lie close enough to the next one.
@@ -21,14 +21,13 @@ def distinct_tick_averages(
     Copies are merged by an aggregation. Unlike `dropDuplicates`, it does so before the shuffle too, and keeps
     a tick that is behind the watermark for as long as its window is open.
     """
-    window = F.window("event_ts", f"{seconds} seconds")
     return (
         watermarked(ticks, delay_seconds)
-        .groupBy(window, "symbol", F.unix_micros("event_ts").alias("instant"), "price", "volume")
+        .groupBy(clock_window(seconds), "symbol", "event_ts", "price", "volume")
         .count()
         .groupBy("window", "symbol")
         .agg(tick_count(), F.avg("price").alias("sma"))
-        .select("symbol", F.col("window.start").alias("window_start"), "tick_count", "sma")
+        .select("symbol", event_time("window.start").alias("window_start"), "tick_count", "sma")
     )
 
 
@@ -36,11 +35,11 @@ def finished_stretches(ticks: DataFrame, gap_seconds: int = 30, delay_seconds: i
     """Each stretch of a symbol's activity, once the symbol has been silent for more than `gap_seconds`."""
     return (
         watermarked(ticks, delay_seconds)
-        .groupBy("symbol", F.session_window("event_ts", f"{gap_seconds} seconds"))
+        .groupBy("symbol", F.session_window(CLOCK, f"{gap_seconds} seconds"))
         .agg(tick_count(), last_tick())
         .select(
             "symbol",
-            F.col("session_window.start").alias("first_ts"),
+            event_time("session_window.start").alias("first_ts"),
             F.col("last.event_ts").alias("last_ts"),
             "tick_count",
             F.col("last.price").alias("last_price"),
