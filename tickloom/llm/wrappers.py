@@ -11,6 +11,7 @@ import itertools
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,11 +31,14 @@ _FURNITURE_WORDS = frozenset(
 )
 # A name with one of these words describes its element, as in `has-sidebar`, and does not say what it is.
 _QUALIFIERS = frozenset("has with no without category tag".split())
-
-# A text is template if this share of a host's distinct pages, and at least two, have it in the same slot.
-_TEMPLATE_SHARE = 0.8
-# The content region narrows to a child slot that holds this share of its varying prose.
-_REGION_SHARE = 0.6
+_CONTENT_TAGS = ("article", "main")
+
+# A text is constant if this share of a host's distinct pages have it in the same slot. It takes this many of them to
+# cut it out of the content region, since two pages may agree by chance.
+_TEMPLATE_SHARE, _MIN_TEMPLATE_PAGES = 0.8, 3
+# The content region narrows to a child slot that holds this share of its varying prose, or that share once the
+# headline has been reached.
+_REGION_SHARE, _BODY_SHARE = 0.6, 0.8
 # This many equal layouts in a row are a list of records, such as comments or teasers, and share a slot.
 _MIN_RECORDS = 3
 # Longer lists of children are aligned in stretches, since matching is quadratic.
@@ -78,11 +82,25 @@ def main_texts(sources: Sequence[str]) -> list[str]:
     return [wrapper.content(page) for page in pages]
 
 
+class _Label(NamedTuple):
+    """What must be equal for two elements to match."""
+
+    tag: str
+    name: tuple[str, ...] = ()
+    is_marked_furniture: bool = False
+
+    @classmethod
+    def of(cls, element: Element) -> _Label:
+        names = [name for name in element.names if _QUALIFIERS.isdisjoint(name)]
+        marked = element.tag in _FURNITURE_TAGS or not all(map(_FURNITURE_WORDS.isdisjoint, names))
+        return cls(element.tag, names[0] if names else (), marked)
+
+
 @dataclass(frozen=True, eq=False)
 class _Shape:
     """An element's layout without its text. Equal layouts are one object."""
 
-    label: tuple
+    label: _Label
     children: tuple[_Shape, ...]
 
 
@@ -90,17 +108,17 @@ class _Shape:
 class _Slot:
     """A place in a host's layout. Running text has a slot for each kind of element, in whatever order it comes."""
 
-    label: tuple
+    label: _Label
     parent: _Slot | None = None
     layouts: list[_Slot] = field(default_factory=list)
-    texts: dict[tuple, _Slot] = field(default_factory=dict)
+    texts: dict[_Label, _Slot] = field(default_factory=dict)
     alignments: dict[_Shape, list[_Slot]] = field(default_factory=dict)
     holds_records: bool = False
     is_furniture: bool = False
 
     @property
     def tag(self) -> str:
-        return self.label[0]
+        return self.label.tag
 
     def lineage(self) -> Iterator[_Slot]:
         slot = self
@@ -114,7 +132,7 @@ _Page = list[tuple[_Slot, Block]]
 
 class _Wrapper:
     def __init__(self) -> None:
-        self._root = _Slot(("body", (), False))
+        self._root = _Slot(_Label("body"))
         self._shapes: dict[tuple, _Shape] = {}
         self._template: set[tuple[_Slot, str]] = set()
         self._prose: Counter[_Slot] = Counter()
@@ -128,31 +146,32 @@ class _Wrapper:
 
     def settle(self, pages: list[_Page]) -> None:
         """Decide which slots are furniture, which texts are template, and where the varying prose lies."""
-        everything = _prose_below((slot, block) for page in pages for slot, block in page)
-        self._mark_furniture(self._root, everything)
-        bodies = [[(slot, block) for slot, block in page if not slot.is_furniture] for page in pages]
-        distinct = list({tuple(block.text for _, block in body if not block.link_chars): body for body in bodies if body}.values())
+        self._mark_furniture(self._root, _prose_below(entry for page in pages for entry in page))
+        bodies = filter(None, ([entry for entry in page if not entry[0].is_furniture] for page in pages))
+        distinct = {tuple(block.text for _, block in body if block.prose): body for body in bodies}.values()
         votes = Counter(entry for body in distinct for entry in {(slot, block.text) for slot, block in body})
         constant = {entry for entry, count in votes.items() if count >= max(2, _TEMPLATE_SHARE * len(distinct))}
-        # Where constant and varying text share a slot and the constant part prevails, the pages are versions of one text.
+        # Where a slot has varying text but more constant text, the pages are versions of one article.
         fixed, varying = Counter(), Counter()
         for (slot, text), count in votes.items():
             (fixed if (slot, text) in constant else varying)[slot] += count * len(text)
-        self._template = {(slot, text) for slot, text in constant if not 0 < varying[slot] < fixed[slot]}
-        self._prose = _prose_below(entry for body in distinct for entry in body if not self._is_template(*entry))
+        constant = {(slot, text) for slot, text in constant if not 0 < varying[slot] < fixed[slot]}
+        blocks = (entry for body in distinct for entry in body)
+        self._prose = _prose_below((slot, block) for slot, block in blocks if (slot, block.text) not in constant)
+        self._template = {entry for entry in constant if votes[entry] >= _MIN_TEMPLATE_PAGES}
 
     def content(self, page: _Page) -> str:
         """The varying text in the content region, and the headline if it stands outside."""
-        blocks = [(slot, block) for slot, block in page if not slot.is_furniture and not self._is_template(slot, block)]
+        blocks = [(slot, block.text) for slot, block in page if not slot.is_furniture]
+        blocks = [entry for entry in blocks if entry not in self._template]
         present = {ancestor for slot in {slot for slot, _ in blocks} for ancestor in slot.lineage()}
         region = self._root
         while region.tag != "article" and (narrower := self._narrowed(region, present)):
             region = narrower
-        kept = {slot for slot in present if (region in slot.lineage() and not self._is_links(slot, region)) or slot.tag == "h1"}
-        return "\n".join(block.text for slot, block in blocks if slot in kept)
-
-    def _is_template(self, slot: _Slot, block: Block) -> bool:
-        return (slot, block.text) in self._template
+        kept = {slot for slot in present if region in slot.lineage() and not self._is_links(slot, region)}
+        if all(slot.tag != "h1" for slot in kept):
+            kept |= {slot for slot in present if slot.tag == "h1" and self._prose[slot]}
+        return "\n".join(text for slot, text in blocks if slot in kept)
 
     def _is_links(self, slot: _Slot, region: _Slot) -> bool:
         """Whether a slot lies in a list or box that holds nothing but links on any page."""
@@ -161,31 +180,37 @@ class _Wrapper:
     def _narrowed(self, region: _Slot, present: set[_Slot]) -> _Slot | None:
         """The child to which a page's region narrows, judged by the prose of all the host's pages."""
         layouts = [slot for slot in region.layouts if slot in present]
-        single = [slot for slot in layouts if not self._is_list(slot)]
-        if not single:
+        rivals = [slot for slot in layouts if not self._is_list(slot)]
+        rivals = [slot for slot in rivals if slot.tag in _CONTENT_TAGS] or rivals
+        if not rivals:
             return None
-        best = max(single, key=lambda slot: (slot.tag in ("article", "main"), self._prose[slot]))
-        beside = self._prose[region] - sum(self._prose[slot] for slot in region.layouts)
-        rivals = [slot for slot in single if slot.tag == best.tag] if best.tag in ("article", "main") else single
-        if any(slot is not best and slot.label == best.label and (slot.label[1] or slot.tag == "section") for slot in layouts):
+        best = max(rivals, key=self._prose.__getitem__)
+        is_one_of_several_parts = sum(slot.label == best.label for slot in layouts) > 1
+        if is_one_of_several_parts and (best.label.name or best.tag == "section"):
             return None
-        return best if self._prose[best] >= _REGION_SHARE * (beside + sum(self._prose[slot] for slot in rivals)) else None
+        running_text = self._prose[region] - sum(self._prose[slot] for slot in region.layouts)
+        has_headline = any(slot.tag == "h1" and slot in present for slot in region.texts.values())
+        share = _BODY_SHARE if has_headline else _REGION_SHARE
+        return best if self._prose[best] >= share * (running_text + sum(map(self._prose.__getitem__, rivals))) else None
 
     def _is_list(self, slot: _Slot) -> bool:
         in_records = sum(self._prose[child] for child in slot.layouts if child.holds_records and child.layouts)
-        return slot.holds_records or in_records > _REGION_SHARE * self._prose[slot] and slot.tag not in ("article", "main")
+        return slot.holds_records or (in_records > _REGION_SHARE * self._prose[slot] and not _has_headline(slot))
 
     def _mark_furniture(self, slot: _Slot, prose: Counter[_Slot]) -> None:
         """A marked element that holds the headline and most of the prose wraps the page, whatever it is called."""
+        is_header = "header" in (slot.tag, *slot.label.name)
         for child in (*slot.layouts, *slot.texts.values()):
             wraps_page = prose[child] > _REGION_SHARE * prose[self._root] and _has_headline(child)
-            heads_article = child.tag == "h1" and slot.parent and not slot.parent.is_furniture and slot.parent.parent
-            child.is_furniture = (slot.is_furniture and not heads_article) or (child.label[2] and not wraps_page)
+            heads_article = child.tag == "h1" and is_header and slot.parent is not self._root
+            inherited = slot.parent.is_furniture if heads_article else slot.is_furniture
+            child.is_furniture = inherited or (child.label.is_marked_furniture and not wraps_page)
             self._mark_furniture(child, prose)
 
     def _outline(self, element: Element, shapes: dict[int, _Shape]) -> _Shape:
-        children = [self._outline(child, shapes) for child in element.children if isinstance(child, Element) and not child.is_hidden]
-        key = (_label(element), tuple(child for child in children if child.label[0] not in TEXT_TAGS))
+        shown = (child for child in element.children if isinstance(child, Element) and not child.is_hidden)
+        children = [self._outline(child, shapes) for child in shown]
+        key = (_Label.of(element), tuple(child for child in children if child.label.tag not in TEXT_TAGS))
         if key not in self._shapes:
             self._shapes[key] = _Shape(*key)
         shapes[id(element)] = self._shapes[key]
@@ -210,21 +235,15 @@ class _Wrapper:
                 self._place(child, next(layouts), shapes, page)
 
 
-def _label(element: Element) -> tuple:
-    """What must be equal for two elements to match: the tag, the first name, and whether they are furniture."""
-    marked = any(not _FURNITURE_WORDS.isdisjoint(name) and _QUALIFIERS.isdisjoint(name) for name in element.names)
-    return element.tag, element.names[0] if element.names else (), marked or element.tag in _FURNITURE_TAGS
-
-
 def _has_headline(slot: _Slot) -> bool:
     return slot.tag in ("h1", "main") or any(map(_has_headline, (*slot.layouts, *slot.texts.values())))
 
 
 def _prose_below(blocks: Iterator[tuple[_Slot, Block]]) -> Counter[_Slot]:
-    """For each slot, the characters outside links in it and its descendants."""
+    """For each slot, the prose in it and its descendants."""
     own, below = Counter(), Counter()
     for slot, block in blocks:
-        own[slot] += len(block.text) - block.link_chars if 2 * block.link_chars < len(block.text) else 0
+        own[slot] += block.prose
     for slot, characters in own.items():
         for ancestor in slot.lineage():
             below[ancestor] += characters
@@ -236,7 +255,8 @@ def _grow(parent: _Slot, shapes: Sequence[_Shape]) -> list[_Slot]:
     runs: list[tuple[_Shape, int]] = []
     for shape, equal in itertools.groupby(shapes):
         count = len(list(equal))
-        runs += [(shape, count)] if count >= _MIN_RECORDS and (shape.label[1] or shape.label[0] != "div" or shape.children) else [(shape, 1)] * count
+        is_bare = not shape.label.name and not shape.children and shape.label.tag in ("div", "td")
+        runs += [(shape, 1)] * count if is_bare or count < _MIN_RECORDS else [(shape, count)]
     assigned, cursor = [], 0
     for start in range(0, len(runs), _STRETCH):
         stretch, known = runs[start : start + _STRETCH], parent.layouts[cursor : cursor + 2 * _STRETCH]
