@@ -41,6 +41,11 @@ class Block:
     text: str
     link_chars: int
 
+    @property
+    def prose(self) -> int:
+        """The characters outside links, or 0 if links make up half of the block."""
+        return len(self.text) - self.link_chars if 2 * self.link_chars < len(self.text) else 0
+
 
 @dataclass(slots=True)
 class Element:
