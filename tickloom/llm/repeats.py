@@ -66,12 +66,13 @@ def without_repeats(documents: DataFrame, min_bytes: int = 50, block_bytes: int
     starts = F.transform(spans, lambda span: _character_boundary(data, span.start, -1))
     ends = F.transform(spans, lambda span: _character_boundary(data, span.end, 1))
     cleaned = F.col("row").withField("text", _without(data, starts, ends))
-    return _with_spans(documents, min_bytes, block_bytes).select(F.inline(F.array(cleaned)))
+    return _with_spans(documents, min_bytes, block_bytes).select(cleaned.alias("row")).select("row.*")
 
 
 def _with_spans(documents: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    texts = documents.select(F.col("doc_id").cast("long"), data.alias("bytes"), F.struct("*").withField("text", F.lit("")).alias("row"))
+    other_columns = F.struct("*").withField("text", F.lit(""))
+    texts = documents.select(F.col("doc_id").cast("long"), data.alias("bytes"), other_columns.alias("row"))
     found = repeated_stretches(texts, min_bytes, block_bytes)
     stretches = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("stretches"))
     marked = texts.join(stretches.select("doc_id", _merged(F.col("stretches")).alias("spans")), "doc_id", "left")
