@@ -47,6 +47,11 @@ def hashed_into(count: int | Column, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
 
 
+def is_sampled(share: float | Column, *keys: str | Column) -> Column:
+    """True for about that share of all keys, and always for the same ones."""
+    return hashed_into(2**30, *keys) < share * 2**30
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:

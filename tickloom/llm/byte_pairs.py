@@ -33,7 +33,8 @@ WITH RECURSIVE steps(word, position, token, is_final) AS (
            CASE WHEN position = choice & 4294967295 THEN choice >> 32 ELSE token END::INTEGER,
            choice IS NULL
     FROM (
-        SELECT word, position, token, previous, min((merged::BIGINT << 32) + position) OVER (PARTITION BY word) AS choice
+        SELECT word, position, token, previous,
+               min((merged::BIGINT << 32) + position) OVER (PARTITION BY word) AS choice
         FROM (
             SELECT word, position, token, lead(token) OVER along AS following, lag(position) OVER along AS previous
             FROM steps WHERE NOT is_final
@@ -109,7 +110,8 @@ def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, wit
             yield from engine.with_decoded(encoded) if with_decoded else [encoded]
 
     texts = documents.select(F.col("doc_id").cast("long"), valid_text())
-    return texts.mapInArrow(encode_partition, "doc_id long, n_tokens long, ids binary" + ", decoded binary" * with_decoded)
+    schema = "doc_id long, n_tokens long, ids binary"
+    return texts.mapInArrow(encode_partition, f"{schema}, decoded binary" if with_decoded else schema)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -167,11 +169,16 @@ class _Engine:
         for some in slices_by_bytes([batch], "ids", _ROWS_PER_QUERY * _ID.itemsize):
             data, offsets = bytes_of(some["ids"])
             tokens, offsets = data.view(_ID).astype(np.int32), offsets // _ID.itemsize
-            occurrences = {"piece": owners_of(np.diff(offsets)), "position": np.arange(len(tokens), dtype=np.int32), "token": tokens}
+            occurrences = {
+                "piece": owners_of(np.diff(offsets)),
+                "position": np.arange(len(tokens), dtype=np.int32),
+                "token": tokens,
+            }
             parts = whole(self._query(JOIN_TOKENS_SQL, "occurrences", pa.table(occurrences))["parts"]).flatten()
             if len(parts) != len(tokens):
                 raise ValueError("some ids are not in the vocabulary")
-            yield some.append_column("decoded", pc.binary_join(list_array(parts.cast(pa.binary()), offsets), pa.scalar(b"")))
+            joined = pc.binary_join(list_array(parts.cast(pa.binary()), offsets), pa.scalar(b""))
+            yield some.append_column("decoded", joined)
 
     def _query(self, statement: str, name: str, rows: pa.Table) -> pa.Table:
         self._database.register(name, rows)

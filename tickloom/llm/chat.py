@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PARTS_TYPE = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
+PARTS_TYPE = (
+    "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
+)
 
 TURN_START, BODY_START, TURN_END = "<turn>", "<body>", "</turn>\n"
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"))
@@ -108,7 +110,9 @@ def format_conversations(
         spans = F.when(turn["role"] == trained_role, F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct((start + length + len(TURN_END)).alias("position"), spans.alias("spans"))
 
-    beginning = F.struct(F.lit(0).alias("position"), F.array().cast("array<struct<start: int, length: int>>").alias("spans"))
+    beginning = F.struct(
+        F.lit(0).alias("position"), F.array().cast("array<struct<start: int, length: int>>").alias("spans")
+    )
     written = F.transform("turns", lambda turn: F.concat(opening(turn), turn["body"], F.lit(TURN_END)))
     return gathered.select(
         "conv_id",
@@ -131,7 +135,8 @@ def read_turns(formatted: Column) -> Column:
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     """All text that the loss mask covers, unescaped and without placeholders."""
-    return _plain(F.array_join(F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["length"])), ""))
+    bodies = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["length"]))
+    return _plain(F.array_join(bodies, ""))
 
 
 def escaped(text: Column) -> Column:
@@ -151,7 +156,9 @@ def _plain(body: Column) -> Column:
 
 
 def _flattened(content: Column, kind: str, uri: Column, tokens: Column) -> Column:
-    return F.struct(content.alias("content"), F.lit(kind).alias("kind"), uri.cast("string").alias("uri"), tokens.alias("tokens"))
+    return F.struct(
+        content.alias("content"), F.lit(kind).alias("kind"), uri.cast("string").alias("uri"), tokens.alias("tokens")
+    )
 
 
 def _attachment(kind: str, part: Column, tokens: Column) -> Column:

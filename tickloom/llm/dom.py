@@ -13,7 +13,9 @@ LAYOUT_TAGS = frozenset(
     "table thead tbody tfoot tr td th".split()
 )
 # Elements whose content is never shown as the page's text.
-_UNSEEN_TAGS = "script style title textarea noscript template iframe svg select button object canvas video audio".split()
+_UNSEEN_TAGS = frozenset(
+    "script style title textarea noscript template iframe svg select button object canvas video audio".split()
+)
 # For a start tag, the open elements that it ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -27,7 +29,9 @@ _IMPLIED_ENDS = {
 _MAX_DEPTH = 100
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_MARKUP = re.compile(rf"<(?:(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|!--.*?(?:-->|\Z)|[!?/][^>]*+(?:>|\Z))", re.DOTALL)
+_MARKUP = re.compile(
+    rf"<(?:(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|!--.*?(?:-->|\Z)|[!?/][^>]*+(?:>|\Z))", re.DOTALL
+)
 _UNSEEN_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in _UNSEEN_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

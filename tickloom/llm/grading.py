@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import list_array, mix, offsets_of, owners_of, ranges, slices_by_bytes, words_of
-from tickloom.llm.blocks import hashed_into, stored, valid_text
+from tickloom.llm.blocks import is_sampled, stored, valid_text
 
 _SLICE_BYTES = 2**21
 # A word also counts as its first letters, so that its rare inflections share a weight.
@@ -60,13 +60,14 @@ def fit_grades(
     ratings = ratings.select("doc_id", F.col("grade").cast("int")).dropna()
     sizes = texts.select("doc_id", (F.octet_length("text") + _ROW_BYTES).alias("bytes"))
     (total,) = sizes.join(ratings, "doc_id").agg(F.sum("bytes")).first()
-    is_sampled = hashed_into(2**30, "doc_id") < 2**30 * sample_bytes / (total or 1)
-    sample = texts.where(is_sampled).join(ratings, "doc_id").select("text", "grade").distinct()
+    chosen = texts.where(is_sampled(sample_bytes / (total or 1), "doc_id"))
+    sample = chosen.join(ratings, "doc_id").select("text", "grade").distinct()
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_by_bytes(batches, "text", _SLICE_BYTES):
             counts, features, values = hashed_features(batch["text"], feature_bits)
-            lists = {"features": list_array(features, offsets_of(counts)), "values": list_array(values, offsets_of(counts))}
+            offsets = offsets_of(counts)
+            lists = {"features": list_array(features, offsets), "values": list_array(values, offsets)}
             yield pa.record_batch({"grade": batch["grade"], **lists})
 
     table = stored(sample.mapInArrow(featurize, "grade int, features array<int>, values array<float>")).toArrow()
@@ -80,7 +81,9 @@ def fit_grades(
         used = np.flatnonzero(scales)
         entries = np.flatnonzero((scales > 0)[features])
         owners, features = owners_of(counts)[entries], features[entries]
-        likelihood = _Likelihood(ranks, owners, np.searchsorted(used, features), values[entries] * scales[features], penalty)
+        likelihood = _Likelihood(
+            ranks, owners, np.searchsorted(used, features), values[entries] * scales[features], penalty
+        )
         fitted, thresholds = likelihood.split(_minimize(likelihood, np.zeros(len(used) + len(grades) - 1), iterations))
         weights[used] = fitted * scales[used]
     return OrdinalModel(tuple(grades.tolist()), weights, thresholds)
@@ -164,7 +167,8 @@ class _Likelihood:
         probability = np.maximum(reaches - exceeds, 1e-12)
         at_lower, at_upper = reaches * (1 - reaches) / probability, -exceeds * (1 - exceeds) / probability
         by_score = reaches + exceeds - 1
-        by_weight = np.bincount(self.features, by_score[self.owners] * self.values, len(weights)) + self.penalty * weights
+        by_feature = np.bincount(self.features, by_score[self.owners] * self.values, len(weights))
+        by_weight = by_feature + self.penalty * weights
         by_threshold = np.bincount(self.ranks, at_lower)[1:] + np.bincount(self.ranks, at_upper)[:-1]
         by_free = np.cumsum(by_threshold[::-1])[::-1] * np.r_[1, np.diff(thresholds)]
         return self.penalty * weights @ weights / 2 - np.log(probability).sum(), np.concatenate([by_weight, by_free])
@@ -186,7 +190,9 @@ def _feature_scales(features: np.ndarray, ranks: np.ndarray, rank_sizes: np.ndar
     return scales
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int) -> np.ndarray:
+def _minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int
+) -> np.ndarray:
     """Limited-memory BFGS with backtracking."""
     value, gradient = objective(point)
     history = deque(maxlen=8)

@@ -55,8 +55,8 @@ def similar_groups(
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     blocks = block_count(texts, F.zeroifnull(F.octet_length("text")) + _SET_WEIGHT, block_bytes)
     census = Census(max(1, blocks // _BLOCKS_PER_BUCKET), _REPORT, _ANSWER)
-    place = F.coalesce("doc_id", F.xxhash64("text"))
-    profiles = stored(_Profiler(shingle_words, percent, census).run(texts.withColumn("block", hashed_into(blocks, place))))
+    dealt = texts.withColumn("block", hashed_into(blocks, F.coalesce("doc_id", F.xxhash64("text"))))
+    profiles = stored(_Profiler(shingle_words, percent, census).run(dealt))
     candidates = profiles.where(F.col("doc_id").isNotNull() & (F.size("prefix") > 0))
     roots = _connect(_cells(candidates), candidates.select("doc_id", "n_shingles", "shared"), percent, tile_shingles)
     return with_component(profiles.select("doc_id", "n_shingles"), "doc_id", roots)
@@ -149,7 +149,9 @@ def _connect(members: DataFrame, sets: DataFrame, percent: int, tile_weight: int
     First each cell is split into tiles, which all get its leader. Then, in the cells that were split, the members
     outside the largest component are compared with the whole cell.
     """
-    sizes = members.groupBy("cell").agg(F.count("*").alias("size"), F.ceil(F.sum("weight") / tile_weight).alias("tiles"))
+    sizes = members.groupBy("cell").agg(
+        F.count("*").alias("size"), F.ceil(F.sum("weight") / tile_weight).alias("tiles")
+    )
     sizes = stored(sizes.where(F.col("size") > 1).drop("size"))
     members = join_lookup(members, sizes, "cell")
     own_tile = F.array(hashed_into(F.col("tiles"), "doc_id").cast("long"))
@@ -177,7 +179,8 @@ def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if len(members) and len(probes):
             shared = whole(tile["shared"])
             offsets = offsets_of(shared.value_lengths().to_numpy())
-            tree = CountTree(TokenSets(shared.flatten().to_numpy(), offsets, tile["n_shingles"].to_numpy()), members, percent)
+            token_sets = TokenSets(shared.flatten().to_numpy(), offsets, tile["n_shingles"].to_numpy())
+            tree = CountTree(token_sets, members, percent)
             pairs = np.array(list(tree.spanning_links(probes, tile["component_id"].to_numpy())), np.int64)
             one, other = tile["doc_id"].to_numpy()[pairs.reshape(-1, 2).T]
             yield pa.record_batch({"one": one, "other": other})

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import GOLDEN, mix, owners_of, slices_by_bytes
-from tickloom.llm.blocks import hashed_into, stored, valid_text
+from tickloom.llm.blocks import is_sampled, stored, valid_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -80,7 +80,7 @@ def fit_filters(
     if languages:
         language = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
         share = F.get(F.lit([sample_bytes / max(row.bytes, 1) for row in sizes]), language)
-        sample = texts.where(hashed_into(2**30, "text") < share * 2**30).select(language.alias("language"), "text")
+        sample = texts.where(is_sampled(share, "text")).select(language.alias("language"), "text")
         counts = stored(_gram_counts(sample, orders))
         totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
         frequency = F.col("count") / F.col("total")
@@ -112,7 +112,9 @@ def identify(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
             shares, totals = model.shares(batch["text"].to_pylist(), folding)
             shares = np.column_stack([shares, np.zeros(len(batch))])
             winners = np.where(totals > 0, shares.argmax(axis=1), len(names) - 1)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names.take(winners), "score": shares.max(axis=1)})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "lang_pred": names.take(winners), "score": shares.max(axis=1)}
+            )
 
     texts = documents.select(F.col("doc_id").cast("long"), valid_text())
     return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")

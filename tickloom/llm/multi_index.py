@@ -18,11 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import list_array, run_bounds, whole
-from tickloom.llm.blocks import hashed_into, map_groups, stored, tiled
+from tickloom.llm.blocks import is_sampled, map_groups, stored, tiled
 from tickloom.llm.components import smallest_reachable, with_component
 from tickloom.operators.skew import join_lookup
 
+_FINDINGS = "first_id long, linked_id long, links long"
+
 _VECTORS_PER_CELL = 16
+_MIN_SAMPLE = 64
+# A shorter vector weighs this many numbers in a tile, which bounds the rows there.
+_MIN_WEIGHT = 64
 _SAMPLES_PER_CODE = 16
 _LLOYD_STEPS = 8
 _CALIBRATION_PAIRS = 2000
@@ -95,23 +100,23 @@ def near_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    digest = F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low"))
-    vectors = stored(usable.withColumn("digest", digest).groupBy("vec_id").agg(F.min(F.struct("digest", "embedding")).alias("own")).select("vec_id", "own.*"))
+    vectors = stored(_usable(rows))
     distinct = stored(
-        vectors.groupBy("digest").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+        vectors.groupBy("digest").agg(
+            F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+        )
     )
 
-    findings = [embeddings.sparkSession.createDataFrame([], _FINDINGS)]
+    findings = []
     for length, count in distinct.groupBy(F.size("embedding")).count().collect():
         alike = distinct.where(F.size("embedding") == length).drop("digest")
-        search = _Search.plan(alike, count, length, threshold, target_recall, sample_values, tile_values, seed)
-        findings.append(search.run(alike))
-    found = stored(reduce(DataFrame.unionByName, findings[1:] or findings))
+        sample = _sample(alike, max(sample_values / length, _MIN_SAMPLE) / count, seed)
+        findings.append(_Search.plan(sample, count, threshold, target_recall, tile_values, seed).run(alike))
+    found = stored(reduce(DataFrame.union, findings or [rows.sparkSession.createDataFrame([], _FINDINGS)]))
 
     degrees = found.groupBy("first_id").agg(F.sum("links").alias("links"))
-    classes = with_component(distinct.join(degrees, "first_id", "left"), "first_id", smallest_reachable(found.drop("links")))
+    roots = smallest_reachable(found.drop("links"))
+    classes = with_component(distinct.join(degrees, "first_id", "left"), "first_id", roots)
     classes = classes.select("digest", "component_id", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"))
     members = join_lookup(vectors.select("vec_id", "digest"), stored(classes), "digest")
     component = F.coalesce("component_id", "vec_id")
@@ -127,7 +132,18 @@ def near_duplicates(
     )
 
 
-_FINDINGS = "first_id long, linked_id long, links long"
+def _usable(rows: DataFrame) -> DataFrame:
+    """One row for each id with a vector that can link, and a 128-bit `digest` that equal vectors share."""
+    finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
+    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    digest = F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low"))
+    own = F.min(F.struct(digest.alias("digest"), "embedding"))
+    return usable.groupBy("vec_id").agg(own.alias("own")).select("vec_id", "own.*")
+
+
+def _sample(vectors: DataFrame, share: float, seed: int) -> np.ndarray:
+    chosen = vectors.where(is_sampled(share, "first_id", F.lit(seed)))
+    return _units(chosen.toArrow().sort_by("first_id")["embedding"])
 
 
 @dataclass(frozen=True)
@@ -142,14 +158,13 @@ class _Search:
 
     @classmethod
     def plan(
-        cls, vectors: DataFrame, count: int, length: int, threshold: float, recall: float, sample_values: int, tile_values: int, seed: int
+        cls, units: np.ndarray, count: int, threshold: float, recall: float, tile_values: int, seed: int
     ) -> _Search:
-        share = max(sample_values / length, 64) / count
-        sample = vectors.where(hashed_into(2**30, "first_id", F.lit(seed)) < share * 2**30).toArrow().sort_by("first_id")
-        units, random = _units(sample["embedding"]), np.random.default_rng(seed)
+        """Fit an index for `count` vectors to a sample of them."""
+        random = np.random.default_rng(seed)
         codes = max(1, min(round(math.sqrt(count / _VECTORS_PER_CELL)), len(units) // _SAMPLES_PER_CODE))
         index = MultiIndex.fit(units, codes, random)
-        tile_rows = max(1, tile_values // max(length, 64))
+        tile_rows = max(1, tile_values // max(units.shape[1], _MIN_WEIGHT))
         cells_per_shard = max(1, codes**2 * tile_rows // count)
         return cls(index, index.visits_for(units, threshold, recall, random), cells_per_shard, tile_rows, threshold)
 
@@ -165,7 +180,8 @@ class _Search:
         for batch in batches:
             for start in range(0, len(batch), rows_at_once):
                 some = batch.slice(start, rows_at_once)
-                visited = np.column_stack(list(itertools.islice(self.index.traverse(_units(some["embedding"])), self.visits)))
+                steps = self.index.traverse(_units(some["embedding"]))
+                visited = np.column_stack(list(itertools.islice(steps, self.visits)))
                 for is_probe, cells in ((False, visited[:, :1]), (True, np.sort(visited, axis=1))):
                     rows, cells = np.repeat(np.arange(len(some)), cells.shape[1]), cells.ravel()
                     starts, _ = run_bounds(rows, cells // self.cells_per_shard)

@@ -30,6 +30,7 @@ _STATISTICS = (
 )
 _AXES = range(len(_STATISTICS))
 _PAIRS = [(i, j) for i in _AXES for j in range(i + 1)]
+_MOMENTS = {"n": "1"} | {f"s{i}": f"x{i}" for i in _AXES} | {f"s{i}{j}": f"x{i} * x{j}" for i, j in _PAIRS}
 # Coordinates are whole numbers of these steps per granted so their sums are exact in any order.
 _STEPS = 16
 # Points are ranked by bins of their squared distance, with this many bins to each factor of e.
@@ -59,7 +60,8 @@ def quality_verdicts(
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
     counts = measure(documents.select("doc_id", "lang", "source", "text"), "doc_id", "lang", "source")
-    failed = (F.col("n_words") < max(min_words, 1)) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    words = F.col("n_words")
+    failed = (words < max(min_words, 1)) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     coordinates = {
         f"x{i}": F.when(~failed, F.round(F.expr(statistic) * (_STEPS / granted)).cast("long"))
         for i, (statistic, granted) in enumerate(_STATISTICS)
@@ -86,9 +88,9 @@ def robust_estimates(points: DataFrame, support: float, min_group: int) -> DataF
     """
     everything = stored(points.groupBy("scope").agg(*_moments()).where(F.col("n") >= min_group))
     ball = [F.lit(float(i == j) / _STEPS).alias(f"w{i}{j}") for i, j in _PAIRS]
-    medians = _medians(points).join(everything, "scope", "left_semi").select("*", *ball, F.lit(math.inf).alias("log_det"))
+    medians = _medians(points).join(everything, "scope", "left_semi").select("*", *ball)
     classical = _estimated(everything.withColumn("start", F.lit(0)), consistency=1.0)
-    estimates = stored(classical.unionByName(medians.withColumn("start", F.lit(1))))
+    estimates = stored(classical.unionByName(medians.withColumns({"start": F.lit(1), "log_det": F.lit(math.inf)})))
     consistency = support / chi_square_share(chi_square_quantile(support, len(_AXES)), len(_AXES) + 2)
     for _ in range(_MAX_CONCENTRATIONS):
         estimates = stored(_estimated(_nearest_share(points, estimates.drop("before"), support), consistency, "before"))
@@ -114,12 +116,13 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 def _scope(pooled: bool) -> Column:
     source = F.lit(None) if pooled else F.col("source")
-    return F.struct(F.col("lang").cast("string").alias("lang"), source.cast("string").alias("source"), F.lit(pooled).alias("pooled"))
+    return F.struct(
+        F.col("lang").cast("string").alias("lang"), source.cast("string").alias("source"), F.lit(pooled).alias("pooled")
+    )
 
 
 def _moments() -> list[Column]:
-    sums = [F.expr(f"sum(x{i}) AS s{i}") for i in _AXES]
-    return [F.count("*").alias("n"), *sums, *(F.expr(f"sum(x{i} * x{j}) AS s{i}{j}") for i, j in _PAIRS)]
+    return [F.expr(f"sum({term}) AS {name}") for name, term in _MOMENTS.items()]
 
 
 def _medians(points: DataFrame) -> DataFrame:
@@ -144,19 +147,24 @@ def _nearest_share(points: DataFrame, estimates: DataFrame, support: float) -> D
     estimate = Window.partitionBy("scope", "start")
     room = support * F.sum("n").over(estimate) - F.sum("n").over(estimate.orderBy("bin")) + F.col("n")
     weighted = bins.withColumn("share", F.least(room / F.col("n"), F.lit(1.0))).where(F.col("share") > 0)
-    return weighted.groupBy("scope", "start", "before").agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in bins.columns[4:]))
+    sums = (F.expr(f"sum(share * {name}) AS {name}") for name in _MOMENTS)
+    return weighted.groupBy("scope", "start", "before").agg(*sums)
 
 
 def _estimated(moments: DataFrame, consistency: float, *carried: str) -> DataFrame:
-    """Turn moments into a centre, the inverse Cholesky factor of the regularized covariance, and its log determinant."""
+    """From moments: a centre, the inverse Cholesky factor of the regularized covariance, and its log determinant."""
     covariances = (
-        f"{consistency}D * (s{i}{j} / n - (s{i} / n) * (s{j} / n)) + {_STEPS**2 * (i == j)} AS c{i}{j}" for i, j in _PAIRS
+        f"{consistency}D * (s{i}{j} / n - (s{i} / n) * (s{j} / n)) + {_STEPS**2 * (i == j)} AS c{i}{j}"
+        for i, j in _PAIRS
     )
     rows = moments.selectExpr("scope", "start", *carried, *(f"s{i} / n AS m{i}" for i in _AXES), *covariances)
+    # Step j adds column j of the factor `l` of the covariance `c`, and row j of its inverse `w`.
     for j in _AXES:
         rest = [f"(c{i}{j}{''.join(f' - l{i}{k} * l{j}{k}' for k in range(j))})" for i in _AXES]
         column = (f"{rest[i]} / sqrt{rest[j]} AS l{i}{j}" for i in _AXES[j:])
-        inverse = (f"-({' + '.join(f'l{j}{k} * w{k}{i}' for k in range(i, j))}) / sqrt{rest[j]} AS w{j}{i}" for i in range(j))
+        inverse = (
+            f"-({' + '.join(f'l{j}{k} * w{k}{i}' for k in range(i, j))}) / sqrt{rest[j]} AS w{j}{i}" for i in range(j)
+        )
         rows = rows.selectExpr("*", *column, *inverse, f"1 / sqrt{rest[j]} AS w{j}{j}")
     log_det = " + ".join(f"2 * ln(l{i}{i})" for i in _AXES)
     whitening = (f"w{i}{j}" for i, j in _PAIRS)

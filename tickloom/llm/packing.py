@@ -79,7 +79,7 @@ def pack_documents(
 
 
 def training_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of `pack_documents`: `n_tokens`, the `boundaries` where pieces start, `doc_ids` and `ids`."""
+    """One row per packed sequence: `n_tokens`, the `boundaries` where pieces start, their `doc_ids`, and `ids`."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered.alias("pieces"))
     return sequences.select(

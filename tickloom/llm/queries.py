@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import byte_pairs, chat, grading, jaccard, languages, multi_index, outliers, packing, repeats, wrappers
+from tickloom.llm import (
+    byte_pairs,
+    chat,
+    grading,
+    jaccard,
+    languages,
+    multi_index,
+    outliers,
+    packing,
+    repeats,
+    wrappers,
+)
 from tickloom.llm.blocks import stored
 from tickloom.sources.tables import read_table
 
@@ -42,7 +53,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

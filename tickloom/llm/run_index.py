@@ -83,7 +83,8 @@ class RunLengthIndex:
         steps = np.arange(spans.max(initial=0))[::-1]
         for step, active in zip(steps, np.searchsorted(-spans, -steps)):
             positions = lows[:active] + step
-            self._extend(data[positions].astype(np.int64) + _FIRST_BYTE, rows[:active], places[:active], lengths[:active])
+            symbols = data[positions].astype(np.int64) + _FIRST_BYTE
+            self._extend(symbols, rows[:active], places[:active], lengths[:active])
             if step < _LANE:
                 statistics[positions] = lengths[:active]
         return statistics
@@ -109,7 +110,9 @@ class RunLengthIndex:
         places[:] = (places - 1) % self.size
         np.minimum(lengths + 1, self.limit, out=lengths)
 
-    def _agreement(self, prefixes: np.ndarray, runs: np.ndarray, samples: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    def _agreement(
+        self, prefixes: np.ndarray, runs: np.ndarray, samples: np.ndarray, symbols: np.ndarray
+    ) -> np.ndarray:
         """How many symbols each prefix shares with a run's sampled suffix, or -1 if the run has another symbol."""
         differs = np.ones((len(runs), self.limit + 1), bool)
         np.not_equal(prefixes, self._prefixes[samples[runs]], out=differs[:, :-1])

@@ -28,7 +28,7 @@ def measure(documents: DataFrame, *carried: str) -> DataFrame:
         *carried,
         F.array_remove(F.split(spaced, " "), "").alias("_words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"),
-        # One pass leaves the few characters that are neither small letters nor blank, and the classes are counted there.
+        # One pass leaves the few characters that are neither small letters nor blank, to be counted by class.
         F.regexp_replace(text, r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]++", "").alias("_marked"),
     )
     words, marked = F.col("_words"), F.col("_marked")
@@ -50,14 +50,18 @@ def _repeated_words(words: Column) -> Column:
     """Hashes show that most texts repeat no window at all. In the others, the windows themselves are sorted."""
     starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
     word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-    hashes = _let(word_hashes, lambda known: F.transform(starts, lambda start: F.xxhash64(F.slice(known, start, _REPEAT_WINDOW))))
+    hashes = _let(
+        word_hashes, lambda known: F.transform(starts, lambda start: F.xxhash64(F.slice(known, start, _REPEAT_WINDOW)))
+    )
     windows = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW)).alias("words"), start.alias("start"))
+        starts, lambda start: F.struct(
+            F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW)).alias("words"), start.alias("start")
+        )
     )
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
-            return (window["words"] == F.get(ordered, i - 1)["words"]) | (window["words"] == F.get(ordered, i + 1)["words"])
+            return window["words"].isin(F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -24,10 +24,10 @@ from tickloom.operators.skew import join_lookup
 # Elements, and words in classes, ids and roles, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("nav aside header footer form dialog menu".split())
 _FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead topbar banner footer contentinfo "
-    "sidebar side aside complementary widget related recommended share sharing social tags notice alert cookie cookies "
-    "consent gdpr popup modal dialog newsletter subscribe signup login search ad ads advert adverts advertisement "
-    "advertising sponsor sponsored promo comment comments reply replies discussion disqus".split()
+    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead topbar banner footer "
+    "contentinfo sidebar side aside complementary widget related recommended share sharing social tags notice alert "
+    "cookie cookies consent gdpr popup modal dialog newsletter subscribe signup login search ad ads advert adverts "
+    "advertisement advertising sponsor sponsored promo comment comments reply replies discussion disqus".split()
 )
 # A name with one of these words describes its element, as in `has-sidebar`, and does not say what it is.
 _QUALIFIERS = frozenset("has with no without category tag".split())
