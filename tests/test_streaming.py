@@ -120,7 +120,9 @@ def test_a_moving_average_reaches_across_capped_batches_and_a_crash(
     if not prices_were_saved:
         with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
             write = Journal.write
-            crashing.setattr(Journal, "write", lambda self, number, rows: write(self, number, rows if number < 2 else None))
+            crashing.setattr(
+                Journal, "write", lambda self, number, rows: write(self, number, rows if number < 2 else None)
+            )
             start_moving_average(spark, source, output, checkpoint, window_size=3, batch_size=2, **ONCE).finish()
     live = start_moving_average(spark, source, output, checkpoint, window_size=3, batch_size=2, **ONCE)
     live.finish()
@@ -183,7 +185,9 @@ def test_messages_of_uneven_kafka_partitions_are_taken_by_broker_time(spark, tmp
     source, output = (FolderTopic(str(tmp_path / name), KAFKA_MESSAGES) for name in ("input", "output"))
     source.publish(from_kafka_records(records))
     step = StatefulRuleDetector(
-        lambda state, tick: ((tick["price"],), {**tick, "sma": state and state[0]}), "seq bigint, symbol string, sma double", "last double"
+        lambda state, tick: (
+            (tick["price"],), {**tick, "sma": state and state[0]}
+        ), "seq bigint, symbol string, sma double", "last double"
     )
     detectors = {"mean": MovingAverage(2), "last": step}
     start_detectors(spark, source, output, checkpoint, detectors, tagged=True, **ONCE).finish()
@@ -282,9 +286,13 @@ def test_only_the_first_copy_passes_across_batches_and_crashes(spark, source, ou
 
 
 def test_copies_are_dropped_until_their_identity_expires(spark, source, output, checkpoint):
-    deliveries = [[("a", 0), ("old", 1), ("a", 10), ("a", 12), ("b", 12)], [("a", 15), ("b", 22), ("a", 25.000001), ("old", 26)]]
+    deliveries = [
+        [("a", 0), ("old", 1), ("a", 10), ("a", 12), ("b", 12)], [("a", 15), ("b", 22), ("a", 25.000001), ("old", 26)]
+    ]
     for number, delivery in enumerate(deliveries):
-        rows = [(10 * number + n, 1, 0, 0, instant(time), json.dumps({"id": key})) for n, (key, time) in enumerate(delivery)]
+        rows = [
+            (10 * number + n, 1, 0, 0, instant(time), json.dumps({"id": key})) for n, (key, time) in enumerate(delivery)
+        ]
         source.publish(table(spark, rows, CAPTURED_MESSAGES))
         finish(start_expiring_deduplication(source.stream(spark), output, checkpoint, {"id": "id"}, **ONCE))
         lose_last_commit(checkpoint)

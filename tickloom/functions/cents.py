@@ -28,7 +28,8 @@ _SCALE = 2.0**64
 def whole_cents(price: ColumnOrName) -> Column:
     """A price, read as a decimal, in whole cents with halves away from zero. It is 0 for an `uncounted` one."""
     price = as_column(price)
-    return (F.when(F.abs(price) >= _UNCOUNTABLE, 0.0).otherwise(price).cast("decimal(28,2)") * 100).cast("decimal(28,0)")
+    countable = F.when(F.abs(price) >= _UNCOUNTABLE, 0.0).otherwise(price)
+    return (countable.cast("decimal(28,2)") * 100).cast("decimal(28,0)")
 
 
 def uncounted(price: ColumnOrName) -> Column:

@@ -43,7 +43,8 @@ class SignalStore:
             both = self.table.read(hours).select(windows.columns).union(windows)
             windows = both.groupBy(*_WINDOW).agg(F.min("first").alias("first"), F.max("last").alias("last"))
         is_signal = exceeds(window_change(), self.threshold).eqNullSafe(True)
-        self.table.write(windows.withColumns({"window_hour": _hour("window_start"), "is_signal": is_signal}), days=hours)
+        revised = windows.withColumns({"window_hour": _hour("window_start"), "is_signal": is_signal})
+        self.table.write(revised, days=hours)
 
 
 def _hour(time: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """Finding isolated bad prices, which would raise false momentum signals."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MOMENTUM_SECONDS, MOMENTUM_THRESHOLD
@@ -24,18 +24,19 @@ def with_spike_status(
     """
     is_priced = is_usable() & (F.col("price") > 0)
 
+    def price_if_near(other: str) -> Column:
+        is_near = F.abs(micros_between("event_ts", f"{other}.event_ts")) <= seconds * MICROS_PER_SECOND
+        return F.when(is_near, F.col(f"{other}.price"))
+
     def with_median(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        others = {f"_other_{reach + offset}": F.lead("_point", offset).over(window) for offset in range(-reach, reach + 1)}
-        near = (
-            F.when(F.abs(micros_between("event_ts", f"{other}.event_ts")) <= seconds * MICROS_PER_SECOND, F.col(f"{other}.price"))
-            for other in others
-        )
+        others = {f"_other_{reach + step}": F.lead("_point", step).over(window) for step in range(-reach, reach + 1)}
         count = F.size("_prices")
+        median = F.when(count >= _MIN_NEIGHBOURHOOD, F.get("_prices", F.shiftright(count - 1, 1)))
         return (
             rows.withColumn("_point", F.struct("event_ts", "price"))
             .withColumns(others)
-            .withColumn("_prices", F.sort_array(F.array_compact(F.array(*near))))
-            .select(*rows.columns, F.when(count >= _MIN_NEIGHBOURHOOD, F.get("_prices", F.shiftright(count - 1, 1))).alias("local_median"))
+            .withColumn("_prices", F.sort_array(F.array_compact(F.array(*map(price_if_near, others)))))
+            .select(*rows.columns, median.alias("local_median"))
         )
 
     judged = Series.of(ticks.where(is_priced), ["symbol"], EVENT_ORDER).looking_back(reach, with_median, reach).result()

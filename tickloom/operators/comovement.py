@@ -31,14 +31,15 @@ def best_partners(signals: DataFrame, min_coincidences: int = MIN_COINCIDENCES)
     """
     moves = checkpointed(signals.select("symbol", "window_start", (F.col("price_change_pct") > 0).alias("up")))
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), "window_start", "up")).alias(f"digest_{seed}") for seed in range(2))
-    patterns = checkpointed(moves.groupBy("symbol").agg(F.struct(F.count("*").alias("signals"), *digests).alias("pattern")))
+    pattern = F.struct(F.count("*").alias("signals"), *digests)
+    patterns = checkpointed(moves.groupBy("symbol").agg(pattern.alias("pattern")))
     # Of symbols with the very same signals, nobody but the least two can be anyone's partner.
     rank = F.row_number().over(Window.partitionBy("pattern").orderBy("symbol"))
     busy = patterns.where(F.col("pattern.signals") >= min_coincidences)
     entrants = checkpointed(busy.withColumn("rank", rank).where(F.col("rank") <= 2))
     symbols = entrants.select("symbol")
     paired = _best_among(moves.join(symbols, "symbol", "left_semi"), symbols, min_coincidences)
-    leaders = entrants.where(F.col("rank") == 1).join(paired, "symbol").select("pattern", F.col("symbol").alias("leader"), "partner")
+    leaders = entrants.where(F.col("rank") == 1).join(paired, "symbol").withColumnRenamed("symbol", "leader")
     partner = F.when(F.col("symbol") == F.col("leader"), F.col("partner")).otherwise(F.least("leader", "partner"))
     return join_lookup(patterns, checkpointed(leaders), "pattern", "left").select("symbol", partner.alias("partner"))
 

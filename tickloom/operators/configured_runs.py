@@ -47,7 +47,9 @@ def _per_tick_records(ticks: DataFrame, processors: DataFrame) -> DataFrame:
     names = {f"sma_{size}": size for size in sizes}
     averaged = with_moving_averages(Series.of(ticks, _SERIES, ["seq"]), names).result()
     own = F.coalesce(*(F.when(F.col("size") == size, F.col(name)) for name, size in names.items()))
-    return join_lookup(averaged, processors, "run_id").select(*PROCESSOR, "symbol", "ts_text", "price", own.alias("sma"))
+    return join_lookup(averaged, processors, "run_id").select(
+        *PROCESSOR, "symbol", "ts_text", "price", own.alias("sma")
+    )
 
 
 def _window_records(ticks: DataFrame, processors: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def profit_curves(
 ) -> DataFrame:
     """Hold one unit in each signal's direction through the next window: profit, running total and drawdown.
 
-    The figures are exact 64-bit cents. One that does not fit that type is null, and so are totals that it leaves unknown.
+    The figures are exact 64-bit cents. One that cannot be had in that type is null, never a wrong number.
     """
     gain = F.when(
         uncounted("last.price") == uncounted("first.price"), whole_cents("last.price") - whole_cents("first.price")
@@ -83,13 +83,16 @@ def profit_curves(
         )
     )
     total = F.when(~F.col("unknown"), F.col("total"))
-    figures = {"profit_cents": F.col("profit"), "total_cents": total, "drawdown_cents": F.greatest("peak", F.lit(0)) - total}
+    figures = {
+        "profit_cents": F.col("profit"), "total_cents": total, "drawdown_cents": F.greatest("peak", F.lit(0)) - total
+    }
     return (
         Series.of(checkpointed(positions), ["symbol"], ["window_start"])
         .running(total=running_sum("profit"), unknown=running_max(F.col("profit").isNull()))
         .running(peak=running_max("total"))
         .result()
-        .select("symbol", "window_start", "side", *(cents.try_cast("long").alias(name) for name, cents in figures.items()))
+        .withColumns({name: cents.try_cast("long") for name, cents in figures.items()})
+        .select("symbol", "window_start", "side", *figures)
     )
 
 

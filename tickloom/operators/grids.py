@@ -24,12 +24,14 @@ def price_grid(runs: DataFrame, ticks: DataFrame, start_prices: DataFrame) -> Da
     """
     planned = runs.withColumn("seconds", F.col("warmup_seconds").cast("long") + F.col("duration_seconds"))
     seconds, page = F.col("seconds"), F.col("page")
+    symbols = F.array_distinct(F.array_compact("symbols"))
+    on_page = F.sequence(page, F.least(page + _PAGE_SECONDS - 1, seconds))
     grid = (
         planned.where(seconds > 0)
-        .select("run_id", "started_at", seconds, F.explode(F.array_distinct(F.array_compact("symbols"))).alias("symbol"))
+        .select("run_id", "started_at", seconds, F.explode(symbols).alias("symbol"))
         .withColumn("page", F.explode(F.sequence(F.lit(1), seconds, F.lit(_PAGE_SECONDS))))
         .repartition(shuffle_width(runs.sparkSession), *_SERIES, page)
-        .select(*_SERIES, "started_at", F.explode(F.sequence(page, F.least(page + _PAGE_SECONDS - 1, seconds))).alias("second_no"))
+        .select(*_SERIES, "started_at", F.explode(on_page).alias("second_no"))
     )
     first_shown = F.greatest(quotient(micros_between("started_at", "event_ts") - 1, MICROS_PER_SECOND) + 1, F.lit(1))
     latest = (

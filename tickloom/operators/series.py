@@ -123,7 +123,7 @@ class Series:
     def looking_back(
         self, reach: int, calculate: Callable[[DataFrame, WindowSpec], DataFrame], ahead: int = 0
     ) -> Series:
-        """Apply `calculate(rows, window)`, whose result for a row may depend on `reach` rows before and `ahead` after."""
+        """Apply `calculate(rows, window)`, which may look `reach` rows back and `ahead` rows on from each row."""
         if not self.is_split or reach == ahead == 0:
             return replace(self, rows=calculate(self._by_block(self.rows), self.window), clustered=True)
         padded = self.rows.withColumn(_BORROWED, F.lit(False))
@@ -169,7 +169,7 @@ class Series:
         return self.rows.where(self.is_heavy).groupBy(*self.group).agg(*of_block).withColumns(of_others)
 
     def _lent(self, count: int, direction: int) -> DataFrame:
-        """Copies of the `count` rows before (1) or after (-1) each block. They span several blocks if those are short."""
+        """Copies of the `count` rows before (1) or after (-1) each block. They may span several short blocks."""
         onwards, inwards = (F.asc, F.desc)[::direction]
         from_edge = F.row_number().over(Window.partitionBy(*self.group).orderBy(*map(inwards, self.order)))
         edges = self.rows.where(self.is_heavy).withColumn("_from_edge", from_edge).where(F.col("_from_edge") <= count)

@@ -58,6 +58,11 @@ def _daily_results(shorter: DataFrame, seconds: int, thresholds_bp: Sequence[int
     return (
         with_neighbours(changes, seconds, lambda near: {"before": near.at(F.col("change"), -1)})
         .withColumn("threshold_bp", F.explode(F.lit(list(thresholds_bp))))
-        .groupBy("symbol", utc_date("window_start").alias("event_date"), F.lit(seconds).alias("window_seconds"), "threshold_bp")
+        .groupBy(
+            "symbol",
+            utc_date("window_start").alias("event_date"),
+            F.lit(seconds).alias("window_seconds"),
+            "threshold_bp",
+        )
         .agg(F.count_if(is_signal & (result > 0)).alias("wins"), F.count_if(is_signal & (result < 0)).alias("losses"))
     )

@@ -62,11 +62,13 @@ def summarize_windows(
         # A stream must group on the window itself for the watermark to close it.
         window, bound, closing = clock_window(seconds, slide_seconds), event_time, ["window"]
     else:
-        window, bound, closing = F.window("event_ts", f"{seconds} seconds", f"{slide_seconds or seconds} seconds"), F.col, []
+        window = F.window("event_ts", f"{seconds} seconds", f"{slide_seconds or seconds} seconds")
+        bound, closing = F.col, []
+    start, end = bound("window.start").alias("window_start"), bound("window.end").alias("window_end")
     return (
         usable(ticks)
         .withColumn("window", window)
-        .groupBy(bound("window.start").alias("window_start"), "symbol", bound("window.end").alias("window_end"), *closing)
+        .groupBy(start, "symbol", end, *closing)
         .agg(*aggregates)
         .drop("window")
     )

@@ -72,7 +72,8 @@ WALK_FORWARD_TUNING_SQL = f"""
                sign(s.price_change_pct) * sign(n.price_change_pct) AS result
         FROM windows n LEFT JOIN windows s ON s.symbol = n.symbol AND s.length = n.length AND s.end_us = n.start_us),
     days AS (
-        SELECT symbol, event_date, window_seconds, threshold_bp, (window_seconds, threshold_bp) = (30, 200) AS is_default,
+        SELECT symbol, event_date, window_seconds, threshold_bp,
+               (window_seconds, threshold_bp) = (30, 200) AS is_default,
                count(*) FILTER (move > threshold_bp / 10000 AND result > 0) AS wins,
                count(*) FILTER (move > threshold_bp / 10000 AND result < 0) AS losses
         FROM outcomes GROUP BY ALL),

@@ -111,8 +111,9 @@ def stream_expiring_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame
     replay = Replay(messages, f"{folder}/input", period_number("arrived_at", DAY))
     kept = "seq bigint, symbol string, stamp string, arrived_at timestamp, payload string"
     output = FolderTopic(workspace(spark, "output"), kept)
+    stream = replay.topic.stream(spark)
     for _ in replay.deliveries():
-        finish(start_expiring_deduplication(replay.topic.stream(spark), output, f"{folder}/checkpoint", trigger_seconds=None))
+        finish(start_expiring_deduplication(stream, output, f"{folder}/checkpoint", trigger_seconds=None))
     return output.read(spark)
 
 
@@ -129,7 +130,8 @@ def live_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     def watch(name: str) -> DataFrame:
         folder = workspace(spark, "monitor")
         replay = Replay(read_table(spark, data_dir, name), f"{folder}/input", period_number("arrived_at", DAY))
-        with Monitor(spark, replay.topic, f"{folder}/checkpoint", trigger_seconds=_REPLAY_TRIGGER_SECONDS, name=name) as monitor:
+        checkpoint = f"{folder}/checkpoint"
+        with Monitor(spark, replay.topic, checkpoint, trigger_seconds=_REPLAY_TRIGGER_SECONDS, name=name) as monitor:
             for _ in replay.deliveries():
                 monitor.catch_up()
         return monitor.readings.read().drop("batch_no")

@@ -108,7 +108,8 @@ TICK_ARCHIVE_MERGE_SQL = f"""
 def bad_tick_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick's verdict when the history is split into clean ticks and a quarantine of spikes and unusable rows."""
     cleaned = store_cleaned(tick_history(spark, data_dir), f"{workspace(spark, 'cleaning')}/ticks")
-    return cleaned.ticks.union(cleaned.quarantine).select("seq", "symbol", "event_ts", "price", "local_median", "status")
+    judged = cleaned.ticks.union(cleaned.quarantine)
+    return judged.select("seq", "symbol", "event_ts", "price", "local_median", "status")
 
 
 BAD_TICK_CLEANING_SQL = f"""

@@ -22,7 +22,7 @@ from tickloom.sources.tables import CAPTURED_MESSAGES, SCHEMAS, table_path
 
 MESSAGES = f"{CAPTURED_MESSAGES}, message_key string"
 
-# A Kafka message's seq spells out its broker time in milliseconds, its partition and its offset, in 14, 5 and 19 digits.
+# A Kafka message's seq spells out its broker time in milliseconds, partition and offset, in 14, 5 and 19 digits.
 KAFKA_SEQ = "decimal(38,0)"
 KAFKA_MESSAGES = MESSAGES.replace("seq bigint", f"seq {KAFKA_SEQ}")
 KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
@@ -86,7 +86,8 @@ class FolderTopic:
 
     def tail(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         messages = self.stream(spark)
-        written_at, file = F.unix_millis("_metadata.file_modification_time"), F.col("_metadata.file_path").alias("_file")
+        written_at = F.unix_millis("_metadata.file_modification_time")
+        file = F.col("_metadata.file_path").alias("_file")
         subscription = Location(spark, checkpoint) / "subscription.json"
         if not subscription.exists():
             files = spark.read.format("binaryFile").options(**self._listing(spark)).load(self.path)
@@ -109,7 +110,8 @@ class FolderTopic:
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         if "payload" in messages.columns and "arrived_at" not in messages.columns:
             messages = messages.withColumn("arrived_at", F.current_timestamp())
-        Location(messages.sparkSession, f"{self.path}/{delivery or uuid.uuid4().hex}").write_once(messages.write.parquet)
+        folder = Location(messages.sparkSession, f"{self.path}/{delivery or uuid.uuid4().hex}")
+        folder.write_once(messages.write.parquet)
 
     def holds(self, spark: SparkSession, delivery: str) -> bool:
         return Location(spark, f"{self.path}/{delivery}").exists()

@@ -99,7 +99,9 @@ def start_detectors(
         messages, own = source.stream(spark, batch_size), f"{checkpoint}/detectors/{name}"
         if isinstance(detector, MovingAverage):
             ticks = possible_ticks(messages)
-            return start_tick_averages(ticks, output, own, detector.window_size, trigger_seconds, as_json, batch_size, report)
+            return start_tick_averages(
+                ticks, output, own, detector.window_size, trigger_seconds, as_json, batch_size, report
+            )
         records = detector(watermarked(valid_ticks(messages, detector.optional_fields), delay_seconds))
         with live.progress.following(name) as follow:
             return follow(start_publishing(as_json(records), output, own, trigger_seconds))

@@ -58,7 +58,8 @@ def start_expiring_deduplication(
     Batches must come in order of `arrived_at`. Only the identities of the last `memory_seconds` are remembered.
     """
     keys = list(identity)
-    memory = Journal(messages.sparkSession, f"{checkpoint}/last_seen", "".join(f"{key} string, " for key in keys) + "seen_at timestamp")
+    schema = ", ".join([*(f"{key} string" for key in keys), "seen_at timestamp"])
+    memory = Journal(messages.sparkSession, f"{checkpoint}/last_seen", schema)
 
     def apply(batch: DataFrame, change: Change) -> None:
         # In a period as long as the memory only an identity's first message can pass, so each task sends just that one.
@@ -76,7 +77,8 @@ def start_expiring_deduplication(
             kept = firsts.where(~is_copy.eqNullSafe(True)).select("first.*", *keys, F.col(keys[0]).alias("message_key"))
             output.publish(kept, delivery_name(change))
             horizon = seen.agg(plus_seconds(F.max("seen_at"), -memory_seconds)).scalar()
-            memory.write(change.number, seen.where(F.col("seen_at") >= horizon).groupBy(*keys).agg(F.max("seen_at").alias("seen_at")))
+            unexpired = seen.where(F.col("seen_at") >= horizon)
+            memory.write(change.number, unexpired.groupBy(*keys).agg(F.max("seen_at").alias("seen_at")))
         memory.forget_before(change.number - 1)
 
     identified = with_fields(messages, identity).select("seq", "arrived_at", "payload", *keys)

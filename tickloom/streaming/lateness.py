@@ -29,8 +29,8 @@ def start_late_marking(
     """Publish every usable tick with `closed_until`, the watermark that it meets, and whether it `is_late`.
 
     The watermark moves at the end of each second of `arrived_at`, to `delay_seconds` before the latest event time so
-    far. A tick is late if its window ends by then. This is what a detector with a one-second trigger does while it keeps
-    up, and going by the feed's own clock gives the same verdicts when a backlog comes in large batches.
+    far. A tick is late if its window ends by then. This is what a detector with a one-second trigger does while it
+    keeps up, and going by the feed's own clock gives the same verdicts when a backlog comes in large batches.
     """
     fronts = Journal(ticks.sparkSession, f"{checkpoint}/fronts", "second timestamp, front timestamp")
 

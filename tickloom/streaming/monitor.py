@@ -43,7 +43,7 @@ def start_readings(
     order: Sequence[str] = BROKER_ORDER,
     trigger_seconds: float | None = TRIGGER_SECONDS,
 ) -> StreamingQuery:
-    """Publish a reading for each `topic` after every batch. Messages with equal stamps, or with none, are duplicates."""
+    """Publish a reading for each `topic` after every batch. Equal or missing stamps make duplicates."""
     readings = readings_of(messages.sparkSession, checkpoint)
     whole_topic = F.col("whole_topic")
     # Every message is counted under its stamp, and once more under a key that stands for its whole topic.
@@ -53,37 +53,33 @@ def start_readings(
         .withColumn("identity", F.when(~whole_topic, F.col("stamp")))
     )
     arrival = F.when(whole_topic, F.col("arrived_at"))
-    totals = F.struct(
-        F.count("*").alias("messages"),
-        F.min(arrival).alias("first_arrival"),
-        F.max(arrival).alias("last_arrival"),
-        F.min(F.when(whole_topic & (F.col("stamp") != ""), F.struct(*order, "stamp"))).alias("first"),
-        F.max(F.when(whole_topic, F.struct(*order, "stamp", "payload"))).alias("latest"),
-    )
-    changes = sightings(counted, ["topic", "whole_topic", "identity"], totals.alias("totals")).select(
-        "topic",
-        (~whole_topic & F.col("is_new")).cast("long").alias("unique_messages"),
-        F.when(
-            whole_topic,
-            F.struct(
-                "totals.messages",
-                "totals.last_arrival",
-                ratio_or_zero("totals.messages", seconds_between("totals.first_arrival", "totals.last_arrival")).alias("messages_per_second"),
-                F.col("totals.first.stamp").alias("first_stamp"),
-                F.col("totals.latest.stamp").alias("latest_stamp"),
-                F.col("totals.latest.payload").alias("latest_payload"),
-            ),
-        ).alias("reading"),
-    )
-    figures = changes.schema["reading"].dataType.names
+    first = F.min(F.when(whole_topic & (F.col("stamp") != ""), F.struct(*order, "stamp")))
+    latest = F.max(F.when(whole_topic, F.struct(*order, "stamp", "payload")))
+    figures = {
+        "messages": F.count("*"),
+        "last_arrival": F.max(arrival),
+        "messages_per_second": ratio_or_zero(F.count("*"), seconds_between(F.min(arrival), F.max(arrival))),
+        "first_stamp": first["stamp"],
+        "latest_stamp": latest["stamp"],
+        "latest_payload": latest["payload"],
+    }
+    totals = F.when(whole_topic, F.struct(*(figure.alias(name) for name, figure in figures.items())))
+    seen = sightings(counted, ["topic", "whole_topic", "identity"], totals.alias("totals"))
+    changes = seen.select("topic", (~whole_topic & F.col("is_new")).cast("long").alias("unique_messages"), "totals")
 
     def apply(batch: DataFrame, change: Change) -> None:
-        before = readings.read([change.number - 1]).select("topic", "unique_messages", F.struct(*figures).alias("reading"))
-        merged = batch.union(before).groupBy("topic").agg(F.sum("unique_messages").alias("unique_messages"), F.max("reading").alias("reading"))
-        duplicates = (F.col("reading.messages") - F.col("unique_messages")).alias("duplicates")
-        readings.write(change.number, merged.select("topic", "unique_messages", duplicates, "reading.*"))
-
-    return start_batches(changes, apply, lambda change: readings.has(change.number), checkpoint, trigger_seconds, "update")
+        before = readings.read([change.number - 1]).select("topic", "unique_messages", F.struct(*figures))
+        merged = (
+            batch.union(before)
+            .groupBy("topic")
+            .agg(F.sum("unique_messages").alias("unique_messages"), F.max("totals").alias("totals"))
+        )
+        duplicates = (F.col("totals.messages") - F.col("unique_messages")).alias("duplicates")
+        readings.write(change.number, merged.select("topic", "unique_messages", duplicates, "totals.*"))
+
+    return start_batches(
+        changes, apply, lambda change: readings.has(change.number), checkpoint, trigger_seconds, "update"
+    )
 
 
 class Monitor:
@@ -115,7 +111,8 @@ class Monitor:
                     finish(gate)
                 messages = head.stream(spark)
             named = messages.withColumn("topic", F.lit(name or str(topic)))
-            self._queries.append(started.enter_context(running(start_readings(named, checkpoint, BROKER_ORDER, trigger_seconds))))
+            reading = start_readings(named, checkpoint, BROKER_ORDER, trigger_seconds)
+            self._queries.append(started.enter_context(running(reading)))
             self._running = started.pop_all()
 
     def __enter__(self) -> Monitor:
@@ -151,4 +148,6 @@ def _start_head(
             first = numbered(batch, BROKER_ORDER, "message_no").where(F.col("message_no") <= wanted)
             head.publish(first.drop("message_no"), delivery_name(change))
 
-    return start_batches(messages, apply, lambda change: head.holds(spark, delivery_name(change)), checkpoint, trigger_seconds)
+    return start_batches(
+        messages, apply, lambda change: head.holds(spark, delivery_name(change)), checkpoint, trigger_seconds
+    )

@@ -45,7 +45,8 @@ def start_tick_averages(
     """
     spark = ticks.sparkSession
     seq_type = ticks.schema["seq"].dataType.simpleString()
-    notes = Journal(spark, f"{checkpoint}/recent_prices", f"symbol string, came_in bigint, seq {seq_type}, price double")
+    schema = f"symbol string, came_in bigint, seq {seq_type}, price double"
+    notes = Journal(spark, f"{checkpoint}/recent_prices", schema)
 
     def apply(poll: Poll) -> None:
         started, number = time.perf_counter(), poll.change.number

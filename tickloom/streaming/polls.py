@@ -78,13 +78,13 @@ def start_polling(
         note, staging = folder / f"{delivery.number}.json", folder / str(delivery.number)
         made = None
         if not note.exists():
-            made = staging.write_once(lambda path: _stage(arrived, saved(delivery.number - 1), batch_size, in_order, path))
+            before = saved(delivery.number - 1)
+            made = staging.write_once(lambda path: _stage(arrived, before, batch_size, in_order, path))
             note.write_text((staging / _NOTE).read_text())
         arrivals = saved(delivery.number)
         for part in range(arrivals.batches):
             change = Change(delivery.writer, arrivals.first_batch + part)
             if not is_applied(change):
-                made = made or staging.write_once(lambda path: _stage(arrived, _Arrivals(), arrivals.batch_size, in_order, path))
                 batch = spark.read.schema(arrived.schema).parquet(f"{staging.path}/part_no={part}")
                 apply(Poll(batch, change, min(arrivals.batch_size, arrivals.rows - part * arrivals.batch_size)))
         if made:

@@ -42,17 +42,16 @@ def late_trial(
     signals depend on `period_seconds`, which sets how much faster than that the feed is played.
     """
     spark = messages.sparkSession
-    replay = Replay(messages.select("seq", "arrived_at", "payload"), f"{path}/input", period_number("arrived_at", period_seconds))
+    period = period_number("arrived_at", period_seconds)
+    replay = Replay(messages.select("seq", "arrived_at", "payload"), f"{path}/input", period)
     ticks = valid_ticks(replay.topic.stream(spark))
-    marked, output = FolderTopic(f"{path}/marked", f"{ticks.schema.toDDL()}, {VERDICT_COLUMNS}"), FolderTopic(f"{path}/output")
+    marked = FolderTopic(f"{path}/marked", f"{ticks.schema.toDDL()}, {VERDICT_COLUMNS}")
+    output = FolderTopic(f"{path}/output")
     signals = to_messages(detector(watermarked(marked.stream(spark).where("NOT is_late"), delay_seconds)), detector)
-    with (
-        running(start_late_marking(ticks, marked, f"{path}/marking", detector.window_size, delay_seconds, trigger_seconds)) as marking,
-        running(start_publishing(signals, output, f"{path}/detecting", trigger_seconds)) as detecting,
-    ):
+    marking = start_late_marking(ticks, marked, f"{path}/marking", detector.window_size, delay_seconds, trigger_seconds)
+    with running(marking), running(start_publishing(signals, output, f"{path}/detector", trigger_seconds)) as detecting:
         for _ in replay.deliveries(trigger_seconds):
-            pass
-        marking.processAllAvailable()
+            marking.processAllAvailable()
         detecting.processAllAvailable()
     dropped = marked.read(spark).where("is_late").select(
         "seq",
@@ -97,8 +96,11 @@ def race(
     batches = live.progress.batches().where("messages_processed > 0").withColumn("reached", reached)
     overlap = F.least("reached", "high") - F.greatest(F.col("reached") - F.col("messages_processed"), "low")
     latency = F.col("finished_at") - F.col("released_at")
+    released = F.array(*releases).cast("array<struct<low: long, high: long, released_at: double>>")
+    work_seconds = F.sum(overlap * F.col("total_time") / F.col("messages_processed"))
+    captured = F.sum(F.when(latency <= deadline_seconds, overlap).otherwise(0))
     measured = (
-        batches.select("*", F.inline(F.array(*releases).cast("array<struct<low: long, high: long, released_at: double>>")))
+        batches.select("*", F.inline(released))
         .where(overlap > 0)
         .groupBy("processor")
         .agg(
@@ -106,8 +108,8 @@ def race(
             F.sum(overlap).alias("processed"),
             (1000 * F.sum(overlap * latency) / F.sum(overlap)).alias("avg_latency_ms"),
             (1000 * F.max(latency)).alias("max_latency_ms"),
-            F.try_divide(F.sum(overlap), F.sum(overlap * F.col("total_time") / F.col("messages_processed"))).alias("throughput"),
-            (100 * F.sum(F.when(latency <= deadline_seconds, overlap).otherwise(0)) / F.sum(overlap)).alias("capture_rate"),
+            F.try_divide(F.sum(overlap), work_seconds).alias("throughput"),
+            (100 * captured / F.sum(overlap)).alias("capture_rate"),
         )
     )
     entrants = spark.createDataFrame(
