@@ -133,9 +133,13 @@ class _Maker(random.Random):
         }
 
 
+def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
+    fields = (field.split() for field in SCHEMAS.get(name, EVENTS).split(", "))
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
+    pq.write_table(pa.table(list(zip(*rows)), schema=schema), folder / f"{name}.parquet")
+
+
 def write_awkward_tables(folder: Path, seed: int = 1, run_seconds: int = 2**31 - 1) -> str:
     for name, rows in _Maker(seed).tables(run_seconds).items():
-        fields = (field.split() for field in SCHEMAS.get(name, EVENTS).split(", "))
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
-        pq.write_table(pa.table(list(zip(*rows)), schema=schema), folder / f"{name}.parquet")
+        write_table(folder, name, rows)
     return str(folder)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -56,7 +57,7 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(i, value) for i, value in enumerate(row) if isinstance(value, int | str | datetime)]
+    exact = [(i, value) for i, value in enumerate(row) if isinstance(value, int | str | datetime | Decimal)]
     return exact, repr([value for value in row if not isinstance(value, float)]), repr(row)
 
 
