@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import with_clashes
 from tests.llm.plainly import components
-from tickloom.llm.multi_index import MultiIndex, near_duplicates
+from tickloom.llm.multi_index import MultiIndex, measured_recall, near_duplicates
 
 
 def embeddings(spark, rows):
@@ -38,11 +38,12 @@ def test_recall_of_pairs_just_above_the_threshold_and_no_link_below_it(spark):
     away = units(away - (away * bases).sum(axis=1, keepdims=True) * bases)
     cosines = np.where(np.arange(2000) % 4, 0.9001, 0.8999)[:, None]
     vectors = random.permutation(np.vstack([bases, 3 * (cosines * bases + np.sqrt(1 - cosines**2) * away)]))
-    result = near_duplicates(embeddings(spark, enumerate(vectors.tolist())), tile_values=64_000)
-    found, expected = np.array([row.n_links for row in result.orderBy("vec_id").collect()]), true_links(vectors).sum(
-        axis=1
-    )
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    result = near_duplicates(rows, tile_values=64_000)
+    found = np.array([row.n_links for row in result.orderBy("vec_id").collect()])
+    expected = true_links(vectors).sum(axis=1)
     assert (found <= expected).all() and found.sum() / expected.sum() >= 0.95
+    assert measured_recall(rows, result, every=5) == found[::5].sum() / expected[::5].sum()
 
 
 @pytest.mark.parametrize("tile_values", [2**19, 64 * 40])

@@ -132,6 +132,28 @@ def near_duplicates(
     )
 
 
+def measured_recall(
+    embeddings: DataFrame, groups: DataFrame, threshold: float = 0.9, every: int = 50, tile_values: int = 2**17
+) -> float:
+    """The share of true links that a result of `near_duplicates` has, or 1 if there are none.
+
+    The vectors whose id is divisible by `every` are compared with all others, tile by tile.
+    """
+    vectors = _usable(embeddings).select("vec_id", "embedding", F.size("embedding").alias("length"))
+    is_query = F.col("vec_id") % every == 0
+    sides = stored(vectors.withColumn("is_probe", F.explode(F.array_distinct(F.array(F.lit(False), is_query)))))
+
+    def count_links(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+        units, ids, is_probe = _units(tile["embedding"]), tile["vec_id"].to_numpy(), tile["is_probe"].to_numpy()
+        linked = (units[is_probe] @ units[~is_probe].T >= threshold) & (ids[is_probe, None] != ids[~is_probe])
+        yield pa.record_batch({"n_links": [linked.sum()]})
+
+    tiles = tiled(sides, "length", "vec_id", F.greatest("length", F.lit(_MIN_WEIGHT)), tile_values)
+    exact = map_groups(tiles, ["length", "tile"], count_links, "n_links long")
+    found, expected = (rows.agg(F.sum("n_links")).first()[0] for rows in (groups.where(is_query).distinct(), exact))
+    return found / expected if expected else 1.0
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     """One row for each id with a vector that can link, and a 128-bit `digest` that equal vectors share."""
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
