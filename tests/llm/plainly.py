@@ -51,8 +51,11 @@ def jaccard_links(sets, percent=75):
     for doc_id, members in sorted(sets.items()):
         for shingle in members:
             holders[shingle].append(doc_id)
-    pairs = {pair for group in set(map(tuple, holders.values())) for pair in itertools.combinations(group, 2)}
-    return [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    overlaps = Counter()
+    for group, count in Counter(map(tuple, holders.values())).items():
+        for pair in itertools.combinations(group, 2):
+            overlaps[pair] += count
+    return [(a, b) for (a, b), n in overlaps.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
 
 
 def components(nodes, links):

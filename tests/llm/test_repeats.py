@@ -77,7 +77,7 @@ def test_a_passage_that_most_documents_hold_is_served_by_several_shards(spark):
     assert_exact(remove_repeats(documents(spark, texts), block_bytes=10_000), texts)
 
 
-def test_colliding_anchors_only_cost_rounds(spark, monkeypatch):
+def test_colliding_anchors_only_cost_passes(spark, monkeypatch):
     keys_of = Census.keys_of
     monkeypatch.setattr(Census, "keys_of", lambda self, hashes: keys_of(self, hashes) % np.uint64(251))
     texts = {n: prose(n, 12) + prose(n % 2, 11, "bb") for n in range(6)}

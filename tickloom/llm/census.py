@@ -22,7 +22,7 @@ _TAG_BITS = np.uint64(32)
 
 @dataclass(frozen=True)
 class Census:
-    """One round of reports and answers. Both are NumPy records with a 32-bit `tag` that the census fills in."""
+    """One exchange of reports and answers. Both are NumPy records with a 32-bit `tag` that the census fills in."""
 
     buckets: int
     report_type: np.dtype

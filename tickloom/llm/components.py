@@ -11,7 +11,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """Give `node` and `component_id`, the smallest node that it can reach, from undirected links of two id columns.
 
     A node that is the smallest of its component has no row. This alternates the small-star and large-star steps of
-    Kiveris et al. (2014) until the graph is a forest of stars, which takes few rounds even for long chains. No step
+    Kiveris et al. (2014) until the graph is a forest of stars, which takes few passes even for long chains. No step
     gathers a node's neighbours: minima are combined before the shuffle, and joins on a hub are salted.
     """
     one, other = links.columns

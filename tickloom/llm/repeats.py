@@ -3,8 +3,8 @@
 No index can hold a whole corpus, so each window of bytes is routed by its anchor: the gram inside it with the smallest
 hash. Equal windows have equal anchors. The earliest document with an anchor owns it, and its windows around the anchor
 go into a shard's index. The windows of later documents are streamed through that index, and those that match in full
-are repeats. The rest may still repeat one another, so they go through another round with longer anchors, until none
-is left. Hashes only decide where bytes meet; a collision costs a round, never a wrong result.
+are repeats. The rest may still repeat one another, so they go through another pass with longer anchors, until none
+is left. Hashes only decide where bytes meet; a collision costs a pass, never a wrong result.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def repeated_stretches(texts: DataFrame, min_bytes: int, block_bytes: int) -> Da
         anchors = (F.length("bytes") - min_bytes) * density + 1
         blocks = block_count(passages, F.greatest(F.length("bytes"), 8 * anchors), block_bytes)
         buckets = max(1, int(blocks * block_bytes * min(density, 1 / 8) / _BUCKET_ANCHORS))
-        findings = stored(_Round(min_bytes, gram, seed, blocks, Census(buckets, _REPORT, _ANSWER)).run(passages))
+        findings = stored(_Pass(min_bytes, gram, seed, blocks, Census(buckets, _REPORT, _ANSWER)).run(passages))
         repeats.append(findings.where(F.col("bytes").isNull()).drop("bytes"))
         passages = findings.where(F.col("bytes").isNotNull()).drop("end")
         if passages.isEmpty():
@@ -100,7 +100,7 @@ def repeated_stretches(texts: DataFrame, min_bytes: int, block_bytes: int) -> Da
 
 
 @dataclass(frozen=True)
-class _Round:
+class _Pass:
     """One pass over open passages, each of which stands for all the windows inside it."""
 
     window: int
