@@ -35,15 +35,15 @@ def test_chi_square_quantiles():
 
 def test_the_estimate_ignores_a_fifth_of_far_points(spark):
     random = np.random.default_rng(0)
-    shape = np.tril(random.uniform(50, 150, (6, 6))) + 300 * np.eye(6)
-    points = np.vstack([random.normal(size=(4_000, 6)) @ shape.T, random.normal(3_000, 50, (1_000, 6))]).round()
-    rows = [("all", *map(int, point)) for point in points] + [("few", 1, 2, 3, 4, 5, 6)]
+    shape = np.tril(random.uniform(50, 150, (7, 7))) + 300 * np.eye(7)
+    points = np.vstack([random.normal(size=(4_000, 7)) @ shape.T, random.normal(3_000, 50, (1_000, 7))]).round()
+    rows = [("all", *map(int, point)) for point in points] + [("few", *range(7))]
     (found,) = robust_estimates(
-        spark.createDataFrame(rows, ["scope", *(f"x{i}" for i in range(6))]), 0.75, 50
+        spark.createDataFrame(rows, ["scope", *(f"x{i}" for i in range(7))]), 0.75, 50
     ).collect()
-    whitening = np.array([[found[f"w{i}{j}"] if j <= i else 0 for j in range(6)] for i in range(6)])
-    assert np.abs([found[f"m{i}"] for i in range(6)]).max() < 40
-    assert np.linalg.svd(whitening @ shape, compute_uv=False) == pytest.approx(np.full(6, 0.92), abs=0.07)
+    whitening = np.array([[found[f"w{i}{j}"] if j <= i else 0 for j in range(7)] for i in range(7)])
+    assert np.abs([found[f"m{i}"] for i in range(7)]).max() < 40
+    assert np.linalg.svd(whitening @ shape, compute_uv=False) == pytest.approx(np.full(7, 0.92), abs=0.07)
     assert found.log_det == pytest.approx(-2 * np.log(np.diag(whitening)).sum())
 
 
@@ -53,6 +53,7 @@ def test_texts_are_judged_against_their_own_language_and_source(spark):
     outlying = [
         with_symbols(1), prose(1, 80).upper(), " | ".join(prose(2, 80).split()), " ".join(map(str, range(999, 1099)))
     ]
+    outlying.append(" ".join(word for word in prose(5, 16).split() for _ in range(5)))
     junk = [(text, "aa", source) for text in outlying for source in ("web", None)]
     failed = [(text, "aa", "web") for text in (None, "", prose(3, 19), f"{prose(4, 30)} " * 2)]
     rows = [(n, *row) for n, row in enumerate(clean + junk + failed)]

@@ -27,6 +27,7 @@ _STATISTICS = (
     ("asin(sqrt(n_capitals / word_chars))", 0.08),
     ("asin(sqrt(n_dup_lines / n_words))", 0.06),
     ("asin(sqrt(n_repeat_words / n_words))", 0.15),
+    ("asin(sqrt(n_stutters / n_words))", 0.12),
 )
 _AXES = range(len(_STATISTICS))
 _PAIRS = [(i, j) for i in _AXES for j in range(i + 1)]
@@ -84,7 +85,9 @@ def robust_estimates(points: DataFrame, support: float, min_group: int) -> DataF
     """For each `scope` with `min_group` points `x0`, `x1`, ...: a centre `m<i>` and a whitening matrix `w<i><j>`.
 
     Concentration steps run from two starts, the classical estimate and a ball around the median, until no determinant
-    moves. Each step is one aggregation with map-side sums, however large a scope is. The smaller determinant wins.
+    moves. Each step is one aggregation with map-side sums, however large a scope is. The smaller determinant wins,
+    unless the classical start has strayed beyond a distance of 1 from the other: a tight cluster of outliers, such as
+    copies of one junk text, can give the smallest determinant of all (Olive and Hawkins, 2010).
     """
     everything = stored(points.groupBy("scope").agg(*_moments()).where(F.col("n") >= min_group))
     ball = [F.lit(float(i == j) / _STEPS).alias(f"w{i}{j}") for i, j in _PAIRS]
@@ -96,8 +99,12 @@ def robust_estimates(points: DataFrame, support: float, min_group: int) -> DataF
         estimates = stored(_estimated(_nearest_share(points, estimates.drop("before"), support), consistency, "before"))
         if estimates.where(F.abs(F.col("log_det") - F.col("before")) > _SETTLED).isEmpty():
             break
-    rank = F.row_number().over(Window.partitionBy("scope").orderBy("log_det", "start"))
-    return stored(estimates.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank", "start", "before"))
+    centres = estimates.where("start = 0").selectExpr("scope", "log_det AS rival", *(f"m{i} AS x{i}" for i in _AXES))
+    is_beaten = (F.col("rival") < F.col("log_det")) & (_squared_distance() <= 1)
+    winners = estimates.where("start = 1").join(centres, "scope").select(
+        "scope", (~is_beaten).cast("int").alias("start")
+    )
+    return stored(estimates.join(winners, ["scope", "start"], "left_semi").drop("start", "before"))
 
 
 def chi_square_share(value: float, degrees: int) -> float:

@@ -18,6 +18,7 @@ def measure(documents: DataFrame, *carried: str) -> DataFrame:
     - `n_symbols`, the characters among `#*$%&|<>`
     - `n_dup_lines`, the lines with a word that equal an earlier line
     - `n_repeat_words`, the words in runs of eight that occur more than once, the first time included
+    - `n_stutters`, the words that equal the one before
     - `n_letters`, and `n_capitals` among them
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -40,6 +41,7 @@ def measure(documents: DataFrame, *carried: str) -> DataFrame:
         "n_symbols": F.length(marked) - F.length(F.translate(marked, _SYMBOLS, "")),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": _repeated_words(words),
+        "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         "n_letters": word_chars - not_letters,
         "n_capitals": F.length(marked) - not_letters,
     }
