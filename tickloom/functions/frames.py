@@ -1,6 +1,6 @@
 """Small conveniences on whole DataFrames."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,11 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def with_steps(df: DataFrame, steps: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """Add groups of columns, each of which may use the earlier ones."""
+    return reduce(lambda done, step: done.withColumns(step), steps, df)
+
+
 def tagged_union(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """The rows of all frames, with their frame's name in column `tag` and null in the columns that it lacks."""
     tagged = (frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())

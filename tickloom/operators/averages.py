@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import AVERAGE_TICKS, LONG_AVERAGE_TICKS, MOMENTUM_THRESHOLD
 from tickloom.functions.cents import cent_terms, mean_of_cents, uncounted
+from tickloom.functions.frames import with_steps
 from tickloom.functions.numbers import exceeds, relative_change
 from tickloom.operators.rules import linear_recurrence
 from tickloom.operators.series import BLOCK, Series, previous
@@ -29,28 +30,33 @@ def with_moving_averages(series: Series, sizes: Mapping[str, int]) -> Series:
     Also adds `ticks_seen`, which stops counting at the largest size. Cents are summed as the difference of two
     running totals, so a mean's cost hardly depends on its size. Any finite price counts.
     """
+    steps = averaging_steps(series.window, sizes)
+
+    def calculate(rows: DataFrame, _window: WindowSpec) -> DataFrame:
+        return with_steps(rows, steps).select(*rows.columns, "ticks_seen", *sizes)
+
+    return series.looking_back(max(sizes.values()) - 1, calculate)
+
+
+def averaging_steps(window: WindowSpec, sizes: Mapping[str, int]) -> list[dict[str, Column]]:
+    """The columns that are added, one group after another, on the way to the named means."""
     if min(sizes.values()) < 1:
         raise ValueError("a moving average needs at least one price")
     longest = max(sizes.values())
-
-    def calculate(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = {part: F.sum(term).over(so_far) for part, term in cent_terms("price").items()}
-        seen = F.least(F.count("*").over(so_far), F.lit(longest))
-        totalled = rows.withColumns({**totals, "ticks_seen": seen, "_run_1": uncounted("price")})
-        run = _RUN_FACTOR
-        while run <= longest:
-            totalled = totalled.withColumn(f"_run_{run}", _sum_of_runs(window, run // _RUN_FACTOR, _RUN_FACTOR, 0))
-            run *= _RUN_FACTOR
-        recent, means = {}, {}
-        for name, size in sizes.items():
-            recent |= {f"_{name}{part}": F.col(part) - F.lag(part, size, 0).over(window) for part in totals}
-            recent[f"_{name}_uncounted"] = _sum_of_last(window, size)
-            sums = {part: F.col(f"_{name}{part}") for part in totals}
-            means[name] = mean_of_cents(sums, F.col(f"_{name}_uncounted"), F.least("ticks_seen", F.lit(size)))
-        return totalled.withColumns(recent).withColumns(means).select(*rows.columns, "ticks_seen", *means)
-
-    return series.looking_back(longest - 1, calculate)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {part: F.sum(term).over(so_far) for part, term in cent_terms("price").items()}
+    steps = [{**totals, "ticks_seen": F.least(F.count("*").over(so_far), F.lit(longest)), "_run_1": uncounted("price")}]
+    run = _RUN_FACTOR
+    while run <= longest:
+        steps.append({f"_run_{run}": _sum_of_runs(window, run // _RUN_FACTOR, _RUN_FACTOR, 0)})
+        run *= _RUN_FACTOR
+    recent, means = {}, {}
+    for name, size in sizes.items():
+        recent |= {f"_{name}{part}": F.col(part) - F.lag(part, size, 0).over(window) for part in totals}
+        recent[f"_{name}_uncounted"] = _sum_of_last(window, size)
+        sums = {part: F.col(f"_{name}{part}") for part in totals}
+        means[name] = mean_of_cents(sums, F.col(f"_{name}_uncounted"), F.least("ticks_seen", F.lit(size)))
+    return [*steps, recent, means]
 
 
 def _sum_of_last(window: WindowSpec, size: int) -> Column:

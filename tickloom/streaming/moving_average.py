@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import AVERAGE_TICKS, TRIGGER_SECONDS
-from tickloom.operators.averages import with_moving_averages
+from tickloom.functions.frames import with_steps
+from tickloom.operators.averages import averaging_steps, with_moving_averages
 from tickloom.operators.series import Series
 from tickloom.operators.skew import min_split_rows
 from tickloom.operators.ticks import core_columns, usable
@@ -47,15 +48,28 @@ def start_tick_averages(
     seq_type = ticks.schema["seq"].dataType.simpleString()
     schema = f"symbol string, came_in bigint, seq {seq_type}, price double"
     notes = Journal(spark, f"{checkpoint}/recent_prices", schema)
+    # Building these expressions takes as long as a small batch does, so it is done once.
+    unsplit_steps = averaging_steps(Window.partitionBy("symbol").orderBy(*_ORDER), {"sma": size})
+
+    def averages(arrived: DataFrame, noted: DataFrame, is_small: bool) -> DataFrame:
+        """A small batch is known to fit a broadcast and to have no symbol worth splitting, without being measured."""
+        symbols = F.broadcast(arrived) if is_small else arrived.select("symbol").distinct()
+        known = arrived.unionByName(noted.join(symbols, "symbol", "left_semi"), allowMissingColumns=True)
+        if is_small:
+            averaged = with_steps(known, unsplit_steps)
+        else:
+            averaged = with_moving_averages(Series.of(known, ["symbol"], _ORDER, like=arrived), {"sma": size}).result()
+        return averaged.where("event_ts IS NOT NULL").select(*core_columns(ticks), "sma")
 
     def apply(poll: Poll) -> None:
         started, number = time.perf_counter(), poll.change.number
         last_fold = (number - 1) // _FOLD_EVERY * _FOLD_EVERY
         noted = notes.read(range(last_fold, number)).drop("batch_no")
-        arrived = usable(poll.rows).withColumn("came_in", F.lit(number).cast("long"))
-        averages = _averages(arrived, noted, size, may_be_heavy=poll.size > min_split_rows(spark))
+        is_small = poll.size <= min_split_rows(spark)
+        arrived = usable(poll.rows.coalesce(1) if is_small else poll.rows)
+        arrived = arrived.withColumn("came_in", F.lit(number).cast("long"))
         # The output comes first: if the prices have been noted, the batch counts as done.
-        output.publish(shape(averages), delivery_name(poll.change))
+        output.publish(shape(averages(arrived, noted, is_small)), delivery_name(poll.change))
         prices = arrived.select(noted.columns)
         notes.write(number, _latest_per_symbol(prices if number % _FOLD_EVERY else prices.union(noted), size - 1))
         notes.forget_before(last_fold)
@@ -66,15 +80,6 @@ def start_tick_averages(
     return start_polling(rows, apply, lambda change: change.number <= finished, checkpoint, cap, trigger_seconds)
 
 
-def _averages(arrived: DataFrame, noted: DataFrame, size: int, may_be_heavy: bool) -> DataFrame:
-    symbols = arrived.select("symbol")
-    earlier = noted.join(symbols.distinct() if may_be_heavy else symbols, "symbol", "left_semi")
-    known = arrived.unionByName(earlier, allowMissingColumns=True)
-    series = Series.of(known, ["symbol"], _ORDER, like=arrived) if may_be_heavy else Series(known, ("symbol",), _ORDER)
-    averaged = with_moving_averages(series, {"sma": size}).result()
-    return averaged.where(F.col("event_ts").isNotNull()).drop("came_in", "ticks_seen")
-
-
 def _latest_per_symbol(ticks: DataFrame, count: int) -> DataFrame:
     """Spark applies the limit before the shuffle as well, so each task sends at most `count` rows per symbol."""
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, _ORDER)))
