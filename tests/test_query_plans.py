@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tickloom.operators.decoding import decode, valid_ticks
+from tickloom.operators.skew import MIN_SPLIT_ROWS_SETTING
 from tickloom.plans.catalog import PLANS
 from tickloom.sources.tables import INPUT_TOPIC, read_table
 
@@ -48,6 +49,15 @@ def test_plans_stay_in_the_jvm_with_few_shuffles_and_no_bottleneck(plan_of, name
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(("name", "shuffles"), [("moving_average", 3), ("compound_returns", 3)])
+def test_a_heavy_symbol_is_sorted_in_blocks(plan_of, configure, name, shuffles):
+    configure({"spark.sql.shuffle.partitions": 16, MIN_SPLIT_ROWS_SETTING: 1})
+    plan = plan_of(name)
+    assert len(re.findall(r"\bExchange ", plan)) == shuffles
+    assert re.search(r"Exchange hashpartitioning\(symbol#\d+, _block#", plan)
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+
+
 def test_momentum_prunes_filters_and_aggregates_before_its_shuffle(plan_of):
     before_shuffle = plan_of("momentum_signals").partition("Exchange")[2]
     assert "partial_min" in before_shuffle
