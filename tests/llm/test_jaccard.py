@@ -13,15 +13,18 @@ from tickloom.llm.arrays import offsets_of
 from tickloom.llm.blocks import tiled
 from tickloom.llm.components import smallest_reachable
 from tickloom.llm.count_tree import CountTree, TokenSets
-from tickloom.llm.jaccard import similar_groups
+from tickloom.llm.jaccard import similarity_join
 
 
 def assert_exact(result, texts, width=5, percent=75):
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     roots = components(sets, jaccard_links(sets, percent))
-    assert sorted(map(tuple, result.collect())) == [
+    assert sorted(map(tuple, result.groups.collect())) == [
         (doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sorted(sets)
     ]
+    links = result.links.collect()
+    assert all(jaccard == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= percent / 100 for a, b, jaccard in links)
+    assert components(sets, [link[:2] for link in links]) == roots
     return roots
 
 
@@ -55,7 +58,7 @@ def test_count_vectors_rule_out_unrelated_sets(monkeypatch):
     chance = random.Random(0)
     sets = [set(chance.sample(range(10**9), 200)) for _ in range(150)]
     links, compared = tree_links([*sets, sets[7] | {1, 2}], monkeypatch)
-    assert [set(link) for link in links] == [{7, 150}] and compared < 20
+    assert [set(link[:2]) for link in links] == [{7, 150}] and compared < 20
 
 
 def test_a_group_of_near_copies_takes_one_comparison_per_set(monkeypatch):
@@ -66,7 +69,7 @@ def test_a_group_of_near_copies_takes_one_comparison_per_set(monkeypatch):
 @pytest.mark.parametrize(("width", "percent", "tile_shingles"), [(5, 75, 2**18), (5, 75, 900), (2, 90, 1_500)])
 def test_groups_are_exact_however_cells_are_split(spark, width, percent, tile_shingles):
     texts = drifting_copies(width, families=6, generations=35)
-    result = similar_groups(documents(spark, texts), width, percent, block_bytes=8_000, tile_shingles=tile_shingles)
+    result = similarity_join(documents(spark, texts), width, percent, block_bytes=8_000, tile_shingles=tile_shingles)
     assert 6 < len(set(assert_exact(result, texts, width, percent).values())) < len(texts) / 2
 
 
@@ -74,21 +77,23 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = dict(
         enumerate(["a b c d e f g h", "A B c d e f g", "p q r s t u v", "p q r s t u", "É x", "é x", "é\tX\n"])
     )
-    assert list(assert_exact(similar_groups(documents(spark, texts)), texts).values()) == [0, 0, 2, 3, 4, 5, 5]
+    assert list(assert_exact(similarity_join(documents(spark, texts)), texts).values()) == [0, 0, 2, 3, 4, 5, 5]
 
 
 def test_odd_texts_and_clashing_columns(spark):
     texts = dict(enumerate([*ODD_TEXTS, LONG_TEXT[5_000:], "x x x x x", "x x x x x x", "x x x x"]))
-    assert_exact(similar_groups(with_clashes(documents(spark, texts))), texts)
+    assert_exact(similarity_join(with_clashes(documents(spark, texts))), texts)
 
 
 def test_repeated_rows_and_rows_without_an_id(spark):
-    result = similar_groups(labelled(spark, [(doc_id, "same text", None, None) for doc_id in (2, 2, 1, None)]))
-    assert list(map(tuple, result.orderBy("doc_id").collect())) == [(None, 1, None), (1, 1, 1), (2, 1, 1), (2, 1, 1)]
+    result = similarity_join(labelled(spark, [(doc_id, "same text", None, None) for doc_id in (2, 2, 1, None)]))
+    assert list(map(tuple, result.groups.orderBy("doc_id").collect())) == [
+        (None, 1, None), (1, 1, 1), (2, 1, 1), (2, 1, 1)
+    ]
 
 
 def test_an_empty_table(spark):
-    assert similar_groups(documents(spark, [])).collect() == []
+    assert similarity_join(documents(spark, [])).groups.collect() == []
 
 
 def test_components_of_a_long_chain_and_a_hub_with_salted_joins(spark, at_scale):

@@ -57,8 +57,8 @@ class CountTree:
         self._points = sets.count_vectors()
         self._root = self._build(members)
 
-    def spanning_links(self, probes: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Verified pairs of a member and a probe that connect all that such pairs can connect.
+    def spanning_links(self, probes: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Verified pairs of a member and a probe, with their overlap, that connect all that such pairs can connect.
 
         Sets with equal `labels` are known to be connected and are not compared, so a group of near copies costs one
         comparison per set rather than one per pair.
@@ -78,10 +78,11 @@ class CountTree:
                 size = self._sets.sizes[member]
                 candidates = self._within_reach(probes[labels[probes] != labels[member]], self._points[member], size)
                 if len(candidates):
-                    linked = candidates[self._is_enough(self._sets.overlaps(member, candidates), candidates, size)]
-                    joined, firsts = np.unique(labels[linked], return_index=True)
+                    overlaps = self._sets.overlaps(member, candidates)
+                    linked = np.flatnonzero(self._is_enough(overlaps, candidates, size))
+                    joined, firsts = np.unique(labels[candidates[linked]], return_index=True)
                     labels[np.isin(labels, joined)] = labels[member]
-                    yield from ((member, probe) for probe in linked[firsts])
+                    yield from ((member, candidates[place], overlaps[place]) for place in linked[firsts])
 
     def _build(self, members: np.ndarray) -> _Node:
         """Bulk-load from the top, halving each box across its widest side."""

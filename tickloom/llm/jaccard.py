@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,25 @@ _BLOCKS_PER_BUCKET = 4
 _SET_WEIGHT = 128
 
 
-def similar_groups(
+class SimilarityJoin(NamedTuple):
+    """`groups` gives each row its `doc_id`, `n_shingles` and `component_id`, the smallest id that it reaches by links.
+
+    `links` are verified pairs `one`, `other` with their `jaccard`. They connect every group, but leave out pairs that
+    are connected anyway, whose number would grow with the square of a group's size.
+    """
+
+    groups: DataFrame
+    links: DataFrame
+
+
+def similarity_join(
     documents: DataFrame,
     shingle_words: int = 5,
     percent: int = 75,
     block_bytes: int = 2**21,
     tile_shingles: int = 2**18,
-) -> DataFrame:
-    """Give each row its `doc_id`, `n_shingles` and `component_id`, the smallest id that it reaches by links.
+) -> SimilarityJoin:
+    """Group the documents that are exact or near copies of one another, directly or through others.
 
     Words lie between ASCII white space, with A to Z lower-cased. A document's set is its distinct runs of
     `shingle_words` words, or its whole sequence if that is shorter. Two documents link when their intersection is at
@@ -58,8 +70,9 @@ def similar_groups(
     dealt = texts.withColumn("block", hashed_into(blocks, F.coalesce("doc_id", F.xxhash64("text"))))
     profiles = stored(_Profiler(shingle_words, percent, census).run(dealt))
     candidates = profiles.where(F.col("doc_id").isNotNull() & (F.size("prefix") > 0))
-    roots = _connect(_cells(candidates), candidates.select("doc_id", "n_shingles", "shared"), percent, tile_shingles)
-    return with_component(profiles.select("doc_id", "n_shingles"), "doc_id", roots)
+    sets = candidates.select("doc_id", "n_shingles", "shared")
+    roots, links = _connect(_cells(candidates), sets, percent, tile_shingles)
+    return SimilarityJoin(with_component(profiles.select("doc_id", "n_shingles"), "doc_id", roots), links.distinct())
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +156,8 @@ def _cells(candidates: DataFrame) -> DataFrame:
     return stored(join_lookup(prefixes, leaders, "shingle").select("cell", "doc_id", "weight").distinct())
 
 
-def _connect(members: DataFrame, sets: DataFrame, percent: int, tile_weight: int) -> DataFrame:
-    """Find the components in two passes, so that a huge group of near copies needs only linear work.
+def _connect(members: DataFrame, sets: DataFrame, percent: int, tile_weight: int) -> tuple[DataFrame, DataFrame]:
+    """Find components and links in two passes, so that a huge group of near copies needs only linear work.
 
     First each cell is split into tiles, which all get its leader. Then, in the cells that were split, the members
     outside the largest component are compared with the whole cell.
@@ -158,9 +171,10 @@ def _connect(members: DataFrame, sets: DataFrame, percent: int, tile_weight: int
     tiles = F.when(F.col("doc_id") == F.col("cell"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(own_tile)
     dealt = members.select("cell", "doc_id", F.explode(tiles).alias("tile"), F.col("doc_id").alias("component_id"))
     both_sides = dealt.withColumns({"is_probe": F.lit(True), "is_indexed": F.lit(True)})
-    roots = smallest_reachable(_links(both_sides, sets, percent))
+    links = _links(both_sides, sets, percent)
+    roots = smallest_reachable(links.drop("jaccard"))
     if sizes.where(F.col("tiles") > 1).isEmpty():
-        return roots
+        return roots, links
 
     split = stored(with_component(members.where(F.col("tiles") > 1).drop("tiles"), "doc_id", roots))
     components = split.groupBy("cell", "component_id").count()
@@ -170,7 +184,9 @@ def _connect(members: DataFrame, sets: DataFrame, percent: int, tile_weight: int
     sides = stored(split.withColumn("is_probe", F.lit(True)).unionByName(indexed))
     across = tiled(sides, "cell", "doc_id", F.col("weight"), tile_weight).withColumn("is_indexed", ~F.col("is_probe"))
     late_links = _links(across.drop("weight"), sets, percent)
-    return roots if late_links.isEmpty() else smallest_reachable(late_links.union(roots))
+    if not late_links.isEmpty():
+        roots = smallest_reachable(late_links.drop("jaccard").union(roots))
+    return roots, links.union(late_links)
 
 
 def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,8 +197,13 @@ def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             offsets = offsets_of(shared.value_lengths().to_numpy())
             token_sets = TokenSets(shared.flatten().to_numpy(), offsets, tile["n_shingles"].to_numpy())
             tree = CountTree(token_sets, members, percent)
-            pairs = np.array(list(tree.spanning_links(probes, tile["component_id"].to_numpy())), np.int64)
-            one, other = tile["doc_id"].to_numpy()[pairs.reshape(-1, 2).T]
-            yield pa.record_batch({"one": one, "other": other})
-
-    return stored(map_groups(tiles.join(sets, "doc_id"), ["cell", "tile"], join_tile, "one long, other long"))
+            found = np.array(list(tree.spanning_links(probes, tile["component_id"].to_numpy())), np.int64).reshape(
+                -1, 3
+            )
+            pairs, overlaps = found[:, :2], found[:, 2]
+            one, other = np.sort(tile["doc_id"].to_numpy()[pairs], axis=1).T
+            unions = token_sets.sizes[pairs].sum(axis=1) - overlaps
+            yield pa.record_batch({"one": one, "other": other, "jaccard": overlaps / unions})
+
+    schema = "one long, other long, jaccard double"
+    return stored(map_groups(tiles.join(sets, "doc_id"), ["cell", "tile"], join_tile, schema))

@@ -104,7 +104,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group at a Jaccard similarity of 0.75 between sets of five-word shingles."""
-    return jaccard.similar_groups(read_table(spark, data_dir, "documents"))
+    return jaccard.similarity_join(read_table(spark, data_dir, "documents")).groups
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
