@@ -47,7 +47,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact or near copies. Null and blank texts are copies of nothing."""
-    return _without(docs, jaccard.similar_groups(docs).where(F.col("doc_id") != F.col("component_id")))
+    return _without(docs, jaccard.similarity_join(docs).groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
