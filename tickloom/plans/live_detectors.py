@@ -191,14 +191,14 @@ STREAM_CLEAN_AVERAGE_SQL = f"""
 
 def stream_stateful_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert each time a price is 2% from where it was at the last alert, by a Python rule with memory."""
-    folder = workspace(spark, "alerts")
+    folder, table = workspace(spark, "rule"), workspace(spark, "alerts")
     ticks = tick_history(spark, data_dir).drop("volume", "arrived_at")
     deliveries = max(2, math.ceil(ticks.count() / cluster_batch_size(spark)))
     replay = Replay(ticks, f"{folder}/input", seq_range(ticks, deliveries))
     alerts = apply_stateful_rule(replay.topic.stream(spark), anchor_rule(), ANCHOR_STATE, ANCHOR_ALERT)
     for _ in replay.deliveries():
-        finish(start_table(alerts, f"{folder}/alerts", f"{folder}/checkpoint", trigger_seconds=None))
-    return spark.read.schema(ANCHOR_ALERT).parquet(f"{folder}/alerts")
+        finish(start_table(alerts, table, f"{folder}/checkpoint", trigger_seconds=None))
+    return spark.read.schema(ANCHOR_ALERT).parquet(table)
 
 
 STREAM_STATEFUL_DETECTOR_SQL = f"""

@@ -45,6 +45,9 @@ class Topic(Protocol):
     def in_order(self, rows: DataFrame) -> DataFrame:
         """Lay out rows with a `symbol` and a `seq` so that publishing them keeps each symbol's order."""
 
+    def create(self, spark: SparkSession) -> None:
+        """Let the topic be read before anything has been published to it."""
+
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Add messages. `delivery` names them, so that `holds` can recognize a second attempt."""
 
@@ -107,6 +110,9 @@ class FolderTopic:
         """Readers of a folder go by `seq`, so any layout will do."""
         return rows
 
+    def create(self, spark: SparkSession) -> None:
+        Location(spark, self.path).make_folder()
+
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         if "payload" in messages.columns and "arrived_at" not in messages.columns:
             messages = messages.withColumn("arrived_at", F.current_timestamp())
@@ -149,6 +155,9 @@ class KafkaTopic:
     def in_order(self, rows: DataFrame) -> DataFrame:
         return rows.repartition("symbol").sortWithinPartitions("seq")
 
+    def create(self, spark: SparkSession) -> None:
+        """Kafka's topics are made by the broker or its administrator."""
+
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
 

@@ -25,6 +25,7 @@ def start_ingest(
     The size of a batch by default suits the cluster.
     """
     table, cap = FolderTopic(path), batch_size or cluster_batch_size(spark)
+    table.create(spark)
     return start_polling(
         topic.stream(spark, cap),
         lambda poll: table.publish(poll.rows, f"batch={delivery_name(poll.change)}"),

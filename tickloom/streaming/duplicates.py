@@ -57,6 +57,7 @@ def start_expiring_deduplication(
 
     Batches must come in order of `arrived_at`. Only the identities of the last `memory_seconds` are remembered.
     """
+    output.create(messages.sparkSession)
     keys = list(identity)
     schema = ", ".join([*(f"{key} string" for key in keys), "seen_at timestamp"])
     memory = Journal(messages.sparkSession, f"{checkpoint}/last_seen", schema)

@@ -32,6 +32,7 @@ def start_late_marking(
     far. A tick is late if its window ends by then. This is what a detector with a one-second trigger does while it
     keeps up, and going by the feed's own clock gives the same verdicts when a backlog comes in large batches.
     """
+    output.create(ticks.sparkSession)
     fronts = Journal(ticks.sparkSession, f"{checkpoint}/fronts", "second timestamp, front timestamp")
 
     def apply(batch: DataFrame, change: Change) -> None:

@@ -45,6 +45,7 @@ def start_tick_averages(
     each took. No tick is late, and the remembered prices survive a restart.
     """
     spark = ticks.sparkSession
+    output.create(spark)
     seq_type = ticks.schema["seq"].dataType.simpleString()
     schema = f"symbol string, came_in bigint, seq {seq_type}, price double"
     notes = Journal(spark, f"{checkpoint}/recent_prices", schema)

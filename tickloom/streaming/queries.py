@@ -89,6 +89,7 @@ def start_publishing(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Publish a stream of messages to a topic, which other streams may be publishing to as well."""
+    topic.create(messages.sparkSession)
     return start_batches(
         messages,
         lambda batch, change: topic.publish(batch, delivery_name(change)),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import AVERAGE_SECONDS, DELAY_SECONDS
 from tickloom.functions.times import micros_between, period_number, plus_seconds
 from tickloom.operators.audit import with_tick_identity
-from tickloom.operators.windows import CLOCK, clock_window, event_time, last_tick, tick_count
+from tickloom.operators.windows import CLOCK, CLOCK_LEAD_SECONDS, clock_window, event_time, last_tick, tick_count
 from tickloom.streaming.queries import watermarked
 
 # Messages are paired within stretches of this many latency limits, so few lie close enough to the next one.
@@ -56,12 +56,13 @@ def answer_latencies(
     answers near it, and in different tasks.
     """
     stretch_seconds = limit_seconds * _LIMITS_PER_STRETCH
+    clock = plus_seconds("arrived_at", CLOCK_LEAD_SECONDS)
 
     def side(messages: DataFrame, name: str) -> DataFrame:
         return (
             with_tick_identity(messages, answers=name == "output")
             .where("identified")
-            .select("run_id", "symbol", "stamp", F.col("seq").alias(f"{name}_seq"), F.col("arrived_at").alias(name))
+            .select("run_id", "symbol", "stamp", F.col("seq").alias(f"{name}_seq"), clock.alias(name))
             .withWatermark(name, f"{delay_seconds} seconds")
         )
 
