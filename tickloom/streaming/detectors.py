@@ -98,9 +98,9 @@ def start_detectors(
 
         messages, own = source.stream(spark, batch_size), f"{checkpoint}/detectors/{name}"
         if isinstance(detector, MovingAverage):
-            ticks = possible_ticks(messages)
+            size = detector.window_size
             return start_tick_averages(
-                ticks, output, own, detector.window_size, trigger_seconds, as_json, batch_size, report
+                messages, output, own, size, trigger_seconds, as_json, batch_size, report, possible_ticks
             )
         records = detector(watermarked(valid_ticks(messages, detector.optional_fields), delay_seconds))
         with live.progress.following(name) as follow:

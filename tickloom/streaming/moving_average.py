@@ -30,7 +30,7 @@ _FOLD_EVERY = 16
 
 
 def start_tick_averages(
-    ticks: DataFrame,
+    rows: DataFrame,
     output: Topic,
     checkpoint: str,
     size: int = AVERAGE_TICKS,
@@ -38,13 +38,14 @@ def start_tick_averages(
     shape: Callable[[DataFrame], DataFrame] = lambda averages: averages,
     batch_size: int | None = None,
     report: Callable[[Poll, float], None] = lambda poll, seconds: None,
+    to_ticks: Callable[[DataFrame], DataFrame] = lambda ticks: ticks,
 ) -> StreamingQuery:
     """Publish every usable tick with `sma`, the mean of its symbol's last `size` prices, as given by `shape`.
 
     Rows are taken in batches of at most `batch_size`, which by default suits the cluster, and `report` is told how long
-    each took. No tick is late, and the remembered prices survive a restart.
+    each took. `to_ticks` decodes rows that are messages. No tick is late, and the remembered prices survive a restart.
     """
-    spark = ticks.sparkSession
+    spark, ticks = rows.sparkSession, to_ticks(rows)
     output.create(spark)
     seq_type = ticks.schema["seq"].dataType.simpleString()
     schema = f"symbol string, came_in bigint, seq {seq_type}, price double"
@@ -77,8 +78,10 @@ def start_tick_averages(
         report(poll, time.perf_counter() - started)
 
     finished = notes.latest()
-    rows, cap = ticks.select(*core_columns(ticks)), batch_size or cluster_batch_size(spark)
-    return start_polling(rows, apply, lambda change: change.number <= finished, checkpoint, cap, trigger_seconds)
+    cap = batch_size or cluster_batch_size(spark)
+    return start_polling(
+        rows, apply, lambda change: change.number <= finished, checkpoint, cap, trigger_seconds, prepare=to_ticks
+    )
 
 
 def _latest_per_symbol(ticks: DataFrame, count: int) -> DataFrame:

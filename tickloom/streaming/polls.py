@@ -59,33 +59,44 @@ def start_polling(
     batch_size: int,
     trigger_seconds: float | None = TRIGGER_SECONDS,
     in_order: bool = True,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Call `apply` for each batch of a stream without state that has not been applied yet.
 
     A batch holds the next `batch_size` rows by `seq` of those that have arrived. If they need not come `in_order`, it
     holds any, which spares the sort. A row that arrives after one with a greater `seq` was handed on comes in the next
-    batch, with a warning.
+    batch, with a warning. `prepare` may change columns before rows are stored, so that a batch is decoded only once.
     """
     if batch_size < 1:
         raise ValueError("a batch must hold at least one message")
-    spark = rows.sparkSession
+    spark, schema = rows.sparkSession, prepare(rows).schema
     folder = Location(spark, f"{checkpoint}/polls")
 
     def saved(number: int) -> _Arrivals:
         return _Arrivals(*json.loads((folder / f"{number}.json").read_text())) if number >= 0 else _Arrivals()
 
+    def stage(arrived: DataFrame, before: _Arrivals, path: str) -> None:
+        """Write a folder per batch, and a note of what they hold."""
+        prepare(_with_part_no(arrived, batch_size, in_order)).write.partitionBy("part_no").parquet(path)
+        staged = spark.read.schema(schema).parquet(path)
+        count, least, greatest = staged.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
+        seqs = [int(seq) for seq in (before.last_seq, greatest) if seq is not None]
+        if in_order and len(seqs) == 2 and least < before.last_seq:
+            log.warning("seq went back from %d to %d; messages are taken as they arrive", before.last_seq, least)
+        arrivals = _Arrivals(before.first_batch + before.batches, count, batch_size, max(seqs, default=None))
+        (Location(spark, path) / _NOTE).write_text(json.dumps(arrivals))
+
     def handle(arrived: DataFrame, delivery: Change) -> None:
         note, staging = folder / f"{delivery.number}.json", folder / str(delivery.number)
         made = None
         if not note.exists():
-            before = saved(delivery.number - 1)
-            made = staging.write_once(lambda path: _stage(arrived, before, batch_size, in_order, path))
+            made = staging.write_once(lambda path: stage(arrived, saved(delivery.number - 1), path))
             note.write_text((staging / _NOTE).read_text())
         arrivals = saved(delivery.number)
         for part in range(arrivals.batches):
             change = Change(delivery.writer, arrivals.first_batch + part)
             if not is_applied(change):
-                batch = spark.read.schema(arrived.schema).parquet(f"{staging.path}/part_no={part}")
+                batch = spark.read.schema(schema).parquet(f"{staging.path}/part_no={part}")
                 apply(Poll(batch, change, min(arrivals.batch_size, arrivals.rows - part * arrivals.batch_size)))
         if made:
             made.remove()
@@ -146,17 +157,9 @@ def _positions(messages: DataFrame) -> DataFrame:
     )
 
 
-def _stage(rows: DataFrame, before: _Arrivals, size: int, in_order: bool, path: str) -> None:
-    """Write a folder per batch, and a note of what they hold."""
+def _with_part_no(rows: DataFrame, size: int, in_order: bool) -> DataFrame:
     counted = numbered(rows, ["seq"], "part_no") if in_order else rows.withColumn("part_no", _number_as_read(rows))
-    counted.withColumn("part_no", quotient(F.col("part_no") - 1, size)).write.partitionBy("part_no").parquet(path)
-    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    count, least, greatest = staged.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
-    seqs = [int(seq) for seq in (before.last_seq, greatest) if seq is not None]
-    if in_order and len(seqs) == 2 and least < before.last_seq:
-        log.warning("seq went back from %d to %d; messages are taken as they arrive", before.last_seq, least)
-    arrivals = _Arrivals(before.first_batch + before.batches, count, size, max(seqs, default=None))
-    (Location(rows.sparkSession, path) / _NOTE).write_text(json.dumps(arrivals))
+    return counted.withColumn("part_no", quotient(F.col("part_no") - 1, size))
 
 
 def _number_as_read(rows: DataFrame) -> Column:
