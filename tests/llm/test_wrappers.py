@@ -70,8 +70,8 @@ def test_a_lone_page_or_one_with_only_copies_beside_it_keeps_its_text(layout):
 
 
 def test_versions_of_one_article_are_not_taken_for_template():
-    articles = [[line("same", 80), f"Updated {n} times."] for n in range(6)]
-    sources = ["<article>" + "".join(f"<p>{text}</p>" for text in article) for article in articles]
+    articles = [["Same title", line("same", 80), f"Updated {n} times."] for n in range(6)]
+    sources = ["<div><h1>Site</h1></div><article><h1>{}</h1><p>{}<p>{}".format(*article) for article in articles]
     assert main_texts(sources) == ["\n".join(article) for article in articles]
 
 

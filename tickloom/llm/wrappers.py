@@ -158,7 +158,9 @@ class _Wrapper:
         constant = {(slot, text) for slot, text in constant if not 0 < varying[slot] < fixed[slot]}
         blocks = (entry for body in distinct for entry in body)
         self._prose = _prose_below((slot, block) for slot, block in blocks if (slot, block.text) not in constant)
-        self._template = {entry for entry in constant if votes[entry] >= _MIN_TEMPLATE_PAGES}
+        self._template = {
+            (slot, text) for slot, text in constant if votes[slot, text] >= _MIN_TEMPLATE_PAGES and slot.tag != "h1"
+        }
 
     def content(self, page: _Page) -> str:
         """The varying text in the content region, and the headline if it stands outside."""
