@@ -28,7 +28,7 @@ from tickloom.streaming.live_tables import start_price_board, start_traffic_mete
 from tickloom.streaming.monitor import Monitor, latest_reading
 from tickloom.streaming.polls import start_consumer
 from tickloom.streaming.queries import drain_to_table, finish, running, start_table, watermarked
-from tickloom.streaming.stateful_rules import StatefulRuleDetector, apply_stateful_rule
+from tickloom.streaming.stateful_rules import StatefulRuleDetector, start_stateful_rule
 from tickloom.streaming.windows import answer_latencies, distinct_tick_averages, finished_stretches
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
@@ -147,7 +147,7 @@ def test_a_cap_changes_no_mean_whatever_the_times_of_the_files(spark, source, ou
 
 
 def test_a_quiet_symbol_is_remembered_without_being_rewritten(spark, source, output, checkpoint, monkeypatch):
-    monkeypatch.setattr("tickloom.streaming.moving_average._FOLD_EVERY", 3)
+    monkeypatch.setattr("tickloom.streaming.journal._FOLD_EVERY", 3)
     source.publish(tick_messages(spark, [("quiet", 0, 10), *[("busy", 0, n) for n in range(6)], ("quiet", 0, 20)]))
     start_moving_average(spark, source, output, checkpoint, window_size=3, batch_size=1, **ONCE).finish()
     means = [sma for _, sma in rows_of(from_messages(output.read(spark)), "seq", "sma")]
@@ -350,7 +350,7 @@ def test_a_late_tick_is_counted_but_never_replaces_a_newer_price(spark, tmp_path
     ]
 
 
-def test_a_rule_keeps_and_forgets_its_state_across_restarts(spark, tmp_path, tick_source, configure):
+def test_a_rule_keeps_and_forgets_its_state_across_restarts(spark, tmp_path, tick_source, checkpoint, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
 
     def every_third(state, tick):
@@ -360,13 +360,13 @@ def test_a_rule_keeps_and_forgets_its_state_across_restarts(spark, tmp_path, tic
         time = tick["event_ts"] if tick["seq"] > 2 else None
         return None, {"seq": tick["seq"] + 2**60, "total": sum(prices), "at": time}
 
+    detector = StatefulRuleDetector(every_third, "seq bigint, total double, at timestamp", "prices array<double>")
+    alerts = FolderTopic(str(tmp_path / "alerts"), detector.schema)
     for first_seq, prices in ((0, [1, 2, 3, 4, 5, 6, 7]), (7, [8, 9])):
         tick_source.publish(price_series(spark, prices, first_seq).orderBy(F.desc("seq")))
-        stream = apply_stateful_rule(
-            tick_source.stream(spark), every_third, "prices array<double>", "seq bigint, total double, at timestamp"
-        )
-        alerts = drain_to_table(stream, str(tmp_path))
-    assert rows_of(alerts) == [(2**60 + 2, 6, None), (2**60 + 5, 15, at(5)), (2**60 + 8, 24, at(8))]
+        finish(start_stateful_rule(tick_source.stream(spark), alerts, checkpoint, detector, batch_size=2, **ONCE))
+        lose_last_commit(checkpoint)
+    assert rows_of(alerts.read(spark)) == [(2**60 + 2, 6, None), (2**60 + 5, 15, at(5)), (2**60 + 8, 24, at(8))]
 
 
 def test_a_rule_with_memory_runs_from_topic_to_topic_and_sees_optional_fields(spark, source, output, checkpoint):

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 Record = dict[str, Any]
 RecordRule = Callable[[Record], Record | None]
@@ -53,6 +53,35 @@ def map_records_with_state(
     return _sorted_by_key(rows, keys, order).mapInArrow(apply, schema)
 
 
+def resume_with_state(ticks: DataFrame, states: DataFrame, rule: StatefulRule, schema: StructType | str) -> DataFrame:
+    """Call `state, record = rule(state, tick)` along each symbol's ticks by `seq`, from its row in `states` or None.
+
+    `states` has a `symbol` and a struct `state`. The result has a row with a `record` for each one that the rule
+    returned, and a row with a `symbol` and its last `state` for each symbol.
+    """
+    result_schema = StructType([*states.schema, StructField("record", as_struct_type(schema))]).toNullable()
+    arrow_schema, names = to_arrow_schema(result_schema), ticks.columns
+    state_type = to_arrow_type(states.schema["state"].dataType, timestamp_utc=False)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbol = state = None
+        for batch in batches:
+            results, saved = [], iter(batch["state"].drop_null().cast(state_type).to_pylist())
+            for is_saved_state, tick in zip(_values(batch["state"].is_valid()), _records(batch, names)):
+                if tick["symbol"] != symbol:
+                    results.append({"symbol": symbol, "state": state})
+                    symbol, state = tick["symbol"], None
+                state, record = (tuple(next(saved).values()), None) if is_saved_state else rule(state, tick)
+                if record:
+                    results.append({"record": record})
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+        yield pa.RecordBatch.from_pylist([{"symbol": symbol, "state": state}], arrow_schema)
+
+    # A saved state has no seq, and so is sorted before its symbol's ticks.
+    rows = ticks.unionByName(states.where(F.col("state").isNotNull()), allowMissingColumns=True)
+    return _sorted_by_key(rows, ["symbol"], ["seq"]).mapInArrow(apply, result_schema).dropna("all")
+
+
 def carry_forward(
     rows: DataFrame,
     keys: Sequence[str],

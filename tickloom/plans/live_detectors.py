@@ -1,6 +1,5 @@
 """Streaming detectors, run over the stored feeds until they have caught up. Each returns what was published."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +10,22 @@ from tickloom.operators import momentum
 from tickloom.operators.decoding import Field, with_fields
 from tickloom.operators.detectors import Momentum, MovingAverage, RuleDetector, from_messages, high_value_rule
 from tickloom.plans import sql
-from tickloom.plans.inputs import CUTOVER, drain_ticks, split_by_arrival, tick_history
-from tickloom.sources.replay import Replay, cluster_batch_size, even_batch_size, seq_range
+from tickloom.plans.inputs import CUTOVER, drain_ticks, split_by_arrival, tick_history, tick_stream
+from tickloom.sources.replay import even_batch_size
 from tickloom.sources.storage import workspace
 from tickloom.sources.tables import INPUT_TOPIC, read_table, read_tables
 from tickloom.sources.topics import FolderTopic, stored_topic
 from tickloom.streaming import trials
 from tickloom.streaming.detectors import start_detectors, start_momentum, start_moving_average, start_window_average
 from tickloom.streaming.moving_average import start_tick_averages
-from tickloom.streaming.queries import finish, start_table, watermarked
-from tickloom.streaming.stateful_rules import ANCHOR_ALERT, ANCHOR_STATE, anchor_rule, apply_stateful_rule
+from tickloom.streaming.queries import finish, watermarked
+from tickloom.streaming.stateful_rules import (
+    ANCHOR_ALERT,
+    ANCHOR_STATE,
+    StatefulRuleDetector,
+    anchor_rule,
+    start_stateful_rule,
+)
 from tickloom.streaming.windows import distinct_tick_averages
 
 _CLOSED_SIGNALS = f"""closed_signals AS (
@@ -191,14 +196,13 @@ STREAM_CLEAN_AVERAGE_SQL = f"""
 
 def stream_stateful_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert each time a price is 2% from where it was at the last alert, by a Python rule with memory."""
-    folder, table = workspace(spark, "rule"), workspace(spark, "alerts")
-    ticks = tick_history(spark, data_dir).drop("volume", "arrived_at")
-    deliveries = max(2, math.ceil(ticks.count() / cluster_batch_size(spark)))
-    replay = Replay(ticks, f"{folder}/input", seq_range(ticks, deliveries))
-    alerts = apply_stateful_rule(replay.topic.stream(spark), anchor_rule(), ANCHOR_STATE, ANCHOR_ALERT)
-    for _ in replay.deliveries():
-        finish(start_table(alerts, table, f"{folder}/checkpoint", trigger_seconds=None))
-    return spark.read.schema(ANCHOR_ALERT).parquet(table)
+    folder = workspace(spark, "alerts")
+    alerts = FolderTopic(f"{folder}/alerts", ANCHOR_ALERT)
+    detector = StatefulRuleDetector(anchor_rule(), ANCHOR_ALERT, ANCHOR_STATE)
+    ticks = tick_stream(spark, data_dir).drop("volume", "arrived_at")
+    batch_size = even_batch_size(tick_history(spark, data_dir), batches=2)
+    finish(start_stateful_rule(ticks, alerts, f"{folder}/checkpoint", detector, None, batch_size=batch_size))
+    return alerts.read(spark)
 
 
 STREAM_STATEFUL_DETECTOR_SQL = f"""

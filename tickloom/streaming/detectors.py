@@ -17,13 +17,14 @@ from tickloom.defaults import (
     MOMENTUM_THRESHOLD,
     TRIGGER_SECONDS,
 )
-from tickloom.operators.decoding import possible_ticks, valid_ticks
+from tickloom.operators.decoding import possible_ticks
 from tickloom.operators.detectors import Detector, Momentum, MovingAverage, WindowAverage, to_messages
 from tickloom.sources.topics import Topic
 from tickloom.streaming.moving_average import start_tick_averages
 from tickloom.streaming.polls import Poll
 from tickloom.streaming.progress_log import ProgressLog
 from tickloom.streaming.queries import start_publishing, watermarked
+from tickloom.streaming.stateful_rules import StatefulRuleDetector, start_stateful_rule
 
 _POLL_SECONDS = 0.02
 
@@ -84,12 +85,15 @@ def start_detectors(
     `delay_seconds` past its end. If `tagged`, each record names its detector in `processor`. The size and duration
     of every batch go to the returned object's `progress`.
 
-    A moving average takes at most `batch_size` messages at a time from any topic. Other detectors do so from Kafka,
-    and take all that has arrived from a folder.
+    A moving average or a rule with memory takes at most `batch_size` messages at a time from any topic. Other
+    detectors, which hold no batch, do so from Kafka and take all that has arrived from a folder.
     """
     live = LiveDetectors(ProgressLog(spark, f"{checkpoint}/progress"))
 
     def start(name: str, detector: Detector) -> StreamingQuery:
+        def as_ticks(messages: DataFrame) -> DataFrame:
+            return possible_ticks(messages, detector.optional_fields)
+
         def as_json(records: DataFrame) -> DataFrame:
             return to_messages(records, detector, name if tagged else None)
 
@@ -97,12 +101,12 @@ def start_detectors(
             live.progress.record(name, poll.change.number, poll.size, seconds, time.time())
 
         messages, own = source.stream(spark, batch_size), f"{checkpoint}/detectors/{name}"
+        in_batches = trigger_seconds, as_json, batch_size, report, as_ticks
         if isinstance(detector, MovingAverage):
-            size = detector.window_size
-            return start_tick_averages(
-                messages, output, own, size, trigger_seconds, as_json, batch_size, report, possible_ticks
-            )
-        records = detector(watermarked(valid_ticks(messages, detector.optional_fields), delay_seconds))
+            return start_tick_averages(messages, output, own, detector.window_size, *in_batches)
+        if isinstance(detector, StatefulRuleDetector):
+            return start_stateful_rule(messages, output, own, detector, *in_batches)
+        records = detector(watermarked(as_ticks(messages), delay_seconds))
         with live.progress.following(name) as follow:
             return follow(start_publishing(as_json(records), output, own, trigger_seconds))
 

@@ -1,11 +1,15 @@
 """What a stream keeps from batch to batch beside its checkpoint, where keyed state would pile up in one task."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.sources.storage import Location, OwnFolder
 
+# No batch reads more notes of a `ChangeJournal` than this.
+_FOLD_EVERY = 16
+
 
 class Journal:
     """A Parquet table with one partition per batch, which appears whole or not at all."""
@@ -41,3 +45,23 @@ class Journal:
 
     def _entry(self, batch_no: int) -> Location:
         return self._folder / f"batch_no={batch_no}"
+
+
+class ChangeJournal(Journal):
+    """A journal in which a batch notes only what it has changed. Now and then all notes are folded into one."""
+
+    def before(self, batch_no: int) -> DataFrame:
+        """The notes that a batch starts from: the last fold and those since."""
+        return self.read(range(self._last_fold(batch_no), batch_no))
+
+    def note(self, batch_no: int, changes: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> None:
+        """Store a batch's changes. `condense` reduces rows with a `batch_no` to those that still matter."""
+        known = changes.withColumn("batch_no", F.lit(batch_no))
+        if batch_no % _FOLD_EVERY == 0:
+            known = known.unionByName(self.before(batch_no))
+        self.write(batch_no, condense(known).drop("batch_no"))
+        self.forget_before(self._last_fold(batch_no))
+
+    @staticmethod
+    def _last_fold(batch_no: int) -> int:
+        return (batch_no - 1) // _FOLD_EVERY * _FOLD_EVERY

@@ -20,13 +20,11 @@ from tickloom.operators.skew import min_split_rows
 from tickloom.operators.ticks import core_columns, usable
 from tickloom.sources.replay import cluster_batch_size
 from tickloom.sources.topics import Topic
-from tickloom.streaming.journal import Journal
+from tickloom.streaming.journal import ChangeJournal
 from tickloom.streaming.polls import Poll, start_polling
 from tickloom.streaming.queries import delivery_name
 
 _ORDER = ("came_in", "seq")
-# Every so many batches the notes are folded into one, so that no batch reads more than this many.
-_FOLD_EVERY = 16
 
 
 def start_tick_averages(
@@ -49,7 +47,7 @@ def start_tick_averages(
     output.create(spark)
     seq_type = ticks.schema["seq"].dataType.simpleString()
     schema = f"symbol string, came_in bigint, seq {seq_type}, price double"
-    notes = Journal(spark, f"{checkpoint}/recent_prices", schema)
+    notes = ChangeJournal(spark, f"{checkpoint}/recent_prices", schema)
     # Building these expressions takes as long as a small batch does, so it is done once.
     unsplit_steps = averaging_steps(Window.partitionBy("symbol").orderBy(*_ORDER), {"sma": size})
 
@@ -65,16 +63,13 @@ def start_tick_averages(
 
     def apply(poll: Poll) -> None:
         started, number = time.perf_counter(), poll.change.number
-        last_fold = (number - 1) // _FOLD_EVERY * _FOLD_EVERY
-        noted = notes.read(range(last_fold, number)).drop("batch_no")
+        noted = notes.before(number).drop("batch_no")
         is_small = poll.size <= min_split_rows(spark)
         arrived = usable(poll.rows.coalesce(1) if is_small else poll.rows)
         arrived = arrived.withColumn("came_in", F.lit(number).cast("long"))
         # The output comes first: if the prices have been noted, the batch counts as done.
         output.publish(shape(averages(arrived, noted, is_small)), delivery_name(poll.change))
-        prices = arrived.select(noted.columns)
-        notes.write(number, _latest_per_symbol(prices if number % _FOLD_EVERY else prices.union(noted), size - 1))
-        notes.forget_before(last_fold)
+        notes.note(number, arrived.select(noted.columns), lambda prices: _latest_per_symbol(prices, size - 1))
         report(poll, time.perf_counter() - started)
 
     finished = notes.latest()

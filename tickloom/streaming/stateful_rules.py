@@ -1,89 +1,88 @@
-"""A user's own rule with memory per symbol, on a stream."""
+"""A user's own rule with memory per symbol, on a stream.
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+Spark sorts each batch, spilling if it must, and the rule sees it an Arrow batch at a time. So a worker's memory does
+not depend on how many ticks a symbol has. Only the states of a batch's own symbols are rewritten.
+"""
+
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.defaults import MOMENTUM_THRESHOLD
-from tickloom.operators.decoding import OPTIONAL_FIELDS
+from tickloom.defaults import MOMENTUM_THRESHOLD, TRIGGER_SECONDS
 from tickloom.operators.detectors import RuleDetector
-from tickloom.operators.rules import Record, StatefulRule, as_struct_type, map_records_with_state
-from tickloom.operators.ticks import core_columns, usable
+from tickloom.operators.rules import Record, StatefulRule, as_struct_type, map_records_with_state, resume_with_state
+from tickloom.operators.ticks import usable
+from tickloom.sources.replay import cluster_batch_size
+from tickloom.sources.topics import Topic
+from tickloom.streaming.journal import ChangeJournal
+from tickloom.streaming.polls import Poll, start_polling
+from tickloom.streaming.queries import cached, delivery_name
 
 ANCHOR_STATE = "anchor_price double"
 ANCHOR_ALERT = (
     "seq bigint, symbol string, event_ts timestamp, anchor_price double, price double, price_change_pct double"
 )
 
-_TICKS_AT_ONCE = 10_000
-_EPOCH = datetime(1970, 1, 1)
-_MICROSECOND = timedelta(microseconds=1)
-
-
-def apply_stateful_rule(
-    ticks: DataFrame, rule: StatefulRule, state_schema: StructType | str, output_schema: StructType | str
-) -> DataFrame:
-    """Call `state, record = rule(state, tick)` on each symbol's usable ticks in order of arrival.
-
-    The state is a tuple that fits `state_schema`, or None at first and to forget it. It is kept in the
-    stream's checkpoint and never expires. A tick is a dict, with None for null and times as naive UTC
-    datetimes. Records other than None make up the result.
-
-    A symbol's ticks of one batch are sorted in one task, at about 40 bytes each, so keep deliveries moderate.
-    """
-    fields = as_struct_type(output_schema).fields
-    names = [field.name for field in fields]
-    # Times cross to Python as numbers, because pandas would move them to the session's zone and limit the years.
-    times = {field.name for field in fields if isinstance(field.dataType, TimestampType)}
-    wire_schema = StructType([StructField(f.name, LongType() if f.name in times else f.dataType) for f in fields])
-
-    def apply(key: tuple, chunks: Iterable[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
-        state = memory.getOption
-        for some in _in_arrival_order(chunks):
-            rows = []
-            for tick in some:
-                state, record = rule(state, tick)
-                if record:
-                    rows.append([_micros(record.get(name)) if name in times else record.get(name) for name in names])
-            if rows:
-                yield pd.DataFrame(rows, columns=names, dtype=object)
-        if state is not None:
-            memory.update(state)
-        elif memory.exists:
-            memory.remove()
-
-    return (
-        usable(ticks)
-        .select(*core_columns(ticks), *(name for name in OPTIONAL_FIELDS if name in ticks.columns))
-        .withColumn("event_ts", F.unix_micros("event_ts"))
-        .groupBy("symbol")
-        .applyInPandasWithState(apply, wire_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-        .withColumns({name: F.timestamp_micros(name) for name in times})
-    )
-
 
 @dataclass(frozen=True)
 class StatefulRuleDetector(RuleDetector):
-    """A rule with memory per symbol as a detector. On history it gives the records that it would give live."""
+    """Calls `state, record = rule(state, tick)` on each symbol's usable ticks in order of arrival, live or on history.
+
+    The state is a tuple that fits `state_schema`, or None at first and to forget it. A tick is a dict, with None for
+    null and times as naive UTC datetimes. Records other than None make up the result.
+    """
 
     rule: StatefulRule
     state_schema: str
 
     def __call__(self, ticks: DataFrame) -> DataFrame:
-        if ticks.isStreaming:
-            return apply_stateful_rule(ticks, self.rule, self.state_schema, self.schema_for(ticks))
         return map_records_with_state(usable(ticks), ["symbol"], ["seq"], self.rule, self.schema_for(ticks))
 
 
+def start_stateful_rule(
+    rows: DataFrame,
+    output: Topic,
+    checkpoint: str,
+    detector: StatefulRuleDetector,
+    trigger_seconds: float | None = TRIGGER_SECONDS,
+    shape: Callable[[DataFrame], DataFrame] = lambda records: records,
+    batch_size: int | None = None,
+    report: Callable[[Poll, float], None] = lambda poll, seconds: None,
+    to_ticks: Callable[[DataFrame], DataFrame] = lambda ticks: ticks,
+) -> StreamingQuery:
+    """Publish the detector's records, as given by `shape`. Its states survive a restart and never expire.
+
+    Rows are taken in batches of at most `batch_size`, which by default suits the cluster, and `report` is told how long
+    each took. `to_ticks` decodes rows that are messages.
+    """
+    spark = rows.sparkSession
+    output.create(spark)
+    state_type = as_struct_type(detector.state_schema).simpleString()
+    states = ChangeJournal(spark, f"{checkpoint}/states", f"symbol string, state {state_type}")
+
+    def apply(poll: Poll) -> None:
+        started, ticks = time.perf_counter(), usable(poll.rows)
+        needed = states.before(poll.change.number).join(ticks.select("symbol").distinct(), "symbol", "left_semi")
+        with cached(resume_with_state(ticks, _latest(needed), detector.rule, detector.schema_for(ticks))) as results:
+            # The output comes first: if the states have been noted, the batch counts as done.
+            output.publish(shape(results.where("symbol IS NULL").select("record.*")), delivery_name(poll.change))
+            states.note(poll.change.number, results.where("symbol IS NOT NULL").drop("record"), _latest)
+        report(poll, time.perf_counter() - started)
+
+    finished, cap = states.latest(), batch_size or cluster_batch_size(spark)
+    return start_polling(
+        rows, apply, lambda change: change.number <= finished, checkpoint, cap, trigger_seconds, prepare=to_ticks
+    )
+
+
+def _latest(states: DataFrame) -> DataFrame:
+    return states.groupBy("symbol").agg(F.max_by("state", "batch_no").alias("state"))
+
+
 def anchor_rule(threshold: float = MOMENTUM_THRESHOLD) -> StatefulRule:
     """A rule that alerts whenever the price has moved beyond `threshold` since the last alert."""
 
@@ -98,27 +97,3 @@ def anchor_rule(threshold: float = MOMENTUM_THRESHOLD) -> StatefulRule:
         return state, None
 
     return rule
-
-
-def _in_arrival_order(chunks: Iterable[pd.DataFrame]) -> Iterator[list[Record]]:
-    """One symbol's ticks, a few at a time. Until its turn a tick is only some numbers in arrays."""
-    parts = defaultdict(list)
-    for chunk in chunks:
-        symbol = chunk["symbol"].iat[0]
-        for name in chunk.columns:
-            if name != "symbol":
-                parts[name].append(chunk[name].to_numpy())
-    arrays = {name: np.concatenate(parts.pop(name)) for name in list(parts)}
-    arrays["event_ts"] = arrays["event_ts"].astype("datetime64[us]")
-    order = arrays["seq"].argsort(kind="stable")
-    for start in range(0, len(order), _TICKS_AT_ONCE):
-        columns = {name: values[order[start : start + _TICKS_AT_ONCE]].tolist() for name, values in arrays.items()}
-        # pandas has turned null numbers into NaN, and the integers beside them into floats.
-        for name in columns.keys() & OPTIONAL_FIELDS.keys():
-            number = int if OPTIONAL_FIELDS[name] == "int" else float
-            columns[name] = [None if math.isnan(value) else number(value) for value in columns[name]]
-        yield [dict(zip(columns, row), symbol=symbol) for row in zip(*columns.values())]
-
-
-def _micros(time: datetime | None) -> int | None:
-    return None if time is None else (time - _EPOCH) // _MICROSECOND
