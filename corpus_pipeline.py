@@ -20,12 +20,12 @@ from tickloom.operators.skew import join_lookup
 from tickloom.session import get_session
 from tickloom.sources.tables import read_table
 
-# A text belongs to no known language if the best one contains less than this share of its n-grams.
-MIN_LANGUAGE_SCORE = 0.25
+# A text's language must contain this share of its n-grams. An even mix of two languages stays just below it.
+MIN_LANGUAGE_SCORE = 0.6
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no known language, as null texts and those without letters are, and fill in each null `lang`.
+    """Drop texts that are null, without letters or not mainly in one known language, and fill in each null `lang`.
 
     The languages are learned from the documents' own labels. If none has a label, none is dropped.
     """
