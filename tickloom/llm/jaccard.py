@@ -24,9 +24,9 @@ from tickloom.llm.blocks import block_count, hashed_into, map_groups, stored, ti
 from tickloom.llm.census import Census, look_up
 from tickloom.llm.components import smallest_reachable, with_component
 from tickloom.llm.count_tree import CountTree, TokenSets
-from tickloom.operators.skew import join_lookup
+from tickloom.operators.skew import join_lookup, salted_join
 
-_REPORT = np.dtype([("tag", "<u4"), ("documents", "<u2")])
+_REPORT = np.dtype([("tag", "<u4"), ("documents", "u1")])
 _ANSWER = np.dtype([("tag", "<u4"), ("frequency_class", "u1")])
 _PROFILES = "doc_id long, n_shingles long, shared array<long>, prefix array<long>, short_prefix int"
 _BLOCKS_PER_BUCKET = 4
@@ -110,7 +110,7 @@ class _Profiler:
     def _report(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = np.unique(self.census.keys_of(shingle_sets(block["text"], self.width)[0]), return_counts=True)
         records = np.zeros(len(keys), _REPORT)
-        records["documents"] = np.minimum(counts, 0xFFFF)
+        records["documents"] = np.minimum(counts, 0xFF)
         return keys, records
 
     @staticmethod
@@ -153,7 +153,7 @@ def _cells(candidates: DataFrame) -> DataFrame:
     leaders = stored(short.groupBy("shingle").agg(F.min("doc_id").alias("cell")))
     weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
     prefixes = candidates.select("doc_id", weight, F.explode("prefix").alias("shingle"))
-    return stored(join_lookup(prefixes, leaders, "shingle").select("cell", "doc_id", "weight").distinct())
+    return stored(salted_join(prefixes, leaders, "shingle").select("cell", "doc_id", "weight").distinct())
 
 
 def _connect(members: DataFrame, sets: DataFrame, percent: int, tile_weight: int) -> tuple[DataFrame, DataFrame]:
