@@ -21,7 +21,7 @@ TRICKY_TEXTS = [
     "It's  they'll\r\n\n 1234567 %%%%% ",
     "日本語のテキスト、ΟΔΟΣ İ é ́x 🙂🙂 \x85end",
     "a" * 700 + " " * 300 + "ab" * 200,
-    "<|endoftext|> inside<|endoftext|>words",
+    "<|endoftext|> inside<|endoftext|>words <|ENDOFTEXT|>. Word. WORD, word., Étén. ÿ. x1. . ,",
 ]
 
 

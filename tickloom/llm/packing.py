@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,6 +22,8 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 _DOCUMENT_BYTES = 256
 _CACHED_WORDS = 2**20
 _WORDS_PER_CALL = 512
+_MARKS = ".,"
+_LATIN_WORD = rf"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]?$"
 
 
 def pack_documents(
@@ -40,7 +43,7 @@ def pack_documents(
     input's layout or on retries. A document first fills whole sequences. What remains of it is cut into pieces of at
     most `remainder_share` of a sequence, which are balanced against the others of its pool: a share of 1 cuts no
     document that fits a sequence, and smaller ones leave less padding. The tokenizer, a `tokenizers` JSON file that
-    executors don't need, must drop white space and never merge across it.
+    executors don't need, must drop white space, and split there and between a word and its punctuation.
 
     A null or empty text is the end id alone. Every row is packed, also repeated rows and rows without an id. Ties go by
     id and then text.
@@ -135,11 +138,24 @@ def largest_differencing(lengths: np.ndarray, count: int) -> np.ndarray:
 def _tokenized(texts: pa.ChunkedArray, tokenizer: Tokenizer, cache: WordCache, end_id: int) -> tuple[np.ndarray, ...]:
     """The ids of all texts laid end to end, and how many each text has."""
     words, counts = words_of(texts)
-    per_word = cache.ids_of(words.dictionary, lambda new: _encode_words(tokenizer, new)).take(words.indices)
+    per_word = _ids_of_words(words.dictionary, tokenizer, cache).take(words.indices)
     bounds = offsets_of(per_word.value_lengths().to_numpy())[offsets_of(counts)]
     return np.insert(per_word.flatten().to_numpy(), bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
 
 
+def _ids_of_words(words: pa.Array, tokenizer: Tokenizer, cache: WordCache) -> pa.ListArray:
+    """Tokenizing is the main cost, so `Word.` and `word,` are looked up as `word` and a mark where that is the same."""
+    ignores_case = tokenizer.normalizer and tokenizer.normalizer.normalize_str("A") == "a"
+    bare = pc.ascii_rtrim(pc.ascii_lower(words) if ignores_case else words, _MARKS)
+    stems = pc.if_else(pc.match_substring_regex(words, _LATIN_WORD), bare, words)
+    has_mark = pc.binary_length(stems).to_numpy() < pc.binary_length(words).to_numpy()
+    parts = pa.concat_arrays([stems, pc.utf8_slice_codeunits(words.filter(has_mark), -1)]).dictionary_encode()
+    stem_codes, mark_codes = np.split(parts.indices.to_numpy(), [len(words)])
+    ids = cache.ids_of(parts.dictionary, lambda new: _encode_words(tokenizer, new))
+    ids = ids.take(np.insert(stem_codes, np.flatnonzero(has_mark) + 1, mark_codes))
+    return list_array(ids.flatten(), offsets_of(ids.value_lengths().to_numpy())[offsets_of(1 + has_mark)])
+
+
 def _cut(tokens: np.ndarray, capacity: int, remainder: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and length of each piece of documents with these numbers of tokens."""
     full = tokens // capacity
@@ -167,10 +183,10 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
 
 
 def _require_word_boundaries(tokenizer: Tokenizer) -> None:
-    text = "Some words,\n  then\tmore."
-    by_word = tokenizer.encode(text.split(), is_pretokenized=True, add_special_tokens=False)
+    text, parts = "Some words,\n  then\tmore.", ["Some", "words", ",", "then", "more", "."]
+    by_word = tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
     if by_word.ids != tokenizer.encode(text, add_special_tokens=False).ids:
-        raise ValueError("the tokenizer must drop white space and never merge across it")
+        raise ValueError("the tokenizer must drop white space, and split there and before punctuation")
 
 
 def _offsets_within(sequences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
