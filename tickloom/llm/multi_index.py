@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import list_array, run_bounds, whole
 from tickloom.llm.blocks import is_sampled, map_groups, stored, tiled
+from tickloom.llm.census import look_up
 from tickloom.llm.components import smallest_reachable, with_component
 from tickloom.operators.skew import join_lookup
 
@@ -32,7 +33,7 @@ _SAMPLES_PER_CODE = 16
 _LLOYD_STEPS = 8
 _CALIBRATION_PAIRS = 2000
 # The most entries of any matrix of distances or cosines.
-_MATRIX_ENTRIES = 2**21
+_MATRIX_ENTRIES = 2**20
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,14 @@ class MultiIndex:
         away = random.normal(size=queries.shape) * 1e-6
         away[::2] += units[random.integers(len(units), size=len(away[::2]))]
         away = _normalized(away - (away * queries).sum(axis=1, keepdims=True) * queries)
-        homes = next(self.traverse(threshold * queries + math.sqrt(1 - threshold**2) * away))
-        found = itertools.accumulate((cells == homes).sum() for cells in self.traverse(queries))
-        return next(visits for visits, count in enumerate(found, 1) if count >= recall * len(queries))
+        neighbours = threshold * queries + math.sqrt(1 - threshold**2) * away
+        homes, neighbour_homes = next(self.traverse(queries)), next(self.traverse(neighbours))
+        met = np.zeros(len(queries), bool)
+        for visits, (cells, neighbour_cells) in enumerate(zip(self.traverse(queries), self.traverse(neighbours)), 1):
+            met |= (cells == neighbour_homes) | (neighbour_cells == homes)
+            if met.mean() >= recall:
+                break
+        return visits
 
 
 def near_duplicates(
@@ -89,9 +95,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Give each row its `vec_id`, `n_links`, `component_id` (the smallest id that it reaches) and `kept`.
 
-    Two vectors link when the index brings them together and their cosine, in double precision, is at least `threshold`.
-    The codebooks are fitted to about `sample_values` numbers; every vector is indexed and searched. A task holds about
-    `tile_values` numbers from each side, however full a cell is, and gives counts and a spanning forest, never pairs.
+    Two vectors link when either visits the cell of the other and their cosine, in double precision, is at least
+    `threshold`. The codebooks are fitted to about `sample_values` numbers; every vector is indexed and searched. A task
+    holds about `tile_values` numbers from each side, however full a cell is, and gives counts and a spanning forest.
 
     Equal vectors are searched once and always link. A vector that is null, empty or zero, has a null or non-finite
     component, or lacks an id links with nothing. Vectors of different lengths never link. Rows that are repeated under
@@ -191,55 +197,74 @@ class _Search:
         return cls(index, index.visits_for(units, threshold, recall, random), cells_per_shard, tile_rows, threshold)
 
     def run(self, vectors: DataFrame) -> DataFrame:
-        schema = f"{vectors.schema.toDDL()}, shard long, cells array<long>, is_probe boolean"
+        schema = f"{vectors.schema.toDDL()}, home long, shard long, cells array<long>, is_probe boolean"
         sides = stored(vectors.mapInArrow(self._address, schema))
         tiles = tiled(sides, "shard", "first_id", F.lit(1), self.tile_rows)
         return map_groups(tiles, ["shard", "tile"], self._verify, _FINDINGS)
 
     def _address(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each vector to its own cell, and as a probe once to each shard with cells that it visits."""
-        rows_at_once = max(1, _MATRIX_ENTRIES // (8 * max(self.index.size, self.visits)))
+        rows_at_once = max(1, _MATRIX_ENTRIES // max(self.index.size, self.visits))
         for batch in batches:
             for start in range(0, len(batch), rows_at_once):
                 some = batch.slice(start, rows_at_once)
                 steps = self.index.traverse(_units(some["embedding"]))
                 visited = np.column_stack(list(itertools.islice(steps, self.visits)))
-                for is_probe, cells in ((False, visited[:, :1]), (True, np.sort(visited, axis=1))):
-                    rows, cells = np.repeat(np.arange(len(some)), cells.shape[1]), cells.ravel()
-                    starts, _ = run_bounds(rows, cells // self.cells_per_shard)
-                    yield (
-                        some.take(rows[starts])
-                        .append_column("shard", pa.array(cells[starts] // self.cells_per_shard))
-                        .append_column("cells", list_array(cells, np.append(starts, len(cells))))
-                        .append_column("is_probe", pa.repeat(is_probe, len(starts)))
-                    )
+                some = some.append_column("home", pa.array(visited[:, 0]))
+                rows, cells = np.repeat(np.arange(len(some)), self.visits), np.sort(visited, axis=1).ravel()
+                yield _addressed(some, visited[:, 0] // self.cells_per_shard, cells, run_bounds(rows)[0], False)
+                starts, _ = run_bounds(rows, cells // self.cells_per_shard)
+                yield _addressed(some.take(rows[starts]), cells[starts] // self.cells_per_shard, cells, starts, True)
 
     def _verify(self, tile: pa.Table) -> Iterator[pa.RecordBatch]:
-        """A pair counts where its smaller id visits the other's cell, so that no pair is counted twice."""
-        is_probe = tile["is_probe"].to_numpy()
+        """Of two vectors that visit each other's cells, the smaller id counts the pair, so none is counted twice."""
         ids, nodes = np.unique(tile["first_id"].to_numpy(), return_inverse=True)
-        units, copies, cells = _units(tile["embedding"]), tile["copies"].to_numpy(), whole(tile["cells"])
-        members = np.flatnonzero(~is_probe)
-        occupied, homes = np.unique(cells.take(members).flatten().to_numpy(), return_inverse=True)
-        member_units = units[members].T
+        is_probe, copies, homes = (tile[name].to_numpy() for name in ("is_probe", "copies", "home"))
+        cells = whole(tile["cells"])
+        visitors, visited = cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()
+        all_visits, probing = visitors * self.index.size**2 + visited, is_probe[visitors]
+        units, members = _units(tile["embedding"]), np.flatnonzero(~is_probe)
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        chunks = math.ceil(is_probe.sum() * len(members) / _MATRIX_ENTRIES)
-        for probes in np.array_split(np.flatnonzero(is_probe), chunks) if chunks else ():
-            visits = cells.take(probes)
-            wanted, visitors = visits.flatten().to_numpy(), visits.value_parent_indices().to_numpy()
-            here = np.isin(wanted, occupied)
-            visited = np.zeros((len(probes), len(occupied)), bool)
-            visited[visitors[here], np.searchsorted(occupied, wanted[here])] = True
-            one, other = np.nonzero(visited[:, homes] & (units[probes] @ member_units >= self.threshold))
-            ordered = nodes[probes[one]] < nodes[members[other]]
-            one, other = probes[one[ordered]], members[other[ordered]]
-            np.add.at(links, nodes[one], copies[other])
-            np.add.at(links, nodes[other], copies[one])
-            roots = _united(roots, nodes[one], nodes[other])
+        for probes, residents in _meetings(visitors[probing], visited[probing], members, homes[members]):
+            is_close = units[probes] @ units[residents].T >= self.threshold
+            one, other = np.nonzero(is_close & (nodes[probes, None] != nodes[residents]))
+            if len(one):
+                one, other = probes[one], residents[other]
+                counted = np.ones(len(one), bool)
+                mutual, _ = look_up(all_visits, other * self.index.size**2 + homes[one])
+                counted[mutual] = nodes[one[mutual]] < nodes[other[mutual]]
+                one, other = one[counted], other[counted]
+                np.add.at(links, nodes[one], copies[other])
+                np.add.at(links, nodes[other], copies[one])
+                roots = _united(roots, nodes[one], nodes[other])
         linked = links > 0
         yield pa.record_batch({"first_id": ids[linked], "linked_id": ids[roots[linked]], "links": links[linked]})
 
 
+def _addressed(
+    rows: pa.RecordBatch, shards: np.ndarray, cells: np.ndarray, starts: np.ndarray, is_probe: bool
+) -> pa.RecordBatch:
+    return (
+        rows.append_column("shard", pa.array(shards))
+        .append_column("cells", list_array(cells, np.append(starts, len(cells))))
+        .append_column("is_probe", pa.repeat(is_probe, len(rows)))
+    )
+
+
+def _meetings(
+    visitors: np.ndarray, visited: np.ndarray, members: np.ndarray, homes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each occupied cell, its visitors, a bounded number at a time, and the members that live in it."""
+    by_cell, by_home = np.argsort(visited), np.argsort(homes)
+    visitors, visited, members, homes = visitors[by_cell], visited[by_cell], members[by_home], homes[by_home]
+    starts, sizes = run_bounds(homes)
+    firsts, ends = (np.searchsorted(visited, homes[starts], side) for side in ("left", "right"))
+    for start, size, first, end in zip(starts, sizes, firsts, ends):
+        step = max(1, _MATRIX_ENTRIES // size)
+        for low in range(first, end, step):
+            yield visitors[low : min(low + step, end)], members[start : start + size]
+
+
 def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Each node's smallest connected node, after these further edges."""
     while (apart := roots[one] != roots[other]).any():
