@@ -19,7 +19,6 @@ from tickloom.llm import (
     repeats,
     wrappers,
 )
-from tickloom.llm.blocks import stored
 from tickloom.sources.tables import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -59,7 +58,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest their turns and the text under their loss masks."""
-    examples = stored(chat.format_conversations(turns))
+    examples = chat.format_conversations(turns)
     formatted = F.col("formatted")
     read = examples.select(
         "conv_id",
