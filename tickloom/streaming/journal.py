@@ -9,6 +9,8 @@ from tickloom.sources.storage import Location, OwnFolder
 
 # No batch reads more notes of a `ChangeJournal` than this.
 _FOLD_EVERY = 16
+# Stands for the current batch. Its real number in a plan would make Spark compile new code for every batch.
+NEWEST = 2**62
 
 
 class Journal:
@@ -56,7 +58,7 @@ class ChangeJournal(Journal):
 
     def note(self, batch_no: int, changes: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> None:
         """Store a batch's changes. `condense` reduces rows with a `batch_no` to those that still matter."""
-        known = changes.withColumn("batch_no", F.lit(batch_no))
+        known = changes.withColumn("batch_no", F.lit(NEWEST))
         if batch_no % _FOLD_EVERY == 0:
             known = known.unionByName(self.before(batch_no))
         self.write(batch_no, condense(known).drop("batch_no"))

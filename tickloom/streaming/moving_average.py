@@ -20,7 +20,7 @@ from tickloom.operators.skew import min_split_rows
 from tickloom.operators.ticks import core_columns, usable
 from tickloom.sources.replay import cluster_batch_size
 from tickloom.sources.topics import Topic
-from tickloom.streaming.journal import ChangeJournal
+from tickloom.streaming.journal import NEWEST, ChangeJournal
 from tickloom.streaming.polls import Poll, start_polling
 from tickloom.streaming.queries import delivery_name
 
@@ -63,13 +63,12 @@ def start_tick_averages(
 
     def apply(poll: Poll) -> None:
         started, number = time.perf_counter(), poll.change.number
-        noted = notes.before(number).drop("batch_no")
+        noted = _dated(notes.before(number))
         is_small = poll.size <= min_split_rows(spark)
-        arrived = usable(poll.rows.coalesce(1) if is_small else poll.rows)
-        arrived = arrived.withColumn("came_in", F.lit(number).cast("long"))
+        arrived = usable(poll.rows.coalesce(1) if is_small else poll.rows).withColumn("came_in", F.lit(NEWEST))
         # The output comes first: if the prices have been noted, the batch counts as done.
         output.publish(shape(averages(arrived, noted, is_small)), delivery_name(poll.change))
-        notes.note(number, arrived.select(noted.columns), lambda prices: _latest_per_symbol(prices, size - 1))
+        notes.note(number, arrived.select(noted.columns), lambda prices: _latest_per_symbol(_dated(prices), size - 1))
         report(poll, time.perf_counter() - started)
 
     finished = notes.latest()
@@ -79,6 +78,11 @@ def start_tick_averages(
     )
 
 
+def _dated(notes: DataFrame) -> DataFrame:
+    """A price came in with the batch that noted it, unless it has been folded in from an earlier one."""
+    return notes.withColumn("came_in", F.least("came_in", "batch_no")).drop("batch_no")
+
+
 def _latest_per_symbol(ticks: DataFrame, count: int) -> DataFrame:
     """Spark applies the limit before the shuffle as well, so each task sends at most `count` rows per symbol."""
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, _ORDER)))
