@@ -58,10 +58,16 @@ def test_leftmost_pairs_merge_first_under_any_order_of_ranks(spark):
     chance = random.Random(0)
     tokens = [bytes(letters) for length in (2, 3, 4, 5) for letters in itertools.product(b"ab", repeat=length)]
     spellings = [bytes([value]) for value in range(256)] + chance.sample(tokens, 35)
-    texts = ["".join(chance.choices("aab", k=chance.randint(1, 60))) for _ in range(300)]
+    texts = ["".join(chance.choices("aab", k=chance.randint(1, 150))) for _ in range(300)]
     assert_encodes_as_tiktoken(documents(spark, texts), Ranks.of({token: rank for rank, token in enumerate(spellings)}))
 
 
+def test_huge_single_words_are_encoded_whole(spark, ranks):
+    glued = "".join(filter(str.isalpha, prose("glued", 400)))
+    texts = ["x" * 50_001, " " * 50_000, "ab" * 20_000, "é" * 9_999, f"short {'=' * 10_001} {glued} words"]
+    assert_encodes_as_tiktoken(documents(spark, texts), ranks)
+
+
 def test_repeated_rows_rows_without_an_id_and_an_empty_table_are_encoded(spark, ranks):
     assert_encodes_as_tiktoken(labelled(spark, [(doc_id, "same", None, None) for doc_id in (1, 1, None)]), ranks)
     assert encode(documents(spark, []), ranks, with_decoded=True).collect() == []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -43,7 +44,34 @@ WITH RECURSIVE steps(word, position, token, is_final) AS (
     )
     WHERE choice IS NULL OR previous IS DISTINCT FROM choice & 4294967295
 )
-SELECT word, token FROM steps WHERE is_final ORDER BY position
+SELECT position, token FROM steps WHERE is_final
+"""
+
+# One pair a step is quadratic in a word's length. This gives the same tokens with costlier but fewer steps, about log n
+# for a run of n equal bytes: `pair` leaves the position out where the other occurrences of a pair are sure to come
+# next, so they all go at once. Within a run of equal tokens, every second one is absorbed by the one before.
+MERGE_LONG_WORDS_SQL = """
+WITH RECURSIVE steps(word, position, token, is_final) AS (
+    SELECT word, position, token, false FROM letters
+    UNION ALL
+    SELECT word, position, CASE WHEN pair = choice THEN choice >> 32 ELSE token END::INTEGER, choice IS NULL
+    FROM (
+        SELECT word, position, token,
+               (merged::BIGINT << 32) + CASE WHEN enables_lower_rank THEN position ELSE 0 END AS pair,
+               lag(pair) OVER along AS pair_before,
+               min(pair) OVER (along ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS choice,
+               place - last_value(run_start IGNORE NULLS) OVER (along ROWS UNBOUNDED PRECEDING) AS place_in_run
+        FROM (
+            SELECT word, position, token, lead(token) OVER within AS following, row_number() OVER within AS place,
+                   CASE WHEN token IS DISTINCT FROM lag(token) OVER within THEN place END AS run_start
+            FROM steps WHERE NOT is_final
+            WINDOW within AS (PARTITION BY word ORDER BY position)
+        ) LEFT JOIN merges ON token = left_token AND following = right_token
+        WINDOW along AS (PARTITION BY word ORDER BY position)
+    )
+    WHERE (pair_before = choice AND (place_in_run = 0 OR place_in_run % 2 = 1)) IS NOT TRUE
+)
+SELECT position, token FROM steps WHERE is_final
 """
 
 JOIN_TOKENS_SQL = """
@@ -56,11 +84,15 @@ _ID = np.dtype("<u4")
 _SLICE_BYTES = 2**22
 _ROWS_PER_QUERY = 2**17
 _CACHED_WORDS = 600_000
+_LONG_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
 class Ranks:
-    """A vocabulary: a table of `token` and `bytes`, and one of the token that each two adjacent ones merge into."""
+    """A vocabulary: a table of `token` and `bytes`, and one of the two tokens that each `merged` one is made from.
+
+    A merge `enables_lower_rank` if its token is in turn a half of a token with a lower rank.
+    """
 
     vocabulary: pa.Table
     merges: pa.Table
@@ -75,22 +107,34 @@ class Ranks:
     def of(cls, ranks: dict[bytes, int]) -> Ranks:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs all 256 single bytes")
-        splits = [
-            (ranks[token[:cut]], ranks[token[cut:]], rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        merges = dict(zip(("left_token", "right_token", "merged"), np.array(splits, np.int32).reshape(-1, 3).T))
+        splits = [(*halves, rank) for token, rank in ranks.items() if (halves := _last_merge(token, ranks))]
+        left, right, merged = np.array(splits, np.int32).reshape(-1, 3).T
+        enables_lower_rank = np.isin(merged, np.r_[left[left > merged], right[right > merged]])
+        merges = {"left_token": left, "right_token": right, "merged": merged, "enables_lower_rank": enables_lower_rank}
         return cls(pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)}), pa.table(merges))
 
 
+def _last_merge(token: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The two tokens that this one is made from, or none if merging never reaches it.
+
+    They are the same in every word, as the merges within a token's bytes don't depend on what surrounds them.
+    """
+    parts = [bytes([value]) for value in token]
+    while len(parts) > 2:
+        pairs = [(ranks[a + b], place) for place, (a, b) in enumerate(itertools.pairwise(parts)) if a + b in ranks]
+        if not pairs:
+            break
+        _, place = min(pairs)
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return [ranks[part] for part in parts] if len(parts) == 2 else []
+
+
 def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, with_decoded: bool = False) -> DataFrame:
     """Give each row its `doc_id`, `n_tokens` and the `ids` of its whole text, as tiktoken encodes ordinary text.
 
     Ids are little-endian unsigned 32-bit integers. `with_decoded` also adds what `decode` would, in the same task.
     A null or empty text has no ids. Every row is encoded, also repeated rows and rows without an id. Of equal pairs in
-    a word the leftmost merges first.
+    a word the leftmost merges first. Words of any length are encoded whole.
     """
     # A broadcast value stays in a Python worker from task to task, and with it the words that it has encoded.
     kept_by_worker = documents.sparkSession.sparkContext.broadcast({"tables": (ranks.vocabulary, ranks.merges)})
@@ -156,13 +200,14 @@ class _Engine:
         # No merge crosses two bytes that no token holds side by side, so a long word falls into short independent ones.
         owners = owners_of(np.diff(offsets))
         begins = np.r_[True, (owners[1:] != owners[:-1]) | ~self._can_join[data[:-1], data[1:]]]
-        letters = {
-            "word": np.cumsum(begins, dtype=np.int32) - 1,
-            "position": np.arange(len(data), dtype=np.int32),
-            "token": self._byte_tokens[data],
-        }
-        merged = self._query(MERGE_TO_FIXPOINT_SQL, "letters", pa.table(letters))
-        counts = np.bincount(owners[begins][merged["word"].to_numpy()], minlength=len(offsets) - 1)
+        words = np.cumsum(begins, dtype=np.int32) - 1
+        positions = np.arange(len(data), dtype=np.int32)
+        letters = pa.table({"word": words, "position": positions, "token": self._byte_tokens[data]})
+        is_long = np.bincount(words)[words] > _LONG_WORD_BYTES
+        shares = ((MERGE_TO_FIXPOINT_SQL, ~is_long), (MERGE_LONG_WORDS_SQL, is_long))
+        results = (self._query(statement, "letters", letters.filter(own)) for statement, own in shares if own.any())
+        merged = pa.concat_tables(results).sort_by("position")
+        counts = np.bincount(owners[merged["position"].to_numpy()], minlength=len(offsets) - 1)
         return list_array(merged["token"].to_numpy(), offsets_of(counts))
 
     def with_decoded(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
