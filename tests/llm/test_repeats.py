@@ -108,5 +108,12 @@ def test_cleaned_documents_keep_their_columns_and_whole_characters(spark):
     ]
 
 
+def test_a_huge_text_with_very_many_spans_is_cleaned(spark):
+    chance = random.Random(2)
+    passages = [chance.randbytes(25).hex() for _ in range(20_000)]
+    cleaned = without_repeats(documents(spark, [" ".join(passages), "é".join(passages)]))
+    assert cleaned.where("doc_id = 1").first().text == "é" * (len(passages) - 1)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import GOLDEN, binary_array, bytes_of, mix, offsets_of, owners_of, ranges, run_bounds
 from tickloom.llm.blocks import block_count, hashed_into, stored
 from tickloom.llm.census import Census, look_up
+from tickloom.llm.expressions import let
 from tickloom.llm.run_index import RunLengthIndex
 
 _REPORT = np.dtype([("tag", "<u4"), ("documents", "<u2"), ("doc_id", "<i8")])
@@ -53,7 +54,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, block_bytes: int =
         F.length(data).cast("long").alias("n_bytes"),
         F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_removed"),
         "spans",
-        _without(data, spans["start"], spans["end"]).cast("binary").alias("kept_bytes"),
+        let(data, lambda own: _without(own, spans["start"], spans["end"])).cast("binary").alias("kept_bytes"),
     )
 
 
@@ -62,10 +63,13 @@ def without_repeats(documents: DataFrame, min_bytes: int = 50, block_bytes: int
 
     A character that a span cuts through goes as a whole, so the text stays valid UTF-8.
     """
-    data, spans = F.col("bytes"), F.col("spans")
-    starts = F.transform(spans, lambda span: _character_boundary(data, span.start, -1))
-    ends = F.transform(spans, lambda span: _character_boundary(data, span.end, 1))
-    cleaned = F.col("row").withField("text", _without(data, starts, ends))
+
+    def kept_text(data: Column) -> Column:
+        starts = F.transform("spans", lambda span: _character_boundary(data, span.start, -1))
+        ends = F.transform("spans", lambda span: _character_boundary(data, span.end, 1))
+        return _without(data, starts, ends)
+
+    cleaned = F.col("row").withField("text", let(F.col("bytes"), kept_text))
     return _with_spans(documents, min_bytes, block_bytes).select(cleaned.alias("row")).select("row.*")
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.expressions import let
+
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 8
 
@@ -52,14 +52,12 @@ def _repeated_words(words: Column) -> Column:
     """Hashes show that most texts repeat no window at all. In the others, the windows themselves are sorted."""
     starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
     word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-    hashes = _let(
+    hashes = let(
         word_hashes, lambda known: F.transform(starts, lambda start: F.xxhash64(F.slice(known, start, _REPEAT_WINDOW)))
     )
-    windows = F.transform(
-        starts, lambda start: F.struct(
-            F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW)).alias("words"), start.alias("start")
-        )
-    )
+
+    def window_at(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW)).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
@@ -74,10 +72,5 @@ def _repeated_words(words: Column) -> Column:
     return (
         F.when(F.size(words) <= _REPEAT_WINDOW, 0)
         .when(F.size(F.array_distinct(hashes)) == F.size(words) - _REPEAT_WINDOW + 1, 0)
-        .otherwise(_let(_let(F.sort_array(windows), repeated_starts), covered))
+        .otherwise(let(let(F.sort_array(F.transform(starts, window_at)), repeated_starts), covered))
     )
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute `value` once per row. Written inside a lambda, it would be computed again for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
