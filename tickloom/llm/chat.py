@@ -6,11 +6,14 @@ becomes `&lt;`, so every `<` of the output belongs to the template and no text c
 
 from __future__ import annotations
 
+import codecs
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.llm.expressions import let
+
 PARTS_TYPE = (
     "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
 )
@@ -18,6 +21,7 @@ PARTS_TYPE = (
 TURN_START, BODY_START, TURN_END = "<turn>", "<body>", "</turn>\n"
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"))
 _PLACEHOLDER = r"<\|[a-z]+\|>"
+_UTF32_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class PartVisitor:
         )
 
     def visit_text(self, part: Column) -> Column:
-        text = F.coalesce(part["text"], F.lit(""))
+        text = _readable(part["text"])
         return _flattened(escaped(text), "text", F.lit(None), _at_least(0, F.length(text) / self.characters_per_token))
 
     def visit_image(self, part: Column) -> Column:
@@ -69,7 +73,7 @@ def format_turns(turns: DataFrame, parts: Column, visitor: PartVisitor = PartVis
     Returns `conv_id`, `turn`, `role`, the `body` with a placeholder for each attachment, `attachments` in that order as
     `kind`, `uri` and `tokens`, and `expanded_tokens`. A null role is empty, and null parts or texts add nothing.
     """
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+    role = _readable(F.col("role").cast("string"))
     visited = F.transform(F.coalesce(parts, F.array().cast(PARTS_TYPE)), lambda part: visitor.visit(part))
     flat = turns.select("conv_id", "turn", role.alias("role"), visited.alias("visited"))
     attached = F.filter("visited", lambda part: part["kind"] != "text")
@@ -92,32 +96,26 @@ def format_conversations(
     `attachments` in the order of their placeholders; and `expanded_tokens`, where text is estimated from its length.
 
     Rows go by `turn`, with nulls last, then by role and content. Repeated rows all stay. A null role or text is empty,
-    and rows without an id form one conversation. No text is cut. An example is one row, so it must fit in memory; use
-    `format_turns` for logs that don't.
+    broken UTF-8 becomes the replacement character, and rows without an id form one conversation. No text is cut. An
+    example is one row, so it must fit in memory; use `format_turns` for logs that don't.
     """
     flat = format_turns(turns, text_parts(F.col("text")) if parts is None else parts, visitor)
-    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "body", "attachments")
-    gathered = flat.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(entry)).alias("turns"), F.sum("expanded_tokens").alias("expanded_tokens")
-    )
-
-    def opening(turn: Column) -> Column:
-        return F.concat(F.lit(TURN_START), escaped(turn["role"]), F.lit(BODY_START))
-
-    def advance(state: Column, turn: Column) -> Column:
-        start, length = state["position"] + F.length(opening(turn)), F.length(turn["body"])
-        span = F.struct(start.alias("start"), length.alias("length"))
-        spans = F.when(turn["role"] == trained_role, F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((start + length + len(TURN_END)).alias("position"), spans.alias("spans"))
-
-    beginning = F.struct(
-        F.lit(0).alias("position"), F.array().cast("array<struct<start: int, length: int>>").alias("spans")
+    opening = F.concat(F.lit(TURN_START), escaped(F.col("role")), F.lit(BODY_START))
+    written = flat.withColumn("written", F.concat(opening, "body", F.lit(TURN_END)))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "body", "attachments")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = written.withColumn("end", F.sum(F.length("written")).over(so_far).cast("int"))
+    length = F.length("body")
+    span = F.struct((F.col("end") - len(TURN_END) - length).alias("start"), length.alias("length"))
+    gathered = placed.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("end", "written", "attachments"))).alias("turns"),
+        F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
+        F.sum("expanded_tokens").alias("expanded_tokens"),
     )
-    written = F.transform("turns", lambda turn: F.concat(opening(turn), turn["body"], F.lit(TURN_END)))
     return gathered.select(
         "conv_id",
-        F.array_join(written, "").alias("formatted"),
-        F.aggregate("turns", beginning, advance, lambda state: state["spans"]).alias("loss_spans"),
+        F.array_join("turns.written", "").alias("formatted"),
+        "loss_spans",
         F.flatten("turns.attachments").alias("attachments"),
         "expanded_tokens",
     )
@@ -135,8 +133,17 @@ def read_turns(formatted: Column) -> Column:
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     """All text that the loss mask covers, unescaped and without placeholders."""
-    bodies = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["length"]))
-    return _plain(F.array_join(bodies, ""))
+
+    def bodies(points: Column) -> Column:
+        def body(span: Column) -> Column:
+            cut = F.substring(points, _UTF32_BYTES * span["start"] + 1, _UTF32_BYTES * span["length"])
+            # The decoder takes this byte order mark, and so leaves one that begins the text.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
+
+        return F.transform(loss_spans, body)
+
+    # In UTF-8, each span would have to be found by counting from the start of the conversation.
+    return _plain(F.array_join(let(F.encode(formatted, "UTF-32"), bodies), ""))
 
 
 def escaped(text: Column) -> Column:
@@ -151,6 +158,10 @@ def unescaped(text: Column) -> Column:
     return text
 
 
+def _readable(text: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def _plain(body: Column) -> Column:
     return unescaped(F.regexp_replace(body, _PLACEHOLDER, ""))
 
