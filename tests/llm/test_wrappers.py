@@ -89,8 +89,9 @@ def test_versions_of_one_article_are_not_taken_for_template():
         ("<p>cut off<a href='", "cut off"),
         ("<div>" * 3_000 + "deep", "deep"),
         ("<" * 50_000, "<" * 50_000),
+        (f"&#{'9' * 5_000}; &#{'0' * 5_000}65; &#0; &#233;", "\ufffd A \ufffd é"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert main_texts([html]) == [text]

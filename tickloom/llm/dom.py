@@ -35,6 +35,8 @@ _MARKUP = re.compile(
 _UNSEEN_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in _UNSEEN_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A decimal character reference. Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -63,6 +65,7 @@ class Element:
 
 def read_page(source: str) -> Element:
     """Read any text as HTML. Missing end tags are implied, stray ones are ignored, and a line break ends a block."""
+    source = _DECIMAL_REFERENCE.sub(r"&#\1", source)
     path, parts = [Element("body")], []
     position, link_chars, in_link, unclosed = 0, 0, False, set()
 
