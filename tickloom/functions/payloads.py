@@ -3,6 +3,8 @@
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +37,13 @@ def with_record(df: DataFrame, record_type: str, text: ColumnOrName = "payload")
 
 def with_numbers_quoted(text: ColumnOrName, names: Sequence[str]) -> Column:
     """The JSON text with the fractions in these fields as strings. The parser would respell `1.50` as `1.5`."""
-    if not names:
-        return as_column(text)
-    field = "|".join(map(re.escape, names))
-    return F.regexp_replace(text, rf'("(?:{field})"\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+    text, fields = as_column(text), [re.escape(name) for name in names]
+    if not fields:
+        return text
+    # A pattern that begins with a literal is searched in long strides, so most texts are passed over cheaply.
+    has_number = reduce(or_, (text.rlike(rf'"{field}"\s*+:\s*+[-\d]') for field in fields))
+    number_field = rf'("(?:{"|".join(fields)})"\s*+:\s*+)({_INEXACT_NUMBER})(?=\s*+[,}}])'
+    return F.when(has_number, F.regexp_replace(text, number_field, '$1"$2"')).otherwise(text)
 
 
 def if_json_string(value: ColumnOrName) -> Column:
