@@ -1,5 +1,7 @@
 """Main-text extraction. All sites, notices and comments are made up for the tests."""
 
+import random
+
 import pytest
 
 from tests.llm.corpora import LONG_TEXT, with_clashes
@@ -104,6 +106,38 @@ def test_hosts_get_their_own_wrappers_and_a_large_one_is_split(spark, at_scale):
     assert list(map(tuple, result)) == [(*row[:2], article, len(article)) for row, (*_, article) in zip(rows, made)]
 
 
+def extracted(spark, hosts, **options):
+    """The texts of the pages, which are given as a list for each host."""
+    pages = [(f"https://site{host}.example.com/", html) for host, sources in enumerate(hosts) for html in sources]
+    table = spark.createDataFrame([(n, *row) for n, row in enumerate(pages)], PAGES).repartition(3)
+    return [row.text for row in sorted(extract_main_text(table, **options).collect())]
+
+
+@pytest.mark.parametrize("group_bytes", [1, 2**30])
+def test_the_whole_host_votes_however_few_pages_are_read_at_once(spark, group_bytes):
+    hosts = [[page(layout, n) for n in range(20)] for layout in LAYOUTS]
+    texts = extracted(spark, [[html for html, _ in host] for host in hosts], group_bytes=group_bytes)
+    assert texts == [article for host in hosts for _, article in host]
+
+
+def tangle(layout, chance, depth=3):
+    """Markup that follows the choices of `layout`, with parts left out, repeated and reworded by `chance`."""
+    if not depth or layout.random() < 0.2:
+        text = line(chance.randrange(layout.choice([1, 1, 2, 99])), layout.choice([2, 9, 30]))
+        return layout.choice(["<p>{}</p>", "<p>{}</p>", "<h1>{}</h1>", "<a>{}</a><br>", "{}<br>"]).format(text)
+    tag = layout.choice(["div", "div", "div class=xa", "div class=side", "section", "header", "main", "blockquote"])
+    inner = "".join(tangle(layout, chance, depth - 1) for _ in range(layout.randint(1, 3)))
+    return f"<{tag}>{inner}</{tag.split()[0]}>" * chance.choice([0, 1, 1, 1, 1, 1, 1, 3])
+
+
+def test_uneven_layouts_copies_and_versions_give_the_texts_of_the_host_in_memory(spark):
+    hosts = [[f"<article><h1>Title</h1><p>{line('same', 80)}<p>Updated {n} times." for n in range(6)]]
+    for host in range(60):
+        seeds = [(random.Random(host), random.Random(f"{host} {n % 9}")) for n in range(host % 12 + 1)]
+        hosts.append([tangle(*pair) + tangle(*pair) for pair in seeds])
+    assert extracted(spark, hosts, group_bytes=1) == [text for host in hosts for text in main_texts(host)]
+
+
 def test_nulls_repeated_rows_long_pages_and_clashing_columns(spark):
     rows = [
         (None, "//a.example.com", "<p>😀"),

@@ -8,16 +8,21 @@ of the prose is the content. Menus and adverts vary too, so elements that say th
 from __future__ import annotations
 
 import itertools
+import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tickloom.llm.blocks import hashed_into, map_groups, stored, valid_text
+from tickloom.llm.arrays import slices_by_bytes
+from tickloom.llm.blocks import map_groups, stored, valid_text
 from tickloom.llm.dom import TEXT_TAGS, Block, Element, read_page
 from tickloom.operators.skew import join_lookup
 
@@ -44,42 +49,211 @@ _MIN_RECORDS = 3
 # Longer lists of children are aligned in stretches, since matching is quadratic.
 _STRETCH = 48
 
+_PARSED = (
+    "page_id long, url string, host long, digest long, outline string, "
+    "blocks array<struct<node: int, text: string, prose: int>>"
+)
+_SLOTS = (
+    "host long, number int, parent int, rank int, label struct<tag: string, name: array<string>, is_marked: boolean>, "
+    "holds_records boolean, is_furniture boolean"
+)
+_ALIGNED = f"{_SLOTS}, layout long, node int"
+_SETTLED = f"{_SLOTS}, prose long, running_text long, is_list boolean, template array<long>"
+_BATCH_ROWS = 4096
+
 
 def extract_main_text(pages: DataFrame, group_bytes: int = 2**21) -> DataFrame:
     """Give each row its `page_id`, `url`, the main `text` of its whole `html`, and that text's `n_chars`.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page order
-    by line breaks. A host with more than `group_bytes` of HTML is dealt into groups of that size, each of which induces
-    a wrapper from all its pages. A host's only page has nothing to be compared with, so all its text counts as varying.
+    by line breaks. A host has one wrapper, induced from all its pages in the order of their ids. Pages are read,
+    counted and cut in parallel; only a host's distinct layouts, without their text, pass through one task.
+    `group_bytes` sets how much HTML a task reads at once, and doesn't change the result. A host's only page has nothing
+    to be compared with, so all its text counts as varying. Texts and layouts are known by 64-bit hashes.
 
     Null or empty HTML gives an empty text. Pages without a host in their URL are each on their own. Every row is
     extracted, also repeated rows and rows without an id; copies of a page count once towards the template. Of regions
     with equal amounts of prose none is preferred, and all are kept.
     """
-    host = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), valid_text("html"))
-    rows = rows.withColumn("host", F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page_id", "html")))
-    weight = F.sum(F.octet_length("html") + 256)
-    large_hosts = rows.groupBy("host").agg(F.ceil(weight / group_bytes).alias("groups")).where(F.col("groups") > 1)
-    dealt = join_lookup(rows, stored(large_hosts), "host", "left")
-    group = hashed_into(F.coalesce("groups", F.lit(1)), F.coalesce("page_id", F.xxhash64("html")))
-
-    def extract(batch: pa.Table) -> Iterator[pa.RecordBatch]:
-        ordered = batch.sort_by([("page_id", "ascending"), ("html", "ascending")])
-        texts = pa.array(main_texts(ordered["html"].to_pylist()), pa.string())
-        yield from ordered.select(["page_id", "url"]).append_column("text", texts).to_batches()
-
-    grouped = dealt.withColumn("group", group).drop("groups")
-    extracted = map_groups(grouped, ["host", "group"], extract, "page_id long, url string, text string")
+    parsed = stored(_parsed(pages, group_bytes))
+    aligned = stored(_aligned(parsed)).withColumn("slot", F.xxhash64("host", "number"))
+    places = aligned.where(F.col("layout").isNotNull()).select("layout", "node", "slot")
+    slots = aligned.where(F.col("layout").isNull()).drop("layout", "node")
+    verdicts = _verdicts(_with_slots(parsed.drop("url", "outline", "texts"), places, slots["slot", "is_furniture"]))
+    settled = stored(_settled(slots.join(verdicts, "slot", "left"))).withColumn("slot", F.xxhash64("host", "number"))
+    placed = _with_slots(parsed.drop("outline"), places, settled.drop("host"))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [_page_text(*(value.as_py() for value in page)) for page in zip(*batch.columns[2:])]
+            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+    positions = F.transform("blocks.node", lambda node: F.col("positions")[node]).alias("positions")
+    shown = placed.select("page_id", "url", F.to_json("slots").alias("slots"), positions, "blocks.hash", "texts")
+    extracted = shown.mapInArrow(extract, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_texts(sources: Sequence[str]) -> list[str]:
-    """Induce a wrapper from pages of one host, and apply it to each of them."""
-    wrapper = _Wrapper()
-    pages = [wrapper.align(read_page(source)) for source in sources]
-    wrapper.settle(pages)
-    return [wrapper.content(page) for page in pages]
+    """Induce a wrapper from pages of one host that fit in memory, and apply it to each of them."""
+    wrapper, pages = _Wrapper(), []
+    for source in sources:
+        outline, blocks = _outlined(read_page(source))
+        slots = wrapper.align(outline)
+        pages.append([(slots[node], block) for node, block in blocks])
+    template = wrapper.settle(pages)
+    return [_content([(slot, b.text) for slot, b in page if (slot, b.text) not in template]) for page in pages]
+
+
+def _parsed(pages: DataFrame, group_bytes: int) -> DataFrame:
+    """Each page's `outline`, known within its host as `layout`, and its `blocks` apart from their `texts`."""
+    schema = _arrow_schema(_PARSED)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices_by_bytes(batches, "html", group_bytes):
+            group = batch.to_pylist()
+            for page in group:
+                outline, blocks = _outlined(read_page(page.pop("html")))
+                page["outline"] = json.dumps(outline)
+                page["blocks"] = [(node, block.text, block.prose) for node, block in blocks]
+            yield pa.RecordBatch.from_pylist(group, schema)
+
+    def without_text(block: Column) -> Column:
+        measured = block.withField("hash", F.xxhash64(block["text"])).withField("length", F.length(block["text"]))
+        return measured.dropFields("text")
+
+    host = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), valid_text("html"))
+    rows = rows.withColumn("host", F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page_id", "html")))
+    read = rows.withColumn("digest", F.xxhash64("html")).mapInArrow(parse, _PARSED)
+    return read.select(
+        "page_id",
+        "url",
+        "host",
+        F.struct(F.isnull("page_id").alias("lacks_id"), "page_id", "digest").alias("order"),
+        "outline",
+        F.xxhash64("host", "outline").alias("layout"),
+        F.transform("blocks", without_text).alias("blocks"),
+        F.col("blocks.text").alias("texts"),
+    )
+
+
+def _aligned(parsed: DataFrame) -> DataFrame:
+    """Grow each host's tree. Rows with a `layout` give the slot `number` of a `node`, and the others describe slots."""
+    schema = _arrow_schema(_ALIGNED)
+
+    def grow(host: int, layouts: Iterable[dict]) -> Iterator[dict]:
+        wrapper, numbers, prose = _Wrapper(), {}, Counter()
+        for layout in layouts:
+            slots = wrapper.align(json.loads(layout["outline"]))
+            for entry in layout["nodes"] or ():
+                prose[slots[entry["node"]]] += entry["prose"]
+            for node, slot in enumerate(slots):
+                number = numbers.setdefault(slot, len(numbers))
+                yield {"host": host, "number": number, "layout": layout["layout"], "node": node}
+        wrapper.mark_furniture(wrapper.root, _prose_below(prose.items()))
+        for rank, slot in enumerate(wrapper.root.subtree()):
+            place = {"host": host, "number": numbers[slot], "parent": numbers.get(slot.parent), "rank": rank}
+            yield place | {"label": slot.label, "holds_records": slot.holds_records, "is_furniture": slot.is_furniture}
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hosts = itertools.groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("host"))
+        rows = itertools.chain.from_iterable(itertools.starmap(grow, hosts))
+        while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(chunk, schema)
+
+    by_node = parsed.select("layout", F.inline("blocks")).groupBy("layout", "node").agg(F.sum("prose").alias("prose"))
+    nodes = by_node.groupBy("layout").agg(F.collect_list(F.struct("node", "prose")).alias("nodes"))
+    distinct = parsed.groupBy("host", "layout", "outline").agg(F.min("order").alias("order"))
+    ordered = distinct.join(nodes, "layout", "left").repartition("host").sortWithinPartitions("host", "order")
+    return ordered.drop("order").mapInArrow(align, _ALIGNED)
+
+
+def _with_slots(parsed: DataFrame, places: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add `slots`, the rows of the slots that a page uses, and `positions`, the place among them of each node's."""
+    used = places.groupBy("layout", "slot").agg(F.collect_list("node").alias("nodes"))
+    described = F.struct(F.struct(*slots.columns).alias("slot"), "nodes")
+    layouts = join_lookup(used, slots, "slot").groupBy("layout").agg(F.collect_list(described).alias("used"))
+    nodes = F.transform("used.nodes", lambda own, at: F.transform(own, lambda node: F.struct(node, at.alias("at"))))
+    positions = F.sort_array(F.flatten(nodes))["at"].alias("positions")
+    return join_lookup(parsed, stored(layouts.select("layout", F.col("used.slot").alias("slots"), positions)), "layout")
+
+
+def _verdicts(placed: DataFrame) -> DataFrame:
+    """Each slot's own `varying_prose` and the hashes of its `template`, by the vote of `_Wrapper.settle`."""
+
+    def slot_of(block: Column) -> Column:
+        return F.col("slots")[F.col("positions")[block["node"]]]
+
+    body = F.filter("blocks", lambda block: ~slot_of(block)["is_furniture"])
+    body = F.transform(body, lambda block: block.withField("slot", slot_of(block)["slot"]).dropFields("node"))
+    bodies = placed.select("host", "order", body.alias("body")).where(F.size("body") > 0)
+    page = F.xxhash64(F.filter("body", lambda block: block["prose"] > 0)["hash"]).alias("page")
+    distinct = stored(bodies.groupBy("host", page).agg(F.max_by("body", "order").alias("body")))
+    hosts = distinct.groupBy("host").agg(F.count("*").alias("pages"))
+    blocks = join_lookup(distinct, hosts, "host").select("page", "pages", F.inline("body"))
+    texts = blocks.groupBy("slot", "hash", "length", "pages").agg(
+        F.count_distinct("page").alias("votes"), F.sum("prose").alias("prose")
+    )
+    votes = F.col("votes")
+    is_constant = votes >= F.greatest(F.lit(2), _TEMPLATE_SHARE * F.col("pages"))
+    totals = texts.groupBy("slot").agg(
+        F.sum(F.when(is_constant, votes * F.col("length")).otherwise(0)).alias("fixed"),
+        F.sum(F.when(~is_constant, votes * F.col("length")).otherwise(0)).alias("varying"),
+        F.sum("prose").alias("prose"),
+        F.sum(F.when(~is_constant, F.col("prose")).otherwise(0)).alias("varying_prose"),
+        F.collect_list(F.when(is_constant & (votes >= _MIN_TEMPLATE_PAGES), F.col("hash"))).alias("template"),
+    )
+    holds_versions = (F.col("varying") > 0) & (F.col("varying") < F.col("fixed"))
+    return totals.select(
+        "slot",
+        F.when(holds_versions, F.col("prose")).otherwise(F.col("varying_prose")).alias("varying_prose"),
+        F.when(~holds_versions, F.col("template")).alias("template"),
+    )
+
+
+def _settled(slots: DataFrame) -> DataFrame:
+    """Add up the varying prose along each host's tree, so that a page needs only its own slots to be cut."""
+    schema = _arrow_schema(_SETTLED)
+
+    def settle(host: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = host.sort_by("rank").to_pylist()
+        tree = _rebuilt(rows)
+        _weigh(tree[0], _prose_below((slot, row["varying_prose"] or 0) for slot, row in zip(tree, rows)))
+        for slot, row in zip(tree, rows):
+            template = [] if slot.tag == "h1" else row["template"] or []
+            row.update(prose=slot.prose, running_text=slot.running_text, is_list=slot.is_list, template=template)
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return map_groups(slots, ["host"], settle, _SETTLED)
+
+
+def _page_text(described: str, positions: list[int], hashes: list[int], texts: list[str]) -> str:
+    rows = json.loads(described)
+    slots, templates = _rebuilt(rows), [set(row["template"]) for row in rows]
+    for slot, row in zip(slots, rows):
+        slot.prose, slot.running_text, slot.is_list = row["prose"], row["running_text"], row["is_list"]
+    return _content([(slots[at], text) for at, key, text in zip(positions, hashes, texts) if key not in templates[at]])
+
+
+def _rebuilt(rows: list[dict]) -> list[_Slot]:
+    """The slot that each row describes, within the tree that the rows make up."""
+    slots = {}
+    for row in sorted(rows, key=itemgetter("rank")):
+        if row["number"] not in slots:
+            label = _Label(row["label"]["tag"], tuple(row["label"]["name"]), row["label"]["is_marked"])
+            parent = slots.get(row.get("parent"))
+            slot = _Slot(label, parent, holds_records=row["holds_records"], is_furniture=row["is_furniture"])
+            slots[row["number"]] = slot
+            if label.tag in TEXT_TAGS:
+                parent.texts[label] = slot
+            elif parent:
+                parent.layouts.append(slot)
+    return [slots[row["number"]] for row in rows]
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
 
 
 class _Label(NamedTuple):
@@ -115,6 +289,10 @@ class _Slot:
     alignments: dict[_Shape, list[_Slot]] = field(default_factory=dict)
     holds_records: bool = False
     is_furniture: bool = False
+    # Over the whole host: the varying prose in and below the slot, and the part of it outside its child layouts.
+    prose: int = 0
+    running_text: int = 0
+    is_list: bool = False
 
     @property
     def tag(self) -> str:
@@ -126,27 +304,52 @@ class _Slot:
             yield slot
             slot = slot.parent
 
+    def subtree(self) -> Iterator[_Slot]:
+        yield self
+        for child in (*self.layouts, *self.texts.values()):
+            yield from child.subtree()
+
 
 _Page = list[tuple[_Slot, Block]]
+# An element's label and the outlines of its children. Its nodes are numbered in page order.
+_Outline = tuple[_Label, tuple["_Outline", ...]]
+
+
+def _outlined(root: Element) -> tuple[_Outline, list[tuple[int, Block]]]:
+    """A page's outline, and its blocks with their nodes. Siblings of running text with equal outlines share a node."""
+
+    def trace(element: Element) -> tuple[_Outline, list[tuple[int, Block]], int]:
+        children, blocks, starts, size = [], [], {}, 1
+        for child in element.children:
+            if isinstance(child, Block):
+                blocks.append((0, child))
+            elif not child.is_hidden:
+                outline, within, nodes = trace(child)
+                start = starts.setdefault(outline, size) if child.tag in TEXT_TAGS else size
+                blocks += [(start + node, block) for node, block in within]
+                if start == size:
+                    children.append(outline)
+                    size += nodes
+        return (_Label.of(element), tuple(children)), blocks, size
+
+    return trace(root)[:2]
 
 
 class _Wrapper:
     def __init__(self) -> None:
-        self._root = _Slot(_Label("body"))
+        self.root = _Slot(_Label("body"))
         self._shapes: dict[tuple, _Shape] = {}
-        self._template: set[tuple[_Slot, str]] = set()
-        self._prose: Counter[_Slot] = Counter()
-
-    def align(self, root: Element) -> _Page:
-        """Put each block of a page into a slot, and add slots for what no earlier page had."""
-        page, shapes = [], {}
-        self._outline(root, shapes)
-        self._place(root, self._root, shapes, page)
-        return page
-
-    def settle(self, pages: list[_Page]) -> None:
-        """Decide which slots are furniture, which texts are template, and where the varying prose lies."""
-        self._mark_furniture(self._root, _prose_below(entry for page in pages for entry in page))
+
+    def align(self, outline: _Outline) -> list[_Slot]:
+        """Put each node of an outline into a slot, and add slots for what no earlier page had."""
+        slots, shapes = [], {}
+        self._shape(outline, shapes)
+        self._place(outline, self.root, shapes, slots)
+        return slots
+
+    def settle(self, pages: list[_Page]) -> set[tuple[_Slot, str]]:
+        """Decide which slots are furniture and where the varying prose lies, and give the texts that are template."""
+        self.mark_furniture(self.root, _prose_below((slot, block.prose) for page in pages for slot, block in page))
         bodies = filter(None, ([entry for entry in page if not entry[0].is_furniture] for page in pages))
         distinct = {tuple(block.text for _, block in body if block.prose): body for body in bodies}.values()
         votes = Counter(entry for body in distinct for entry in {(slot, block.text) for slot, block in body})
@@ -157,95 +360,99 @@ class _Wrapper:
             (fixed if (slot, text) in constant else varying)[slot] += count * len(text)
         constant = {(slot, text) for slot, text in constant if not 0 < varying[slot] < fixed[slot]}
         blocks = (entry for body in distinct for entry in body)
-        self._prose = _prose_below((slot, block) for slot, block in blocks if (slot, block.text) not in constant)
-        self._template = {
-            (slot, text) for slot, text in constant if votes[slot, text] >= _MIN_TEMPLATE_PAGES and slot.tag != "h1"
-        }
-
-    def content(self, page: _Page) -> str:
-        """The varying text in the content region, and the headline if it stands outside."""
-        blocks = [(slot, block.text) for slot, block in page if not slot.is_furniture]
-        blocks = [entry for entry in blocks if entry not in self._template]
-        present = {ancestor for slot in {slot for slot, _ in blocks} for ancestor in slot.lineage()}
-        region = self._root
-        while region.tag != "article" and (narrower := self._narrowed(region, present)):
-            region = narrower
-        kept = {slot for slot in present if region in slot.lineage() and not self._is_links(slot, region)}
-        if all(slot.tag != "h1" for slot in kept):
-            kept |= {slot for slot in present if slot.tag == "h1" and self._prose[slot]}
-        return "\n".join(text for slot, text in blocks if slot in kept)
-
-    def _is_links(self, slot: _Slot, region: _Slot) -> bool:
-        """Whether a slot lies in a list or box that holds nothing but links on any page."""
-        return slot is not region and not self._prose[slot if slot.tag not in TEXT_TAGS else slot.parent]
-
-    def _narrowed(self, region: _Slot, present: set[_Slot]) -> _Slot | None:
-        """The child to which a page's region narrows, judged by the prose of all the host's pages."""
-        layouts = [slot for slot in region.layouts if slot in present]
-        rivals = [slot for slot in layouts if not self._is_list(slot)]
-        rivals = [slot for slot in rivals if slot.tag in _CONTENT_TAGS] or rivals
-        if not rivals:
-            return None
-        best = max(rivals, key=self._prose.__getitem__)
-        is_one_of_several_parts = sum(slot.label == best.label for slot in layouts) > 1
-        if is_one_of_several_parts and (best.label.name or best.tag == "section"):
-            return None
-        running_text = self._prose[region] - sum(self._prose[slot] for slot in region.layouts)
-        has_headline = any(slot.tag == "h1" and slot in present for slot in region.texts.values())
-        share = _BODY_SHARE if has_headline else _REGION_SHARE
-        return best if self._prose[best] >= share * (running_text + sum(map(self._prose.__getitem__, rivals))) else None
-
-    def _is_list(self, slot: _Slot) -> bool:
-        in_records = sum(self._prose[child] for child in slot.layouts if child.holds_records and child.layouts)
-        return slot.holds_records or (in_records > _REGION_SHARE * self._prose[slot] and not _has_headline(slot))
-
-    def _mark_furniture(self, slot: _Slot, prose: Counter[_Slot]) -> None:
+        _weigh(self.root, _prose_below((slot, b.prose) for slot, b in blocks if (slot, b.text) not in constant))
+        return {entry for entry in constant if votes[entry] >= _MIN_TEMPLATE_PAGES and entry[0].tag != "h1"}
+
+    def mark_furniture(self, slot: _Slot, prose: Counter[_Slot]) -> None:
         """A marked element that holds the headline and most of the prose wraps the page, whatever it is called."""
         is_header = "header" in (slot.tag, *slot.label.name)
         for child in (*slot.layouts, *slot.texts.values()):
-            wraps_page = prose[child] > _REGION_SHARE * prose[self._root] and _has_headline(child)
-            heads_article = child.tag == "h1" and is_header and slot.parent is not self._root
+            wraps_page = prose[child] > _REGION_SHARE * prose[self.root] and _has_headline(child)
+            heads_article = child.tag == "h1" and is_header and slot.parent is not self.root
             inherited = slot.parent.is_furniture if heads_article else slot.is_furniture
             child.is_furniture = inherited or (child.label.is_marked_furniture and not wraps_page)
-            self._mark_furniture(child, prose)
+            self.mark_furniture(child, prose)
 
-    def _outline(self, element: Element, shapes: dict[int, _Shape]) -> _Shape:
-        shown = (child for child in element.children if isinstance(child, Element) and not child.is_hidden)
-        children = [self._outline(child, shapes) for child in shown]
-        key = (_Label.of(element), tuple(child for child in children if child.label.tag not in TEXT_TAGS))
+    def _shape(self, outline: _Outline, shapes: dict[int, _Shape]) -> _Shape:
+        (tag, name, is_marked), within = outline
+        children = [self._shape(child, shapes) for child in within]
+        layouts = tuple(child for child in children if child.label.tag not in TEXT_TAGS)
+        key = (_Label(tag, tuple(name), is_marked), layouts)
         if key not in self._shapes:
             self._shapes[key] = _Shape(*key)
-        shapes[id(element)] = self._shapes[key]
+        shapes[id(outline)] = self._shapes[key]
         return self._shapes[key]
 
-    def _place(self, element: Element, slot: _Slot, shapes: dict[int, _Shape], page: _Page) -> None:
-        shape = shapes[id(element)]
+    def _place(self, outline: _Outline, slot: _Slot, shapes: dict[int, _Shape], slots: list[_Slot]) -> None:
+        slots.append(slot)
+        shape = shapes[id(outline)]
         if shape not in slot.alignments:
             slot.alignments[shape] = _grow(slot, shape.children)
         layouts = iter(slot.alignments[shape])
-        for child in element.children:
-            if isinstance(child, Block):
-                page.append((slot, child))
-            elif child.is_hidden:
-                continue
-            elif child.tag in TEXT_TAGS:
-                label = shapes[id(child)].label
+        for child in outline[1]:
+            label = shapes[id(child)].label
+            if label.tag in TEXT_TAGS:
                 if label not in slot.texts:
                     slot.texts[label] = _Slot(label, slot)
-                self._place(child, slot.texts[label], shapes, page)
+                self._place(child, slot.texts[label], shapes, slots)
             else:
-                self._place(child, next(layouts), shapes, page)
+                self._place(child, next(layouts), shapes, slots)
+
+
+def _weigh(root: _Slot, prose: Counter[_Slot]) -> None:
+    """Note in each slot what follows from the varying prose of the whole host."""
+    for slot in root.subtree():
+        slot.prose = prose[slot]
+        slot.running_text = prose[slot] - sum(prose[child] for child in slot.layouts)
+        in_records = sum(prose[child] for child in slot.layouts if child.holds_records and child.layouts)
+        slot.is_list = slot.holds_records or (in_records > _REGION_SHARE * prose[slot] and not _has_headline(slot))
+
+
+def _content(varying: list[tuple[_Slot, str]]) -> str:
+    """The varying text in the content region, and the headline if it stands outside."""
+    blocks = [(slot, text) for slot, text in varying if not slot.is_furniture]
+    if not blocks:
+        return ""
+    present = {ancestor for slot in {slot for slot, _ in blocks} for ancestor in slot.lineage()}
+    region = next(slot for slot in present if not slot.parent)
+    while region.tag != "article" and (narrower := _narrowed(region, present)):
+        region = narrower
+    kept = {slot for slot in present if region in slot.lineage() and not _is_links(slot, region)}
+    if all(slot.tag != "h1" for slot in kept):
+        kept |= {slot for slot in present if slot.tag == "h1" and slot.prose}
+    return "\n".join(text for slot, text in blocks if slot in kept)
+
+
+def _is_links(slot: _Slot, region: _Slot) -> bool:
+    """Whether a slot lies in a list or box that holds nothing but links on any page."""
+    return slot is not region and not (slot if slot.tag not in TEXT_TAGS else slot.parent).prose
+
+
+def _narrowed(region: _Slot, present: set[_Slot]) -> _Slot | None:
+    """The child to which a page's region narrows, judged by the prose of all the host's pages."""
+    layouts = [slot for slot in region.layouts if slot in present]
+    rivals = [slot for slot in layouts if not slot.is_list]
+    rivals = [slot for slot in rivals if slot.tag in _CONTENT_TAGS] or rivals
+    if not rivals:
+        return None
+    best = max(rivals, key=lambda slot: slot.prose)
+    is_one_of_several_parts = sum(slot.label == best.label for slot in layouts) > 1
+    if is_one_of_several_parts and (best.label.name or best.tag == "section"):
+        return None
+    has_headline = any(slot.tag == "h1" and slot in present for slot in region.texts.values())
+    share = _BODY_SHARE if has_headline else _REGION_SHARE
+    return best if best.prose >= share * (region.running_text + sum(slot.prose for slot in rivals)) else None
 
 
 def _has_headline(slot: _Slot) -> bool:
     return slot.tag in ("h1", "main") or any(map(_has_headline, (*slot.layouts, *slot.texts.values())))
 
 
-def _prose_below(blocks: Iterator[tuple[_Slot, Block]]) -> Counter[_Slot]:
+def _prose_below(amounts: Iterable[tuple[_Slot, int]]) -> Counter[_Slot]:
     """For each slot, the prose in it and its descendants."""
     own, below = Counter(), Counter()
-    for slot, block in blocks:
-        own[slot] += block.prose
+    for slot, characters in amounts:
+        own[slot] += characters
     for slot, characters in own.items():
         for ancestor in slot.lineage():
             below[ancestor] += characters
