@@ -51,6 +51,15 @@ def test_chance_hits_of_a_crowded_filter_are_discounted(spark, training_texts):
     assert foreign_score < 0.05 and lang == "cc" and score > 0.9
 
 
+@pytest.mark.parametrize("sample_bytes", [2**24, 8_000])
+def test_copies_of_a_text_do_not_change_the_filters(spark, sample_bytes):
+    rows = [(n, prose(n, 150, LANGUAGES[n % 3]), LANGUAGES[n % 3], None) for n in range(60)]
+    copies = [(100 + n, *rows[0][1:]) for n in range(600)]
+    plain, copied = (fit_filters(labelled(spark, rows + more), sample_bytes=sample_bytes) for more in ([], copies))
+    assert plain.planes.any() and np.array_equal(copied.planes, plain.planes)
+    assert copied.languages == plain.languages
+
+
 def test_more_languages_than_one_plane_holds(spark):
     alphabets = {f"l{n}": [chr(0x4E00 + 3 * n + k) for k in range(3)] for n in range(11)}
     rows = [

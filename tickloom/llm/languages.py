@@ -63,14 +63,16 @@ def fit_filters(
 ) -> LanguageFilters:
     """Build a filter for each non-null `lang` from a sample of about `sample_bytes` of its `text`.
 
-    The sample goes by a hash of the text. Labels are noisy and texts mix languages, so a language contains an n-gram
-    only if it has it `min_count` times, and at least `min_relative_frequency` times as often as the language that has
-    it most. Null texts teach nothing. There may be `MAX_LANGUAGES` languages, with `2 ** slot_bits` bits each.
+    The sample goes by a hash of the text, and copies of a text count once in their language. Labels are noisy and
+    texts mix languages, so a language contains an n-gram only if it has it `min_count` times, and at least
+    `min_relative_frequency` times as often as the language that has it most. Null texts teach nothing. There may be
+    `MAX_LANGUAGES` languages, with `2 ** slot_bits` bits each.
     """
     if not 1 <= slot_bits <= 64 // _HASHES:
         raise ValueError(f"slot_bits must be from 1 to {64 // _HASHES}")
     texts = labelled.select(F.col("lang").cast("string"), valid_text()).where("lang IS NOT NULL AND text != ''")
-    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    distinct = texts.select("lang", F.xxhash64("text"), F.octet_length("text").alias("bytes")).distinct()
+    sizes = distinct.groupBy("lang").agg(F.sum("bytes").alias("bytes"))
     sizes = sizes.orderBy(F.desc("bytes"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
@@ -80,7 +82,7 @@ def fit_filters(
     if languages:
         language = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
         share = F.get(F.lit([sample_bytes / max(row.bytes, 1) for row in sizes]), language)
-        sample = texts.where(is_sampled(share, "text")).select(language.alias("language"), "text")
+        sample = texts.where(is_sampled(share, "text")).select(language.alias("language"), "text").distinct()
         counts = stored(_gram_counts(sample, orders))
         totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
         frequency = F.col("count") / F.col("total")
