@@ -13,7 +13,7 @@ from tickloom.llm.arrays import offsets_of
 from tickloom.llm.blocks import tiled
 from tickloom.llm.components import smallest_reachable
 from tickloom.llm.count_tree import CountTree, TokenSets
-from tickloom.llm.jaccard import similarity_join
+from tickloom.llm.jaccard import link_counts, similarity_join
 
 
 def assert_exact(result, texts, width=5, percent=75):
@@ -73,6 +73,22 @@ def test_groups_are_exact_however_cells_are_split(spark, width, percent, tile_sh
     assert 6 < len(set(assert_exact(result, texts, width, percent).values())) < len(texts) / 2
 
 
+@pytest.mark.parametrize("tile_shingles", [2**18, 900])
+def test_every_link_is_counted_once_however_cells_are_split(spark, tile_shingles):
+    triangle = [f"{prose('triangle', 60)} {ending}" for ending in ("one", "two", "three")]
+    near_misses = [f"a b c d e f g h i {ending}" for ending in ("one", "two")]
+    texts = drifting_copies(5, families=4, generations=30) | dict(enumerate([*triangle, *near_misses, None, "", ""]))
+    sets = {doc_id: shingles(text, 5) for doc_id, text in texts.items()}
+    counts = {
+        one: sum(one != other and 100 * len(a & b) >= 75 * len(a | b) > 0 for other, b in sets.items())
+        for one, a in sets.items()
+    }
+    assert [counts[n] for n in range(8)] == [2, 2, 2, 0, 0, 0, 0, 0]
+    corpus = documents(spark, texts).union(documents(spark, {0: texts[0], None: texts[0]}))
+    result = link_counts(with_clashes(corpus), block_bytes=8_000, tile_shingles=tile_shingles).orderBy("doc_id")
+    assert list(map(tuple, result.collect())) == [(None, 0), *sorted([*counts.items(), (0, 2)])]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = dict(
         enumerate(["a b c d e f g h", "A B c d e f g", "p q r s t u v", "p q r s t u", "É x", "é x", "é\tX\n"])

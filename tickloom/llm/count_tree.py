@@ -6,7 +6,7 @@ the sum of their coordinate minima, and the upper corner of a node's box bounds
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,6 +84,23 @@ class CountTree:
                     labels[np.isin(labels, joined)] = labels[member]
                     yield from ((member, candidates[place], overlaps[place]) for place in linked[firsts])
 
+    def all_links(
+        self, probes: np.ndarray, chosen: Callable[[int, np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Members, each with every probe that it links to among `chosen(member, probes)`."""
+        pending = [(self._root, probes)]
+        while pending:
+            node, probes = pending.pop()
+            probes = self._within_reach(probes, node.upper_corner, node.smallest_size)
+            if not len(probes):
+                continue
+            pending += [(child, probes) for child in node.children]
+            for member in () if node.children else node.members:
+                size = self._sets.sizes[member]
+                candidates = self._within_reach(chosen(member, probes), self._points[member], size)
+                if len(candidates):
+                    yield member, candidates[self._is_enough(self._sets.overlaps(member, candidates), candidates, size)]
+
     def _build(self, members: np.ndarray) -> _Node:
         """Bulk-load from the top, halving each box across its widest side."""
         points = self._points[members]

@@ -38,7 +38,7 @@ class SimilarityJoin(NamedTuple):
     """`groups` gives each row its `doc_id`, `n_shingles` and `component_id`, the smallest id that it reaches by links.
 
     `links` are verified pairs `one`, `other` with their `jaccard`. They connect every group, but leave out pairs that
-    are connected anyway, whose number would grow with the square of a group's size.
+    are connected anyway, whose number would grow with the square of a group's size. `link_counts` counts them all.
     """
 
     groups: DataFrame
@@ -60,21 +60,44 @@ def similarity_join(
 
     A null or blank text has the empty set and links with nothing. Long texts count in full. Rows that are repeated
     under one id each get that document's result. A row without an id links with nothing and has no component.
-    `block_bytes` and `tile_shingles` set how much a task holds at once, and don't change the result.
+    `block_bytes` and `tile_shingles` set how much a task holds at once. They don't change `groups`, but can change
+    which `links` are chosen to connect a group.
     """
-    if shingle_words < 1 or not 0 < percent <= 100:
-        raise ValueError("shingle_words must be positive and percent must be from 1 to 100")
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    blocks = block_count(texts, F.zeroifnull(F.octet_length("text")) + _SET_WEIGHT, block_bytes)
-    census = Census(max(1, blocks // _BLOCKS_PER_BUCKET), _REPORT, _ANSWER)
-    dealt = texts.withColumn("block", hashed_into(blocks, F.coalesce("doc_id", F.xxhash64("text"))))
-    profiles = stored(_Profiler(shingle_words, percent, census).run(dealt))
+    profiles = _profiles(documents, shingle_words, percent, block_bytes)
     candidates = profiles.where(F.col("doc_id").isNotNull() & (F.size("prefix") > 0))
     sets = candidates.select("doc_id", "n_shingles", "shared")
     roots, links = _connect(_cells(candidates), sets, percent, tile_shingles)
     return SimilarityJoin(with_component(profiles.select("doc_id", "n_shingles"), "doc_id", roots), links.distinct())
 
 
+def link_counts(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 75,
+    block_bytes: int = 2**21,
+    tile_shingles: int = 2**18,
+) -> DataFrame:
+    """Give each row its `doc_id` and `n_links`, the exact number of other documents that it links with.
+
+    Links are defined as in `similarity_join`. Rows that repeat an id and its text are one document. Sets that are equal
+    in size and in all shingles that occur elsewhere are compared once, through a representative. Among other near
+    copies the work grows with the square of a group's size, and is spread over tiles. `block_bytes` and
+    `tile_shingles` don't change the result.
+    """
+    can_link = F.col("doc_id").isNotNull() & (F.size("prefix") > 0)
+    profiles = _profiles(documents, shingle_words, percent, block_bytes)
+    profiles = profiles.withColumn("set_id", F.when(can_link, F.xxhash64("n_shingles", "shared")))
+    rows = stored(profiles.select("doc_id", "set_id"))
+    copies = rows.dropna().distinct().groupBy("set_id").agg(F.count("*").alias("copies"))
+    representatives = profiles.where(can_link).drop("doc_id").dropDuplicates(["set_id"]).join(copies, "set_id")
+    sets = stored(representatives.withColumnRenamed("set_id", "doc_id"))
+    overlap = F.size("shared").cast("long")
+    alike = sets.where(100 * overlap >= percent * (2 * F.col("n_shingles") - overlap))
+    parts = _links_between_sets(sets, percent, tile_shingles).union(alike.select("doc_id", F.col("copies") - 1))
+    totals = stored(parts.groupBy(F.col("doc_id").alias("set_id")).agg(F.sum("n_links").alias("n_links")))
+    return join_lookup(rows, totals, "set_id", "left").select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
+
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles in ascending order, and the row that each belongs to."""
     words, counts = words_of(pc.ascii_lower(texts))
@@ -147,6 +170,16 @@ class _Profiler:
         )
 
 
+def _profiles(documents: DataFrame, shingle_words: int, percent: int, block_bytes: int) -> DataFrame:
+    if shingle_words < 1 or not 0 < percent <= 100:
+        raise ValueError("shingle_words must be positive and percent must be from 1 to 100")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    blocks = block_count(texts, F.zeroifnull(F.octet_length("text")) + _SET_WEIGHT, block_bytes)
+    census = Census(max(1, blocks // _BLOCKS_PER_BUCKET), _REPORT, _ANSWER)
+    dealt = texts.withColumn("block", hashed_into(blocks, F.coalesce("doc_id", F.xxhash64("text"))))
+    return stored(_Profiler(shingle_words, percent, census).run(dealt))
+
+
 def _cells(candidates: DataFrame) -> DataFrame:
     """The `doc_id` and `weight` of the members of each `cell`. Any two linked documents share a cell."""
     short = candidates.select("doc_id", F.explode(F.slice("prefix", 1, F.col("short_prefix"))).alias("shingle"))
@@ -193,9 +226,7 @@ def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def join_tile(tile: pa.Table) -> Iterator[pa.RecordBatch]:
         members, probes = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_indexed", "is_probe"))
         if len(members) and len(probes):
-            shared = whole(tile["shared"])
-            offsets = offsets_of(shared.value_lengths().to_numpy())
-            token_sets = TokenSets(shared.flatten().to_numpy(), offsets, tile["n_shingles"].to_numpy())
+            token_sets = _token_sets(tile, "shared")
             tree = CountTree(token_sets, members, percent)
             found = np.array(list(tree.spanning_links(probes, tile["component_id"].to_numpy())), np.int64).reshape(
                 -1, 3
@@ -207,3 +238,37 @@ def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     schema = "one long, other long, jaccard double"
     return stored(map_groups(tiles.join(sets, "doc_id"), ["cell", "tile"], join_tile, schema))
+
+
+def _links_between_sets(sets: DataFrame, percent: int, tile_weight: int) -> DataFrame:
+    """Parts of each set's `n_links` to the `copies` of other sets. A pair counts in the first cell that it shares."""
+
+    def count_tile(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, copies, is_probe = (tile[name].to_numpy() for name in ("doc_id", "copies", "is_probe"))
+        if is_probe.all() or ids.min() == ids.max():
+            return
+        cells, counts = _token_sets(tile, "cells"), np.zeros(len(tile), np.int64)
+
+        def first_met(member: int, probes: np.ndarray) -> np.ndarray:
+            later = probes[ids[probes] > ids[member]]
+            return later[cells.overlaps(member, later) == 1]
+
+        tree = CountTree(_token_sets(tile, "shared"), np.flatnonzero(~is_probe), percent)
+        for member, linked in tree.all_links(np.flatnonzero(is_probe), first_met):
+            counts[member] += copies[linked].sum()
+            counts[linked] += copies[member]
+        yield pa.record_batch({"doc_id": ids[counts > 0], "n_links": counts[counts > 0]})
+
+    members = _cells(sets)
+    homes = members.groupBy("doc_id").agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+    described = sets.select("doc_id", "n_shingles", "shared", "copies").join(homes, "doc_id")
+    sides = members.withColumn("is_probe", F.explode(F.lit([True, False])))
+    tiles = tiled(sides, "cell", "doc_id", F.col("weight"), tile_weight).join(described, "doc_id")
+    so_far = tiles.withColumn("cells", F.filter("cells", lambda cell: cell <= F.col("cell")))
+    return map_groups(so_far, ["cell", "tile"], count_tile, "doc_id long, n_links long")
+
+
+def _token_sets(tile: pa.Table, column: str) -> TokenSets:
+    lists = whole(tile[column])
+    offsets = offsets_of(lists.value_lengths().to_numpy())
+    return TokenSets(lists.flatten().to_numpy(), offsets, tile["n_shingles"].to_numpy())
