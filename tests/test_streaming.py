@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 from pathlib import Path
 from typing import ClassVar
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -422,6 +423,32 @@ def test_an_answer_finds_its_tick_in_an_earlier_batch_and_old_messages_are_forgo
     assert rows_of(spark.read.parquet(path)) == [(1, 2, 1, "A", 60_000)]
 
 
+def test_a_drained_join_pairs_and_forgets_alike_with_fewer_state_lookups(
+    spark, tmp_path, source, output, monkeypatch, configure
+):
+    def feed(rows):
+        full = [(seq, run, 0, seq, instant(time), payload) for seq, (run, time, payload) in enumerate(rows)]
+        return table(spark, full, CAPTURED_MESSAGES)
+
+    def drain(name):
+        pairs = drain_to_table(answer_latencies(source.stream(spark), output.stream(spark)), str(tmp_path / name))
+        joins = [progress.stateOperators[0] for progress in finished.call_args.args[0].recentProgress]
+        assert rows_of(pairs) == [(0, 0, 1, "A", 2_000), (1, 0, 1, "A", 1_000), (1, 1, 1, "A", 60_000)]
+        assert sum(join.numRowsUpdated - join.numRowsRemoved for join in joins) == 2
+        return sum(join.customMetrics["rocksdbGetCount"] for join in joins)
+
+    finished = Mock(wraps=finish)
+    monkeypatch.setattr("tickloom.streaming.queries.finish", finished)
+    tick, answer = (json.dumps({"symbol": "A", "timestamp": "t", "sma": sma}) for sma in (None, 1.5))
+    # The empty and broken payloads are made up for the test.
+    odd = [(None, 1, answer), (1, 1, None), (1, 1, ""), (1, 1, "{broken"), (1, 1, '{"symbol": "A", "sma": 1}')]
+    source.publish(feed([(1, 0, tick), (1, 1, tick), *odd, (1, 9_101, tick)]))
+    output.publish(feed([(1, 2, answer), (1, 61, answer), (1, 3, tick), *odd, (1, 9_100, answer)]))
+    lookups = drain("by_default")
+    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
+    assert lookups < drain("with_totals")
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, tmp_path, source):
     source.publish(messages(spark, ["a"]))
     settings = spark.conf.getAll

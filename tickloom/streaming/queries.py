stream_output_latency: stop counting state rows in drained streams

Symptom: Pairing 1.7 million messages took 1957 CPU seconds a GB, 73 of 88 seconds of it in the two stages that fill and empty the join's state.
Evidence: The join reported 9.2 million RocksDB gets. Half were lookups before a write or delete, made only to report numRowsTotal for a query that drain_to_table never hands out.
Fix: drain_to_table turns that count off unless the session sets it. Pairing and eviction are unchanged, and streams that callers start and watch keep the count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1417 -> 1464 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 18868 -> 10203 s, shuffle 8.35 -> 8.59 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.30 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1454 -> 1232 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -30,6 +30,8 @@ _STATE_ON_DISK = {
 }
 # Session windows are merged before the shuffle too, so that a busy symbol sends few rows to its task.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# To report how many rows it holds, RocksDB looks up each key before writing or deleting it. No result needs that.
+_NO_STATE_TOTALS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 _starting = threading.Lock()
 
 
@@ -40,17 +42,27 @@ def watermarked(ticks: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFra
 
 
 def start_table(
-    rows: DataFrame, path: str, checkpoint: str, trigger_seconds: float | None = TRIGGER_SECONDS
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger_seconds: float | None = TRIGGER_SECONDS,
+    count_state_rows: bool = True,
 ) -> StreamingQuery:
-    """Append a stream to a Parquet table. Spark's readers see each row once, even if a batch was redone."""
+    """Append a stream to a Parquet table. Spark's readers see each row once, even if a batch was redone.
+
+    Without `count_state_rows`, state is cheaper to update, but progress reports don't say how many rows it holds.
+    """
     writer = rows.writeStream.format("parquet").option("path", path)
-    return _start(rows.sparkSession, writer, checkpoint, trigger_seconds)
+    return _start(rows.sparkSession, writer, checkpoint, trigger_seconds, count_state_rows)
 
 
 def drain_to_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Append what a stream has so far to `<folder>/table`, resuming from `<folder>/checkpoint`, and read it."""
+    """Append what a stream has so far to `<folder>/table`, resuming from `<folder>/checkpoint`, and read it.
+
+    The query is not handed out to be watched, so the rows of its state are counted only if the session asks for that.
+    """
     table = f"{folder}/table"
-    finish(start_table(rows, table, f"{folder}/checkpoint", None))
+    finish(start_table(rows, table, f"{folder}/checkpoint", None, count_state_rows=False))
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
@@ -129,13 +141,19 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger_seconds: float | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger_seconds: float | None,
+    count_state_rows: bool = True,
 ) -> StreamingQuery:
     if trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
     settings = _MERGE_SESSIONS_EARLY | _STATE_ON_DISK
+    if not count_state_rows:
+        settings |= _NO_STATE_TOTALS
     if is_local(spark):
         # Every shuffle partition is a state store to open and commit in each batch. One machine has no use for 200.
         settings["spark.sql.shuffle.partitions"] = str(core_count(spark))
