@@ -397,6 +397,51 @@ def test_copies_in_later_batches_do_not_bias_a_mean_and_closed_windows_are_forgo
     assert sum(state_rows(query)) == 1
 
 
+def test_a_clean_average_merges_before_each_shuffle_and_sends_its_sums_in_narrow_rows(
+    spark, tmp_path, tick_source, checkpoint, configure
+):
+    configure({"spark.sql.codegen.wholeStage": "false"})
+    tick_source.publish(price_series(spark, [1, 2]))
+    query = start_table(distinct_tick_averages(tick_source.stream(spark)), str(tmp_path / "means"), checkpoint, **ONCE)
+    finish(query)
+    node, shuffled = query._jsq.streamingQuery().lastExecution().executedPlan(), []
+    while not node.children().isEmpty():
+        parent, node = node, node.children().head()
+        if parent.nodeName() == "Exchange":
+            assert node.nodeName() == "HashAggregate"
+            shuffled.append([field.dataType().simpleString() for field in node.schema().fields()])
+    sums, _ = shuffled
+    assert sums == ["string", "timestamp", "bigint", "double"]
+
+
+@pytest.mark.parametrize("start", [0, -60 * 365 * 86_400])
+def test_a_clean_average_tells_copies_from_similar_and_unusable_ticks(spark, tmp_path, tick_source, start):
+    distinct = [("A", 1.0, 5, 0), ("A", 1.0, None, 0), ("A", 1.0, 5, 0.000001), ("A", 9.0, 5, 0), ("a", 2.0, 5, 0)]
+    at_edges = [("", 0.0, 5, 9.999999), ("", -0.0, 5, 9.999999), ("", 4.0, 5, 10), ("open", 1.0, 5, 30)]
+    unusable = [(None, 1.0, 5, 0), ("A", None, 5, 0), ("A", math.nan, 5, 0), ("A", math.inf, 5, 99)]
+    rows = [(0, *tick, instant(start + time), instant(0)) for *tick, time in distinct + at_edges + unusable]
+    for delivery in ([], [*rows, *rows, (0, "A", 1.0, 5, None, instant(0))]):
+        tick_source.publish(table(spark, delivery, "ticks"))
+        means = drain_to_table(distinct_tick_averages(tick_source.stream(spark)), str(tmp_path))
+    first, second = at(start), at(start + 10)
+    assert rows_of(means) == [("", first, 1, 0), ("", second, 1, 4), ("A", first, 4, 3), ("a", first, 1, 2)]
+
+
+@pytest.mark.parametrize("seconds", [10, 7])
+def test_a_clean_window_takes_ticks_until_exactly_the_delay_after_its_end(spark, tmp_path, tick_source, seconds):
+    start = -instant(0).timestamp() % seconds
+    closing = start + seconds + 10
+    steps = [
+        ([("A", start, 10), ("B", closing - 0.000001, 1)], []),
+        ([("A", start + 1, 20), ("B", closing, 1)], [("A", at(start), 2, 15)]),
+        ([("A", start + 2, 99)], [("A", at(start), 2, 15)]),
+    ]
+    for rows, published in steps:
+        tick_source.publish(ticks(spark, rows))
+        means = drain_to_table(distinct_tick_averages(tick_source.stream(spark), seconds), str(tmp_path))
+        assert rows_of(means) == published
+
+
 def test_a_stretch_goes_on_across_batches_and_gaps_of_exactly_the_limit(spark, tmp_path, tick_source):
     for first_seq, rows in ((0, [("A", 0, 1), ("B", 39, 1)]), (10, [("A", 30, 2), ("A", 60.000001, 3), ("B", 70, 1)])):
         tick_source.publish(ticks(spark, rows, first_seq))

stream_clean_average: shuffle narrower rows for the window means

Symptom: Averaging 51 MB of ticks wrote and read 121 MB of shuffle.
Evidence: Removing copies spreads a window's ticks over all tasks, so 2.16 million partial means were shuffled again. Each carried a window struct, a sum and two equal counts, 59 MB in all.
Fix: Group the means by the window's last instant, with one count and one sum. Copies are removed and prices added as before. The state layout changes, so a running stream of distinct_tick_averages needs a new checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1080 -> 908 s, shuffle 1.44 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8447 -> 3494 s, shuffle 11.91 -> 7.15 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1091 -> 944 s, shuffle 1.41 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import AVERAGE_SECONDS, DELAY_SECONDS
-from tickloom.functions.times import micros_between, period_number, plus_seconds
+from tickloom.functions.times import floor_time, micros_between, period_number, plus_seconds
 from tickloom.operators.audit import with_tick_identity
 from tickloom.operators.windows import CLOCK, CLOCK_LEAD_SECONDS, clock_window, event_time, last_tick, tick_count
 from tickloom.streaming.queries import watermarked
@@ -20,14 +20,18 @@ def distinct_tick_averages(
 
     Copies are merged by an aggregation. Unlike `dropDuplicates`, it does so before the shuffle too, and keeps
     a tick that is behind the watermark for as long as its window is open.
+
+    That spreads a window's ticks over all tasks, so most are shuffled again for the mean. Those rows are kept narrow:
+    a count, a sum and the window's last instant, which the watermark passes just when the window closes.
     """
+    window_start = floor_time(event_time("last_instant"), seconds).alias("window_start")
     return (
         watermarked(ticks, delay_seconds)
         .groupBy(clock_window(seconds), "symbol", "event_ts", "price", "volume")
         .count()
-        .groupBy("window", "symbol")
-        .agg(tick_count(), F.avg("price").alias("sma"))
-        .select("symbol", event_time("window.start").alias("window_start"), "tick_count", "sma")
+        .groupBy("symbol", F.window_time("window").alias("last_instant"))
+        .agg(tick_count(), F.sum("price").alias("total"))
+        .select("symbol", window_start, "tick_count", (F.col("total") / F.col("tick_count")).alias("sma"))
     )
 
 
