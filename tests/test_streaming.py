@@ -16,6 +16,7 @@ from tests.builders import START, at, instant, messages, price_series, table, ti
 from tests.comparison import rows_of
 from tickloom.operators import momentum
 from tickloom.operators.detectors import Detector, Momentum, MovingAverage, from_messages
+from tickloom.operators.ticks import usable
 from tickloom.sources.replay import Replay, seq_range
 from tickloom.sources.snapshots import SnapshotTable
 from tickloom.sources.storage import Location
@@ -27,7 +28,8 @@ from tickloom.streaming.duplicates import start_deduplication, start_expiring_de
 from tickloom.streaming.journal import Journal
 from tickloom.streaming.live_tables import start_price_board, start_traffic_meter, traffic_table
 from tickloom.streaming.monitor import Monitor, latest_reading
-from tickloom.streaming.polls import start_consumer
+from tickloom.streaming.moving_average import start_tick_averages
+from tickloom.streaming.polls import start_consumer, start_polling
 from tickloom.streaming.queries import drain_to_table, finish, running, start_table, watermarked
 from tickloom.streaming.stateful_rules import StatefulRuleDetector, start_stateful_rule
 from tickloom.streaming.windows import answer_latencies, distinct_tick_averages, finished_stretches
@@ -157,6 +159,88 @@ def test_a_quiet_symbol_is_remembered_without_being_rewritten(spark, source, out
     assert rows_of(notes, "batch_no", "symbol") == [(6, "busy"), (6, "busy"), (6, "quiet"), (7, "quiet")]
 
 
+@pytest.mark.parametrize(("batch_size", "source_passes"), [(600, 2), (300, 4)])
+def test_a_moving_average_makes_few_passes_over_its_ticks(
+    spark, tick_source, output, checkpoint, at_scale, monkeypatch, batch_size, source_passes
+):
+    count, read = 600, spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr("tickloom.streaming.moving_average.usable", lambda rows: usable(rows.where(tally())))
+    tick_source.publish(price_series(spark, range(count)))
+    query = start_tick_averages(tick_source.stream(spark), output, checkpoint, 2, batch_size=batch_size, **ONCE)
+    finish(query)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == source_passes * count
+    # A batch is read to note its prices, count its symbols, cut the heavy one, link its blocks and take the means.
+    assert read.value == 5 * count
+
+
+@pytest.mark.parametrize("was_published", [True, False])
+def test_a_large_batch_is_not_noted_before_its_output_is_safe(
+    spark, tmp_path, tick_source, checkpoint, at_scale, monkeypatch, was_published
+):
+    class Failing(FolderTopic):
+        def publish(self, rows, delivery=None):
+            if was_published:
+                super().publish(rows, delivery)
+            raise OSError("lost")
+
+    def run(topic):
+        finish(start_tick_averages(tick_source.stream(spark), topic, checkpoint, 2, batch_size=2, **ONCE))
+
+    monkeypatch.setattr("tickloom.streaming.journal._FOLD_EVERY", 2)
+    means = FolderTopic(str(tmp_path / "means"), "seq bigint, sma double")
+    tick_source.publish(ticks(spark, [("quiet", 0, 10), *[("busy", 0, n) for n in range(6)], ("quiet", 0, 20)]))
+    with pytest.raises(StreamingQueryException, match="lost"):
+        run(Failing(means.path, means.schema))
+    assert Location(spark, f"{checkpoint}/recent_prices").names() == []
+    run(means)
+    assert [sma for _, sma in rows_of(means.read(spark))] == [10, 0, 0.5, 1.5, 2.5, 3.5, 4.5, 15]
+
+
+@pytest.mark.parametrize(("size", "batch_size"), [(3, None), (3, 4), (1, None)])
+def test_large_batches_keep_their_means_with_unusable_repeated_and_no_ticks(
+    spark, tmp_path, tick_source, checkpoint, at_scale, size, batch_size
+):
+    means = FolderTopic(str(tmp_path / "means"), "seq bigint, price double, sma double")
+    mixed = ticks(spark, [("A", 0, 10), (None, 0, 1), ("", 0, 4), ("A", None, 1), ("A", 0, 20), ("a", 0, 7)])
+    deliveries = [
+        mixed.union(mixed.where("seq = 4")).orderBy(F.desc("seq")),
+        ticks(spark, []),
+        ticks(spark, [("A", 0, None), ("", 0, math.nan)], 10),
+        ticks(spark, [("A", 0, 50), ("", 0, 6)], 20),
+    ]
+    for delivery in deliveries:
+        tick_source.publish(delivery)
+        finish(start_tick_averages(tick_source.stream(spark), means, checkpoint, size, batch_size=batch_size, **ONCE))
+    expected = [(0, 10, 10), (2, 4, 4), (4, 20, 15), (4, 20, 16.67), (5, 7, 7), (20, 50, 30), (21, 6, 5)]
+    assert rows_of(means.read(spark)) == [(seq, price, sma if size > 1 else price) for seq, price, sma in expected]
+
+
+def test_a_batch_from_one_file_is_spread_over_the_cores(spark, source, checkpoint, at_scale):
+    cores, files = spark.sparkContext.defaultParallelism, []
+    source.publish(messages(spark, [None] * 2 * cores).coalesce(1))
+
+    def processor(batch, number):
+        files.extend(batch.inputFiles())
+
+    finish(start_consumer(spark, source, processor, checkpoint, 2 * cores, **ONCE).query)
+    assert len(files) == cores
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_rows_with_a_missing_repeated_or_earlier_seq_are_all_polled(spark, source, checkpoint, caplog, in_order):
+    polled = []
+
+    def apply(poll):
+        polled.append((poll.change.number, poll.size, poll.rows.count()))
+
+    for seqs in ([5, 5, None], [None], [3, 9]):
+        source.publish(table(spark, [(seq, 1, 0, 0, instant(0), None) for seq in seqs], CAPTURED_MESSAGES))
+        finish(start_polling(source.stream(spark), apply, lambda _: False, checkpoint, 2, in_order=in_order, **ONCE))
+    assert polled == [(0, 2, 2), (1, 1, 1), (2, 1, 1), (3, 2, 2)]
+    assert caplog.text.count("seq went back from 5 to 3") == in_order
+
+
 def test_a_consumer_resumes_at_the_batch_that_its_processor_did_not_finish(spark, source, checkpoint):
     offsets = [(5, 0, 7), (1, 0, 9), (4, 1, 0), (2, 1, 3), (3, 0, 2)]
     rows = [(seq, 1, partition, offset, instant(0), None) for seq, partition, offset in offsets]

moving_average_restart: drop repeated passes over the ticks

Symptom: Averaging 2.5 million ticks read 35.9 million rows in 56 stages.
Evidence: Each delivery was counted twice, and sampled, sorted and numbered even when it all went into one batch. Each batch was then scanned twice for its symbols, which its note of recent prices lists anyway.
Fix: Measure a delivery once and number it only if it makes several batches. Take a large batch's symbols from the draft of its note, which still takes effect only after the output. Nothing is cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1176 -> 964 s, shuffle 1.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 5.61 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4632 -> 3502 s, shuffle 8.82 -> 8.70 GB, spill 0.00 -> 0.00 GB, read 39.50 -> 34.56 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1522 -> 1126 s, shuffle 1.45 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 5.60 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -75,14 +75,20 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        row_count: int | None = None,
     ) -> Series:
         """Measure the keys and cut the heavy ones into blocks. This reads the key and order columns at once.
 
         `like` is measured in place of `rows`, if it has these columns spread alike and is cheaper to read.
+        A series without keys is not counted again if its `row_count` is known.
         """
         measured = rows if like is None else like
-        heavy = HeavyKeys.of(measured, keys)
+        heavy = HeavyKeys.of(measured, keys, row_count)
         if not heavy:
             return cls(rows, tuple(keys), tuple(order))
         is_heavy = heavy.holds_row()

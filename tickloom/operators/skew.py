@@ -38,14 +38,17 @@ class HeavyKeys:
     piece_rows: float
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys:
-        """Count the rows of each key, at once. Without keys, all rows count as one."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HeavyKeys:
+        """Count the rows of each key, at once. Without keys, all rows count as one, and a known `row_count` will do."""
         spark = rows.sparkSession
         partitions = min(shuffle_width(spark), _MAX_HEAVY_KEYS)
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        counts = rows.select(key_hash.alias("key")).rollup("key").count()
-        largest = dict(counts.orderBy(F.desc("count")).limit(partitions + 1).collect())
-        total = largest.pop(None, 0)
+        if keys or row_count is None:
+            counts = rows.select(key_hash.alias("key")).rollup("key").count()
+            largest = dict(counts.orderBy(F.desc("count")).limit(partitions + 1).collect())
+            total = largest.pop(None, 0)
+        else:
+            largest, total = {0: row_count}, row_count
         share = max(total / partitions, min_split_rows(spark))
         heavy = {key: count for key, count in largest.items() if count > share}
         return cls(key_hash, heavy, max(1.0, share / _PIECES_PER_PARTITION, total / _MAX_PIECES))

@@ -12,6 +12,8 @@ _FOLD_EVERY = 16
 # Stands for the current batch. Its real number in a plan would make Spark compile new code for every batch.
 NEWEST = 2**62
 
+DraftReader = Callable[[DataFrame], None]
+
 
 class Journal:
     """A Parquet table with one partition per batch, which appears whole or not at all."""
@@ -29,9 +31,18 @@ class Journal:
         """The number of the last batch, or -1."""
         return max((int(name.partition("=")[2]) for name in self._folder.names()), default=-1)
 
-    def write(self, batch_no: int, rows: DataFrame) -> None:
-        """Store a batch's rows, unless an earlier attempt has."""
-        if folder := self._entry(batch_no).write_once(rows.write.parquet):
+    def write(self, batch_no: int, rows: DataFrame, *readers: DraftReader) -> None:
+        """Store a batch's rows, unless an earlier attempt has.
+
+        Any `readers` are called with the written draft. It enters the journal only after they have returned.
+        """
+
+        def write_draft(path: str) -> None:
+            rows.write.parquet(path)
+            for reader in readers:
+                reader(rows.sparkSession.read.schema(rows.schema).parquet(path))
+
+        if folder := self._entry(batch_no).write_once(write_draft):
             self._written[batch_no] = folder
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
@@ -56,12 +67,14 @@ class ChangeJournal(Journal):
         """The notes that a batch starts from: the last fold and those since."""
         return self.read(range(self._last_fold(batch_no), batch_no))
 
-    def note(self, batch_no: int, changes: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> None:
-        """Store a batch's changes. `condense` reduces rows with a `batch_no` to those that still matter."""
+    def note(
+        self, batch_no: int, changes: DataFrame, condense: Callable[[DataFrame], DataFrame], *readers: DraftReader
+    ) -> None:
+        """Store a batch's changes by `write`. `condense` reduces rows with a `batch_no` to those that still matter."""
         known = changes.withColumn("batch_no", F.lit(NEWEST))
         if batch_no % _FOLD_EVERY == 0:
             known = known.unionByName(self.before(batch_no))
-        self.write(batch_no, condense(known).drop("batch_no"))
+        self.write(batch_no, condense(known).drop("batch_no"), *readers)
         self.forget_before(self._last_fold(batch_no))
 
     @staticmethod

@@ -51,24 +51,35 @@ def start_tick_averages(
     # Building these expressions takes as long as a small batch does, so it is done once.
     unsplit_steps = averaging_steps(Window.partitionBy("symbol").orderBy(*_ORDER), {"sma": size})
 
-    def averages(arrived: DataFrame, noted: DataFrame, is_small: bool) -> DataFrame:
-        """A small batch is known to fit a broadcast and to have no symbol worth splitting, without being measured."""
-        symbols = F.broadcast(arrived) if is_small else arrived.select("symbol").distinct()
-        known = arrived.unionByName(noted.join(symbols, "symbol", "left_semi"), allowMissingColumns=True)
+    def averages(arrived: DataFrame, earlier: DataFrame, is_small: bool) -> DataFrame:
+        known = arrived.unionByName(earlier, allowMissingColumns=True)
         if is_small:
             averaged = with_steps(known, unsplit_steps)
         else:
             averaged = with_moving_averages(Series.of(known, ["symbol"], _ORDER, like=arrived), {"sma": size}).result()
         return averaged.where("event_ts IS NOT NULL").select(*core_columns(ticks), "sma")
 
+    def condense(prices: DataFrame) -> DataFrame:
+        return _latest_per_symbol(_dated(prices), size - 1)
+
     def apply(poll: Poll) -> None:
+        """A small batch is known to fit a broadcast and to have no symbol worth splitting, without being measured."""
         started, number = time.perf_counter(), poll.change.number
         noted = _dated(notes.before(number))
         is_small = poll.size <= min_split_rows(spark)
         arrived = usable(poll.rows.coalesce(1) if is_small else poll.rows).withColumn("came_in", F.lit(NEWEST))
-        # The output comes first: if the prices have been noted, the batch counts as done.
-        output.publish(shape(averages(arrived, noted, is_small)), delivery_name(poll.change))
-        notes.note(number, arrived.select(noted.columns), lambda prices: _latest_per_symbol(_dated(prices), size - 1))
+        prices = arrived.select(noted.columns)
+
+        def publish(symbols: DataFrame) -> None:
+            earlier = noted.join(symbols, "symbol", "left_semi")
+            output.publish(shape(averages(arrived, earlier, is_small)), delivery_name(poll.change))
+
+        # The output comes first: once its note has entered the journal, the batch counts as done.
+        if is_small:
+            publish(F.broadcast(arrived))
+            notes.note(number, prices, condense)
+        else:
+            notes.note(number, prices, condense, lambda draft: publish(_symbols_of_batch(draft)))
         report(poll, time.perf_counter() - started)
 
     finished = notes.latest()
@@ -83,6 +94,11 @@ def _dated(notes: DataFrame) -> DataFrame:
     return notes.withColumn("came_in", F.least("came_in", "batch_no")).drop("batch_no")
 
 
+def _symbols_of_batch(note: DataFrame) -> DataFrame:
+    """The symbols that a batch has noted new prices for. Taking them from its note spares a pass over the batch."""
+    return note.where(F.col("came_in") == NEWEST).select("symbol").distinct()
+
+
 def _latest_per_symbol(ticks: DataFrame, count: int) -> DataFrame:
     """Spark applies the limit before the shuffle as well, so each task sends at most `count` rows per symbol."""
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, _ORDER)))

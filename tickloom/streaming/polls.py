@@ -1,7 +1,8 @@
 """Reading any stream in batches of an exact size, whatever its files or partitions are like.
 
-A source delivers what has arrived. Those rows are numbered and written once into a folder per batch, and the batches
-are then handed on in turn. Nothing is cached, and progress is kept per batch, so a restart resumes within a backlog.
+A source delivers what has arrived. Those rows are counted, numbered if they make several batches, and written once into
+a folder per batch. The batches are then handed on in turn. Nothing is cached, and progress is kept per batch, so a
+restart resumes within a backlog.
 """
 
 import itertools
@@ -19,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.defaults import BATCH_MESSAGES, TRIGGER_SECONDS
 from tickloom.functions.columns import quotient
 from tickloom.operators.series import Series, running_count
+from tickloom.operators.skew import min_split_rows
+from tickloom.session import core_count
 from tickloom.sources.snapshots import Change
 from tickloom.sources.storage import Location
 from tickloom.sources.topics import Topic
@@ -77,10 +80,15 @@ def start_polling(
 
     def stage(arrived: DataFrame, before: _Arrivals, path: str) -> None:
         """Write a folder per batch, and a note of what they hold."""
-        prepare(_with_part_no(arrived, batch_size, in_order)).write.partitionBy("part_no").parquet(path)
-        staged = spark.read.schema(schema).parquet(path)
-        count, least, greatest = staged.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
-        seqs = [int(seq) for seq in (before.last_seq, greatest) if seq is not None]
+        sizes, least, greatest = _measure(arrived)
+        count = sum(sizes.values())
+        if count > batch_size:
+            prepare(_with_part_no(arrived, sizes, batch_size, in_order)).write.partitionBy("part_no").parquet(path)
+        else:
+            # Every core gets a share of the batch to read, however few partitions the source has.
+            file_rows = max(math.ceil(count / core_count(spark)), min_split_rows(spark))
+            prepare(arrived).write.option("maxRecordsPerFile", file_rows).parquet(f"{path}/part_no=0")
+        seqs = [seq for seq in (before.last_seq, greatest) if seq is not None]
         if in_order and len(seqs) == 2 and least < before.last_seq:
             log.warning("seq went back from %d to %d; messages are taken as they arrive", before.last_seq, least)
         arrivals = _Arrivals(before.first_batch + before.batches, count, batch_size, max(seqs, default=None))
@@ -143,9 +151,9 @@ def start_consumer(
     return Consumer(start_polling(messages, apply, is_committed, checkpoint, batch_size, trigger_seconds), positions)
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 1 in this order. Rows that tie in it get different numbers too."""
-    return Series.of(rows, [], order).running(**{name: running_count()}).result()
+def numbered(rows: DataFrame, order: Sequence[str], name: str, row_count: int | None = None) -> DataFrame:
+    """Number rows from 1 in this order. Rows that tie in it get different numbers too. A `row_count` saves a pass."""
+    return Series.of(rows, [], order, row_count=row_count).running(**{name: running_count()}).result()
 
 
 def _positions(messages: DataFrame) -> DataFrame:
@@ -157,14 +165,24 @@ def _positions(messages: DataFrame) -> DataFrame:
     )
 
 
-def _with_part_no(rows: DataFrame, size: int, in_order: bool) -> DataFrame:
-    counted = numbered(rows, ["seq"], "part_no") if in_order else rows.withColumn("part_no", _number_as_read(rows))
-    return counted.withColumn("part_no", quotient(F.col("part_no") - 1, size))
+def _measure(rows: DataFrame) -> tuple[dict[int, int], int | None, int | None]:
+    """The sizes of a source's partitions, and its least and greatest `seq`, from one pass."""
+    partitions = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("seq"), F.max("seq")).collect()
+    sizes = {number: size for number, size, _, _ in partitions}
+    seqs = [int(seq) for _, _, *ends in partitions for seq in ends if seq is not None]
+    return sizes, min(seqs, default=None), max(seqs, default=None)
 
 
-def _number_as_read(rows: DataFrame) -> Column:
+def _with_part_no(rows: DataFrame, sizes: dict[int, int], batch_size: int, in_order: bool) -> DataFrame:
+    if in_order:
+        counted = numbered(rows, ["seq"], "part_no", sum(sizes.values()))
+    else:
+        counted = rows.withColumn("part_no", _number_as_read(sizes))
+    return counted.withColumn("part_no", quotient(F.col("part_no") - 1, batch_size))
+
+
+def _number_as_read(sizes: dict[int, int]) -> Column:
     """Number the rows of a source from 1 where they lie, from the sizes of its partitions."""
-    sizes = dict(rows.select(F.spark_partition_id().alias("partition")).groupBy("partition").count().collect())
     firsts = list(itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=1))
     # The low 33 bits of this id count the rows within a partition.
     return F.get(F.lit(firsts), F.spark_partition_id()) + F.monotonically_increasing_id() % 2**33
